@@ -1,24 +1,38 @@
 """The expected result of each query, stated a second time in plain DuckDB SQL.
 
-Each package keeps these statements in its ``sql`` folder, named after the function they describe.
-They are written to be read, not to be fast, and the tests hold the Spark jobs to them. A
-statement reads raw tables by name and includes another statement by writing ``${its_name}``.
+Each package keeps these statements in its ``sql`` folder, named for what they compute. They are
+written to be read, not to be fast, and the tests hold the Spark jobs to them. A statement selects
+from raw tables and from other statements by name. ``${name}`` evaluates a statement afresh at that
+spot, so that it sees any raw table that a surrounding ``WITH`` has narrowed.
 """
 
 import re
+from graphlib import TopologicalSorter
 from pathlib import Path
 
-_INCLUDE = re.compile(r"\$\{(\w+)\}")
+_SELECTED_FROM = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_AFRESH = re.compile(r"\$\{(\w+)\}")
 
 
 class Specification:
     """The library's SQL statements, and any others in ``sql`` folders below ``more_roots``."""
 
     def __init__(self, *more_roots: Path):
-        roots = (Path(__file__).parent, *more_roots)
-        self._files = {file.stem: file for root in roots for file in root.glob("*/sql/*.sql")}
+        files = (file for root in (Path(__file__).parent, *more_roots) for file in root.rglob("*.sql"))
+        self._texts = {file.stem: file.read_text(encoding="utf-8") for file in files}
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._texts
 
     def statement(self, name: str) -> str:
-        """The named statement with all that it includes, ready to run."""
-        text = self._files[name].read_text(encoding="utf-8")
-        return _INCLUDE.sub(lambda found: f"(\n{self.statement(found[1])})", text)
+        """The named statement with all that it builds on, ready to run."""
+        needs, unvisited = {}, [name]
+        while unvisited:
+            part = unvisited.pop()
+            needs[part] = [used for used in _SELECTED_FROM.findall(self._texts[part]) if used in self]
+            unvisited += [used for used in needs[part] if used not in needs]
+        parts = [f"{part} AS (\n{self._text(part)})" for part in TopologicalSorter(needs).static_order()]
+        return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
+
+    def _text(self, name: str) -> str:
+        return _AFRESH.sub(lambda found: f"({self.statement(found[1])})", self._texts[name])
