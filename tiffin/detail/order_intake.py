@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tiffin.detail.star import SourceStar
 from tiffin.operators.ranking import latest_per_key
-from tiffin.session import checkpoint, run_together
+from tiffin.session import materialize, run_together
 from tiffin.sources.landing import Sources
 from tiffin.storage.warehouse import Table, Warehouse
 
@@ -51,7 +51,7 @@ def record_run(warehouse: Warehouse, screened: DataFrame, run: int) -> None:
 
     ``screened`` holds every order staged so far. A later rejection does not unload an order.
     """
-    carried = checkpoint(
+    carried = materialize(
         screened.join(intake_history(warehouse), "order_key", "left").selectExpr(
             *_VERDICT,
             f"coalesce(first_seen_run, {run}) AS first_seen_run",
@@ -69,7 +69,7 @@ def replay_runs(
     """Record one run for each time, on what the sources held before it; ``None`` means now."""
 
     def screen(moment: datetime | None) -> DataFrame:
-        return checkpoint(SourceStar(sources.before(moment)).screened_orders.select(*_VERDICT))
+        return materialize(SourceStar(sources.before(moment)).screened_orders.select(*_VERDICT))
 
     # A run's verdicts do not depend on earlier runs; only recording them has to go in order.
     verdicts = run_together(sources.spark, *[partial(screen, moment) for moment in run_times])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tiffin.detail import deliveries, dimensions, orders, sales
 from tiffin.detail.dimensions import key_map
 from tiffin.operators.lookup import lookup
-from tiffin.session import checkpoint, run_together
+from tiffin.session import materialize, run_together
 from tiffin.sources.landing import Sources
 from tiffin.sources.pages import COURIER_FEED, DELIVERY_FEED, current_records
 from tiffin.staging import documents, loyalty
@@ -113,9 +113,9 @@ class SourceStar:
         return SourceStar(self.sources, **{**self._parts, **parts})
 
     def computing_once(self, *names: str) -> "SourceStar":
-        """A star with the named parts checkpointed, for a report that reads them several times."""
+        """A star with the named parts written out, for a report that reads them several times."""
         parts = [getattr(self, name) for name in names]
-        saved = run_together(self.sources.spark, *[partial(checkpoint, part) for part in parts])
+        saved = run_together(self.sources.spark, *[partial(materialize, part) for part in parts])
         return self.given(**dict(zip(names, saved, strict=True)))
 
     @cached_property

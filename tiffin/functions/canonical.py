@@ -23,7 +23,6 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d{1,4}+)?+(?![\deE])"
 _SAFE_NUMBER = r"-?[\d.]{1,38}+(?![\d.eE])"
 _MAY_HAVE_UNSAFE_NUMBER = r"[:,\[]\s*+-?\d(?:[\d.]*+[eE]|[\d.]{38})"
 _NEXT_UNSAFE_NUMBER = rf'\G((?:{_STRING}|{_SAFE_NUMBER}|[^"\d-]++)*+)({_NUMBER})'
-_ABOVE_SURROGATES = r"[\x{E000}-\x{FFFF}]"
 _SURROGATE_PAIR = r"[\x{10000}-\x{10FFFF}]"
 
 _DOCUMENT_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
@@ -43,12 +42,14 @@ def shield_numbers(text: Column) -> Column:
 
 def canonical_text(value: Column | str) -> Column:
     """Write a variant, or any part of one, that was parsed from ``shield_numbers`` text."""
-    return let(
-        F.to_json(value),
-        lambda text: F.when(
-            text.rlike(_ABOVE_SURROGATES), _restore_numbers(_sort_by_code_point(text))
-        ).otherwise(text),
-    )
+
+    def mend(text: Column) -> Column:
+        # In UTF-8, exactly the characters U+E000 to U+FFFF start with one of these two bytes.
+        encoded = text.cast("binary")
+        suspect = F.contains(encoded, F.lit(b"\xee")) | F.contains(encoded, F.lit(b"\xef"))
+        return F.when(suspect, _restore_numbers(_sort_by_code_point(text))).otherwise(text)
+
+    return let(F.to_json(value), mend)
 
 
 def canonical_document(schema: StructType) -> Column:

@@ -1,8 +1,8 @@
 """Strict reading of JSON text that other systems wrote.
 
-``from_json`` keeps what it read before a cut, drops a whole list for one odd element and turns
-objects into text. These functions go through the variant type instead: a text is valid as a
-whole or not at all, and a field of the wrong type is missing without harming its neighbours.
+Parsing straight into structs keeps what was read before a cut, drops a whole list for one odd
+element and turns objects into text. These functions go through the variant type instead: a text
+is valid as a whole or not at all, and a field of the wrong type is missing and harms no other.
 """
 
 from collections.abc import Callable
@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from tiffin.functions.times import read_time
 
 _END_OF_TEXT = "tiffin:end-of-text"
+_STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WHITE_SPACE = " \t\r\n"
 
 
@@ -26,13 +27,10 @@ def parse_json(text: Column | str) -> Column:
     """The variant that ``text`` holds, or null unless the whole text is one JSON value."""
     # Spark stops after the first value and ignores what follows. Inside a list, the closing
     # element comes second only if nothing follows.
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_OF_TEXT}"]')))
+    framed = F.concat(F.lit("["), text, F.lit(f',"{_END_OF_TEXT}"]'))
     return let(
-        framed,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == _END_OF_TEXT,
-            F.try_variant_get(pair, "$[0]", "variant"),
-        ),
+        F.from_json(framed, "array<variant>", _STANDARD_JSON_ONLY),
+        lambda pair: F.when(F.get(pair, 1).cast("string") == _END_OF_TEXT, F.get(pair, 0)),
     )
 
 

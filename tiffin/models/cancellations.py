@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tiffin.detail.orders import dated_finished_orders
 from tiffin.operators.lookup import lookup
-from tiffin.session import checkpoint, write_scratch
+from tiffin.session import materialize
 
 _FOLDS = 5
 _SIZES = ("log_cost", "log_items", "log_units")
@@ -23,12 +23,12 @@ def score_cancellations(documents: DataFrame, train_before: datetime) -> DataFra
     The model is a logistic regression on the order's size and on how often orders of the same
     time of day, restaurant and user were cancelled. Only training outcomes go into either.
     """
-    orders = write_scratch(_describe_orders(documents, train_before))
+    orders = materialize(_describe_orders(documents, train_before))
     trained, cancelled = orders.where("training").selectExpr("count(*)", "count_if(cancelled)").first()
     base_rate = (cancelled + 1) / (trained + 2)
     probability = F.lit(base_rate)
     if 0 < cancelled < trained:
-        orders = checkpoint(_with_features(orders, base_rate))
+        orders = materialize(_with_features(orders, base_rate))
         probability = _fit(orders.where("training"))
     scored = orders.where("NOT training")
     return scored.select("order_key", "cancelled", probability.alias("probability"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tiffin.detail.orders import IS_CLOSED, dated_finished_orders
-from tiffin.session import checkpoint
+from tiffin.session import materialize
 
 _WEEK = 7
 _DAILY_GROWTH_RATES = np.linspace(-0.03, 0.03, 601)
@@ -26,7 +26,7 @@ def forecast_week(documents: DataFrame, first_day: date, half_life_days: int = 5
     count and the ``baseline`` to beat, which is the count of a week earlier.
     """
     closed = dated_finished_orders(documents).where(f"{IS_CLOSED} AND restaurant.id IS NOT NULL")
-    days = checkpoint(
+    days = materialize(
         closed.groupBy(
             F.col("restaurant.id").alias("restaurant_id"),
             F.datediff("order_ts", F.lit(first_day)).alias("day"),

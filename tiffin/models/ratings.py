@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.lookup import lookup
-from tiffin.session import write_scratch
+from tiffin.session import materialize
 
 _PASSES_PER_PLAN = 5
 
@@ -17,7 +17,7 @@ def adjusted_ratings(deliveries: DataFrame, passes: int = 10, damping: int = 5)
     passes run over totals per courier and restaurant, not over single deliveries.
     """
     rated = deliveries.where("courier_id != '' AND courier_rate > 0")
-    served = write_scratch(
+    served = materialize(
         rated.groupBy("courier_id", "restaurant_id").agg(
             F.count("*").alias("deliveries"), F.sum("courier_rate").alias("stars")
         )
@@ -30,7 +30,7 @@ def adjusted_ratings(deliveries: DataFrame, passes: int = 10, damping: int = 5)
     couriers = served.groupBy("courier_id").agg(F.lit(0.0).alias("effect"), *totals)
     for done in range(passes):
         if done and done % _PASSES_PER_PLAN == 0:
-            couriers = write_scratch(couriers)
+            couriers = materialize(couriers)
         by_courier = lookup(served, couriers.select("courier_id", "effect"), "courier_id")
         restaurants = by_courier.groupBy("restaurant_id").agg(effect)
         by_restaurant = lookup(served, restaurants, "restaurant_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.session import checkpoint
+from tiffin.session import materialize
 
 # Below this unexplained share of variance, bill and rating count as one and the same input.
 _COLLINEAR = 1e-12
@@ -15,7 +15,7 @@ def monthly_tip_models(deliveries: DataFrame) -> DataFrame:
     All months are solved at once from their covariances. A month with no unique solution has
     nulls. The error takes a second pass, as the shortcut from covariances cancels for good fits.
     """
-    points = checkpoint(
+    points = materialize(
         deliveries.where("order_ts IS NOT NULL").selectExpr(
             "trunc(order_ts, 'month') AS order_month",
             "double(order_sum) AS bill",

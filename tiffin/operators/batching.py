@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators import running
-from tiffin.session import checkpoint
+from tiffin.session import materialize
 
 
 def number_batches(
@@ -54,7 +54,7 @@ def number_batches(
             entered = level.selectExpr("*", f"_before < {size} AND {size} <= _last AS _is_end")
         else:
             shortcuts = level.groupBy(group, "_block_start").applyInPandas(skip_block, level.schema)
-            entries = batch_ends(checkpoint(shortcuts), width * batches_per_block)
+            entries = batch_ends(materialize(shortcuts), width * batches_per_block)
             entered = level.join(entries, [group, "_last"], "left").fillna(False)
         walked = entered.groupBy(group, "_block_start").applyInPandas(walk_block, entered.schema)
         return walked.select(group, "_last", "_is_end")

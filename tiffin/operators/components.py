@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.lookup import lookup
-from tiffin.session import write_scratch
+from tiffin.session import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,11 +19,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     A root has no row of its own.
     """
     ordered = links.toDF("a", "b").where("a != b")
-    edges = write_scratch(
+    edges = materialize(
         ordered.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
     )
     while not _all_stars(edges):
-        edges = write_scratch(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 

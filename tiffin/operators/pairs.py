@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.lookup import lookup
 from tiffin.operators.ranking import top_per_key
-from tiffin.session import write_scratch
+from tiffin.session import materialize
 
 
 def frequent_pairs(lines: DataFrame, min_baskets: int) -> DataFrame:
@@ -23,7 +23,7 @@ def frequent_pairs(lines: DataFrame, min_baskets: int) -> DataFrame:
     sizes = lines.groupBy("basket").count().where("count > 1")
     shared = lookup(lines, sizes, "basket")
     largest = top_per_key(shared, ["item"], [F.desc("count"), F.asc("basket")], min_baskets)
-    items = write_scratch(
+    items = materialize(
         largest.groupBy("item")
         .agg(
             F.max("place").alias("places"),

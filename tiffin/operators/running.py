@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.session import checkpoint
+from tiffin.session import materialize
 
 
 class Running(NamedTuple):
@@ -42,7 +42,7 @@ def over_earlier_rows(
     earlier slices has their subtotal carried in. Ties in ``order`` fall either way.
     """
     # Range bounds come from sampling, so the slices are fixed before they are read twice.
-    sliced = checkpoint(
+    sliced = materialize(
         rows.repartitionByRange(*group, *order).withColumns(
             {"_slice": F.spark_partition_id(), "_group": F.struct(*group) if group else F.lit(0)}
         )

@@ -21,7 +21,7 @@ _DELIVERY_REPORT = (
 )
 
 
-def load_detail_layer(warehouse: Warehouse) -> list[Loaded]:
+def load_detail_layer(warehouse: Warehouse, strict: bool = False) -> list[Loaded]:
     """Bring all eight detail tables up to date with staging, parents before children.
 
     Only staging rows written since the last finished run are parsed. That mark moves last, so a
@@ -29,7 +29,7 @@ def load_detail_layer(warehouse: Warehouse) -> list[Loaded]:
     """
     progress = Progress(warehouse, _WORKFLOW)
     menus = warehouse.read(tables.STG_RESTAURANTS)
-    done = loads.load_order_parents(warehouse, progress.unread)
+    done = loads.load_order_parents(warehouse, progress.unread, strict)
     due = loads.orders_due(
         warehouse, progress.unread(tables.ORDER_HEADERS), progress.unread(tables.DM_DELIVERIES)
     )
@@ -38,18 +38,19 @@ def load_detail_layer(warehouse: Warehouse) -> list[Loaded]:
         lambda: loads.load_products(warehouse, menus),
         lambda: loads.load_orders(warehouse, due),
     )
-    done.append(loads.load_sales(warehouse, progress.unread(tables.STG_EVENTS)))
+    done.append(loads.load_sales(warehouse, progress.unread(tables.STG_EVENTS), strict))
     progress.finish()
     return done
 
 
-def run_detail_layer(warehouse: Warehouse) -> DataFrame:
-    """``load_detail_layer``, with the rows accepted and stored for the order system's tables."""
+def run_detail_layer(warehouse: Warehouse, strict: bool = False) -> DataFrame:
+    """Load the detail layer, and count rows accepted and stored in the order system's tables."""
 
     def count(load: Loaded) -> tuple:
         return load.table.short_name, load.accepted.count(), warehouse.read(load.table).count()
 
-    reported = [load for load in load_detail_layer(warehouse) if load.table not in _DELIVERY_TABLES]
+    done = load_detail_layer(warehouse, strict)
+    reported = [load for load in done if load.table not in _DELIVERY_TABLES]
     report = run_together(warehouse.spark, *[partial(count, load) for load in reported])
     return small_frame(warehouse.spark, report, _DETAIL_REPORT)
 

@@ -4,9 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.plans.detail import run_delivery_detail, run_detail_layer
+from tiffin.plans.detail import load_detail_layer, run_delivery_detail, run_detail_layer
 from tiffin.plans.refresh import DETAIL_SOURCES, close_courier_month, refresh_warehouse
 from tiffin.plans.staging import run_bonus_staging, run_delivery_staging, run_order_staging
+from tiffin.quality.integrity import check_integrity
 from tiffin.sources.landing import Sources
 from tiffin.staging.loads import stage
 from tiffin.storage import tables
@@ -64,6 +65,14 @@ def month_close_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return close_courier_month(Sources(spark, source_dir), Warehouse.scratch(spark))
 
 
+def integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the unique and foreign keys of a freshly loaded detail layer hold."""
+    warehouse = Warehouse.scratch(spark)
+    stage(Sources(spark, source_dir), warehouse, DETAIL_SOURCES)
+    load_detail_layer(warehouse)
+    return check_integrity(warehouse, tables.DETAIL)
+
+
 def _resuming_warehouse(sources: Sources) -> Warehouse:
     warehouse = Warehouse.scratch(sources.spark)
     import_cursors(warehouse, sources.read("load_cursors"))

@@ -25,10 +25,18 @@ DETAIL_SOURCES = (*schemas.DOCUMENT_TABLES, "courier_pages", "delivery_pages", "
 
 def create_tables(warehouse: Warehouse) -> None:
     """Create the missing tables of all three layers, for readers that come before any load."""
-    declared = (tables.LOAD_CURSORS, *tables.STAGING, *tables.DETAIL, *tables.MARTS)
+    declared = (tables.LOAD_CURSORS, *tables.ALL_LAYERS)
     run_together(warehouse.spark, *[partial(warehouse.create, table) for table in declared])
 
 
+def compact_tables(warehouse: Warehouse) -> DataFrame:
+    """Fold each table's changes into a full load, and list the folders that may now be expired."""
+    declared = (tables.LOAD_CURSORS, tables.ORDER_HEADERS, *tables.ALL_LAYERS)
+    run_together(warehouse.spark, *[partial(warehouse.compact, table) for table in declared])
+    expired = [[folder] for table in declared for folder in warehouse.expired_folders(table)]
+    return small_frame(warehouse.spark, expired, "expired_folder string")
+
+
 def refresh_marts(warehouse: Warehouse, rebuild: bool = False) -> None:
     """Bring both marts up to date with the detail layer. ``rebuild`` reopens settled days."""
     run_together(

@@ -7,7 +7,7 @@ from tiffin.functions.times import wall_clock
 from tiffin.operators import running
 from tiffin.operators.columns import union_all
 from tiffin.operators.lookup import lookup
-from tiffin.session import checkpoint
+from tiffin.session import materialize
 from tiffin.sources.landing import Sources
 from tiffin.sources.pages import FEEDS, PAGE_SIZE, ending_offset, open_pages
 from tiffin.storage.cursors import FIRST_TIME
@@ -43,7 +43,7 @@ def sweep_audit(sources: Sources) -> DataFrame:
         )
         for feed in FEEDS
     )
-    offsets = checkpoint(
+    offsets = materialize(
         pages.groupBy(*sweep, "page_offset").agg(
             F.count("*").alias("tries"),
             F.count("failure").alias("failures"),

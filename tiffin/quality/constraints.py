@@ -12,7 +12,7 @@ from tiffin.detail.star import SourceStar
 from tiffin.operators import constraints
 from tiffin.operators.columns import union_all
 from tiffin.operators.constraints import Rule, max_length, not_null
-from tiffin.session import checkpoint, run_together
+from tiffin.session import materialize, run_together
 from tiffin.sources import pages, schemas
 from tiffin.sources.landing import Sources
 from tiffin.sources.pages import DELIVERY_FEED, Feed
@@ -78,8 +78,9 @@ def key_violations(sources: Sources) -> DataFrame:
     """The keys that would break a unique or foreign key if rows were stored as they come."""
     fields = DELIVERY_FEED.fields(*deliveries.DELIVERY_FIELDS)
     fetched = sources.read_for_parsing(DELIVERY_FEED.source)
-    records = checkpoint(pages.unwrap_pages(fetched, DELIVERY_FEED, fields))
-    current = deliveries.deliveries(pages.last_fetched(pages.mark_past_end(records, DELIVERY_FEED)))
+    records = materialize(pages.unwrap_pages(fetched, DELIVERY_FEED, fields))
+    marked = pages.mark_past_end(records, pages.sweep_ends(records, DELIVERY_FEED))
+    current = deliveries.deliveries(pages.last_fetched(marked))
     menu_items = dimensions.menu_items(documents.RESTAURANTS.latest(sources))
     couriers = SourceStar(sources).couriers
     found = {
@@ -101,4 +102,4 @@ def _record_key_check(sources: Sources, feed: Feed) -> RowCheck:
         "page_id", "position", f"record_key AS {feed.key_field}", "text"
     )
     rules = [not_null(feed.key_field), max_length(feed.key_field, pages.MAX_KEY_LENGTH)]
-    return RowCheck(feed.source, checkpoint(records), rules, "page_id", "position", "text")
+    return RowCheck(feed.source, materialize(records), rules, "page_id", "position", "text")

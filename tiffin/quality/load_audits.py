@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tiffin.detail.orders import REJECT_REASONS
 from tiffin.detail.sales import SALE_KEY, current_items
 from tiffin.operators.lookup import lookup
-from tiffin.session import checkpoint, small_frame
+from tiffin.session import materialize, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +29,7 @@ def superseded_items(items: DataFrame) -> DataFrame:
     """The payment items that a later one overwrites, and whether it corrects or repeats them."""
     values = "struct(quantity, price, bonus_payment, bonus_grant) AS amounts"
     columns = ("event_id", "position", *SALE_KEY, "total_sum")
-    items = checkpoint(items.selectExpr(*columns, values))
+    items = materialize(items.selectExpr(*columns, values))
     winners = current_items(items).selectExpr(
         *SALE_KEY, "struct(event_id, position, total_sum, amounts) AS winner"
     )

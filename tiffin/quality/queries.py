@@ -83,6 +83,15 @@ def order_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def unsettled_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The closed orders that each restaurant is never paid for, by what kept them out."""
+    sources = Sources(spark, source_dir)
+    star = SourceStar(sources).computing_once("screened_orders")
+    return reconciliation.unsettled_orders(
+        documents.ORDERS.latest(sources), star.screened_orders, star.order_totals
+    )
+
+
 def restaurant_directories(spark: SparkSession, source_dir: str) -> DataFrame:
     """Restaurants that the order system and the delivery feed lack or name differently."""
     sources = Sources(spark, source_dir)

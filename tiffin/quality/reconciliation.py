@@ -1,10 +1,12 @@
 """Compare what the source systems say about the same orders and restaurants."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiffin.detail.deliveries import delivery_of_each_order
+from tiffin.detail.orders import IS_CLOSED
 from tiffin.detail.sales import current_items
-from tiffin.functions.money import MONEY_TOTAL, money_total
+from tiffin.functions.money import MONEY, MONEY_TOTAL, money_total
 
 
 def reconcile_amounts(documents: DataFrame, items: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -34,6 +36,21 @@ def reconcile_amounts(documents: DataFrame, items: DataFrame, deliveries: DataFr
     )
 
 
+def unsettled_orders(documents: DataFrame, screened: DataFrame, settled: DataFrame) -> DataFrame:
+    """Closed orders that no settlement pays for, with their bills, per restaurant and cause.
+
+    ``settled`` are the order totals that the mart is made from. The cause is the order's reject
+    reason, or 'no_sales' if it loads but none of its payment items does.
+    """
+    missed = screened.where(IS_CLOSED).join(settled.select("order_key"), "order_key", "left_anti")
+    bills = documents.selectExpr("_id AS order_key", f"cast(coalesce(cost, 0) AS {MONEY}) AS bill")
+    return (
+        missed.join(bills, "order_key")
+        .groupBy("restaurant_id", F.expr("coalesce(reject_reason, 'no_sales') AS cause"))
+        .agg(F.count("*").alias("orders_count"), money_total("bill", "billed_sum"))
+    )
+
+
 def match_directories(restaurants: DataFrame, feed_records: DataFrame) -> DataFrame:
     """Each restaurant's name in the order system and in the delivery feed, with a verdict."""
     ours = restaurants.selectExpr("restaurant_id", "restaurant_name AS order_name")

@@ -9,7 +9,7 @@ from tiffin.functions.money import MONEY_TOTAL, money_total
 from tiffin.operators.components import connected_components
 from tiffin.operators.lookup import lookup
 from tiffin.operators.ordered_joins import as_of
-from tiffin.session import write_scratch
+from tiffin.session import materialize
 
 
 def assign_ranks(accounts: DataFrame, ranks: DataFrame, sales: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def user_clusters(documents: DataFrame) -> DataFrame:
     Logins are compared trimmed and in lower case, and phones by their digits. Each user is linked
     only to the first user with the same handle, so a shared handle costs one link per user.
     """
-    users = write_scratch(
+    users = materialize(
         documents.selectExpr(
             "_id AS user_id",
             "lower(trim(login)) AS login",

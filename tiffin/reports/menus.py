@@ -14,7 +14,7 @@ from tiffin.operators.lookup import lookup
 from tiffin.operators.ordered_joins import as_of
 from tiffin.operators.pairs import frequent_pairs
 from tiffin.operators.ranking import latest_per_key, top_per_key
-from tiffin.session import write_scratch
+from tiffin.session import materialize
 from tiffin.sources.batches import after_time
 from tiffin.storage.cursors import FIRST_TIME
 
@@ -93,7 +93,7 @@ def best_sellers(sales: DataFrame, products: DataFrame, places: int = 5) -> Data
 def bought_together(sales: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of products in at least ``min_orders`` closed orders, with confidence and lift."""
     bought = sales.where(f"{IS_CLOSED} AND count > 0")
-    lines = write_scratch(bought.selectExpr("order_key AS basket", "product_id AS item"))
+    lines = materialize(bought.selectExpr("order_key AS basket", "product_id AS item"))
     all_baskets = lines.agg(F.count_distinct("basket")).scalar()
     baskets = lines.groupBy("item").count()
     pairs = frequent_pairs(lines, min_orders).toDF("product_a", "product_b", "together")

@@ -27,6 +27,9 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column costs more than many small loads take.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Runs and micro-batches repeat the same few hundred stages. Compile each of them only once.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -64,16 +67,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a Parquet table in the shared folder that outlives any executor.
 
-
-def write_scratch(rows: DataFrame) -> DataFrame:
-    """As ``checkpoint``, but through Parquet, so that Spark learns the true size of ``rows``.
-
-    Loops need this: a checkpoint keeps its plan's size estimate, which each join multiplies.
+    Unlike a checkpoint, the table lets each reader skip the columns it does not need, and tells
+    Spark the true size of the rows when it plans their joins.
     """
     path = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(path)

@@ -46,8 +46,9 @@ def plan_backfill(versions: DataFrame, cursor: datetime, size: int) -> DataFrame
 
     ``versions`` is a ``Sources.version_log``; each of its sources is planned separately.
     """
-    unread = after_time(versions, cursor)
-    runs = number_batches(unread.groupBy("source", "update_ts").count(), "source", "update_ts", size)
+    unread = materialize(after_time(versions, cursor))
+    ties = unread.groupBy("source", "update_ts").count()
+    runs = number_batches(ties, "source", "update_ts", size)
     return (
         lookup(unread, runs, ["source", "update_ts"])
         .groupBy(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.payloads import parse_container
 from tiffin.operators.columns import compute_once
-from tiffin.session import checkpoint
+from tiffin.session import materialize
 from tiffin.sources import schemas
 from tiffin.storage.warehouse import Table, Warehouse
 
@@ -29,7 +29,7 @@ def import_documents(warehouse: Warehouse, path: str, collection: str) -> DataFr
             "is_object": parse_container("value", "{").isNotNull(),
         },
     )
-    checked = checkpoint(
+    checked = materialize(
         parsed.selectExpr(
             "file", "document", "if(is_object AND document._misread IS NULL, NULL, value) AS raw_text"
         )

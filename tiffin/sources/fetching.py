@@ -5,10 +5,12 @@ JSON list or object, fails the task for Spark to retry; it is never taken for th
 """
 
 import json
-from collections.abc import Callable, Iterator
-from datetime import UTC, datetime
+from collections.abc import Callable, Iterator, Mapping
+from datetime import UTC, datetime, timedelta
 from itertools import batched, count
 from typing import Any
+from urllib.parse import urlencode
+from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,7 @@ from pyspark.sql.types import StructType
 from tiffin.functions.times import wall_clock
 from tiffin.operators import running
 from tiffin.operators.lookup import lookup
-from tiffin.session import checkpoint
+from tiffin.session import materialize
 from tiffin.sources.landing import Sources
 from tiffin.sources.pages import IS_RECORD, PAGE_SIZE, Feed, unwrap_as_text
 from tiffin.storage.folders import Folder
@@ -33,6 +35,23 @@ _RESPONSE = (
 _PAGES_PER_BATCH = 200
 
 
+def http_fetcher(url: str, headers: Mapping[str, str], timeout: float = 30) -> FetchPage:
+    """Fetch pages, in key order, from the delivery service's endpoint at ``url``."""
+
+    def fetch_page(request: dict[str, Any], offset: int) -> str:
+        # The service's query parameters. Its time range includes both ends, in whole seconds.
+        query = {"sort_field": "id", "sort_direction": "asc", "limit": PAGE_SIZE, "offset": offset}
+        if "restaurant_id" in request:
+            query["restaurant_id"] = request["restaurant_id"]
+            query["from"] = request["window_from"].isoformat(" ", "seconds")
+            query["to"] = (request["window_to"] - timedelta.resolution).isoformat(" ", "seconds")
+        call = Request(f"{url}?{urlencode(query)}", headers=dict(headers))
+        with urlopen(call, timeout=timeout) as response:
+            return response.read().decode()
+
+    return fetch_page
+
+
 def list_request(spark: SparkSession) -> DataFrame:
     """The one request, without parameters, that sweeps a whole list."""
     return spark.range(1).toDF("sweep_id")
@@ -86,7 +105,7 @@ def fetch_pages(
     tasks = max(lanes, requests.sparkSession.sparkContext.defaultParallelism)
     work = requests.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS _lane").repartition(tasks)
     # A live feed may answer differently next time, so what it said is saved before it is used.
-    fetched = checkpoint(work.mapInArrow(sweep, schema))
+    fetched = materialize(work.mapInArrow(sweep, schema))
     ends = fetched.where("_ends").groupBy("sweep_id").agg(F.min("page_offset").alias("_end"))
     return lookup(fetched, ends, "sweep_id").where("page_offset <= _end").drop("_ends", "_end")
 

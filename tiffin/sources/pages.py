@@ -94,16 +94,20 @@ def ending_offset(feed: Feed) -> Column:
     return F.expr(f"if(failure IS NULL AND record_count < {feed.ends_below}, page_offset, NULL)")
 
 
-def mark_past_end(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Add ``past_end``: whether the row's page lies after the first one that ends its sweep."""
-    overrun = (
-        rows.groupBy("sweep_id")
-        .agg(F.min(ending_offset(feed)).alias("_end"), F.max("page_offset").alias("_last"))
-        .where("_last > _end")
-        .drop("_last")
+def sweep_ends(opened: DataFrame, feed: Feed) -> DataFrame:
+    """The ``ending`` offset of each sweep that has pages after it, from opened or unwrapped rows."""
+    return (
+        opened.groupBy("sweep_id")
+        .agg(F.min(ending_offset(feed)).alias("ending"), F.max("page_offset").alias("furthest"))
+        .where("furthest > ending")
+        .drop("furthest")
     )
-    return lookup(rows, overrun, "sweep_id", "left").selectExpr(
-        "* EXCEPT (_end)", "coalesce(page_offset > _end, false) AS past_end"
+
+
+def mark_past_end(rows: DataFrame, ends: DataFrame) -> DataFrame:
+    """Add ``past_end``: whether the row's page lies after its sweep's ``ending`` in ``ends``."""
+    return lookup(rows, ends, "sweep_id", "left").selectExpr(
+        "* EXCEPT (ending)", "coalesce(page_offset > ending, false) AS past_end"
     )
 
 
@@ -115,4 +119,6 @@ def last_fetched(marked: DataFrame) -> DataFrame:
 
 def current_records(pages: DataFrame, feed: Feed, *fields: str) -> DataFrame:
     """Some ``fields`` of the record that counts for each key, straight from the pages."""
-    return last_fetched(mark_past_end(unwrap_pages(pages, feed, feed.fields(*fields)), feed))
+    # Counting each page's records in a pass of its own is cheaper than saving them for reuse.
+    ends = sweep_ends(open_pages(pages), feed)
+    return last_fetched(mark_past_end(unwrap_pages(pages, feed, feed.fields(*fields)), ends))

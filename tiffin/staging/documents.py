@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tiffin.functions.canonical import canonical_document
 from tiffin.operators.columns import compute_once
 from tiffin.operators.ranking import latest_per_key
-from tiffin.session import checkpoint, run_together
+from tiffin.session import materialize, run_together
 from tiffin.sources.batches import after_time, next_document_batch
 from tiffin.sources.landing import Sources
 from tiffin.staging.outcome import Outcome
@@ -75,7 +75,7 @@ class DocumentLoad:
         versions = after_time(sources.read(self.source), before)
         if batch_size:
             batch = next_document_batch(versions, before, batch_size)
-            versions = checkpoint(batch.drop("next_cursor"))
+            versions = materialize(batch.drop("next_cursor"))
         counts = (
             versions.groupBy("_id")
             .agg(F.count_distinct("change_id").alias("versions"), F.max("update_ts").alias("last"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.times import wall_clock
 from tiffin.operators.lookup import lookup
-from tiffin.session import checkpoint, run_together
+from tiffin.session import materialize, run_together
 from tiffin.sources import pages as paging
 from tiffin.sources.landing import Sources
 from tiffin.sources.pages import HAS_VALID_KEY, IS_RECORD, ONCE_PER_PAGE, Feed
@@ -47,8 +47,10 @@ class FeedLoad:
 
     def full_load(self, sources: Sources) -> DataFrame:
         """The rows that a load of all pages stores."""
-        unwrapped = paging.unwrap_as_text(sources.read_for_parsing(self.source), self.feed)
-        return self._staging_rows(paging.mark_past_end(unwrapped, self.feed))
+        pages = sources.read_for_parsing(self.source)
+        ends = paging.sweep_ends(paging.open_pages(pages), self.feed)
+        unwrapped = paging.unwrap_as_text(pages, self.feed)
+        return self._staging_rows(paging.mark_past_end(unwrapped, ends))
 
     def run(
         self, sources: Sources, warehouse: Warehouse, cursors: Cursors, batch_size: int | None
@@ -86,7 +88,8 @@ class FeedLoad:
         return Outcome(report, cursor if counted.read > counted.refused else {})
 
     def _parse(self, pages: DataFrame) -> DataFrame:
-        return paging.mark_past_end(checkpoint(paging.unwrap_as_text(pages, self.feed)), self.feed)
+        unwrapped = materialize(paging.unwrap_as_text(pages, self.feed))
+        return paging.mark_past_end(unwrapped, paging.sweep_ends(unwrapped, self.feed))
 
     def _staging_rows(self, marked: DataFrame) -> DataFrame:
         names = {

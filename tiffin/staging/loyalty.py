@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.constraints import Rule, first_broken, non_negative, not_null
-from tiffin.session import checkpoint, run_together
+from tiffin.session import materialize, run_together
 from tiffin.sources.batches import after_id, next_id_batch
 from tiffin.sources.landing import Sources
 from tiffin.staging.outcome import Outcome
@@ -58,7 +58,7 @@ class LoyaltyLoad:
         before = cursors.last_id(self.source)
         rows = after_id(sources.read(self.source), before)
         if batch_size:
-            rows = checkpoint(next_id_batch(rows, before, batch_size))
+            rows = materialize(next_id_batch(rows, before, batch_size))
         counts = rows.agg(F.count("*"), F.count(first_broken(self.rules)), F.max("id"))
         (read, refused, last), _ = run_together(
             warehouse.spark, counts.first, lambda: self.store(warehouse, rows)

@@ -182,3 +182,15 @@ DETAIL = (
     FCT_PRODUCT_SALES,
 )
 MARTS = (SETTLEMENT_REPORT, COURIER_LEDGER)
+ALL_LAYERS = (*STAGING, *DETAIL, *MARTS)
+
+# Child table, referring column and parent table.
+FOREIGN_KEYS = (
+    (DM_PRODUCTS, "restaurant_sk", DM_RESTAURANTS),
+    (DM_ORDERS, "restaurant_sk", DM_RESTAURANTS),
+    (DM_ORDERS, "timestamp_sk", DM_TIMESTAMPS),
+    (DM_ORDERS, "user_sk", DM_USERS),
+    (DM_ORDERS, "courier_sk", DM_COURIERS),
+    (FCT_PRODUCT_SALES, "order_sk", DM_ORDERS),
+    (FCT_PRODUCT_SALES, "product_sk", DM_PRODUCTS),
+)

@@ -164,12 +164,19 @@ class Warehouse:
         return self._write(table, batch.withColumn(CHANGE, F.lit(INSERTED)), _FULL)
 
     def compact(self, table: Table) -> None:
-        """Fold the changes into a new full load, after which older folders may be expired."""
+        """Fold the changes into a new full load, which makes reading the table a plain scan."""
         loads = self._current_loads(table)
         if len(loads) > 1:
             latest = latest_per_key(self._scan(table, loads), table.key, [_LOAD])
             self._write(table, latest.where(f"{CHANGE} != '{REMOVED}'"), _FULL)
 
+    def expired_folders(self, table: Table) -> list[str]:
+        """The folders before the last full load. Only reads that began earlier still use them."""
+        current = self._current_loads(table)
+        first_needed = current[0].number if current else 0
+        names = [name for number, name in self._load_names(table) if number < first_needed]
+        return [self.folder(f"{table.name}.{name}").path for name in names]
+
     def folder(self, name: str) -> Folder:
         """The folder of a table, an export or a stream, by its dotted name."""
         return Folder(self.spark, f"{self.root}/{name.replace('.', '/')}")

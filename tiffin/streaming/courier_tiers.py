@@ -13,7 +13,7 @@ from tiffin.functions.money import STANDARD_TARIFF, money_total
 from tiffin.marts.courier_ledger import with_settlement_month
 from tiffin.operators.lookup import lookup
 from tiffin.quality.payloads import BAD_INPUTS, delivery_faults
-from tiffin.session import checkpoint, run_together
+from tiffin.session import materialize, run_together
 from tiffin.sources import pages as paging
 from tiffin.sources.pages import DELIVERY_FEED, HAS_VALID_KEY
 from tiffin.storage.warehouse import Table, Warehouse
@@ -79,7 +79,7 @@ def apply_pages(warehouse: Warehouse, pages: DataFrame) -> None:
 def _parse(pages: DataFrame) -> DataFrame:
     columns = {**DELIVERY_FEED.fields(*deliveries.DELIVERY_FIELDS), "whole": F.col("record")}
     faulty = f"NOT ({HAS_VALID_KEY}) OR {deliveries.LACKS_A_NUMBER}"
-    return checkpoint(
+    return materialize(
         paging.unwrap_pages(pages.distinct(), DELIVERY_FEED, columns).selectExpr(
             "* EXCEPT (whole)", f"if({faulty}, to_json(whole), NULL) AS faulty_text"
         )
@@ -88,8 +88,7 @@ def _parse(pages: DataFrame) -> DataFrame:
 
 def _mark_past_end(records: DataFrame, ends: DataFrame) -> DataFrame:
     first_ends = ends.groupBy("sweep_id").agg(F.min("ending").alias("ending"))
-    marked = lookup(records, first_ends, "sweep_id", "left")
-    return marked.selectExpr("*", "coalesce(page_offset > ending, false) AS past_end")
+    return paging.mark_past_end(records, first_ends)
 
 
 def _tiers(counted: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tiffin.detail.sales import payments
 from tiffin.operators.lookup import lookup
 from tiffin.operators.ordered_joins import count_between
-from tiffin.session import checkpoint
+from tiffin.session import materialize
 from tiffin.staging import loyalty
 from tiffin.storage.warehouse import Table, Warehouse
 from tiffin.streaming.micro_batches import start_job
@@ -48,7 +48,7 @@ def match_payments(
 
 def apply_moments(warehouse: Warehouse, moments: DataFrame) -> None:
     """Take in one batch of closings and payments, and match anew the orders that it names."""
-    changes = checkpoint(warehouse.preview(ORDER_MOMENTS, moments.distinct()))
+    changes = materialize(warehouse.preview(ORDER_MOMENTS, moments.distinct()))
     arrived = changes.select(ORDER_MOMENTS.schema.names)
     earlier = lookup(warehouse.read(ORDER_MOMENTS), arrived.select("order_key").distinct(), "order_key")
     known = arrived.unionByName(earlier)
