@@ -23,7 +23,8 @@ def decode_records(
 ) -> DataFrame:
     """Add ``columns`` to staged feed rows, as if their records had just been read from pages."""
     keyed = staged.withColumnRenamed(key, "record_key")
-    return compute_once(compute_once(keyed, {"record": parse_json(payload)}), columns).drop("record")
+    parsed = compute_once(keyed, {"record": parse_json(payload)})
+    return compute_once(parsed, columns).drop("record")
 
 
 def couriers(records: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def record_run(warehouse: Warehouse, screened: DataFrame, run: int) -> None:
             *_VERDICT,
             f"coalesce(first_seen_run, {run}) AS first_seen_run",
             "if(first_seen_run IS NULL, reject_reason, first_reason) AS first_reason",
-            f"coalesce(first_loaded_run, if(reject_reason IS NULL, {run}, NULL)) AS first_loaded_run",
+            f"coalesce(first_loaded_run, nvl2(reject_reason, NULL, {run})) AS first_loaded_run",
         )
     )
     warehouse.upsert(ACCEPTED, carried.where("reject_reason IS NULL"))

@@ -1,5 +1,5 @@
-WITH verdicts AS (
-    (WITH run_time AS (SELECT TIMESTAMP '2024-01-15') SELECT 1 AS run, * FROM ${orders_screened_before})
+WITH verdicts (run) AS (
+    (WITH run_time AS (SELECT TIMESTAMP '2024-01-15') SELECT 1, * FROM ${orders_screened_before})
     UNION ALL
     (WITH run_time AS (SELECT TIMESTAMP '2024-02-15') SELECT 2, * FROM ${orders_screened_before})
     UNION ALL

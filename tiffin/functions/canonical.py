@@ -22,7 +22,7 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d{1,4}+)?+(?![\deE])"
 _SAFE_NUMBER = r"-?[\d.]{1,38}+(?![\d.eE])"
 _MAY_HAVE_UNSAFE_NUMBER = r"[:,\[]\s*+-?\d(?:[\d.]*+[eE]|[\d.]{38})"
-_NEXT_UNSAFE_NUMBER = rf'\G((?:{_STRING}|{_SAFE_NUMBER}|[^"\d-]++)*+)({_NUMBER})'
+_NEXT_UNSAFE_NUMBER = rf'\G((?:{_STRING}|{_SAFE_NUMBER}|[^"\d-]++)*+)({_NUMBER})(?!\s*:)'
 _SURROGATE_PAIR = r"[\x{10000}-\x{10FFFF}]"
 
 _DOCUMENT_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}

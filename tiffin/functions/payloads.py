@@ -67,6 +67,10 @@ def json_field(value: Column | str, name: str, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.DoubleType):
         # A double would take 'NaN' and 'Infinity', which are no numbers in JSON.
         return F.when(text.rlike(r"\d\z"), text.try_cast(data_type))
+    if isinstance(data_type, T.IntegralType):
+        exact = text.try_cast("decimal(38,19)")
+        with_exponent = F.when(exact % 1 == 0, exact.try_cast(data_type))
+        return F.coalesce(text.try_cast(data_type), with_exponent)
     return text.try_cast(data_type)
 
 

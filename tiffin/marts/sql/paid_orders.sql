@@ -1,7 +1,8 @@
 -- Each order with sales, with its delivery and the tier of its courier's month.
 WITH rated AS (
     SELECT *,
-        avg(courier_rate) OVER (PARTITION BY courier_id, settlement_year, settlement_month) AS rate_avg
+        avg(courier_rate) OVER (PARTITION BY courier_id, settlement_year, settlement_month)
+            AS rate_avg
     FROM (
         SELECT order_key, settlement_year, settlement_month, sum(total_sum) AS takings
         FROM sales_with_orders

@@ -5,6 +5,8 @@ SELECT
     sum(orders_total_sum)::DECIMAL(24, 2) AS orders_total_sum,
     sum(order_processing_fee)::DECIMAL(24, 2) AS order_processing_fee,
     sum(restaurant_reward_sum)::DECIMAL(24, 2) AS restaurant_reward_sum
-FROM (SELECT *, date_trunc('month', settlement_date)::DATE AS settlement_month FROM daily_settlement)
+FROM (
+    SELECT *, date_trunc('month', settlement_date)::DATE AS settlement_month FROM daily_settlement
+)
 GROUP BY CUBE (restaurant_id, settlement_month)
 HAVING count(*) > 0

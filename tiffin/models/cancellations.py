@@ -24,7 +24,8 @@ def score_cancellations(documents: DataFrame, train_before: datetime) -> DataFra
     time of day, restaurant and user were cancelled. Only training outcomes go into either.
     """
     orders = materialize(_describe_orders(documents, train_before))
-    trained, cancelled = orders.where("training").selectExpr("count(*)", "count_if(cancelled)").first()
+    outcomes = orders.where("training").selectExpr("count(*)", "count_if(cancelled)")
+    trained, cancelled = outcomes.first()
     base_rate = (cancelled + 1) / (trained + 2)
     probability = F.lit(base_rate)
     if 0 < cancelled < trained:

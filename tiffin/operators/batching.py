@@ -46,7 +46,7 @@ def number_batches(
         path = list(np.flatnonzero(block["_is_end"]))
         while path and following[path[-1]] < len(block):
             path.append(following[path[-1]])
-        return block.iloc[path]
+        return block.iloc[path].assign(_is_end=True)
 
     def batch_ends(level: DataFrame, width: int) -> DataFrame:
         level = level.withColumn("_block_start", F.expr(f"(_last - 1) DIV {width} * {width}"))

@@ -40,8 +40,8 @@ def first_broken(rules: Sequence[Rule]) -> Column:
 def violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each row once for every rule that it breaks, named in ``column_name`` and ``rule``."""
     broken = ", ".join(
-        f"if({rule.broken_when}, struct('{rule.column}' AS column_name, '{rule.name}' AS rule), NULL)"
-        for rule in rules
+        f"if({broken_when}, struct('{column}' AS column_name, '{name}' AS rule), NULL)"
+        for column, name, broken_when in rules
     )
     any_broken = " OR ".join(rule.broken_when for rule in rules)
     return rows.where(any_broken).selectExpr("*", f"inline(array_compact(array({broken})))")

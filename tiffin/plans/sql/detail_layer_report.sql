@@ -2,10 +2,12 @@ SELECT 'dm_users' AS table_name, (SELECT count(*) FROM latest_users) AS upserts,
     count(*) AS rows_stored
 FROM user_dimension
 UNION ALL
-SELECT 'dm_restaurants', (SELECT count(*) FROM latest_restaurants), count(*) FROM restaurant_dimension
+SELECT 'dm_restaurants', (SELECT count(*) FROM latest_restaurants), count(*)
+FROM restaurant_dimension
 UNION ALL
 SELECT 'dm_timestamps',
-    (SELECT count(order_ts) FROM order_fields WHERE order_status IN ('CLOSED', 'CANCELLED')), count(*)
+    (SELECT count(order_ts) FROM order_fields WHERE order_status IN ('CLOSED', 'CANCELLED')),
+    count(*)
 FROM time_dimension
 UNION ALL
 SELECT 'dm_products', (SELECT count(*) FROM menu_entries WHERE restaurant_id != ''), count(*)

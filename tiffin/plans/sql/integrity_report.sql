@@ -1,5 +1,6 @@
 -- Every key holds, so only the table sizes vary.
-SELECT table_name, unnest(['unique_key'] || more_rules) AS rule, rows_checked, 0::BIGINT AS violations
+SELECT table_name, unnest(['unique_key'] || more_rules) AS rule, rows_checked,
+    0::BIGINT AS violations
 FROM (
     SELECT 'dm_users' AS table_name, ['unique_id'] AS more_rules, count(*) AS rows_checked
     FROM user_dimension

@@ -54,7 +54,8 @@ def sweep_audit(sources: Sources) -> DataFrame:
         F.min("ending").alias("end_offset"),
         F.coalesce(F.min("ending"), F.max("page_offset")).alias("reach"),
     )
-    filled = f"failures < tries AND page_offset BETWEEN 0 AND reach AND page_offset % {PAGE_SIZE} = 0"
+    wanted = f"page_offset BETWEEN 0 AND reach AND page_offset % {PAGE_SIZE} = 0"
+    filled = f"{wanted} AND failures < tries"
     expected = f"if(reach < 0, 0, reach DIV {PAGE_SIZE} + 1)"
     return (
         lookup(offsets, extents, sweep)

@@ -54,7 +54,9 @@ def unsettled_orders(documents: DataFrame, screened: DataFrame, settled: DataFra
 def match_directories(restaurants: DataFrame, feed_records: DataFrame) -> DataFrame:
     """Each restaurant's name in the order system and in the delivery feed, with a verdict."""
     ours = restaurants.selectExpr("restaurant_id", "restaurant_name AS order_name")
-    theirs = feed_records.selectExpr("record_key AS restaurant_id", "coalesce(name, '') AS feed_name")
+    theirs = feed_records.selectExpr(
+        "record_key AS restaurant_id", "coalesce(name, '') AS feed_name"
+    )
     verdict = """CASE
         WHEN feed_name IS NULL THEN 'orders_only'
         WHEN order_name IS NULL THEN 'feed_only'

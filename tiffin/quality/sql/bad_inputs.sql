@@ -3,7 +3,8 @@ SELECT * FROM (
         CASE
             WHEN event_ts IS NULL OR event_type IS NULL OR event_value IS NULL THEN 'null_column'
             WHEN event_type != 'bonus_transaction' THEN NULL
-            WHEN json_type(if(json_valid(event_value), event_value, '0')) != 'OBJECT' THEN 'bad_json'
+            WHEN json_type(if(json_valid(event_value), event_value, '0')) != 'OBJECT'
+                THEN 'bad_json'
         END AS reason
     FROM bonus_outbox
     UNION ALL

@@ -6,7 +6,8 @@ FROM (
     UNION ALL
     SELECT 'unique_order_delivery', order_key FROM delivery_table
     UNION ALL
-    SELECT 'known_courier', courier_id FROM delivery_table ANTI JOIN courier_dimension USING (courier_id)
+    SELECT 'known_courier', courier_id
+    FROM delivery_table ANTI JOIN courier_dimension USING (courier_id)
 )
 WHERE key_value IS NOT NULL
 GROUP BY rule, key_value

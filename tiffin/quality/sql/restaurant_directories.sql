@@ -9,6 +9,7 @@ SELECT restaurant_id, restaurant_name AS order_name, feed_name,
 FROM restaurant_dimension
 FULL JOIN (
     SELECT restaurant_id,
-        if(json_type(restaurant_data, 'name') = 'VARCHAR', restaurant_data ->> 'name', '') AS feed_name
+        if(json_type(restaurant_data, 'name') = 'VARCHAR', restaurant_data ->> 'name', '')
+            AS feed_name
     FROM staged_feed_restaurants
 ) USING (restaurant_id)

@@ -60,7 +60,9 @@ def mispriced_sales(sales: DataFrame, history: DataFrame) -> DataFrame:
         f"stack(2, active_from, true, cast(price AS {MONEY}), active_to, false, NULL) "
         "AS (order_ts, listed, menu_price)",
     )
-    charged = sales.selectExpr("order_key", *_LISTING, "order_ts", "count", "price AS charged_price")
+    charged = sales.selectExpr(
+        "order_key", *_LISTING, "order_ts", "count", "price AS charged_price"
+    )
     return (
         as_of(charged, changes, _LISTING, "order_ts")
         .where("NOT charged_price <=> menu_price")
@@ -126,8 +128,10 @@ def frequent_products(items: DataFrame, share: float = 0.001, mergers: int = 256
             F.count("*").alias("items"),
         )
     )
-    merged = sketches.selectExpr(
-        f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(items) AS total_items"
+    # Grouping by a constant gives no row for no items, where Spark cannot combine zero sketches.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+        F.sum("items").alias("total_items"),
     )
     return (
         merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_items")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.detail.orders import IS_CLOSED, dated_finished_orders
+from tiffin.functions.payloads import or_empty
 from tiffin.functions.times import month_start, seconds_between
 from tiffin.operators.medians import describe
 
@@ -19,9 +20,9 @@ def stage_durations(documents: DataFrame) -> DataFrame:
         statuses, (entry, i) -> struct(entry AS earlier, get(statuses, i + 1) AS later)
     )"""
     steps = (
-        documents.selectExpr("coalesce(restaurant.id, '') AS restaurant_id", f"inline({neighbours})")
+        documents.selectExpr("restaurant", f"inline({neighbours})")
         .select(
-            "restaurant_id",
+            or_empty("restaurant.id").alias("restaurant_id"),
             F.upper("earlier.status").alias("from_status"),
             F.upper("later.status").alias("to_status"),
             seconds_between(F.col("earlier.dttm"), F.col("later.dttm")).alias("seconds"),

@@ -7,7 +7,8 @@ WITH RECURSIVE handles AS (
     )
     WHERE handle != ''
 ), links AS (
-    SELECT DISTINCT a._id AS here, b._id AS there FROM handles AS a JOIN handles AS b USING (kind, handle)
+    SELECT DISTINCT a._id AS here, b._id AS there
+    FROM handles AS a JOIN handles AS b USING (kind, handle)
 ), reachable (user_id, other) AS (
     SELECT _id, _id FROM latest_users
     UNION

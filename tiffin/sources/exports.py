@@ -31,7 +31,9 @@ def import_documents(warehouse: Warehouse, path: str, collection: str) -> DataFr
     )
     checked = materialize(
         parsed.selectExpr(
-            "file", "document", "if(is_object AND document._misread IS NULL, NULL, value) AS raw_text"
+            "file",
+            "document",
+            "if(is_object AND document._misread IS NULL, NULL, value) AS raw_text",
         )
     )
     broken = checked.where("raw_text IS NOT NULL").groupBy("file", "raw_text").count()

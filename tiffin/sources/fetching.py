@@ -103,9 +103,9 @@ def fetch_pages(
             yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
     tasks = max(lanes, requests.sparkSession.sparkContext.defaultParallelism)
-    work = requests.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS _lane").repartition(tasks)
+    work = requests.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS _lane")
     # A live feed may answer differently next time, so what it said is saved before it is used.
-    fetched = materialize(work.mapInArrow(sweep, schema))
+    fetched = materialize(work.repartition(tasks).mapInArrow(sweep, schema))
     ends = fetched.where("_ends").groupBy("sweep_id").agg(F.min("page_offset").alias("_end"))
     return lookup(fetched, ends, "sweep_id").where("page_offset <= _end").drop("_ends", "_end")
 

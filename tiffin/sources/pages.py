@@ -95,7 +95,7 @@ def ending_offset(feed: Feed) -> Column:
 
 
 def sweep_ends(opened: DataFrame, feed: Feed) -> DataFrame:
-    """The ``ending`` offset of each sweep that has pages after it, from opened or unwrapped rows."""
+    """The ``ending`` offset of each sweep with pages after it, from opened or unwrapped rows."""
     return (
         opened.groupBy("sweep_id")
         .agg(F.min(ending_offset(feed)).alias("ending"), F.max("page_offset").alias("furthest"))

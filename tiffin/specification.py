@@ -18,7 +18,8 @@ class Specification:
     """The library's SQL statements, and any others in ``sql`` folders below ``more_roots``."""
 
     def __init__(self, *more_roots: Path):
-        files = (file for root in (Path(__file__).parent, *more_roots) for file in root.rglob("*.sql"))
+        roots = (Path(__file__).parent, *more_roots)
+        files = [file for root in roots for file in root.rglob("*.sql")]
         self._texts = {file.stem: file.read_text(encoding="utf-8") for file in files}
 
     def __contains__(self, name: str) -> bool:
@@ -29,9 +30,11 @@ class Specification:
         needs, unvisited = {}, [name]
         while unvisited:
             part = unvisited.pop()
-            needs[part] = [used for used in _SELECTED_FROM.findall(self._texts[part]) if used in self]
+            mentioned = _SELECTED_FROM.findall(self._texts[part])
+            needs[part] = [used for used in mentioned if used in self]
             unvisited += [used for used in needs[part] if used not in needs]
-        parts = [f"{part} AS (\n{self._text(part)})" for part in TopologicalSorter(needs).static_order()]
+        in_order = TopologicalSorter(needs).static_order()
+        parts = [f"{part} AS (\n{self._text(part)})" for part in in_order]
         return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
 
     def _text(self, name: str) -> str:

@@ -42,7 +42,8 @@ def stage(
     """
     names = list(names)
     cursors = Cursors.stored_in(warehouse)
-    runs = [partial(_BY_SOURCE[name].run, sources, warehouse, cursors, batch_size) for name in names]
+    loads = [_BY_SOURCE[name] for name in names]
+    runs = [partial(load.run, sources, warehouse, cursors, batch_size) for load in loads]
     outcomes = dict(zip(names, run_together(warehouse.spark, *runs), strict=True))
     save_cursors(warehouse, {name: outcome.cursor for name, outcome in outcomes.items()})
     return [outcome.report for outcome in outcomes.values()]

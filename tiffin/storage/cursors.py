@@ -31,7 +31,8 @@ class Cursors:
     def __init__(self, rows: DataFrame):
         parsed = (
             rows.withColumn("settings", parse_container("workflow_settings", "{"))
-            .withColumns({"readable": F.isnotnull("settings"), **json_fields("settings", _POSITIONS)})
+            .withColumn("readable", F.isnotnull("settings"))
+            .withColumns(json_fields("settings", _POSITIONS))
             .drop("settings")
         )
         self._rows = {row.workflow_key: row.asDict() for row in parsed.collect()}

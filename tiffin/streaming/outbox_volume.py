@@ -23,7 +23,7 @@ OUTBOX_WINDOWS = Table(
 def monitor_outbox(
     outbox: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Maintain ``OUTBOX_WINDOWS``. More events than distinct payloads means that some were resent."""
+    """Maintain ``OUTBOX_WINDOWS``. Fewer distinct payloads than events point to resending."""
     return start_job("outbox_windows", outbox, warehouse, apply_events, interval)
 
 

@@ -50,7 +50,8 @@ def apply_moments(warehouse: Warehouse, moments: DataFrame) -> None:
     """Take in one batch of closings and payments, and match anew the orders that it names."""
     changes = materialize(warehouse.preview(ORDER_MOMENTS, moments.distinct()))
     arrived = changes.select(ORDER_MOMENTS.schema.names)
-    earlier = lookup(warehouse.read(ORDER_MOMENTS), arrived.select("order_key").distinct(), "order_key")
+    named = arrived.select("order_key").distinct()
+    earlier = lookup(warehouse.read(ORDER_MOMENTS), named, "order_key")
     known = arrived.unionByName(earlier)
     closings = known.where("NOT is_payment").selectExpr(
         "id AS change_id", "order_key", "moment AS closed_at"
