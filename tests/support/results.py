@@ -51,7 +51,8 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 def final_plan(frame: DataFrame) -> str:
     """Run a DataFrame and give the physical plan that adaptive execution ended with."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    plan = frame._jdf.queryExecution().executedPlan()
+    return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
 
 
 def _same(got, wanted) -> bool:

@@ -26,7 +26,9 @@ def contents(warehouse):
 
 
 def test_stops_in_every_layer_give_the_same_warehouse(spark, messy_sources, tmp_path, stopping_at):
-    steady, stopped = (Warehouse(spark, str(tmp_path / name)) for name in ("steady", "stopped"))
+    # The steady run also takes the path for large tables, which must make no difference either.
+    steady = Warehouse(spark, str(tmp_path / "steady"), large_table_bytes=0)
+    stopped = Warehouse(spark, str(tmp_path / "stopped"))
     earlier = messy_sources.before(datetime(2024, 2, 15))
     run_together(spark, *[partial(refresh_warehouse, earlier, each) for each in (steady, stopped)])
     refresh_warehouse(messy_sources, steady)

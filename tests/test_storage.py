@@ -9,7 +9,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support.results import rows_of
+from tests.support.results import final_plan, rows_of
 from tiffin import Warehouse
 from tiffin.session import shared_folder, small_frame
 from tiffin.storage.cursors import FIRST_TIME, Cursors, Progress, import_cursors, save_cursors
@@ -21,6 +21,12 @@ NUMBERED = replace(PLAIN, surrogate=True)
 VERSIONED = replace(PLAIN, version=("value",))
 
 
+@pytest.fixture(params=[2**30, 0], ids=["small", "large"])
+def warehouse(spark, tmp_path, request):
+    """A warehouse that takes no table for large, and one that takes every table for large."""
+    return Warehouse(spark, str(tmp_path), large_table_bytes=request.param)
+
+
 @pytest.fixture
 def things(spark):
     return lambda **values: small_frame(spark, values.items(), PLAIN.columns)
@@ -56,6 +62,18 @@ def test_an_older_version_gives_way_unless_the_stored_row_is_retracted(warehouse
     assert dict(rows_of(warehouse.read(VERSIONED))) == {"a": 5, "b": 9, "c": 1}
 
 
+def test_an_upsert_by_version_does_not_read_stored_payloads(spark, warehouse, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    table = replace(VERSIONED, columns="key string, value int, payload string")
+    rows = small_frame(spark, [("a", 1, "long text")], table.columns)
+    warehouse.upsert(table, rows)
+
+    plan = final_plan(warehouse.preview(table, rows).drop("_stored"))
+
+    (stored_scan,) = [line for line in plan.splitlines() if "00000001-full" in line]
+    assert "payload" not in stored_scan.split("ReadSchema")[1]
+
+
 def test_many_loads_with_compaction_equal_a_dictionary(spark, tmp_path, things):
     random, expected = Random(3), {}
     warehouse = Warehouse(spark, str(tmp_path), compact_after=3)

@@ -1,5 +1,6 @@
 """The detail layer as marts and reports see it, stored in a warehouse or derived on the spot."""
 
+from datetime import date
 from functools import cached_property, partial
 from typing import Protocol
 
@@ -34,6 +35,9 @@ class Star(Protocol):
     order_totals: DataFrame
     delivered_orders: DataFrame
 
+    def order_totals_since(self, day: date) -> DataFrame:
+        """The ``order_totals`` of the orders placed on or after ``day``."""
+
 
 class StoredStar:
     """The ``Star`` of a warehouse's detail tables."""
@@ -62,15 +66,9 @@ class StoredStar:
     def deliveries(self) -> DataFrame:
         return self._read(tables.DM_DELIVERIES)
 
-    @cached_property
-    def dated_orders(self) -> DataFrame:
-        """The stored orders with their time, but without their parents' business keys."""
-        times = self._read(tables.DM_TIMESTAMPS).selectExpr("id AS timestamp_sk", "ts AS order_ts")
-        return lookup(self._read(tables.DM_ORDERS), times, "timestamp_sk")
-
     @cached_property
     def orders(self) -> DataFrame:
-        rows = self.dated_orders
+        rows = self.dated_orders()
         for parent, key, surrogate in (
             (self.restaurants, "restaurant_id", "restaurant_sk"),
             (self.couriers, "courier_id", "courier_sk"),
@@ -87,14 +85,33 @@ class StoredStar:
 
     @cached_property
     def order_totals(self) -> DataFrame:
-        totals = sales.totals_by_order(self._read(tables.FCT_PRODUCT_SALES), "order_sk")
-        return totals.join(self.dated_orders.withColumnRenamed("id", "order_sk"), "order_sk")
+        return _with_totals(self.dated_orders(), self._read(tables.FCT_PRODUCT_SALES))
 
     @cached_property
     def delivered_orders(self) -> DataFrame:
         of_order = deliveries.delivery_of_each_order(self.deliveries)
         return self.order_totals.drop("delivery_id").join(of_order, "order_key")
 
+    def dated_orders(self, near: DataFrame | None = None) -> DataFrame:
+        """The stored orders with their time, all of them or at least those that match ``near``."""
+        rows = self._read(tables.DM_ORDERS, near=near)
+        needed = None if near is None else rows.selectExpr("timestamp_sk AS id")
+        return _with_times(rows, self._read(tables.DM_TIMESTAMPS, near=needed))
+
+    def orders_at(self, times: DataFrame) -> DataFrame:
+        """The ``dated_orders`` placed at some rows of the time dimension."""
+        rows = self._read(tables.DM_ORDERS, near=times.selectExpr("id AS timestamp_sk"))
+        return _with_times(rows, times)
+
+    def totals_of(self, some_orders: DataFrame) -> DataFrame:
+        """The ``order_totals`` of a small part of the stored orders."""
+        fact = self._read(tables.FCT_PRODUCT_SALES, near=some_orders.selectExpr("id AS order_sk"))
+        return _with_totals(some_orders, fact)
+
+    def order_totals_since(self, day: date) -> DataFrame:
+        recent = self._read(tables.DM_TIMESTAMPS).where(f"date >= DATE '{day}'")
+        return self.totals_of(self.orders_at(recent))
+
 
 class SourceStar:
     """The ``Star`` that one full load of ``sources`` would store, as lazy plans over them.
@@ -174,6 +191,9 @@ class SourceStar:
     def delivered_orders(self) -> DataFrame:
         return self.order_totals
 
+    def order_totals_since(self, day: date) -> DataFrame:
+        return self.order_totals.where(f"order_ts >= TIMESTAMP_NTZ '{day}'")
+
     @cached_property
     def _known_product_sales(self) -> DataFrame:
         current = sales.current_items(self.payment_items).withColumnRenamed("quantity", "count")
@@ -182,3 +202,13 @@ class SourceStar:
 
 def _with_id(dimension: DataFrame, key: str) -> DataFrame:
     return dimension.selectExpr(f"{key} AS id", "*")
+
+
+def _with_times(order_rows: DataFrame, times: DataFrame) -> DataFrame:
+    moments = times.selectExpr("id AS timestamp_sk", "ts AS order_ts")
+    return lookup(order_rows, moments, "timestamp_sk")
+
+
+def _with_totals(order_rows: DataFrame, fact: DataFrame) -> DataFrame:
+    totals = sales.totals_by_order(fact, "order_sk")
+    return totals.join(order_rows.withColumnRenamed("id", "order_sk"), "order_sk")

@@ -16,8 +16,7 @@ def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     no such filter below a generator, so the columns come from a generator of one row.
     """
     added = F.struct(*[column.alias(name) for name, column in columns.items()])
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(added)))
+    return rows.select("*", F.inline(F.array(added)))
 
 
 def conform(

@@ -19,13 +19,13 @@ def find_changes(
     """The rows of ``batch`` that change ``stored``; both have one row per non-null key.
 
     Column ``_change`` says how, and struct ``_stored`` holds the row that is replaced. A batch
-    row overwrites unless the stored one is greater in the ``version`` columns. ``retract`` lists
-    keys whose stored rows no longer hold: any batch row replaces them, and without one they are
-    removed.
+    row overwrites if it differs or, given ``version`` columns, if it is greater in those; then
+    no other stored column is read. ``retract`` lists keys whose stored rows no longer hold: a
+    batch row of any version replaces them, and without one they are removed.
     """
     key = list(key)
-    values = [f"`{name}`" for name in batch.columns if name not in key]
-    same = " AND ".join(f"{name} <=> _stored.{name}" for name in values) or "true"
+    compared = [f"`{name}`" for name in version or batch.columns if name not in key]
+    same = " AND ".join(f"{name} <=> _stored.{name}" for name in compared) or "true"
     stored_version = ", ".join(f"_stored.{name}" for name in version)
     older = f"struct({', '.join(version)}) < struct({stored_version})" if version else "false"
 
@@ -37,7 +37,7 @@ def find_changes(
         offered = offered.join(retracted, key, "full")
 
     change = f"""CASE
-        WHEN _stored IS NULL THEN if(_offered, '{INSERTED}', NULL)
+        WHEN _stored.{key[0]} IS NULL THEN if(_offered, '{INSERTED}', NULL)
         WHEN _offered IS NULL THEN '{REMOVED}'
         WHEN _retracted IS NULL AND {older} THEN NULL
         WHEN NOT ({same}) THEN '{UPDATED}'

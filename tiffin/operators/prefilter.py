@@ -1,0 +1,34 @@
+"""Thin out a large table at its scan, before it is joined to a batch."""
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from tiffin.operators.columns import conform
+from tiffin.session import materialize
+
+# With this many 64-bit words, ten million wanted keys let about 1% of the other rows through.
+_WORDS = 2**21
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Every row that equals a row of ``wanted`` in its columns, and few others. No shuffle.
+
+    A semi join shuffles all of ``rows`` once ``wanted`` outgrows a broadcast. Here ``wanted`` is
+    folded into a Bloom filter, whose size is fixed however many keys it holds: more keys only let
+    more rows through. Its range also goes to the scan, which skips files outside it. As in a
+    join, a null matches nothing.
+    """
+    keys, extent = rows.select(wanted.columns).schema, Observation()
+    # The bounds travel as text, which no time zone can shift.
+    bounds = [F.expr(f"string({f}({k})) AS {f}_{k}") for k in keys.names for f in ("min", "max")]
+    wanted = materialize(conform(wanted, keys).observe(extent, *bounds))
+    for key in keys:
+        low, high = (F.lit(extent.get[f"{f}_{key.name}"]) for f in ("min", "max"))
+        rows = rows.where(F.col(key.name).between(low.cast(key.dataType), high.cast(key.dataType)))
+
+    key_hash = f"xxhash64({', '.join(wanted.columns)})"
+    word = f"pmod({key_hash}, {_WORDS}) AS _word"
+    bits = " | ".join(f"(1L << int(({key_hash} >>> {start}) & 63))" for start in (40, 46, 52))
+    words = wanted.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    tested = rows.selectExpr("*", word).join(F.broadcast(words), "_word")
+    return tested.where(f"_bits = (_bits | {bits})").drop("_word", "_bits")

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tiffin.session import materialize
@@ -41,12 +41,11 @@ def over_earlier_rows(
     size, whatever their groups. A window runs inside each slice, and a group that began in
     earlier slices has their subtotal carried in. Ties in ``order`` fall either way.
     """
+    labels = {"_slice": F.spark_partition_id(), "_group": F.struct(*group) if group else F.lit(0)}
+    sliced = rows.repartitionByRange(*group, *order).withColumns(labels)
     # Range bounds come from sampling, so the slices are fixed before they are read twice.
-    sliced = materialize(
-        rows.repartitionByRange(*group, *order).withColumns(
-            {"_slice": F.spark_partition_id(), "_group": F.struct(*group) if group else F.lit(0)}
-        )
-    )
+    extent = Observation()
+    sliced = materialize(sliced.observe(extent, F.expr("coalesce(max(_slice), 0) + 1 AS slices")))
     earlier = (Window.unboundedPreceding, -1)
     earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(*earlier)
     earlier_rows = Window.partitionBy("_slice", "_group").orderBy(*order).rowsBetween(*earlier)
@@ -65,6 +64,8 @@ def over_earlier_rows(
         name: each.combine(F.col(f"_carry.{name}"), each.aggregate(each.value).over(earlier_rows))
         for name, each in columns.items()
     }
+    # Hashing would put several slices into some tasks and none into others.
+    one_task_each = sliced.repartitionById(extent.get["slices"], "_slice")
     # Only a slice's first group can have begun earlier: at most one row per shuffle partition.
-    joined = sliced.join(F.broadcast(carried), ["_slice", "_group"], "left")
+    joined = one_task_each.join(F.broadcast(carried), ["_slice", "_group"], "left")
     return joined.withColumns(results).drop("_slice", "_group", "_carry")

@@ -41,7 +41,7 @@ class Sources:
     def read_for_parsing(self, name: str) -> DataFrame:
         """A table of JSON texts, spread over all cores if it is too small to be split by itself."""
         rows = self.read(name)
-        if Folder(self.spark, self.path(name)).is_smaller_than(_ROW_GROUP_BYTES):
+        if Folder(self.spark, self.path(name)).size() < _ROW_GROUP_BYTES:
             unique_id = rows.columns[0]
             return rows.repartition(self.spark.sparkContext.defaultParallelism, unique_id)
         return rows

@@ -104,7 +104,7 @@ class FeedLoad:
         if not warehouse.last_load(self.table):
             return None
         stale = marked.where(f"past_end AND {IS_RECORD}").select("page_id", "position")
-        void = warehouse.read(self.table).join(stale, ["page_id", "position"], "left_semi")
+        void = warehouse.read_matching(self.table, stale)
         return None if void.isEmpty() else void
 
     def _stored_state(self, warehouse: Warehouse) -> tuple[int, dict]:

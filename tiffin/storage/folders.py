@@ -24,12 +24,9 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
-    def is_smaller_than(self, size: int) -> bool:
-        """Whether the files below add up to less than ``size`` bytes. Lists no more than needed."""
-        files = self._files.listFiles(self._location, True)
-        while size > 0 and files.hasNext():
-            size -= files.next().getLen()
-        return size > 0
+    def size(self) -> int:
+        """The bytes in all files at or below this path."""
+        return self._files.getContentSummary(self._location).getLength()
 
     def is_complete(self) -> bool:
         """Whether a writer has finished this folder."""

@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tiffin.operators.columns import conform
+from tiffin.operators.columns import conform, union_all
+from tiffin.operators.lookup import lookup
 from tiffin.operators.merge import CHANGE, INSERTED, REMOVED, find_changes
+from tiffin.operators.prefilter import prefilter
 from tiffin.operators.ranking import latest_per_key
 from tiffin.operators.surrogates import assign_surrogates
-from tiffin.session import configure, scratch_folder, small_frame
+from tiffin.session import configure, materialize, scratch_folder, small_frame
 from tiffin.storage.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -38,7 +40,7 @@ class Table:
     """A table's declaration.
 
     ``columns`` is DDL text. With ``surrogate``, the table also has an ``id`` that a key keeps for
-    good. With ``version``, a row is never overwritten by one that is less in those columns.
+    good. With ``version``, a row is overwritten only by one that is greater in those columns.
     ``defaults`` fill columns that a batch leaves out.
     """
 
@@ -75,19 +77,28 @@ class Written(NamedTuple):
 
 class _Load(NamedTuple):
     number: int
-    path: str
+    folder: Folder
 
 
 class Warehouse:
     """The tables under one root folder.
 
-    After ``compact_after`` loads of changes, a table is written out in full again.
+    From ``large_table_bytes`` on, a table is thinned out at the scan before it is joined to a
+    batch. It is written out in full again after ``compact_after`` loads of changes, or as soon as
+    those are large and outweigh the last full load.
     """
 
-    def __init__(self, spark: SparkSession, root: str, compact_after: int = 32):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        compact_after: int = 32,
+        large_table_bytes: int = 2**30,
+    ):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         self.compact_after = compact_after
+        self.large_table_bytes = large_table_bytes
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -99,28 +110,31 @@ class Warehouse:
         loads = self._current_loads(table)
         return loads[-1].number if loads else 0
 
-    def read(self, table: Table, since: int = 0) -> DataFrame:
+    def read(self, table: Table, since: int = 0, near: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or only the rows written after load number ``since``.
 
-        A missing table is empty. Later loads do not affect the result.
+        A missing table is empty. Later loads do not affect the result. A caller that goes on to
+        join on the columns of ``near`` can pass it to let rows that will not match be left out.
         """
         loads = self._current_loads(table)
-        unread = [load for load in loads if load.number > since]
-        if not unread:
-            return small_frame(self.spark, [], table.stored_columns)
-        full, *later = loads
-        later = [load for load in later if load in unread]
-        if not later:
-            rows = self._scan(table, [full])
+        later = [load for load in loads[1:] if load.number > since]
+        if loads and loads[0].number > since:
+            rows = self._scan(table, loads[:1])
+            if near is not None and self._is_large(table):
+                rows = prefilter(rows, near)
+            if later:
+                kept = rows.join(self._scan(table, later), list(table.key), "left_anti")
+                rows = self._net_effect(table, later).unionByName(kept)
+        elif later:
+            rows = self._net_effect(table, later)
         else:
-            changes = self._scan(table, later)
-            rows = latest_per_key(changes, table.key, [_LOAD]) if len(later) > 1 else changes
-            rows = rows.where(f"{CHANGE} != '{REMOVED}'")
-            if full in unread:
-                kept = self._scan(table, [full]).join(changes, list(table.key), "left_anti")
-                rows = rows.unionByName(kept)
+            return small_frame(self.spark, [], table.stored_columns)
         return (rows.where(f"{_LOAD} > {since}") if since else rows).drop(_LOAD, CHANGE)
 
+    def read_matching(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """Exactly the rows that equal one of the distinct rows of ``wanted`` in its columns."""
+        return lookup(self.read(table, near=wanted), wanted, wanted.columns)
+
     def create(self, table: Table) -> None:
         """Create the table, empty and with its declared schema, unless it exists."""
         if not self.last_load(table):
@@ -140,7 +154,12 @@ class Warehouse:
     def preview(self, table: Table, rows: DataFrame, retract: DataFrame | None = None) -> DataFrame:
         """What ``upsert`` would change, in the form of ``find_changes``."""
         batch = conform(rows, table.schema, table.defaults)
-        return find_changes(self.read(table), batch, table.key, table.version, retract)
+        keys = None
+        if self._is_large(table):
+            batch = materialize(batch)
+            named = (batch, retract)
+            keys = union_all(part.select(*table.key) for part in named if part is not None)
+        return find_changes(self.read(table, near=keys), batch, table.key, table.version, retract)
 
     def apply(self, table: Table, changes: DataFrame) -> Written:
         """Write the changes of a ``preview`` that was made since the table's last load."""
@@ -151,7 +170,7 @@ class Warehouse:
             highest = every_row.selectExpr("coalesce(max(id), 0)").scalar()
             changes = assign_surrogates(changes.selectExpr("_stored.id", "*"), table.key, highest)
         written = self._write(table, changes.drop("_stored"), _CHANGES)
-        if len(self._current_loads(table)) > self.compact_after:
+        if self._needs_compacting(table):
             self.compact(table)
         return written
 
@@ -167,8 +186,7 @@ class Warehouse:
         """Fold the changes into a new full load, which makes reading the table a plain scan."""
         loads = self._current_loads(table)
         if len(loads) > 1:
-            latest = latest_per_key(self._scan(table, loads), table.key, [_LOAD])
-            self._write(table, latest.where(f"{CHANGE} != '{REMOVED}'"), _FULL)
+            self._write(table, self._net_effect(table, loads), _FULL)
 
     def expired_folders(self, table: Table) -> list[str]:
         """The folders before the last full load. Only reads that began earlier still use them."""
@@ -191,14 +209,30 @@ class Warehouse:
         for number, name in reversed(self._load_names(table)):
             folder = self.folder(f"{table.name}.{name}")
             if folder.is_complete():
-                loads.append(_Load(number, folder.path))
+                loads.append(_Load(number, folder))
                 if name.endswith(_FULL):
                     break
         return loads[::-1]
 
     def _scan(self, table: Table, loads: list[_Load]) -> DataFrame:
         columns = f"{table.stored_columns}, {CHANGE} string, {_LOAD} bigint"
-        return self.spark.read.schema(columns).parquet(*[load.path for load in loads])
+        return self.spark.read.schema(columns).parquet(*[load.folder.path for load in loads])
+
+    def _net_effect(self, table: Table, loads: list[_Load]) -> DataFrame:
+        rows = self._scan(table, loads)
+        if len(loads) > 1:
+            rows = latest_per_key(rows, table.key, [_LOAD])
+        return rows.where(f"{CHANGE} != '{REMOVED}'")
+
+    def _needs_compacting(self, table: Table) -> bool:
+        full, *later = self._current_loads(table)
+        changed = sum(load.folder.size() for load in later)
+        outgrown = changed > max(full.folder.size(), self.large_table_bytes)
+        return outgrown or len(later) >= self.compact_after
+
+    def _is_large(self, table: Table) -> bool:
+        loads = self._current_loads(table)
+        return bool(loads) and loads[0].folder.size() >= self.large_table_bytes
 
     def _write(self, table: Table, rows: DataFrame, kind: str) -> Written:
         # An unfinished folder keeps its number, so a restart never writes into it.

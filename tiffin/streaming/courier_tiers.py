@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tiffin.detail import deliveries
 from tiffin.functions.money import STANDARD_TARIFF, money_total
 from tiffin.marts.courier_ledger import with_settlement_month
-from tiffin.operators.lookup import lookup
 from tiffin.quality.payloads import BAD_INPUTS, delivery_faults
 from tiffin.session import materialize, run_together
 from tiffin.sources import pages as paging
@@ -61,11 +60,12 @@ def apply_pages(warehouse: Warehouse, pages: DataFrame) -> None:
         lambda: warehouse.upsert(BAD_INPUTS, delivery_faults(unwrapped, "faulty_text")),
     )
 
-    fetched = warehouse.read(FETCHED_RECORDS)
-    cut_off = _mark_past_end(fetched, new_ends).where("past_end")
+    in_ended_sweeps = warehouse.read(FETCHED_RECORDS, near=new_ends.select("sweep_id"))
+    cut_off = _mark_past_end(in_ended_sweeps, new_ends).where("past_end")
     affected = records.select("record_key").union(cut_off.select("record_key")).distinct()
-    rivals = _mark_past_end(lookup(fetched, affected, "record_key"), warehouse.read(SWEEP_ENDS))
-    counted = deliveries.deliveries(paging.last_fetched(rivals))
+    rivals = warehouse.read_matching(FETCHED_RECORDS, affected)
+    ends = warehouse.read(SWEEP_ENDS, near=rivals.select("sweep_id"))
+    counted = deliveries.deliveries(paging.last_fetched(_mark_past_end(rivals, ends)))
     upsert_and_summarise(
         warehouse,
         COUNTED_DELIVERIES,

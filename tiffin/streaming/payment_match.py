@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.detail.sales import payments
-from tiffin.operators.lookup import lookup
 from tiffin.operators.ordered_joins import count_between
 from tiffin.session import materialize
 from tiffin.staging import loyalty
@@ -50,8 +49,7 @@ def apply_moments(warehouse: Warehouse, moments: DataFrame) -> None:
     """Take in one batch of closings and payments, and match anew the orders that it names."""
     changes = materialize(warehouse.preview(ORDER_MOMENTS, moments.distinct()))
     arrived = changes.select(ORDER_MOMENTS.schema.names)
-    named = arrived.select("order_key").distinct()
-    earlier = lookup(warehouse.read(ORDER_MOMENTS), named, "order_key")
+    earlier = warehouse.read_matching(ORDER_MOMENTS, arrived.select("order_key").distinct())
     known = arrived.unionByName(earlier)
     closings = known.where("NOT is_payment").selectExpr(
         "id AS change_id", "order_key", "moment AS closed_at"
