@@ -5,7 +5,6 @@ The database is an in-memory one inside the session's own process.
 
 import io
 import json
-import uuid
 from datetime import date, datetime
 from urllib.parse import parse_qsl, urlsplit
 
@@ -16,7 +15,7 @@ from tests.support.landings import NOON
 from tests.support.results import final_plan, rows_of
 from tiffin import Sources
 from tiffin.functions.times import day_bounds
-from tiffin.marts.publishing import publish_marts
+from tiffin.marts.publishing import publish_changes, publish_marts
 from tiffin.session import small_frame
 from tiffin.sources import fetching, live, schemas
 from tiffin.sources.database import Database
@@ -113,8 +112,7 @@ def test_broken_export_lines_give_no_row_and_are_quarantined(tmp_path, warehouse
 
 @pytest.fixture
 def database(spark):
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return Database(f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true")
+    return Database.embedded(spark)
 
 
 def test_an_extract_lands_the_rows_past_each_cursor(spark, messy_sources, database, tmp_path):
@@ -191,3 +189,19 @@ def test_a_failure_in_the_second_mart_leaves_both_as_they_were(spark, database,
     assert publish([], []) == before
     own_tables = "SELECT tablename FROM sys.systables WHERE tabletype = 'T'"
     assert rows_of(database.reader(spark).load(query=own_tables)) == [("DAYS",), ("RATES",)]
+
+
+def test_only_changed_mart_rows_are_published_again(spark, database, warehouse):
+    columns = "courier_id string, courier_name string, settlement_year int, settlement_month int"
+
+    def store(*couriers):
+        rows = [(key, name, 2024, 3) for key, name in couriers]
+        warehouse.upsert(tables.COURIER_LEDGER, small_frame(spark, rows, columns))
+        publish_changes(warehouse, database)
+
+    store(("c1", "Kim"), ("c2", "Lee"))
+    database.execute(spark, [f'UPDATE {tables.COURIER_LEDGER.name} SET "orders_count" = 7'])
+    store(("c1", "Kim"), ("c2", "Li"))
+
+    published = database.reader(spark).load(dbtable=tables.COURIER_LEDGER.name)
+    assert rows_of(published, "courier_name", "orders_count") == [("Kim", 7), ("Li", 0)]

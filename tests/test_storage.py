@@ -12,7 +12,8 @@ import pytest
 from tests.support.results import final_plan, rows_of
 from tiffin import Warehouse
 from tiffin.session import shared_folder, small_frame
-from tiffin.storage.cursors import FIRST_TIME, Cursors, Progress, import_cursors, save_cursors
+from tiffin.storage.cursors import FIRST_TIME, Cursors, import_cursors, save_cursors
+from tiffin.storage.progress import Progress
 from tiffin.storage.tables import LOAD_CURSORS
 from tiffin.storage.warehouse import Table, Written
 

@@ -6,10 +6,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from tiffin.marts.publishing import publish_changes
 from tiffin.plans import detail, refresh, staging
 from tiffin.quality.integrity import check_integrity
 from tiffin.session import build_session
 from tiffin.sources import schemas
+from tiffin.sources.database import Database
 from tiffin.sources.landing import Sources
 from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming import balances, courier_tiers, outbox_volume, payment_match, settlement
@@ -45,6 +47,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return int(job is check_integrity and lines["violations"].any())
 
 
+def _load_dimensions(warehouse: Warehouse, strict: bool) -> None:
+    """Load the detail layer but for the fact, which the settlement stream then keeps."""
+    detail.load_dimensions(warehouse, strict)
+
+
 def _follow(sources: Sources, warehouse: Warehouse, name: str, interval: str | None) -> None:
     """Run a streaming job over the files that arrive in the landing folder."""
     start, followed = _STREAMS[name]
@@ -58,7 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     def add(
         name: str, job: Callable[..., DataFrame | None], reads_sources: bool = True
     ) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=job.__doc__.splitlines()[0])
+        command = commands.add_parser(name, help=job.__doc__.splitlines()[0].replace("`", ""))
         command.set_defaults(job=job)
         command.add_argument("--warehouse", required=True, help="the warehouse's root folder")
         if reads_sources:
@@ -76,6 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     add("delivery-staging", staging.run_delivery_staging)
     for name, job in (
         ("delivery-detail", detail.run_delivery_detail),
+        ("dimensions", _load_dimensions),
         ("detail", detail.run_detail_layer),
     ):
         command = add(name, job, reads_sources=False)
@@ -84,6 +92,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--rebuild", action="store_true", help="also recompute settled days")
     add("refresh", refresh.refresh_warehouse)
     add("month-close", refresh.close_courier_month)
+    command = add("publish", publish_changes, reads_sources=False)
+    command.add_argument("--database", required=True, type=Database, help="a JDBC URL")
     add("check", check_integrity, reads_sources=False)
     add("compact", refresh.compact_tables, reads_sources=False)
     command = add("stream", _follow)

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from tiffin.functions.money import MONEY
 from tiffin.functions.payloads import parse_json
 from tiffin.operators.columns import compute_once
-from tiffin.operators.constraints import first_broken, not_null
+from tiffin.operators.constraints import any_broken, first_broken, not_null
 from tiffin.operators.ranking import latest_per_key
 
 # The record fields that make a row of the delivery table.
 DELIVERY_FIELDS = ("order_id", "order_ts", "courier_id", "sum", "tip_sum", "rate")
 
 NUMBER_RULES = (not_null("sum"), not_null("tip_sum"), not_null("rate"))
-LACKS_A_NUMBER = " OR ".join(rule.broken_when for rule in NUMBER_RULES)
+LACKS_A_NUMBER = any_broken(NUMBER_RULES)
 
 
 def decode_records(

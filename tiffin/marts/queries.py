@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tiffin.detail.star import SourceStar
 from tiffin.functions.times import wall_clock
-from tiffin.marts import courier_ledger, settlement
+from tiffin.marts import courier_ledger, publishing, settlement
 from tiffin.marts.margin import monthly_margin
 from tiffin.marts.storing import store_mart
 from tiffin.marts.wide_sales import WIDE_SALES, wide_sales
+from tiffin.sources.database import Database
 from tiffin.sources.landing import Sources
 from tiffin.storage import tables
 from tiffin.storage.warehouse import Table, Warehouse
@@ -86,6 +87,20 @@ def closed_sales_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return _store_and_read(spark, WIDE_SALES, wide_sales(_star(spark, source_dir)))
 
 
+def published_totals(
+    spark: SparkSession, source_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Publish both marts, by default to a new embedded database, and add up what it then holds."""
+    database = database or Database.embedded(spark)
+    star = _star(spark, source_dir).computing_once("order_totals")
+    marts = {
+        tables.SETTLEMENT_REPORT: _report(star),
+        tables.COURIER_LEDGER: courier_ledger.courier_ledger(star),
+    }
+    publishing.publish_marts(database, marts)
+    return publishing.published_totals(spark, database)
+
+
 def _star(spark: SparkSession, source_dir: str) -> SourceStar:
     return SourceStar(Sources(spark, source_dir))
 

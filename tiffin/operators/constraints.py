@@ -30,6 +30,11 @@ def max_length(column: str, characters: int) -> Rule:
     return Rule(column, "max_length", f"length({column}) > {characters}")
 
 
+def any_broken(rules: Sequence[Rule]) -> str:
+    """The SQL condition that a row breaks at least one rule."""
+    return " OR ".join(rule.broken_when for rule in rules)
+
+
 def first_broken(rules: Sequence[Rule]) -> Column:
     """``column:rule`` for the first rule that a row breaks, null if it keeps them all."""
     return F.coalesce(
@@ -43,8 +48,7 @@ def violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         f"if({broken_when}, struct('{column}' AS column_name, '{name}' AS rule), NULL)"
         for column, name, broken_when in rules
     )
-    any_broken = " OR ".join(rule.broken_when for rule in rules)
-    return rows.where(any_broken).selectExpr("*", f"inline(array_compact(array({broken})))")
+    return rows.where(any_broken(rules)).selectExpr("*", f"inline(array_compact(array({broken})))")
 
 
 def repeated_keys(rows: DataFrame, column: str) -> DataFrame:

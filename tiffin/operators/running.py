@@ -69,3 +69,8 @@ def over_earlier_rows(
     # Only a slice's first group can have begun earlier: at most one row per shuffle partition.
     joined = one_task_each.join(F.broadcast(carried), ["_slice", "_group"], "left")
     return joined.withColumns(results).drop("_slice", "_group", "_carry")
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 0 in ``order``, without gaps. A page is a range of these numbers."""
+    return over_earlier_rows(rows, [], order, **{name: total(F.lit(1))})

@@ -8,10 +8,9 @@ from tiffin.detail import loads
 from tiffin.detail.loads import Loaded
 from tiffin.session import run_together, small_frame
 from tiffin.storage import tables
-from tiffin.storage.cursors import Progress
+from tiffin.storage.progress import Progress
 from tiffin.storage.warehouse import Warehouse
 
-_WORKFLOW = "detail_layer"
 _DELIVERY_TABLES = (tables.DM_COURIERS, tables.DM_DELIVERIES)
 
 _DETAIL_REPORT = "table_name string, upserts bigint, rows_stored bigint"
@@ -21,13 +20,14 @@ _DELIVERY_REPORT = (
 )
 
 
-def load_detail_layer(warehouse: Warehouse, strict: bool = False) -> list[Loaded]:
-    """Bring all eight detail tables up to date with staging, parents before children.
+def load_dimensions(warehouse: Warehouse, strict: bool = False) -> list[Loaded]:
+    """Bring all detail tables but the fact up to date with staging, parents before children.
 
     Only staging rows written since the last finished run are parsed. That mark moves last, so a
     run that stops between two tables is simply done again, and hands out the same ids.
     """
-    progress = Progress(warehouse, _WORKFLOW)
+    progress = Progress(warehouse, "dimensions")
+    # Read first, so that every menu's restaurant is among those that are loaded next.
     menus = warehouse.read(tables.STG_RESTAURANTS)
     done = loads.load_order_parents(warehouse, progress.unread, strict)
     due = loads.orders_due(
@@ -38,6 +38,14 @@ def load_detail_layer(warehouse: Warehouse, strict: bool = False) -> list[Loaded
         lambda: loads.load_products(warehouse, menus),
         lambda: loads.load_orders(warehouse, due),
     )
+    progress.finish()
+    return done
+
+
+def load_detail_layer(warehouse: Warehouse, strict: bool = False) -> list[Loaded]:
+    """``load_dimensions``, and then the fact from the new events and the waiting items."""
+    done = load_dimensions(warehouse, strict)
+    progress = Progress(warehouse, "sales")
     done.append(loads.load_sales(warehouse, progress.unread(tables.STG_EVENTS), strict))
     progress.finish()
     return done

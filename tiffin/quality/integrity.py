@@ -27,8 +27,8 @@ def check_integrity(
     for child, column, parent in tables.FOREIGN_KEYS:
         if child in checked:
             ids = warehouse.read(parent).selectExpr(f"id AS {column}", "true AS known").distinct()
-            references = warehouse.read(child).groupBy(column).count().join(ids, column, "left")
-            results.append(_tally(child, f"known_{column}", references, "known IS NULL"))
+            pointers = warehouse.read(child).groupBy(column).count().join(ids, column, "left")
+            results.append(_tally(child, f"known_{column}", pointers, "known IS NULL"))
     return union_all(results)
 
 

@@ -19,8 +19,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tiffin.functions.times import wall_clock
-from tiffin.operators import running
 from tiffin.operators.lookup import lookup
+from tiffin.operators.running import number_rows
 from tiffin.session import materialize
 from tiffin.sources.landing import Sources
 from tiffin.sources.pages import IS_RECORD, PAGE_SIZE, Feed, unwrap_as_text
@@ -130,12 +130,8 @@ def land_feed(
     last_page = 0
     if Folder(sources.spark, sources.path(feed.source)).names():
         last_page = sources.read(feed.source).agg(F.max("page_id")).first()[0] or 0
-    pages = running.over_earlier_rows(
-        fetch_pages(requests, fetch_page, feed.ends_below, lanes),
-        [],
-        ["sweep_id", "page_offset"],
-        _earlier=running.total(F.lit(1)),
-    )
+    fetched = fetch_pages(requests, fetch_page, feed.ends_below, lanes)
+    pages = number_rows(fetched, ["sweep_id", "page_offset"], "_earlier")
     page_id = F.col("_earlier") + last_page + 1
     first_of_sweep = page_id - F.expr(f"page_offset DIV {PAGE_SIZE}")
     sources.append(feed.source, pages.withColumns({"page_id": page_id, "sweep_id": first_of_sweep}))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.constraints import Rule, first_broken, non_negative, not_null
+from tiffin.operators.constraints import Rule, any_broken, first_broken, non_negative, not_null
 from tiffin.session import materialize, run_together
 from tiffin.sources.batches import after_id, next_id_batch
 from tiffin.sources.landing import Sources
@@ -33,10 +33,13 @@ class LoyaltyLoad:
         """Where refused rows go, with the first rule that each breaks."""
         return Table(f"quarantine.{self.source}", f"{self.table.columns}, reason string", ("id",))
 
+    def valid(self, rows: DataFrame) -> DataFrame:
+        """The source rows that keep every rule."""
+        return rows.where(f"NOT ({any_broken(self.rules)})")
+
     def accepted(self, rows: DataFrame) -> DataFrame:
-        """Those of some source rows that staging takes."""
-        broken = " OR ".join(rule.broken_when for rule in self.rules)
-        return after_id(rows, FIRST_ID).where(f"NOT ({broken})")
+        """The source rows that a load from the first cursor takes."""
+        return self.valid(after_id(rows, FIRST_ID))
 
     def full_load(self, sources: Sources) -> DataFrame:
         """The rows that a load from the first cursor stores."""
@@ -47,7 +50,7 @@ class LoyaltyLoad:
         refused = rows.withColumn("reason", first_broken(self.rules)).where("reason IS NOT NULL")
         run_together(
             warehouse.spark,
-            lambda: warehouse.upsert(self.table, self.accepted(rows)),
+            lambda: warehouse.upsert(self.table, self.valid(rows)),
             lambda: warehouse.upsert(self.quarantine, refused),
         )
 
