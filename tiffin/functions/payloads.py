@@ -40,6 +40,19 @@ def parse_container(text: Column | str, opening: str = "{[") -> Column:
     return F.when(first.isin(*opening), parse_json(text))
 
 
+def parse_typed_object(text: Column | str, columns: str) -> Column:
+    """The struct that ``text`` holds, or null unless it is one object with the declared types."""
+    framed = F.concat(F.lit('{"pair":['), text, F.lit(',{"_end":true}]}'))
+    schema = f"pair array<struct<{columns}, _end boolean>>, _misread string"
+    options = {**_STANDARD_JSON_ONLY, "columnNameOfCorruptRecord": "_misread"}
+
+    def checked(parsed: Column) -> Column:
+        first, second = F.get(parsed["pair"], 0), F.get(parsed["pair"], 1)
+        return F.when(parsed["_misread"].isNull() & second["_end"], first.dropFields("_end"))
+
+    return let(F.from_json(framed, schema, options), checked)
+
+
 def json_type(value: Column) -> Column:
     """'object', 'array', 'string', 'number', 'boolean' or 'null' for a variant."""
     names = {"OBJECT": "object", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}

@@ -11,7 +11,7 @@ from tiffin.detail import deliveries, dimensions
 from tiffin.detail.star import SourceStar
 from tiffin.operators import constraints
 from tiffin.operators.columns import union_all
-from tiffin.operators.constraints import Rule, max_length, not_null
+from tiffin.operators.constraints import Rule, any_broken, max_length, not_null
 from tiffin.session import materialize, run_together
 from tiffin.sources import pages, schemas
 from tiffin.sources.landing import Sources
@@ -76,9 +76,9 @@ def row_checks(sources: Sources) -> list[RowCheck]:
 
 def key_violations(sources: Sources) -> DataFrame:
     """The keys that would break a unique or foreign key if rows were stored as they come."""
-    fields = DELIVERY_FEED.fields(*deliveries.DELIVERY_FIELDS)
     fetched = sources.read_for_parsing(DELIVERY_FEED.source)
-    records = materialize(pages.unwrap_pages(fetched, DELIVERY_FEED, fields))
+    unwrapped = pages.unwrap_pages(fetched, DELIVERY_FEED, *deliveries.DELIVERY_FIELDS)
+    records = materialize(unwrapped.drop("record"))
     marked = pages.mark_past_end(records, pages.sweep_ends(records, DELIVERY_FEED))
     current = deliveries.deliveries(pages.last_fetched(marked))
     menu_items = dimensions.menu_items(documents.RESTAURANTS.latest(sources))
@@ -93,13 +93,12 @@ def key_violations(sources: Sources) -> DataFrame:
 
 
 def _record_key_check(sources: Sources, feed: Feed) -> RowCheck:
-    key = feed.fields(feed.key_field)[feed.key_field]
-    suspect = key.isNull() | (F.length(key) > pages.MAX_KEY_LENGTH)
-    unwrapped = pages.unwrap_pages(
-        sources.read_for_parsing(feed.source), feed, {"text": F.when(suspect, F.to_json("record"))}
-    )
-    records = unwrapped.where(pages.IS_RECORD).selectExpr(
-        "page_id", "position", f"record_key AS {feed.key_field}", "text"
-    )
     rules = [not_null(feed.key_field), max_length(feed.key_field, pages.MAX_KEY_LENGTH)]
+    records = (
+        pages.unwrap_pages(sources.read_for_parsing(feed.source), feed)
+        .where(pages.IS_RECORD)
+        .withColumnRenamed("record_key", feed.key_field)
+        .withColumn("text", F.when(F.expr(any_broken(rules)), F.to_json("record")))
+        .select("page_id", "position", feed.key_field, "text")
+    )
     return RowCheck(feed.source, materialize(records), rules, "page_id", "position", "text")

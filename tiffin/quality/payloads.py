@@ -39,24 +39,26 @@ def bad_events(outbox: DataFrame) -> DataFrame:
 
 def bad_deliveries(pages: DataFrame) -> DataFrame:
     """Failed delivery pages, and records without a valid key or without their numbers."""
-    columns = {**DELIVERY_FEED.fields("sum", "tip_sum", "rate"), "whole": F.col("record")}
-    return delivery_faults(unwrap_pages(pages, DELIVERY_FEED, columns), "to_json(whole)")
+    unwrapped = unwrap_pages(pages, DELIVERY_FEED, "sum", "tip_sum", "rate")
+    return delivery_faults(with_fault(unwrapped))
 
 
-def delivery_faults(unwrapped: DataFrame, record_text: str) -> DataFrame:
-    """``bad_deliveries`` among unwrapped rows; ``record_text`` is SQL for a record's text."""
+def with_fault(unwrapped: DataFrame) -> DataFrame:
+    """Swap the ``record`` of unwrapped deliveries for a ``reason`` and, if bad, ``raw_text``."""
     reason = f"""CASE
         WHEN NOT ({IS_RECORD}) THEN failure
         WHEN NOT ({HAS_VALID_KEY}) THEN 'bad_key'
         WHEN {LACKS_A_NUMBER} THEN 'bad_number'
     END AS reason"""
-    return unwrapped.selectExpr(
-        f"'{DELIVERY_FEED.source}' AS source",
-        "page_id AS row_id",
-        "position",
-        reason,
-        f"coalesce(raw_body, {record_text}) AS raw_text",
-    ).where("reason IS NOT NULL")
+    raw_text = "nvl2(reason, coalesce(raw_body, to_json(record)), NULL) AS raw_text"
+    return unwrapped.selectExpr("* EXCEPT (record, raw_body)", reason, raw_text)
+
+
+def delivery_faults(judged: DataFrame) -> DataFrame:
+    """The rows of ``with_fault`` that have one, in the form of ``BAD_INPUTS``."""
+    return judged.where("reason IS NOT NULL").selectExpr(
+        f"'{DELIVERY_FEED.source}' AS source", "page_id AS row_id", "position", "reason", "raw_text"
+    )
 
 
 def field_profile(events: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Import a document collection that was exported as JSON-lines files."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tiffin.functions.payloads import parse_container
+from tiffin.functions.payloads import parse_typed_object
 from tiffin.operators.columns import compute_once
 from tiffin.session import materialize
 from tiffin.sources import schemas
@@ -21,24 +20,14 @@ def import_documents(warehouse: Warehouse, path: str, collection: str) -> DataFr
     gives no document, not even a partial one, and is quarantined with its text and its file.
     """
     lines = warehouse.spark.read.text(path).selectExpr("value", "_metadata.file_path AS file")
-    declared = f"{schemas.BY_TABLE[collection]}, _misread string"
-    parsed = compute_once(
-        lines.where("trim(value) != ''"),
-        {
-            "document": F.from_json("value", declared, {"columnNameOfCorruptRecord": "_misread"}),
-            "is_object": parse_container("value", "{").isNotNull(),
-        },
-    )
+    document = parse_typed_object("value", schemas.BY_TABLE[collection])
+    parsed = compute_once(lines.where("trim(value) != ''"), {"document": document})
     checked = materialize(
-        parsed.selectExpr(
-            "file",
-            "document",
-            "if(is_object AND document._misread IS NULL, NULL, value) AS raw_text",
-        )
+        parsed.selectExpr("file", "document", "if(document IS NULL, value, NULL) AS raw_text")
     )
     broken = checked.where("raw_text IS NOT NULL").groupBy("file", "raw_text").count()
     warehouse.upsert(BROKEN_LINES, broken)
-    return checked.where("raw_text IS NULL").select("document.*").drop("_misread")
+    return checked.where("raw_text IS NULL").select("document.*")
 
 
 def summarise_order_versions(versions: DataFrame) -> DataFrame:

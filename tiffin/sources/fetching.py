@@ -107,7 +107,10 @@ def fetch_pages(
     # A live feed may answer differently next time, so what it said is saved before it is used.
     fetched = materialize(work.repartition(tasks).mapInArrow(sweep, schema))
     ends = fetched.where("_ends").groupBy("sweep_id").agg(F.min("page_offset").alias("_end"))
-    return lookup(fetched, ends, "sweep_id").where("page_offset <= _end").drop("_ends", "_end")
+    # One sweep may be the whole feed, so the bodies are joined by page and never by sweep.
+    page = ["sweep_id", "page_offset"]
+    past_end = lookup(fetched.select(page), ends, "sweep_id").where("page_offset > _end")
+    return fetched.join(past_end, page, "left_anti").drop("_ends")
 
 
 def read_feed(

@@ -4,7 +4,6 @@ A sweep is one paging loop over offsets 0, 50, 100 and so on. Its pages can fail
 lie past its end, and the records sit in one of several envelopes.
 """
 
-from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -47,7 +46,7 @@ DELIVERY_FEED = Feed("delivery_pages", "delivery_id", schemas.DELIVERY_RECORD, e
 FEEDS = (RESTAURANT_FEED, COURIER_FEED, DELIVERY_FEED)
 
 
-def open_pages(pages: DataFrame, body: Column | str = "body") -> DataFrame:
+def open_pages(pages: DataFrame, body: str = "body") -> DataFrame:
     """Parse each page once, into ``records`` and their ``record_count``.
 
     The records are the body if it is a list, else its ``data`` list, else its ``result`` list.
@@ -66,27 +65,24 @@ def open_pages(pages: DataFrame, body: Column | str = "body") -> DataFrame:
     )
 
 
-def unwrap_pages(
-    pages: DataFrame, feed: Feed, columns: Mapping[str, Column], body: Column | str = "body"
-) -> DataFrame:
-    """One row per record, with its page's columns, ``position``, ``record_key`` and ``columns``.
+def unwrap_pages(pages: DataFrame, feed: Feed, *fields: str, body: str = "body") -> DataFrame:
+    """One row per ``record``, with its ``position``, ``record_key``, ``fields`` and page columns.
 
-    ``columns`` are computed from the variant ``record``. A page without records still gives one
-    row, at position -1, so that every page is accounted for.
+    A page without records still gives one row, at position -1, so that it is accounted for.
     """
-    exploded = open_pages(pages, body).select(
-        "*", F.posexplode_outer("records").alias("position", "record")
+    exploded = open_pages(pages, body).selectExpr(
+        "* EXCEPT (records)", "posexplode_outer(records) AS (position, record)"
     )
-    placed = exploded.drop("records").withColumn("position", F.expr("coalesce(position, -1)"))
+    placed = exploded.withColumn("position", F.expr("coalesce(position, -1)"))
     key = json_field("record", feed.key_field, StringType())
-    return compute_once(placed, {"record_key": key, **columns}).drop("record")
+    return compute_once(placed, {"record_key": key, **feed.fields(*fields)})
 
 
 def unwrap_as_text(pages: DataFrame, feed: Feed) -> DataFrame:
     """``unwrap_pages`` with each whole record as canonical JSON in ``record_text``."""
     shielded = compute_once(pages, {"_shielded": shield_numbers(F.col("body"))})
-    columns = {"record_text": canonical_text("record")}
-    return unwrap_pages(shielded, feed, columns, "_shielded").drop("_shielded")
+    unwrapped = unwrap_pages(shielded, feed, body="_shielded")
+    return unwrapped.withColumn("record_text", canonical_text("record")).drop("record", "_shielded")
 
 
 def ending_offset(feed: Feed) -> Column:
@@ -121,4 +117,4 @@ def current_records(pages: DataFrame, feed: Feed, *fields: str) -> DataFrame:
     """Some ``fields`` of the record that counts for each key, straight from the pages."""
     # Counting each page's records in a pass of its own is cheaper than saving them for reuse.
     ends = sweep_ends(open_pages(pages), feed)
-    return last_fetched(mark_past_end(unwrap_pages(pages, feed, feed.fields(*fields)), ends))
+    return last_fetched(mark_past_end(unwrap_pages(pages, feed, *fields).drop("record"), ends))

@@ -129,7 +129,7 @@ SETTLEMENT_REPORT = Table(
     "orders_total_sum decimal(14,2), orders_bonus_payment_sum decimal(14,2), "
     "orders_bonus_granted_sum decimal(14,2), order_processing_fee decimal(14,2), "
     "restaurant_reward_sum decimal(14,2)",
-    key=("restaurant_id", "settlement_date"),
+    key=("settlement_date", "restaurant_id"),
 )
 COURIER_LEDGER = _ledger_table("cdm.dm_courier_ledger", "decimal(14,2)")
 LEGACY_COURIER_LEDGER = _ledger_table("cdm.dm_courier_ledger_legacy", "decimal(24,2)")

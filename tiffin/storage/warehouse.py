@@ -118,17 +118,16 @@ class Warehouse:
         """
         loads = self._current_loads(table)
         later = [load for load in loads[1:] if load.number > since]
+        changes = self._scan(table, later) if later else None
+        parts = [_net_effect(table, changes, len(later))] if later else []
         if loads and loads[0].number > since:
-            rows = self._scan(table, loads[:1])
+            full = self._scan(table, loads[:1])
             if near is not None and self._is_large(table):
-                rows = prefilter(rows, near)
-            if later:
-                kept = rows.join(self._scan(table, later), list(table.key), "left_anti")
-                rows = self._net_effect(table, later).unionByName(kept)
-        elif later:
-            rows = self._net_effect(table, later)
-        else:
+                full = prefilter(full, near)
+            parts.append(full.join(changes, list(table.key), "left_anti") if later else full)
+        if not parts:
             return small_frame(self.spark, [], table.stored_columns)
+        rows = union_all(parts)
         return (rows.where(f"{_LOAD} > {since}") if since else rows).drop(_LOAD, CHANGE)
 
     def read_matching(self, table: Table, wanted: DataFrame) -> DataFrame:
@@ -183,10 +182,11 @@ class Warehouse:
         return self._write(table, batch.withColumn(CHANGE, F.lit(INSERTED)), _FULL)
 
     def compact(self, table: Table) -> None:
-        """Fold the changes into a new full load, which makes reading the table a plain scan."""
+        """Fold the changes into a new full load, in key order so that a key range skips files."""
         loads = self._current_loads(table)
         if len(loads) > 1:
-            self._write(table, self._net_effect(table, loads), _FULL)
+            in_order = self._scan(table, loads).repartitionByRange(*table.key)
+            self._write(table, _net_effect(table, in_order, len(loads)), _FULL)
 
     def expired_folders(self, table: Table) -> list[str]:
         """The folders before the last full load. Only reads that began earlier still use them."""
@@ -218,12 +218,6 @@ class Warehouse:
         columns = f"{table.stored_columns}, {CHANGE} string, {_LOAD} bigint"
         return self.spark.read.schema(columns).parquet(*[load.folder.path for load in loads])
 
-    def _net_effect(self, table: Table, loads: list[_Load]) -> DataFrame:
-        rows = self._scan(table, loads)
-        if len(loads) > 1:
-            rows = latest_per_key(rows, table.key, [_LOAD])
-        return rows.where(f"{CHANGE} != '{REMOVED}'")
-
     def _needs_compacting(self, table: Table) -> bool:
         full, *later = self._current_loads(table)
         changed = sum(load.folder.size() for load in later)
@@ -248,3 +242,9 @@ class Warehouse:
             folder.mark_complete()
         log.info("%s: %d inserted, %d updated, %d removed", table.name, *written)
         return written
+
+
+def _net_effect(table: Table, rows: DataFrame, loads: int) -> DataFrame:
+    """The rows that stand after some loads have been applied in turn."""
+    latest = latest_per_key(rows, table.key, [_LOAD]) if loads > 1 else rows
+    return latest.where(f"{CHANGE} != '{REMOVED}'")

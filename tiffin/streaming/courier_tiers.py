@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tiffin.detail import deliveries
 from tiffin.functions.money import STANDARD_TARIFF, money_total
 from tiffin.marts.courier_ledger import with_settlement_month
-from tiffin.quality.payloads import BAD_INPUTS, delivery_faults
+from tiffin.quality.payloads import BAD_INPUTS, delivery_faults, with_fault
 from tiffin.session import materialize, run_together
 from tiffin.sources import pages as paging
 from tiffin.sources.pages import DELIVERY_FEED, HAS_VALID_KEY
@@ -49,7 +49,8 @@ def track_tiers(
 
 def apply_pages(warehouse: Warehouse, pages: DataFrame) -> None:
     """Take in one batch of delivery pages."""
-    unwrapped = _parse(pages)
+    parsed = paging.unwrap_pages(pages.distinct(), DELIVERY_FEED, *deliveries.DELIVERY_FIELDS)
+    unwrapped = materialize(with_fault(parsed))
     records = unwrapped.where(HAS_VALID_KEY)
     new_ends = unwrapped.select("sweep_id", paging.ending_offset(DELIVERY_FEED).alias("ending"))
     new_ends = new_ends.dropna().distinct()
@@ -57,7 +58,7 @@ def apply_pages(warehouse: Warehouse, pages: DataFrame) -> None:
         warehouse.spark,
         lambda: warehouse.upsert(FETCHED_RECORDS, records),
         lambda: warehouse.upsert(SWEEP_ENDS, new_ends),
-        lambda: warehouse.upsert(BAD_INPUTS, delivery_faults(unwrapped, "faulty_text")),
+        lambda: warehouse.upsert(BAD_INPUTS, delivery_faults(unwrapped)),
     )
 
     in_ended_sweeps = warehouse.read(FETCHED_RECORDS, near=new_ends.select("sweep_id"))
@@ -76,16 +77,6 @@ def apply_pages(warehouse: Warehouse, pages: DataFrame) -> None:
     )
 
 
-def _parse(pages: DataFrame) -> DataFrame:
-    columns = {**DELIVERY_FEED.fields(*deliveries.DELIVERY_FIELDS), "whole": F.col("record")}
-    faulty = f"NOT ({HAS_VALID_KEY}) OR {deliveries.LACKS_A_NUMBER}"
-    return materialize(
-        paging.unwrap_pages(pages.distinct(), DELIVERY_FEED, columns).selectExpr(
-            "* EXCEPT (whole)", f"if({faulty}, to_json(whole), NULL) AS faulty_text"
-        )
-    )
-
-
 def _mark_past_end(records: DataFrame, ends: DataFrame) -> DataFrame:
     first_ends = ends.groupBy("sweep_id").agg(F.min("ending").alias("ending"))
     return paging.mark_past_end(records, first_ends)
