@@ -1,6 +1,8 @@
 """The detail layer, loaded once and then kept current. Damaged input is made up for the tests."""
 
+from datetime import datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -56,11 +58,11 @@ def test_each_rejected_order_has_its_first_failed_test(two_loads):
     _, first = two_loads
     assert rows_of(first[tables.DM_ORDERS], "order_key") == [("o1",), ("o2",), ("o3",), ("o4",)]
     assert rows_of(first[tables.ORDER_REJECTS]) == [
-        ("o5", "no_status", "OPEN"),
-        ("o6", "no_restaurant", "rX"),
-        ("o7", "no_timestamp", ""),
-        ("o8", "no_user", "uX"),
-        ("o9", "no_courier", ""),
+        ("o5", "no_status", "OPEN", None),
+        ("o6", "no_restaurant", "rX", None),
+        ("o7", "no_timestamp", "", None),
+        ("o8", "no_user", "uX", None),
+        ("o9", "no_courier", "", None),
     ]
 
 
@@ -122,6 +124,26 @@ def test_loading_again_changes_no_table(two_loads):
     assert [warehouse.last_load(table) for table in tables.DETAIL] == before
 
 
+def test_only_orders_whose_fate_may_have_changed_are_screened_again(two_loads):
+    warehouse, _ = two_loads
+    due = loads.orders_due(warehouse, partial(warehouse.read, since=1))
+    assert rows_of(due, "order_key") == [("o1",), ("o5",), ("o8",), ("o9",)]
+
+
+def test_loading_only_changes_leaves_nothing_for_a_full_load_to_change(messy_sources, warehouse):
+    for moment in (datetime(2024, 1, 20), datetime(2024, 3, 1), None):
+        stage(messy_sources.before(moment), warehouse, DETAIL_SOURCES)
+        load_detail_layer(warehouse)
+    before = {table.name: warehouse.last_load(table) for table in OBSERVED}
+
+    loads.load_order_parents(warehouse, warehouse.read)
+    loads.load_orders(warehouse, warehouse.read(tables.ORDER_HEADERS))
+    waiting = warehouse.read(tables.SALES_ORPHANS)
+    loads.load_sales(warehouse, warehouse.read(tables.STG_EVENTS), waiting)
+
+    assert {table.name: warehouse.last_load(table) for table in OBSERVED} == before
+
+
 def test_the_integrity_check_finds_repeated_and_dangling_keys(two_loads, warehouse):
     _, first = two_loads
     products = first[tables.DM_PRODUCTS].drop("id")

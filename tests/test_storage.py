@@ -85,7 +85,7 @@ def test_many_loads_with_compaction_equal_a_dictionary(spark, tmp_path, things):
         expected = {key: value for key, value in expected.items() if key not in retracted} | batch
         assert dict(rows_of(warehouse.read(PLAIN))) == expected
 
-    expired, in_use = warehouse.expired_folders(PLAIN), warehouse.read(PLAIN).inputFiles()
+    expired, in_use = warehouse.expired_folders(), warehouse.read(PLAIN).inputFiles()
     assert expired
     assert not any(folder in file for folder in expired for file in in_use)
 

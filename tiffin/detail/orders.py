@@ -97,4 +97,4 @@ def accepted_orders(screened: DataFrame) -> DataFrame:
 def rejected_orders(screened: DataFrame) -> DataFrame:
     """The other screened orders, each with its first failed test and the value that failed."""
     rejected = screened.where("reject_reason IS NOT NULL")
-    return rejected.select("order_key", "reject_reason", "failed_value")
+    return rejected.select("order_key", "reject_reason", "failed_value", "delivery_id")

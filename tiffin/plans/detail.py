@@ -30,9 +30,7 @@ def load_dimensions(warehouse: Warehouse, strict: bool = False) -> list[Loaded]:
     # Read first, so that every menu's restaurant is among those that are loaded next.
     menus = warehouse.read(tables.STG_RESTAURANTS)
     done = loads.load_order_parents(warehouse, progress.unread, strict)
-    due = loads.orders_due(
-        warehouse, progress.unread(tables.ORDER_HEADERS), progress.unread(tables.DM_DELIVERIES)
-    )
+    due = loads.orders_due(warehouse, progress.unread)
     done += run_together(
         warehouse.spark,
         lambda: loads.load_products(warehouse, menus),
@@ -46,7 +44,8 @@ def load_detail_layer(warehouse: Warehouse, strict: bool = False) -> list[Loaded
     """``load_dimensions``, and then the fact from the new events and the waiting items."""
     done = load_dimensions(warehouse, strict)
     progress = Progress(warehouse, "sales")
-    done.append(loads.load_sales(warehouse, progress.unread(tables.STG_EVENTS), strict))
+    due = loads.items_due(warehouse, progress.unread)
+    done.append(loads.load_sales(warehouse, progress.unread(tables.STG_EVENTS), due, strict))
     progress.finish()
     return done
 

@@ -31,9 +31,9 @@ def create_tables(warehouse: Warehouse) -> None:
 
 def compact_tables(warehouse: Warehouse) -> DataFrame:
     """Fold each table's changes into a full load, and list the folders that may now be expired."""
-    declared = (tables.LOAD_CURSORS, tables.ORDER_HEADERS, *tables.ALL_LAYERS)
+    declared = (tables.ORDER_HEADERS, *tables.ALL_LAYERS)
     run_together(warehouse.spark, *[partial(warehouse.compact, table) for table in declared])
-    expired = [[folder] for table in declared for folder in warehouse.expired_folders(table)]
+    expired = [[folder] for folder in warehouse.expired_folders()]
     return small_frame(warehouse.spark, expired, "expired_folder string")
 
 

@@ -54,9 +54,9 @@ def with_fault(unwrapped: DataFrame) -> DataFrame:
     return unwrapped.selectExpr("* EXCEPT (record, raw_body)", reason, raw_text)
 
 
-def delivery_faults(judged: DataFrame) -> DataFrame:
+def delivery_faults(rows: DataFrame) -> DataFrame:
     """The rows of ``with_fault`` that have one, in the form of ``BAD_INPUTS``."""
-    return judged.where("reason IS NOT NULL").selectExpr(
+    return rows.where("reason IS NOT NULL").selectExpr(
         f"'{DELIVERY_FEED.source}' AS source", "page_id AS row_id", "position", "reason", "raw_text"
     )
 

@@ -53,7 +53,7 @@ def sweep_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """The staged orders that cannot be loaded, each with its first failed test."""
     screened = SourceStar(Sources(spark, source_dir)).screened_orders
-    return _store(tables.ORDER_REJECTS, rejected_orders(screened))
+    return _store(tables.ORDER_REJECTS, rejected_orders(screened)).drop("delivery_id")
 
 
 def order_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,8 +1,14 @@
-"""Folders on any file system that Spark can reach."""
+"""Folders on any file system that Spark can reach, and the numbered ones that hold loads."""
+
+import re
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+FULL, CHANGES = "full", "changes"
+
 _COMPLETE = "_COMPLETE"
+_LOAD_NAME = re.compile(rf"(\d+)-({FULL}|{CHANGES})")
 
 
 class Folder:
@@ -35,3 +41,43 @@ class Folder:
     def mark_complete(self) -> None:
         """Publish the folder in one step, by creating an empty file."""
         self._files.create(self._to_path(self._location, _COMPLETE), False).close()
+
+
+class Load(NamedTuple):
+    """One write to a table: all its rows, or only changes."""
+
+    number: int
+    kind: str
+    folder: Folder
+
+
+class LoadFolders:
+    """The loads in one table's folder."""
+
+    def __init__(self, table_folder: Folder):
+        self._parent = table_folder
+        named = filter(None, map(_LOAD_NAME.fullmatch, table_folder.names()))
+        self._found = sorted((int(name[1]), name[2]) for name in named)
+
+    def current(self) -> list[Load]:
+        """The last complete full load and the complete loads after it, oldest first."""
+        loads = []
+        for number, kind in reversed(self._found):
+            load = self._load(number, kind)
+            if load.folder.is_complete():
+                loads.insert(0, load)
+                if kind == FULL:
+                    break
+        return loads
+
+    def expired(self) -> list[Load]:
+        """The loads before those. Only reads that began earlier still use them."""
+        first_needed = min((load.number for load in self.current()), default=0)
+        return [self._load(number, kind) for number, kind in self._found if number < first_needed]
+
+    def next(self, kind: str) -> Load:
+        """Where to write now. An unfinished folder keeps its number and is never written again."""
+        return self._load(self._found[-1][0] + 1 if self._found else 1, kind)
+
+    def _load(self, number: int, kind: str) -> Load:
+        return Load(number, kind, self._parent / f"{number:08d}-{kind}")

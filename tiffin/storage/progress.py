@@ -22,18 +22,14 @@ class Progress:
         """Whether the table has changed since the workflow last finished."""
         return self._warehouse.last_load(table) > self._finished(table)
 
-    def note(self, table: Table) -> None:
-        """Count the table, as it is now, as dealt with once the workflow finishes."""
+    def unread(self, table: Table) -> DataFrame:
+        """The table's rows that are new or changed for this workflow."""
         if self.has_unread(table):
             self._reached.setdefault(table, self._warehouse.last_load(table))
-
-    def unread(self, table: Table) -> DataFrame:
-        """``note`` the table, and give its rows that are new or changed for this workflow."""
-        self.note(table)
         return self._warehouse.read(table, since=self._finished(table))
 
     def finish(self) -> None:
-        """Record that all that was noted has been dealt with."""
+        """Record that all rows handed out so far have been dealt with."""
         while self._reached:
             table, load = self._reached.popitem()
             (self._marks(table) / f"{load:08d}").mark_complete()

@@ -146,10 +146,10 @@ INVALID_PAYLOADS = Table(
     "quarantine.payment_payloads", "event_id bigint, event_value string", key=("event_id",)
 )
 
-# These two are also waiting lists: every load tries their rows again.
+# These two are also waiting lists: a row is tried again when what it lacks has come.
 ORDER_REJECTS = Table(
     "quarantine.order_rejects",
-    "order_key string, reject_reason string, failed_value string",
+    "order_key string, reject_reason string, failed_value string, delivery_id string",
     key=("order_key",),
 )
 SALES_ORPHANS = Table(

@@ -27,12 +27,11 @@ from tiffin.operators.prefilter import prefilter
 from tiffin.operators.ranking import latest_per_key
 from tiffin.operators.surrogates import assign_surrogates
 from tiffin.session import configure, materialize, scratch_folder, small_frame
-from tiffin.storage.folders import Folder
+from tiffin.storage.folders import CHANGES, FULL, Folder, Load, LoadFolders
 
 log = logging.getLogger(__name__)
 
 _LOAD = "_load"
-_FULL, _CHANGES = "full", "changes"
 
 
 @dataclass(frozen=True, eq=False)
@@ -75,11 +74,6 @@ class Written(NamedTuple):
     removed: int = 0
 
 
-class _Load(NamedTuple):
-    number: int
-    folder: Folder
-
-
 class Warehouse:
     """The tables under one root folder.
 
@@ -168,7 +162,7 @@ class Warehouse:
             every_row = self._scan(table, self._current_loads(table))
             highest = every_row.selectExpr("coalesce(max(id), 0)").scalar()
             changes = assign_surrogates(changes.selectExpr("_stored.id", "*"), table.key, highest)
-        written = self._write(table, changes.drop("_stored"), _CHANGES)
+        written = self._write(table, changes.drop("_stored"), CHANGES)
         if self._needs_compacting(table):
             self.compact(table)
         return written
@@ -179,42 +173,29 @@ class Warehouse:
         if table.surrogate:
             unnumbered = batch.selectExpr("cast(NULL AS bigint) AS id", "*")
             batch = assign_surrogates(unnumbered, table.key, F.lit(0))
-        return self._write(table, batch.withColumn(CHANGE, F.lit(INSERTED)), _FULL)
+        return self._write(table, batch.withColumn(CHANGE, F.lit(INSERTED)), FULL)
 
     def compact(self, table: Table) -> None:
         """Fold the changes into a new full load, in key order so that a key range skips files."""
         loads = self._current_loads(table)
         if len(loads) > 1:
             in_order = self._scan(table, loads).repartitionByRange(*table.key)
-            self._write(table, _net_effect(table, in_order, len(loads)), _FULL)
+            self._write(table, _net_effect(table, in_order, len(loads)), FULL)
 
-    def expired_folders(self, table: Table) -> list[str]:
-        """The folders before the last full load. Only reads that began earlier still use them."""
-        current = self._current_loads(table)
-        first_needed = current[0].number if current else 0
-        names = [name for number, name in self._load_names(table) if number < first_needed]
-        return [self.folder(f"{table.name}.{name}").path for name in names]
+    def expired_folders(self) -> list[str]:
+        """The folders, of all tables, that a later full load has replaced."""
+        layers = [self.folder(name) for name in self.folder("").names()]
+        stored = [LoadFolders(layer / name) for layer in layers for name in layer.names()]
+        return [load.folder.path for loads in stored for load in loads.expired()]
 
     def folder(self, name: str) -> Folder:
         """The folder of a table, an export or a stream, by its dotted name."""
         return Folder(self.spark, f"{self.root}/{name.replace('.', '/')}")
 
-    def _load_names(self, table: Table) -> list[tuple[int, str]]:
-        numbered = ((name.partition("-")[0], name) for name in self.folder(table.name).names())
-        return sorted((int(number), name) for number, name in numbered if number.isdigit())
-
-    def _current_loads(self, table: Table) -> list[_Load]:
-        """The last complete full load and the complete loads after it, oldest first."""
-        loads = []
-        for number, name in reversed(self._load_names(table)):
-            folder = self.folder(f"{table.name}.{name}")
-            if folder.is_complete():
-                loads.append(_Load(number, folder))
-                if name.endswith(_FULL):
-                    break
-        return loads[::-1]
-
-    def _scan(self, table: Table, loads: list[_Load]) -> DataFrame:
+    def _current_loads(self, table: Table) -> list[Load]:
+        return LoadFolders(self.folder(table.name)).current()
+
+    def _scan(self, table: Table, loads: list[Load]) -> DataFrame:
         columns = f"{table.stored_columns}, {CHANGE} string, {_LOAD} bigint"
         return self.spark.read.schema(columns).parquet(*[load.folder.path for load in loads])
 
@@ -229,16 +210,14 @@ class Warehouse:
         return bool(loads) and loads[0].folder.size() >= self.large_table_bytes
 
     def _write(self, table: Table, rows: DataFrame, kind: str) -> Written:
-        # An unfinished folder keeps its number, so a restart never writes into it.
-        number = max((number for number, _ in self._load_names(table)), default=0) + 1
-        folder = self.folder(f"{table.name}.{number:08d}-{kind}")
+        number, _, folder = LoadFolders(self.folder(table.name)).next(kind)
         if _LOAD not in rows.columns:
             rows = rows.selectExpr("*", f"{number}L AS {_LOAD}")
         counts = Observation()
         counters = [F.expr(f"count_if({CHANGE} = '{how}')").alias(how) for how in Written._fields]
         rows.observe(counts, *counters).write.parquet(folder.path)
         written = Written(**counts.get)
-        if kind == _FULL or any(written):
+        if kind == FULL or any(written):
             folder.mark_complete()
         log.info("%s: %d inserted, %d updated, %d removed", table.name, *written)
         return written
