@@ -39,7 +39,7 @@ def shred_payments(events: DataFrame) -> DataFrame:
     listed = payments(events).selectExpr(
         "* EXCEPT (product_payments)", "posexplode_outer(product_payments) AS (position, item)"
     )
-    return compute_once(listed, json_fields("item", schemas.PAYMENT_ITEM)).selectExpr(
+    return listed.withColumns(json_fields("item", schemas.PAYMENT_ITEM)).selectExpr(
         "event_id",
         "position",
         "event_ts",

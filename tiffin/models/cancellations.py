@@ -68,6 +68,9 @@ def _with_features(orders: DataFrame, base_rate: float) -> DataFrame:
             for kept in folds
         )
         rates = training.groupBy(category).agg(F.expr(f"array({log_rates}) AS {category}_rates"))
+        if category == "quarter_of_day":
+            # Four rows, and a shuffle on four keys would leave all orders to four tasks.
+            rates = F.broadcast(rates)
         orders = lookup(orders, rates, category, "left")
     pick = f"int(if(training, fold, {_FOLDS}))"
     encoded = [f"coalesce({name}_rates[{pick}], ln({base_rate}D))" for name in _CATEGORIES]

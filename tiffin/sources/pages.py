@@ -75,7 +75,7 @@ def unwrap_pages(pages: DataFrame, feed: Feed, *fields: str, body: str = "body")
     )
     placed = exploded.withColumn("position", F.expr("coalesce(position, -1)"))
     key = json_field("record", feed.key_field, StringType())
-    return compute_once(placed, {"record_key": key, **feed.fields(*fields)})
+    return compute_once(placed, {"record_key": key}).withColumns(feed.fields(*fields))
 
 
 def unwrap_as_text(pages: DataFrame, feed: Feed) -> DataFrame:
