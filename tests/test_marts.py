@@ -90,6 +90,12 @@ def test_an_empty_mart_load_warns(star, warehouse, caplog, refresh):
     assert "no rows were loaded" in caplog.text
 
 
+def test_a_mart_that_is_merely_up_to_date_does_not_warn(star, warehouse, caplog):
+    for _ in range(2):
+        courier_ledger.refresh_ledger(warehouse, star)
+    assert "no rows were loaded" not in caplog.text
+
+
 def test_the_settlement_plan_stays_in_the_jvm_and_reads_only_what_it_needs(small_sources, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     star = SourceStar(small_sources)

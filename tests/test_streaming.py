@@ -57,6 +57,24 @@ def test_late_and_replayed_events_are_staged_once(feed, warehouse):
     assert rows_of(warehouse.read(loyalty.EVENTS.quarantine), "id") == [(6,)]
 
 
+def test_a_running_job_takes_files_as_they_land_one_batch_after_another(spark, tmp_path, warehouse):
+    folder = tmp_path / "bonus_outbox.parquet"
+    folder.mkdir()
+    outbox = Sources(spark, str(tmp_path)).read_stream("bonus_outbox", batch_bytes=1)
+    query = balances.track_balances(outbox, warehouse, interval="200 milliseconds")
+    try:
+        for number in range(3):
+            rows = [payment(number, "o1", item("p1", 1, bonus_grant=number))]
+            write_table(tmp_path / "arriving", "bonus_outbox", rows)
+            (tmp_path / "arriving").rename(folder / f"{number}.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    assert query.lastProgress.batchId >= 2
+    assert rows_of(warehouse.read(balances.BONUS_BALANCES), "items", "balance") == [(1, 2)]
+
+
 def test_an_older_order_version_never_overwrites_a_newer_one(feed, warehouse):
     def at(change_id, key, minute):
         return order(change_id, key, "OPEN", None, update_ts=minutes(minute))

@@ -42,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     report = job(**options)
     if report is None:
         return 0
-    lines = report.toPandas()
+    lines = report.toPandas().sort_values(report.columns[:2])
     print(lines.to_string(index=False))
     return int(job is check_integrity and lines["violations"].any())
 
@@ -52,10 +52,13 @@ def _load_dimensions(warehouse: Warehouse, strict: bool) -> None:
     detail.load_dimensions(warehouse, strict)
 
 
-def _follow(sources: Sources, warehouse: Warehouse, name: str, interval: str | None) -> None:
-    """Run a streaming job over the files that arrive in the landing folder."""
+def _follow(
+    sources: Sources, warehouse: Warehouse, name: str, interval: str | None, batch_bytes: int | None
+) -> None:
+    """Run a streaming job over the files that arrive in the raw tables' folders."""
     start, followed = _STREAMS[name]
-    start(*map(sources.read_stream, followed), warehouse, interval).awaitTermination()
+    streams = [sources.read_stream(table, batch_bytes) for table in followed]
+    start(*streams, warehouse, interval).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -99,4 +102,5 @@ def _parser() -> argparse.ArgumentParser:
     command = add("stream", _follow)
     command.add_argument("name", choices=_STREAMS)
     command.add_argument("--interval", help="such as '15 minutes'; without it, drain and stop")
+    command.add_argument("--batch-bytes", type=int, help="take about this much input per batch")
     return parser

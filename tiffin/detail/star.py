@@ -162,10 +162,12 @@ class SourceStar:
 
     @cached_property
     def order_headers(self) -> DataFrame:
+        """Every staged order, whatever its status."""
         return orders.order_headers(documents.ORDERS.latest(self.sources))
 
     @cached_property
     def screened_orders(self) -> DataFrame:
+        """Every staged order with its first failed test, if any."""
         return orders.screen_orders(
             self.order_headers, self.restaurants, self.users, self.couriers, self.deliveries
         )
@@ -176,6 +178,7 @@ class SourceStar:
 
     @cached_property
     def payment_items(self) -> DataFrame:
+        """Every payment item, before any lookup or overwrite."""
         return sales.payment_items(loyalty.EVENTS.full_load(self.sources))
 
     @cached_property

@@ -36,7 +36,7 @@ def parse_json(text: Column | str) -> Column:
 
 def parse_container(text: Column | str, opening: str = "{[") -> Column:
     """As ``parse_json``, but null unless the value starts with a bracket in ``opening``."""
-    first = F.substring(F.ltrim(text, F.lit(_WHITE_SPACE)), 1, 1)
+    first = F.substring(F.btrim(text, F.lit(_WHITE_SPACE)), 1, 1)
     return F.when(first.isin(*opening), parse_json(text))
 
 

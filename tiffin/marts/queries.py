@@ -41,6 +41,13 @@ def settlement_adjustments(
     return settlement.restatement(stored, _report(star))
 
 
+def settlement_clawbacks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rewards to take back for orders that were cancelled after their day was settled."""
+    star = _star(spark, source_dir)
+    versions = star.sources.read("order_docs")
+    return settlement.clawbacks(star.order_totals, star.restaurants, versions)
+
+
 def settlement_statements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly restaurant statements, with totals per restaurant, per month and overall."""
     return settlement.statements(_report(_star(spark, source_dir)))

@@ -10,10 +10,10 @@ log = logging.getLogger(__name__)
 
 
 def store_mart(warehouse: Warehouse, mart: Table, rows: DataFrame) -> Written:
-    """Upsert a mart at its grain. Loading nothing is no error, but often means a stalled source."""
+    """Upsert a mart at its grain. Having no rows is no error, but often means a stalled source."""
     written = warehouse.upsert(mart, rows)
-    if any(written):
-        log.info("%s: %d rows loaded", mart.name, written.inserted + written.updated)
+    if any(written) or not rows.isEmpty():
+        log.info("%s: %d new or changed rows loaded", mart.name, written.inserted + written.updated)
     else:
         log.warning("%s: no rows were loaded", mart.name)
     return written

@@ -52,11 +52,11 @@ class Sources:
         logs = [self.read(name).selectExpr(f"'{name}' AS source", *columns) for name in names]
         return union_all(logs).distinct()
 
-    def read_stream(self, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
+    def read_stream(self, name: str, batch_bytes: int | None = None) -> DataFrame:
         """The files that arrive in a raw table's folder, as a stream with its declared schema."""
         reader = self.spark.readStream.schema(schemas.BY_TABLE[name])
-        if max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+        if batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         return reader.parquet(self.path(name))
 
     def append(self, name: str, rows: DataFrame) -> None:

@@ -35,7 +35,7 @@ class Cursors:
             .withColumns(json_fields("settings", _POSITIONS))
             .drop("settings")
         )
-        self._rows = {row.workflow_key: row.asDict() for row in parsed.collect()}
+        self._rows = {row.workflow_key: row.asDict() for row in sorted(parsed.collect())}
 
     @classmethod
     def stored_in(cls, warehouse: Warehouse) -> "Cursors":
