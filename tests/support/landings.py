@@ -183,7 +183,7 @@ class _Mess:
     def time_text(self) -> str | None:
         text = self.moment().isoformat(self.one_of(" ", "T")) + self.one_of("", "", "Z", "+03:00")
         odd = ("2024-02-30 10:00:00", "2024-03-01", "1969-12-31 23:00:00", "2024-03-10 02:30:00")
-        return self.mostly(text, None, "", *odd)
+        return self.mostly(text, None, "", "0001-01-01 00:00:00", "9999-12-31 23:59:59.9", *odd)
 
     def amount(self) -> Decimal | None:
         return self.mostly(Decimal(self.one_of("0", "10", "250.9", "-3.505", "2999.995", "4000")))

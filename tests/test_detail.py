@@ -2,7 +2,6 @@
 
 from datetime import datetime
 from decimal import Decimal
-from functools import partial
 
 import pytest
 
@@ -41,7 +40,7 @@ def a_day_later():
 
 @pytest.fixture(scope="module")
 def two_loads(spark, small_sources, tmp_path_factory):
-    """The warehouse after both loads, and its tables as they were after the first."""
+    """The warehouse after both loads, its tables after the first, and what the second did."""
     root = tmp_path_factory.mktemp("two-loads")
     warehouse = Warehouse(spark, str(root / "warehouse"))
     stage(small_sources, warehouse, DETAIL_SOURCES)
@@ -50,12 +49,11 @@ def two_loads(spark, small_sources, tmp_path_factory):
     first["wide"] = wide_sales(StoredStar(warehouse))
     later = Sources(spark, landings.write_landing(root / "later", a_day_later()))
     stage(later, warehouse, DETAIL_SOURCES)
-    load_detail_layer(warehouse)
-    return warehouse, first
+    return warehouse, first, {load.table: load for load in load_detail_layer(warehouse)}
 
 
 def test_each_rejected_order_has_its_first_failed_test(two_loads):
-    _, first = two_loads
+    _, first, _ = two_loads
     assert rows_of(first[tables.DM_ORDERS], "order_key") == [("o1",), ("o2",), ("o3",), ("o4",)]
     assert rows_of(first[tables.ORDER_REJECTS]) == [
         ("o5", "no_status", "OPEN", None),
@@ -67,7 +65,7 @@ def test_each_rejected_order_has_its_first_failed_test(two_loads):
 
 
 def test_corrections_overwrite_and_orphans_are_reported(two_loads):
-    _, first = two_loads
+    _, first, _ = two_loads
     assert rows_of(first[tables.FCT_PRODUCT_SALES], "event_id", "total_sum") == [
         (1, 200),
         (1, 250),
@@ -80,25 +78,25 @@ def test_corrections_overwrite_and_orphans_are_reported(two_loads):
 
 
 def test_the_stored_star_equals_the_one_derived_from_sources(two_loads, small_sources):
-    _, first = two_loads
+    _, first, _ = two_loads
     assert_same_rows(first["wide"].collect(), wide_sales(SourceStar(small_sources)).collect())
 
 
 def test_waiting_orders_and_sales_load_once_their_parents_come(two_loads):
-    warehouse, _ = two_loads
+    warehouse, _, _ = two_loads
     assert rows_of(warehouse.read(tables.ORDER_REJECTS), "order_key") == [("o6",), ("o7",)]
     assert warehouse.read(tables.SALES_ORPHANS).isEmpty()
     assert warehouse.read(tables.FCT_PRODUCT_SALES).count() == 7
 
 
 def test_an_order_follows_its_deliveries_though_its_document_is_unchanged(two_loads):
-    warehouse, _ = two_loads
+    warehouse, _, _ = two_loads
     couriers = dict(rows_of(StoredStar(warehouse).orders, "order_key", "courier_id"))
     assert (couriers["o1"], couriers["o9"]) == ("c2", "c3")
 
 
 def test_nothing_is_deleted(two_loads):
-    warehouse, _ = two_loads
+    warehouse, _, _ = two_loads
     prices = dict(rows_of(warehouse.read(tables.DM_PRODUCTS), "product_id", "product_price"))
     assert prices == {"p1": 100, "p2": 250, "p3": 999, "pX": 1}
     couriers = dict(rows_of(warehouse.read(tables.DM_DELIVERIES), "delivery_id", "courier_id"))
@@ -111,23 +109,26 @@ def test_nothing_is_deleted(two_loads):
     "table", [table for table in tables.DETAIL if table.surrogate], ids=lambda table: table.name
 )
 def test_surrogate_ids_survive_a_reload(two_loads, table):
-    warehouse, first = two_loads
+    warehouse, first, _ = two_loads
     before = set(rows_of(first[table], "id", *table.key))
     assert before
     assert before <= set(rows_of(warehouse.read(table), "id", *table.key))
 
 
 def test_loading_again_changes_no_table(two_loads):
-    warehouse, _ = two_loads
+    warehouse, _, _ = two_loads
     before = [warehouse.last_load(table) for table in tables.DETAIL]
     load_detail_layer(warehouse)
     assert [warehouse.last_load(table) for table in tables.DETAIL] == before
 
 
-def test_only_orders_whose_fate_may_have_changed_are_screened_again(two_loads):
-    warehouse, _ = two_loads
-    due = loads.orders_due(warehouse, partial(warehouse.read, since=1))
-    assert rows_of(due, "order_key") == [("o1",), ("o5",), ("o8",), ("o9",)]
+def test_a_second_load_takes_up_only_what_may_have_changed(two_loads):
+    _, _, second = two_loads
+    screened = second[tables.DM_ORDERS]
+    assert rows_of(screened.accepted, "order_key") == [("o1",), ("o5",), ("o8",), ("o9",)]
+    assert screened.rejected.isEmpty()
+    assert rows_of(second[tables.DM_PRODUCTS].accepted, "product_id") == [("pX",)]
+    assert rows_of(second[tables.FCT_PRODUCT_SALES].accepted, "event_id") == [(5,), (6,)]
 
 
 def test_loading_only_changes_leaves_nothing_for_a_full_load_to_change(messy_sources, warehouse):
@@ -137,6 +138,8 @@ def test_loading_only_changes_leaves_nothing_for_a_full_load_to_change(messy_sou
     before = {table.name: warehouse.last_load(table) for table in OBSERVED}
 
     loads.load_order_parents(warehouse, warehouse.read)
+    warehouse.replace(tables.MENU_ENTRIES, warehouse.read(tables.MENU_ENTRIES).limit(0))
+    loads.load_products(warehouse, warehouse.read(tables.STG_RESTAURANTS))
     loads.load_orders(warehouse, warehouse.read(tables.ORDER_HEADERS))
     waiting = warehouse.read(tables.SALES_ORPHANS)
     loads.load_sales(warehouse, warehouse.read(tables.STG_EVENTS), waiting)
@@ -145,7 +148,7 @@ def test_loading_only_changes_leaves_nothing_for_a_full_load_to_change(messy_sou
 
 
 def test_the_integrity_check_finds_repeated_and_dangling_keys(two_loads, warehouse):
-    _, first = two_loads
+    _, first, _ = two_loads
     products = first[tables.DM_PRODUCTS].drop("id")
     warehouse.replace(tables.DM_PRODUCTS, products.union(products.where("product_id = 'p1'")))
 

@@ -91,8 +91,9 @@ def _parser() -> argparse.ArgumentParser:
     ):
         command = add(name, job, reads_sources=False)
         command.add_argument("--strict", action="store_true", help="fail on a malformed row")
-    command = add("marts", refresh.refresh_marts, reads_sources=False)
+    command = add("settlement", refresh.settle_restaurants, reads_sources=False)
     command.add_argument("--rebuild", action="store_true", help="also recompute settled days")
+    add("ledger", refresh.settle_couriers, reads_sources=False)
     add("refresh", refresh.refresh_warehouse)
     add("month-close", refresh.close_courier_month)
     command = add("publish", publish_changes, reads_sources=False)

@@ -28,7 +28,7 @@ def load_dimensions(warehouse: Warehouse, strict: bool = False) -> list[Loaded]:
     """
     progress = Progress(warehouse, "dimensions")
     # Read first, so that every menu's restaurant is among those that are loaded next.
-    menus = warehouse.read(tables.STG_RESTAURANTS)
+    menus = progress.unread(tables.STG_RESTAURANTS)
     done = loads.load_order_parents(warehouse, progress.unread, strict)
     due = loads.orders_due(warehouse, progress.unread)
     done += run_together(

@@ -37,25 +37,27 @@ def compact_tables(warehouse: Warehouse) -> DataFrame:
     return small_frame(warehouse.spark, expired, "expired_folder string")
 
 
-def refresh_marts(warehouse: Warehouse, rebuild: bool = False) -> None:
-    """Bring both marts up to date with the detail layer. ``rebuild`` reopens settled days."""
-    run_together(
-        warehouse.spark,
-        lambda: refresh_settlement(warehouse, StoredStar(warehouse), rebuild),
-        lambda: refresh_ledger(warehouse, StoredStar(warehouse)),
-    )
+def settle_restaurants(warehouse: Warehouse, rebuild: bool = False) -> None:
+    """Bring the settlement mart up to date. ``rebuild`` also reopens the days that are settled."""
+    refresh_settlement(warehouse, StoredStar(warehouse), rebuild)
+
+
+def settle_couriers(warehouse: Warehouse) -> None:
+    """Recompute the courier ledger from the detail layer, for all months."""
+    refresh_ledger(warehouse, StoredStar(warehouse))
 
 
 def refresh_warehouse(sources: Sources, warehouse: Warehouse) -> None:
     """Stage what is new in all nine sources and carry it through the detail layer to the marts."""
     stage(sources, warehouse)
     load_detail_layer(warehouse)
-    refresh_marts(warehouse)
+    marts = (partial(settle_restaurants, warehouse), partial(settle_couriers, warehouse))
+    run_together(warehouse.spark, *marts)
 
 
 def close_courier_month(sources: Sources, warehouse: Warehouse) -> DataFrame:
     """Bring the courier ledger up to date, export it, and return the files' control totals."""
     stage(sources, warehouse, DETAIL_SOURCES)
     load_detail_layer(warehouse)
-    refresh_ledger(warehouse, StoredStar(warehouse))
+    settle_couriers(warehouse)
     return control_totals(read_payout_files(warehouse.spark, write_payout_files(warehouse)))

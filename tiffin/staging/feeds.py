@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import wall_clock
-from tiffin.operators.lookup import lookup
+from tiffin.operators.prefilter import prefilter
 from tiffin.session import materialize, run_together
 from tiffin.sources import pages as paging
 from tiffin.sources.landing import Sources
@@ -117,8 +117,9 @@ class FeedLoad:
 
 
 def _sweeps_since(pages: DataFrame, since: datetime) -> DataFrame:
-    fresh = pages.where(F.col("fetched_at") >= wall_clock(since)).select("sweep_id").distinct()
-    return lookup(pages, fresh, "sweep_id")
+    """Whole sweeps that reach ``since``. The odd older one that comes along changes nothing."""
+    recent = pages.where(F.col("fetched_at") >= wall_clock(since))
+    return prefilter(pages, recent.select("sweep_id"))
 
 
 FEED_RESTAURANTS = FeedLoad(paging.RESTAURANT_FEED, tables.STG_FEED_RESTAURANTS, "restaurant_data")

@@ -123,6 +123,14 @@ ORDER_HEADERS = Table(
     key=("order_key",),
 )
 
+# What each current menu offers, so that a product that leaves one can pass to another.
+MENU_ENTRIES = Table(
+    "dds.menu_entries",
+    "restaurant_id string, product_id string, position int, product_name string, "
+    "price decimal(19,5), update_ts timestamp_ntz",
+    key=("restaurant_id", "product_id"),
+)
+
 SETTLEMENT_REPORT = Table(
     "cdm.dm_settlement_report",
     "restaurant_id string, restaurant_name string, settlement_date date, orders_count bigint, "

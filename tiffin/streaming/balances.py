@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tiffin.detail.sales import ITEM_ORDER, SALE_KEY, current_items, payment_items
 from tiffin.functions.money import money_total
 from tiffin.staging import loyalty
+from tiffin.storage.summaries import upsert_and_summarise
 from tiffin.storage.warehouse import Table, Warehouse
-from tiffin.streaming.micro_batches import start_job, upsert_and_summarise
+from tiffin.streaming.micro_batches import start_job
 
 BONUS_ITEMS = Table(
     "live.bonus_items",

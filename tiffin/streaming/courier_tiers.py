@@ -15,8 +15,9 @@ from tiffin.quality.payloads import BAD_INPUTS, delivery_faults, with_fault
 from tiffin.session import materialize, run_together
 from tiffin.sources import pages as paging
 from tiffin.sources.pages import DELIVERY_FEED, HAS_VALID_KEY
+from tiffin.storage.summaries import upsert_and_summarise
 from tiffin.storage.warehouse import Table, Warehouse
-from tiffin.streaming.micro_batches import start_job, upsert_and_summarise
+from tiffin.streaming.micro_batches import start_job
 
 FETCHED_RECORDS = Table(
     "live.fetched_deliveries",

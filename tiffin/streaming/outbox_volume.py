@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tiffin.storage.summaries import upsert_and_summarise
 from tiffin.storage.warehouse import Table, Warehouse
-from tiffin.streaming.micro_batches import start_job, upsert_and_summarise
+from tiffin.streaming.micro_batches import start_job
 
 EVENT_DIGESTS = Table(
     "live.event_digests",
