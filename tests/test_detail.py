@@ -10,6 +10,7 @@ from tests.support.landings import delivery, dish, event, minutes, order, page,
 from tests.support.results import assert_same_rows, rows_of
 from tiffin import Sources, Warehouse
 from tiffin.detail import loads, order_intake
+from tiffin.detail.queries import order_surrogates
 from tiffin.detail.star import SourceStar, StoredStar
 from tiffin.marts.wide_sales import wide_sales
 from tiffin.plans.detail import load_detail_layer
@@ -115,6 +116,17 @@ def test_surrogate_ids_survive_a_reload(two_loads, table):
     assert before <= set(rows_of(warehouse.read(table), "id", *table.key))
 
 
+def test_order_keys_of_a_later_load_get_greater_ids(spark, messy_sources):
+    keys = order_surrogates(spark, messy_sources.folder).collect()
+    earlier = [key for key in keys if key.first_load == 1]
+    later = [key for key in keys if key.first_load == 2]
+
+    assert len({key.id for key in keys}) == len(keys)
+    assert all(key.id == key.first_id >= 1 for key in earlier)
+    assert all(key.first_id is None for key in later)
+    assert min(key.id for key in later) > max(key.id for key in earlier)
+
+
 def test_loading_again_changes_no_table(two_loads):
     warehouse, _, _ = two_loads
     before = [warehouse.last_load(table) for table in tables.DETAIL]

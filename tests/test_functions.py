@@ -98,6 +98,12 @@ def test_canonical_json_is_exact_and_stable(spark):
     assert evaluate(spark, canonical_json, [*cases, *expected]) == expected * 2
 
 
+def test_a_long_text_is_rewritten_to_its_end(spark):
+    note = json.dumps('я "1e5" \\ ' * 200_000, ensure_ascii=False)
+    values = ",".join([note, *map(str, range(200_000))])
+    assert evaluate(spark, canonical_json, [f"[{values}, 1e2]"]) == [f"[{values},100]"]
+
+
 def test_text_that_is_not_exactly_one_json_value_is_null(spark):
     results = evaluate(spark, canonical_json, [None, *INVALID_JSON])
     assert results == [None] * (len(INVALID_JSON) + 1)

@@ -96,7 +96,7 @@ def bought_together(sales: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of products in at least ``min_orders`` closed orders, with confidence and lift."""
     bought = sales.where(f"{IS_CLOSED} AND count > 0")
     lines = materialize(bought.selectExpr("order_key AS basket", "product_id AS item"))
-    all_baskets = lines.agg(F.count_distinct("basket")).scalar()
+    all_baskets = lines.agg(F.count_distinct("basket").cast("double")).scalar()
     baskets = lines.groupBy("item").count()
     pairs = frequent_pairs(lines, min_orders).toDF("product_a", "product_b", "together")
     for side in ("a", "b"):
@@ -107,7 +107,7 @@ def bought_together(sales: DataFrame, min_orders: int = 3) -> DataFrame:
         "together",
         F.expr("together / baskets_a").alias("confidence_a"),
         F.expr("together / baskets_b").alias("confidence_b"),
-        (F.expr("together / baskets_a / baskets_b") * all_baskets).alias("lift"),
+        (F.col("together") * all_baskets / F.expr("double(baskets_a) * baskets_b")).alias("lift"),
     )
 
 

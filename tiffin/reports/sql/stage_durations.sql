@@ -1,5 +1,5 @@
 SELECT restaurant_id, from_status, to_status, count(*) AS transitions,
-    avg(micros) / 1e6 AS mean_seconds, median(micros) / 1e6 AS median_seconds,
+    sum(micros) / 1e6 / count(*) AS mean_seconds, median(micros) / 1e6 AS median_seconds,
     max(micros) / 1e6 AS max_seconds
 FROM (
     SELECT restaurant_id, upper(statuses[i].status) AS from_status,

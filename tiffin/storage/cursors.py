@@ -28,19 +28,13 @@ _POSITIONS = "last_loaded_id bigint, last_loaded_ts timestamp_ntz, last_updated
 class Cursors:
     """The rows of a cursor table. A position that is absent or unreadable is the first one."""
 
-    def __init__(self, rows: DataFrame):
-        parsed = (
-            rows.withColumn("settings", parse_container("workflow_settings", "{"))
-            .withColumn("readable", F.isnotnull("settings"))
-            .withColumns(json_fields("settings", _POSITIONS))
-            .drop("settings")
-        )
-        self._rows = {row.workflow_key: row.asDict() for row in sorted(parsed.collect())}
+    def __init__(self, rows: DataFrame | None = None):
+        self._rows = {} if rows is None else _by_workflow(rows)
 
     @classmethod
     def stored_in(cls, warehouse: Warehouse) -> "Cursors":
         """The warehouse's own cursors."""
-        return cls(warehouse.read(LOAD_CURSORS))
+        return cls(warehouse.read(LOAD_CURSORS) if warehouse.last_load(LOAD_CURSORS) else None)
 
     def last_id(self, workflow: str) -> int:
         """The greatest id that a relational table's load has read."""
@@ -85,3 +79,13 @@ def save_cursors(warehouse: Warehouse, moves: Mapping[str, Mapping[str, Any]]) -
 def import_cursors(warehouse: Warehouse, rows: DataFrame) -> None:
     """Take over a cursor table, to resume where another installation's loads stopped."""
     warehouse.replace(LOAD_CURSORS, rows.coalesce(1))
+
+
+def _by_workflow(rows: DataFrame) -> dict[str, dict[str, Any]]:
+    parsed = (
+        rows.withColumn("settings", parse_container("workflow_settings", "{"))
+        .withColumn("readable", F.isnotnull("settings"))
+        .withColumns(json_fields("settings", _POSITIONS))
+        .drop("settings")
+    )
+    return {row.workflow_key: row.asDict() for row in sorted(parsed.collect())}
