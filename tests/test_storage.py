@@ -55,6 +55,20 @@ def test_repeating_a_load_changes_nothing(warehouse, things):
     assert warehouse.last_load(NUMBERED) == 1
 
 
+def test_empty_loads_and_old_progress_marks_expire(spark, tmp_path, things):
+    warehouse = Warehouse(spark, str(tmp_path))
+    for value in (1, 1, 2, 2):
+        warehouse.upsert(PLAIN, things(a=value))
+        progress = Progress(warehouse, "reader")
+        progress.unread(PLAIN)
+        progress.finish()
+
+    assert warehouse.expired_folders() == [
+        f"{tmp_path}/progress/reader-test.things/00000001-full",
+        f"{tmp_path}/test/things/00000002-changes",
+    ]
+
+
 def test_an_older_version_gives_way_unless_the_stored_row_is_retracted(warehouse, things):
     warehouse.upsert(VERSIONED, things(a=5, b=5, c=5, d=5))
     written = warehouse.upsert(VERSIONED, things(a=1, b=9, c=1), retract=things(c=0, d=0, z=0))

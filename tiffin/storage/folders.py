@@ -63,7 +63,7 @@ class LoadFolders:
         """The last complete full load and the complete loads after it, oldest first."""
         loads = []
         for number, kind in reversed(self._found):
-            load = self._load(number, kind)
+            load = self.load(number, kind)
             if load.folder.is_complete():
                 loads.insert(0, load)
                 if kind == FULL:
@@ -71,13 +71,17 @@ class LoadFolders:
         return loads
 
     def expired(self) -> list[Load]:
-        """The loads before those. Only reads that began earlier still use them."""
-        first_needed = min((load.number for load in self.current()), default=0)
-        return [self._load(number, kind) for number, kind in self._found if number < first_needed]
+        """The replaced, unfinished and empty loads, but for the newest, which holds its number.
+
+        Only a read that began before they were replaced can still use them.
+        """
+        needed = {load.number for load in self.current()}
+        return [self.load(*found) for found in self._found[:-1] if found[0] not in needed]
 
     def next(self, kind: str) -> Load:
         """Where to write now. An unfinished folder keeps its number and is never written again."""
-        return self._load(self._found[-1][0] + 1 if self._found else 1, kind)
+        return self.load(self._found[-1][0] + 1 if self._found else 1, kind)
 
-    def _load(self, number: int, kind: str) -> Load:
+    def load(self, number: int, kind: str) -> Load:
+        """The load with a given number, whether or not it has been written."""
         return Load(number, kind, self._parent / f"{number:08d}-{kind}")

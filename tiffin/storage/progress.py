@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tiffin.storage.folders import Folder
+from tiffin.storage.folders import FULL, LoadFolders
 from tiffin.storage.warehouse import Table, Warehouse
 
 
@@ -10,7 +10,8 @@ class Progress:
     """Hands a workflow the rows that were written since it last finished.
 
     For each table, the workflow keeps an empty folder named after the last load it has dealt
-    with. Workflows share nothing, so they can finish at the same time.
+    with; like a full load, it expires the ones before it. Workflows share nothing, so they can
+    finish at the same time.
     """
 
     def __init__(self, warehouse: Warehouse, workflow: str):
@@ -32,10 +33,10 @@ class Progress:
         """Record that all rows handed out so far have been dealt with."""
         while self._reached:
             table, load = self._reached.popitem()
-            (self._marks(table) / f"{load:08d}").mark_complete()
+            self._marks(table).load(load, FULL).folder.mark_complete()
 
-    def _marks(self, table: Table) -> Folder:
-        return self._warehouse.folder(f"progress.{self._workflow}.{table.name}")
+    def _marks(self, table: Table) -> LoadFolders:
+        return LoadFolders(self._warehouse.folder("progress") / f"{self._workflow}-{table.name}")
 
     def _finished(self, table: Table) -> int:
-        return max(map(int, self._marks(table).names()), default=0)
+        return max((mark.number for mark in self._marks(table).current()), default=0)

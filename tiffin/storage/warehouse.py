@@ -183,7 +183,7 @@ class Warehouse:
             self._write(table, _net_effect(table, in_order, len(loads)), FULL)
 
     def expired_folders(self) -> list[str]:
-        """The folders, of all tables, that a later full load has replaced."""
+        """The load folders, of all tables, that no new read or write needs."""
         layers = [self.folder(name) for name in self.folder("").names()]
         stored = [LoadFolders(layer / name) for layer in layers for name in layer.names()]
         return [load.folder.path for loads in stored for load in loads.expired()]
