@@ -60,9 +60,7 @@ def canonical_by_hand(text):
     return write(json.loads(text, parse_float=Decimal, parse_int=Decimal))
 
 
-quoted = st.builds(
-    json.dumps, st.text('aZ1e:," \\/\n\x01\x1fя～😀'), ensure_ascii=st.booleans()
-)
+quoted = st.builds(json.dumps, st.text('aZ1e:," \\/\n\x01\x1fя～😀'), ensure_ascii=st.booleans())
 numbers = st.from_regex(r"\A-?(0|[1-9][0-9]{0,44})(\.[0-9]{1,44})?([eE][-+]?[0-9]{1,2})?\Z")
 json_texts = st.recursive(
     quoted | numbers | st.sampled_from(["null", "true", "false"]),

@@ -111,6 +111,10 @@ def test_a_payment_waits_for_its_order_and_corrections_reopen_old_days(
     feed(settlement.settle_payments, bonus_outbox=late)
     assert takings() == [("r1", 70), ("r2", 40)]
 
+    loads.load_orders(warehouse, headers.where("order_key = 'o4'").replace("CLOSED", "CANCELLED"))
+    feed(settlement.settle_payments, bonus_outbox=[])
+    assert takings() == [("r1", 70)]
+
 
 @pytest.mark.parametrize("stop", [balances.BONUS_BALANCES.name, balances.BONUS_ITEMS.name])
 def test_a_correction_moves_bonuses_to_another_account(feed, warehouse, stopping_at, stop):
