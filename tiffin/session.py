@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tiffin.storage.folders import Folder
+
 REQUIRED_SETTINGS = {
     # An amount that overflows its column raises instead of turning into null.
     "spark.sql.ansi.enabled": "true",
@@ -67,15 +70,43 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+class Scratch:
+    """A ``with`` block that removes, when it ends, the tables that ``materialize`` wrote in it."""
+
+    _innermost: ContextVar["Scratch | None"] = ContextVar("scratch", default=None)
+
+    def __enter__(self) -> "Scratch":
+        self._tables: list[Folder] = []
+        self._outer = self._innermost.get()
+        self._innermost.set(self)
+        return self
+
+    def __exit__(self, *_failure: object) -> None:
+        self._innermost.set(self._outer)
+        for table in self._tables:
+            table.files.delete(table.location, True)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Materialize the block's result, which stays readable after the block."""
+        return self._write(rows, self._outer)
+
+    @staticmethod
+    def _write(rows: DataFrame, owner: "Scratch | None") -> DataFrame:
+        spark = rows.sparkSession
+        path = scratch_folder(spark, "rows")
+        if owner:
+            owner._tables.append(Folder(spark, path))
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in the shared folder that outlives any executor.
 
     Unlike a checkpoint, the table lets each reader skip the columns it does not need, and tells
     Spark the true size of the rows when it plans their joins.
     """
-    path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return Scratch._write(rows, Scratch._innermost.get())
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -84,7 +115,10 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Every step has ended by the time this returns or raises, so a failure leaves no writer behind.
     """
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
     return [future.result() for future in futures]
 
 

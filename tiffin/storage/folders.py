@@ -18,29 +18,38 @@ class Folder:
         self.spark = spark
         self.path = path.rstrip("/")
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._location = self._to_path(self.path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location = self._to_path(self.path)
+        self.files = self.location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
-        if not self._files.exists(self._location):
+        if not self.files.exists(self.location):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        return sorted(entry.getPath().getName() for entry in self.files.listStatus(self.location))
 
     def size(self) -> int:
         """The bytes in all files at or below this path."""
-        return self._files.getContentSummary(self._location).getLength()
+        return self.files.getContentSummary(self.location).getLength()
 
     def is_complete(self) -> bool:
         """Whether a writer has finished this folder."""
-        return self._files.exists(self._to_path(self._location, _COMPLETE))
+        return self.files.exists(self._to_path(self.location, _COMPLETE))
 
     def mark_complete(self) -> None:
         """Publish the folder in one step, by creating an empty file."""
-        self._files.create(self._to_path(self._location, _COMPLETE), False).close()
+        self.create_file(_COMPLETE, b"")
+
+    def create_file(self, name: str, content: bytes) -> str:
+        """Write a small new file and return its path. An existing one is never replaced."""
+        stream = self.files.create(self._to_path(self.location, name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return f"{self.path}/{name}"
 
 
 class Load(NamedTuple):
