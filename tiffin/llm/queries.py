@@ -3,7 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm import bpe, language, packing, quality, secrets, tasks, token_files
+from tiffin.llm import (
+    bpe,
+    html_text,
+    language,
+    near_copies,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    secrets,
+    tasks,
+    token_files,
+)
 from tiffin.llm.tokens import ID, DocumentEncoder, read_tokenizer
 from tiffin.session import scratch_folder
 
@@ -18,6 +30,13 @@ def training_encoder() -> DocumentEncoder:
     return DocumentEncoder(read_tokenizer("word_bpe_49k.json"), end_id=2, by_words=True)
 
 
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other rows of each embedding whose id is divisible by 100."""
+    rows = read_table(spark, folder, "embeddings")
+    index = neighbours.build_index(rows)
+    return neighbours.search_index(index, rows.where("vec_id % 100 = 0"), skip_own=True)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures and verdict, against references counted from the whole corpus."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
@@ -38,6 +57,17 @@ def piece_digests(pieces: DataFrame, *more: str) -> DataFrame:
     )
 
 
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that occur earlier in the corpus."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one that is kept."""
+    classes = near_copies.near_copy_classes(read_table(spark, folder, "documents"))
+    return classes.withColumn("kept", F.expr("doc_id <=> class_id"))
+
+
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by a model that saw none of the ``held_out`` quarter."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
@@ -67,6 +97,13 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    tree = html_text.fit_block_tree(html_text.labelled_blocks(html_text.example_pages()))
+    pages = html_text.extract_main_text(read_table(spark, folder, "pages"), tree)
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's count of each base kind, a digest of those spans, and all its spans."""
 
