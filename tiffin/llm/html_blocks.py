@@ -61,7 +61,7 @@ _LINK, _HIDDEN, _IN_FURNITURE, _IN_HEADER, _IN_MAIN, _IN_ARTICLE = (1 << bit for
 FEATURES = (
     "link_density",
     "words",
-    "share_of_page",
+    "page_has_links",
     "previous_link_density",
     "next_link_density",
     "previous_words",
@@ -132,9 +132,9 @@ def block_features(blocks: list[Block]) -> np.ndarray:
             return Region.PAGE_WITHOUT_ARTICLE
         return Region.ARTICLE if block.flags & article else Region.BESIDE_ARTICLE
 
-    edge, total = Block("", 0, 0.0, "", 0), sum(block.words for block in blocks)
+    edge, has_links = Block("", 0, 0.0, "", 0), any(block.link_density for block in blocks)
     rows = [
-        (block.link_density, block.words, block.words / total)
+        (block.link_density, block.words, has_links)
         + (before.link_density, after.link_density, before.words, after.words, region(block))
         + (block.tag in _HEADINGS, block.tag in _TEXT_HOLDERS)
         for before, block, after in zip([edge, *blocks], blocks, [*blocks[1:], edge], strict=False)

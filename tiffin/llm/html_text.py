@@ -38,13 +38,16 @@ def labelled_blocks(marked_pages: Iterable[str]) -> pa.Table:
 def fit_block_tree(blocks: pa.Table, depth: int = 6) -> Tree:
     """Train the classifier on a small table such as ``labelled_blocks`` gives.
 
-    The root always asks whether the markup puts a block inside the article. A short block beside
-    links is usually furniture elsewhere, and that lesson must not cost an article its headline.
+    The first splits always separate the regions. A short block beside links is usually furniture
+    on a page without markup, and that lesson must not cost a marked article its headline.
     """
     features = np.column_stack([blocks[name].to_numpy() for name in FEATURES])
-    labels, inside = blocks["is_content"].to_numpy(), blocks["region"].to_numpy() == Region.ARTICLE
-    branches = [decision_tree.grow(features[side], labels[side], depth) for side in (~inside, inside)]
-    return Split(FEATURES.index("region"), Region.ARTICLE - 0.5, *branches)
+    labels, regions = blocks["is_content"].to_numpy(), blocks["region"].to_numpy()
+    tree = None
+    for region in Region:
+        branch = decision_tree.grow(features[regions == region], labels[regions == region], depth)
+        tree = Split(FEATURES.index("region"), region - 0.5, tree, branch) if region else branch
+    return tree
 
 
 def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
