@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import by_id, documents, sample_table, sample_texts, unpack
 from tests.support.session import sample_folder
 from tiffin.llm import bpe, packing, queries, seekable, token_files
+from tiffin.llm.merging import Merges
 from tiffin.llm.tokens import DocumentEncoder, id_bytes, read_tokenizer
 
 BYTE_BPE, WORD_BPE = read_tokenizer("byte_bpe_50k.json"), read_tokenizer("word_bpe_49k.json")
@@ -42,16 +43,23 @@ def test_encoding_by_words_equals_encoding_whole_texts(texts):
     assert [unpack(ids) for ids in encoded] == [BYTE_LIBRARY.encode(text).ids for text in texts]
 
 
-@given(st.lists(st.integers(0, 2), max_size=40), st.randoms(use_true_random=True))
-@settings(max_examples=300, deadline=None)
-def test_segment_tree_merges_like_a_scan_for_the_least_pair(symbols, rng):
-    pairs = rng.sample([(a, b) for a in range(5) for b in range(5)], 14)
-    merges = {pair: (rank, rng.randrange(5)) for rank, pair in enumerate(pairs)}
-    expected = list(symbols)
-    while found := [(merges[pair], at) for at, pair in enumerate(pairwise(expected)) if pair in merges]:
+def merge_by_scanning(symbols, merges):
+    ranked = {(left, right): (rank, merged) for rank, (left, right, merged) in enumerate(merges)}
+    symbols = list(symbols)
+    while found := [(ranked[p], at) for at, p in enumerate(pairwise(symbols)) if p in ranked]:
         (_, merged), at = min(found)
-        expected[at : at + 2] = [merged]
-    assert bpe.merge_pairs(symbols, merges) == expected
+        symbols[at : at + 2] = [merged]
+    return symbols
+
+
+@pytest.mark.parametrize("pieces", [1, 5, 400])
+def test_segment_tree_merges_like_a_scan_for_the_least_pair(pieces):
+    for rng in map(random.Random, range(20)):
+        pairs = rng.sample([(a, b) for a in range(5) for b in range(5)], 14)
+        merges = [(*pair, rng.randrange(5)) for pair in pairs]
+        lists = [rng.choices(range(3), k=rng.randrange(1, 40)) for _ in range(pieces)]
+        found, _ = Merges(merges).apply(np.concatenate(lists), np.array(list(map(len, lists))))
+        assert found.tolist() == [each for piece in lists for each in merge_by_scanning(piece, merges)]
 
 
 def test_bpe_equals_the_library_and_round_trips(spark):

@@ -2,21 +2,19 @@
 
 import json
 import re
-from collections.abc import Mapping, Sequence
 from functools import lru_cache
-from math import inf
+from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
+from tiffin.llm.merging import Merges
 from tiffin.llm.tasks import Columns, bytes_of, cut_bytes, text_of, with_computed
 from tiffin.llm.tokens import ID, ChunkCache
 
-# For a pair of ids: the rank of its merge, and the id that replaces it.
-Merges = Mapping[tuple[int, int], tuple[int, int]]
-
 
 def encode(docs: DataFrame, definition: str) -> DataFrame:
     """Add ``ids``: each whole ``text`` as little-endian unsigned 32-bit token ids.
@@ -53,75 +51,46 @@ def decode(rows: DataFrame, definition: str) -> DataFrame:
     return with_computed(rows, decode_slice, "text string", ids)
 
 
-def merge_pairs(symbols: Sequence[int], merges: Merges) -> list[int]:
-    """Merge the leftmost pair of lowest rank until no pair can be merged, in O(n log n).
-
-    Leaf ``i`` of the tree stands for the pair that begins at symbol ``i`` and holds
-    ``rank * size + i``. An inner node holds the least of its children, so the root names the
-    next merge. A merge changes three leaves.
-    """
-    count = len(symbols)
-    size = 1 << max(count - 1, 0).bit_length()
-    current: list[int | None] = [*symbols, None]
-    following = list(range(1, count + 2))
-    preceding = list(range(-1, count))
-
-    def leaf(position: int) -> float:
-        merge = merges.get((current[position], current[following[position]]))
-        return merge[0] * size + position if merge else inf
-
-    def update(position: int) -> None:
-        node, value = size + position, leaf(position)
-        while node and tree[node] != value:
-            tree[node] = value
-            value = min(value, tree[node ^ 1])
-            node >>= 1
-
-    tree = [inf] * size + [leaf(position) for position in range(count)] + [inf] * (size - count)
-    for node in range(size - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    while tree[1] != inf:
-        left = tree[1] % size
-        right = following[left]
-        current[left], current[right] = merges[current[left], current[right]][1], None
-        following[left] = following[right]
-        preceding[following[left]] = left
-        update(right)
-        update(left)
-        if left:
-            update(preceding[left])
-    return [symbol for symbol in current if symbol is not None]
-
-
 class _Codec:
-    """The tables that encoding needs. The tokenizers library only splits text into pieces."""
+    """The tables that encoding needs. The tokenizers library only tells where pieces end."""
 
     def __init__(self, tokenizer: dict):
-        self._ids = tokenizer["model"]["vocab"]
-        self._merges = {}
-        for rank, pair in enumerate(tokenizer["model"]["merges"]):
-            left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self._merges[self._ids[left], self._ids[right]] = rank, self._ids[left + right]
+        ids = tokenizer["model"]["vocab"]
+        listed = tokenizer["model"]["merges"]
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in listed]
+        self._merges = Merges([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
+        self._byte_ids = np.array([ids[symbol] for symbol in _byte_symbols()])
         self._added = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._splitter = ByteLevel(add_prefix_space=False)
-        self._encode_piece = lru_cache(maxsize=1 << 16)(self._merge_piece)
         self.chunks = ChunkCache(self._encode, self._added)
 
-    def _encode(self, text: str) -> list[int]:
-        ids = []
-        for number, part in enumerate(self._added_pattern.split(text)):
-            if number % 2:
-                ids.append(self._added[part])
-                continue
-            for piece, _ in self._splitter.pre_tokenize_str(part):
-                ids += self._encode_piece(piece) if len(piece) <= 48 else self._merge_piece(piece)
-        return ids
-
-    def _merge_piece(self, piece: str) -> list[int]:
-        return merge_pairs([self._ids[symbol] for symbol in piece], self._merges)
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        data, offsets = bytes_of(texts)
+        symbols, used = self._byte_ids[data], np.ones(len(data), bool)
+        lengths, position = [], 0
+        for text in texts.to_numpy(zero_copy_only=False):
+            for number, part in enumerate(self._added_pattern.split(text)):
+                size = len(part.encode())
+                if number % 2:
+                    # An added token is a piece of one symbol, in place of all its bytes.
+                    symbols[position] = self._added[part]
+                    used[position + 1 : position + size] = False
+                    lengths.append(1)
+                else:
+                    lengths += [len(piece) for piece, _ in self._splitter.pre_tokenize_str(part)]
+                position += size
+        ids, starts = self._merges.apply(symbols[used], np.array(lengths, np.int64))
+        ends = np.searchsorted(np.flatnonzero(used)[starts], offsets)
+        return cut_bytes(ids.astype(ID), ends * ID.itemsize)
+
+
+def _byte_symbols() -> list[str]:
+    """How the vocabulary spells each byte: itself if it prints in Latin-1, else from U+0100 up."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    stand_ins = count(0x100)
+    return [chr(byte if byte in printable else next(stand_ins)) for byte in range(256)]
 
 
 @lru_cache(maxsize=1)
@@ -133,11 +102,9 @@ def _codec(definition: str) -> _Codec:
 def _spellings(definition: str) -> pa.Array:
     """The bytes of every id, and after them an empty entry for unknown ids."""
     tokenizer = json.loads(definition)
-    # A byte that prints in Latin-1 stands for itself; the others count up from U+0100.
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    stand_ins = dict(enumerate(sorted(set(range(256)) - set(printable)), 0x100))
+    to_bytes = {ord(symbol): byte for byte, symbol in enumerate(_byte_symbols())}
     spelt = {
-        number: token.translate(stand_ins).encode("latin-1")
+        number: token.translate(to_bytes).encode("latin-1")
         for token, number in tokenizer["model"]["vocab"].items()
     }
     spelt |= {token["id"]: token["content"].encode() for token in tokenizer["added_tokens"]}

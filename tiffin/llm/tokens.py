@@ -4,10 +4,12 @@ Between operators, the ids of a text are one binary value of little-endian unsig
 """
 
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import batched
 from pathlib import Path
+from string import punctuation
 from struct import pack
 
 import numpy as np
@@ -16,14 +18,14 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tiffin.llm.tasks import bytes_of, cut_bytes
-from tiffin.llm.words import is_blank
+from tiffin.llm.words import hash_each, is_blank
 
 ID = np.dtype("<u4")
 
 # First bytes of the UTF-8 forms of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-_CACHED_CHUNKS = 400_000
-_CACHED_CHUNK_BYTES = 48
+# With 56 bytes for each, a worker's cache takes at most 112 MB.
+_CACHED_CHUNKS = 2_000_000
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -40,41 +42,77 @@ def id_bytes(ids: Sequence[int]) -> bytes:
 
 
 class ChunkCache:
-    """Encodes texts in chunks of about a word, remembering a bounded number of short chunks.
+    """Encodes texts in chunks of about a word, and remembers chunks in a fixed amount of memory.
 
-    A chunk begins at the last white space before a word, where word-level and byte-level
-    pre-tokenizers begin a new piece anyway. No cut is made in front of a byte that could start
-    more white space or one of the ``reserved`` tokens, as those change how the space is read.
+    A chunk begins at the last white space before a word, or at punctuation after a letter, where
+    word-level and byte-level pre-tokenizers begin a new piece anyway. No cut is made in front of a
+    byte that could start more white space, or that could start or lie in a ``reserved`` token.
+    ``encode_chunks`` gives the ids of each of an array of strings.
     """
 
-    def __init__(self, encode: Callable[[str], Sequence[int]], reserved: Iterable[str]):
-        self._encode = encode
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, encode_chunks: Callable[[pa.Array], pa.Array], reserved: Collection[str]):
+        self._encode_chunks = encode_chunks
         self._starts_word = np.arange(256) > ord(" ")
         self._starts_word[_WIDE_SPACE_LEADS + [token.encode()[0] for token in reserved]] = False
+        self._ends_word = np.zeros(256, bool)
+        self._ends_word[list(map(ord, set(punctuation).difference(*reserved)))] = True
+        self._forget()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
         data, offsets = bytes_of(texts)
+        is_letter = (data[:-1] | 0x20) - np.uint8(ord("a")) < 26
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[:-2] = is_blank(data[:-1]) & self._starts_word[data[1:]]
+        cuts[:-2] = is_blank(data[:-1]) & self._starts_word.take(data[1:])
+        cuts[1:-1] |= is_letter & self._ends_word.take(data[1:])
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
         chunks = cut_bytes(data, bounds).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        known = self._known.get
-        encoded = pa.array([known(chunk) or self._learn(chunk) for chunk in distinct], pa.binary())
-        ids, ends = bytes_of(encoded.take(chunks.indices))
+        ids, ends = bytes_of(self._ids_of(chunks.dictionary).take(chunks.indices))
         return cut_bytes(ids, ends[np.searchsorted(bounds, offsets)])
 
-    def _learn(self, chunk: bytes) -> bytes:
-        ids = id_bytes(self._encode(chunk.decode()))
-        if len(self._known) >= _CACHED_CHUNKS:
-            self._known.clear()
-        if len(chunk) <= _CACHED_CHUNK_BYTES:
-            self._known[chunk] = ids
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        slots = (hash_each(chunks) % np.uint64(len(self._rows))).astype(np.intp)
+        rows = self._rows[slots]
+        new = np.flatnonzero(pc.not_equal(self._chunks.take(rows), chunks).to_numpy(False))
+        new_chunks = chunks.take(new)
+        new_ids = self._encode_chunks(new_chunks.view(pa.string()))
+        order = np.arange(len(chunks))
+        order[new] = len(chunks) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids.take(rows), new_ids]).take(order)
+        if self._chunks.has_room(new_chunks) and self._ids.has_room(new_ids):
+            self._rows[slots[new]] = self._chunks.append(new_chunks)
+            self._ids.append(new_ids)
+        else:
+            self._forget()
         return ids
 
+    def _forget(self) -> None:
+        self._chunks, self._ids = _Shelf(12 * _CACHED_CHUNKS), _Shelf(20 * _CACHED_CHUNKS)
+        self._rows = np.zeros(4 * _CACHED_CHUNKS, np.int32)
+
+
+class _Shelf:
+    """Binary values side by side in one buffer. Row 0 is the empty value."""
+
+    def __init__(self, size: int):
+        self._data, self._offsets = np.empty(size, np.uint8), np.zeros(_CACHED_CHUNKS, np.int32)
+        self._count = 1
+
+    def take(self, rows: np.ndarray) -> pa.Array:
+        return cut_bytes(self._data, self._offsets[: self._count + 1]).take(rows)
+
+    def has_room(self, values: pa.Array) -> bool:
+        used = int(self._offsets[self._count]) + values.nbytes
+        return used <= len(self._data) and self._count + len(values) < len(self._offsets)
+
+    def append(self, values: pa.Array) -> np.ndarray:
+        data, offsets = bytes_of(values)
+        start, rows = self._offsets[self._count], self._count + np.arange(len(values))
+        self._data[start : start + len(data)], self._offsets[rows + 1] = data, start + offsets[1:]
+        self._count += len(values)
+        return rows
+
 
 @dataclass(frozen=True)
 class DocumentEncoder:
@@ -82,7 +120,7 @@ class DocumentEncoder:
 
     ``definition`` is the tokenizer's JSON; its truncation, padding and templates are not used.
     ``by_words`` is many times faster, and gives the same ids if the tokenizer adds no prefix space
-    and never joins a word to the white space after it.
+    and never joins a word to the white space or punctuation after it.
     """
 
     definition: str = field(repr=False)
@@ -91,11 +129,8 @@ class DocumentEncoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, the end id included."""
-        encode, cache, _ = _loaded(self.definition)
-        if self.by_words:
-            ids = cache.encode(texts)
-        else:
-            ids = pa.array([id_bytes(encode(text)) for text in texts.to_pylist()], pa.binary())
+        encode_whole, cache, _ = _loaded(self.definition)
+        ids = cache.encode(texts) if self.by_words else encode_whole(texts)
         return pc.binary_join_element_wise(ids, id_bytes([self.end_id]), b"")
 
     @property
@@ -113,13 +148,20 @@ def convert_ids(ids: pa.Array, source: np.dtype, target: np.dtype) -> pa.Array:
 
 
 @lru_cache(maxsize=1)
-def _loaded(definition: str) -> tuple[Callable[[str], list[int]], ChunkCache, int]:
+def _loaded(definition: str) -> tuple[Callable[[pa.Array], pa.Array], ChunkCache, int]:
+    # Spark gives a task one core; the library would start a thread for every core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+    def encode(texts: pa.Array) -> pa.Array:
+        encodings = (
+            encoding
+            for batch in batched(texts.to_numpy(zero_copy_only=False), 256)
+            for encoding in tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+        )
+        return pa.array([id_bytes(encoding.ids) for encoding in encodings], pa.binary())
 
     reserved = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     return encode, ChunkCache(encode, reserved), max(tokenizer.get_vocab().values())

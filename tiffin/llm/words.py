@@ -26,6 +26,12 @@ def is_blank(data: np.ndarray) -> np.ndarray:
     return (data == 32) | ((data >= 9) & (data <= 13))
 
 
+def hash_each(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string or binary value."""
+    spellings = values.view(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 def dense_codes(values: np.ndarray) -> np.ndarray:
     """Number the distinct values from 0, in the order in which they first occur."""
     return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
@@ -55,9 +61,7 @@ class Words:
 
     def run_hasher(self, fold_case: bool = False) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
         """A function from runs of words ``[start, end)`` to hashes of their content alone."""
-        spellings = pc.utf8_lower(self.vocabulary) if fold_case else self.vocabulary
-        spellings = spellings.view(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+        hashes = hash_each(pc.utf8_lower(self.vocabulary) if fold_case else self.vocabulary)
         powers = np.cumprod(np.full(len(self.codes), GOLDEN))
         inverses = np.cumprod(np.full(len(self.codes), np.uint64(pow(int(GOLDEN), -1, 1 << 64))))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes[self.codes] * powers)])
