@@ -17,19 +17,22 @@ class Split(NamedTuple):
 type Tree = Split | bool
 
 
-def grow(features: np.ndarray, labels: np.ndarray, depth: int) -> Tree:
-    """Fit boolean ``labels``. Of equally good splits, the one on the earliest feature wins."""
+def grow(features: np.ndarray, labels: np.ndarray, depth: int, least_leaf: int = 3) -> Tree:
+    """Fit boolean ``labels``, with at least ``least_leaf`` rows on each side of a split.
+
+    Of equally good splits, the one on the earliest feature wins.
+    """
     positives = int(labels.sum())
     splits = [
         (round(cut[0], 9), feature, cut[1])
         for feature, values in enumerate(features.T)
-        if depth and 0 < positives < len(labels) and (cut := _best_cut(values, labels))
+        if depth and 0 < positives < len(labels) and (cut := _best_cut(values, labels, least_leaf))
     ]
     if not splits:
         return 2 * positives >= len(labels)
     _, feature, threshold = min(splits)
     low = features[:, feature] <= threshold
-    below, above = (grow(features[side], labels[side], depth - 1) for side in (low, ~low))
+    below, above = (grow(features[at], labels[at], depth - 1, least_leaf) for at in (low, ~low))
     return below if below == above else Split(feature, threshold, below, above)
 
 
@@ -39,15 +42,17 @@ def predict(tree: Tree, features: np.ndarray) -> np.ndarray:
         return np.full(len(features), tree)
     labels = np.empty(len(features), bool)
     low = features[:, tree.feature] <= tree.threshold
-    labels[low], labels[~low] = predict(tree.below, features[low]), predict(tree.above, features[~low])
+    labels[low] = predict(tree.below, features[low])
+    labels[~low] = predict(tree.above, features[~low])
     return labels
 
 
-def _best_cut(values: np.ndarray, labels: np.ndarray) -> tuple[float, float] | None:
+def _best_cut(values: np.ndarray, labels: np.ndarray, least: int) -> tuple[float, float] | None:
     """The least impurity that a threshold on ``values`` leaves, and that threshold."""
     order = np.argsort(values)
     values, positives = values[order], np.cumsum(labels[order])
     cuts = np.flatnonzero(np.diff(values))
+    cuts = cuts[(cuts + 1 >= least) & (cuts + 1 <= len(values) - least)]
     if not len(cuts):
         return None
     sides = (positives[cuts], cuts + 1), (positives[-1] - positives[cuts], len(values) - cuts - 1)
