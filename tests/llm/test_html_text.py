@@ -11,7 +11,7 @@ from tests.support.session import sample_folder
 from tiffin.llm import decision_tree, html_text, queries
 from tiffin.llm.html_blocks import FEATURES, text_blocks
 
-PROSE = "The river rose all night and by morning it stood a hand below the top of the old stone wall."
+PROSE = "The river rose all night and by morning it stood a hand below the top of the stone wall."
 
 PAGES = {
     None: "",
@@ -27,7 +27,7 @@ PAGES = {
     <p>{PROSE}<div><a href=c>Older stories</a></div><div>© 2020 Us</div>""": (
         f"Flood\n\n{PROSE}\n\nIt held.\n\n{PROSE}"
     ),
-    "<article>" + "<div><b>" * 20_000 + "deep" + f"<p>{PROSE}" * 15_000: "deep" + f"\n\n{PROSE}" * 15_000,
+    "<article>" + "<div><b>" * 20_000 + f"<p>{PROSE}" * 15_000: "\n\n".join([PROSE] * 15_000),
 }
 
 
@@ -59,7 +59,8 @@ def test_sample_pages_give_exactly_their_articles(spark):
         texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
         return "\n\n".join(filter(None, texts))
 
-    expected = [article(row.html) for row in by_id(sample_table(spark, "pages", "sf0.1"), "page_id")]
+    pages = by_id(sample_table(spark, "pages", "sf0.1"), "page_id")
+    expected = [article(page.html) for page in pages]
     rows = by_id(queries.page_texts(spark, sample_folder("sf0.1")), "page_id")
     assert [(row.text, row.n_chars) for row in rows] == [(text, len(text)) for text in expected]
 

@@ -61,7 +61,8 @@ def test_odd_texts_and_clashing_columns(spark, model):
 def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(spark):
     unlearned = language.fit_languages(labelled(spark, [(None, "some words")]))
     docs = documents(spark, ["words", "42"])
-    assert {row.lang_pred for row in language.identify_languages(docs, unlearned).collect()} == {"und"}
+    identified = language.identify_languages(docs, unlearned).collect()
+    assert {row.lang_pred for row in identified} == {"und"}
     assert [row.text for row in language.keep_identified(docs, unlearned).collect()] == ["words"]
 
 

@@ -64,7 +64,11 @@ def test_a_signature_does_not_depend_on_the_other_texts_or_the_scale_of_weights(
     assert (alone[0] == together[2]).all()
 
 
-@pytest.mark.parametrize("nearness", [Nearness(), Nearness(bands=12, band_slots=1, block_bytes=9000)])
+@pytest.mark.parametrize(
+    "nearness",
+    [Nearness(), Nearness(bands=12, band_slots=1, block_bytes=9000)],
+    ids=["defaults", "crowded buckets and small tiles"],
+)
 def test_classes_equal_those_of_comparing_all_pairs(spark, nearness):
     rng = random.Random(2)
     base, passage, chain = words(rng, 150), words(rng, 100), [words(rng, 150)]
@@ -83,8 +87,8 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, nearness):
 def test_the_threshold_is_inclusive_and_long_texts_count_to_their_end(spark):
     rng = random.Random(3)
     short, long = words(rng, 104), words(rng, 200_000)
-    other = words(rng, 104)
-    lists = [short, short[:84], other, other[:83], long, long[5:], long[:140_000] + words(rng, 60_000)]
+    other, new_ending = words(rng, 104), long[:140_000] + words(rng, 60_000)
+    lists = [short, short[:84], other, other[:83], long, long[5:], new_ending]
     classes = near_copy_classes(documents(spark, [" ".join(each) for each in lists]))
     assert [row.class_id for row in by_id(classes)] == [0, 0, 2, 3, 4, 4, 6]
 

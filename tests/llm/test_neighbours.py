@@ -54,16 +54,19 @@ def test_recall_in_a_full_shard():
 
 def test_recall_over_shards_and_query_blocks(spark):
     vectors = clustered(3000, seed=3)
-    rows = spark.createDataFrame(pd.DataFrame({"vec_id": range(3000), "embedding": vectors.tolist()}))
+    table = pd.DataFrame({"vec_id": range(3000), "embedding": vectors.tolist()})
+    rows = spark.createDataFrame(table)
     index = build_index(rows.selectExpr("*", "5 AS shard", "6 AS size"), shard_rows=700)
     assert index.nodes.selectExpr("sum(size(vec_ids))").first()[0] == 3000
-    found = search_index(index, rows.where("vec_id % 25 = 0"), skip_own=True, block_rows=50).collect()
+    asked = rows.where("vec_id % 25 = 0")
+    found = search_index(index, asked, skip_own=True, block_rows=50).collect()
     assert len(found) == 1200 and recall(found, vectors) >= 0.97
 
 
 def test_recall_on_the_sample_embeddings(spark):
-    vectors = np.array([row.embedding for row in by_id(sample_table(spark, "embeddings", "sf0.1"), "vec_id")])
-    assert recall(queries.nearest_neighbours(spark, sample_folder("sf0.1")).collect(), vectors) >= 0.95
+    rows = by_id(sample_table(spark, "embeddings", "sf0.1"), "vec_id")
+    found = queries.nearest_neighbours(spark, sample_folder("sf0.1")).collect()
+    assert recall(found, np.array([row.embedding for row in rows])) >= 0.95
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):

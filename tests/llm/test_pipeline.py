@@ -12,7 +12,9 @@ from tiffin.llm import queries
 from tiffin.session import materialize
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tu", "ne"], "bb": ["schr", "üpf", "zwe", "ach", "ung"]}
-COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, score int, removed int"
+COLUMNS = (
+    "doc_id long, text string, lang string, source string, n_chars long, score int, removed int"
+)
 
 
 def prose(rng, lang, count):
@@ -35,7 +37,10 @@ def test_each_stage_acts_on_its_own_cases(spark, tmp_path):
         ("aa", "12 34"),
         (None, None),
     ]
-    rows = [(n, text, lang, None, text and len(text), 7, 8) for n, (lang, text) in enumerate(clean + planted)]
+    rows = [
+        (doc_id, text, lang, None, text and len(text), 7, 8)
+        for doc_id, (lang, text) in enumerate(clean + planted)
+    ]
     source = spark.createDataFrame(rows + rows[5:6], COLUMNS)
     source.write.parquet(str(tmp_path / "documents.parquet"))
 

@@ -33,18 +33,20 @@ def test_counts_equal_plain_counting(spark):
     texts = sample_texts(spark)
     docs = documents(spark, texts).selectExpr("*", "'en' AS lang", "'old' AS kept")
     rows = by_id(quality.judge_quality(docs, {}))
-    assert [tuple(row[name] for name in COUNTS) for row in rows] == [plain_counts(t or "") for t in texts]
+    expected = [plain_counts(text or "") for text in texts]
+    assert [tuple(row[name] for name in COUNTS) for row in rows] == expected
     assert all(row.kept != row.base_failed and row.word_distance is None for row in rows)
 
 
 def test_jensen_shannon_distance():
-    distances = quality.jensen_shannon(np.array([[2, 2, 0], [0, 0, 5], [1, 0, 0]]), np.array([1, 1, 0]))
+    counts = np.array([[2, 2, 0], [0, 0, 5], [1, 0, 0]])
+    distances = quality.jensen_shannon(counts, np.array([1, 1, 0]))
     assert distances == pytest.approx([0, 1, 0.557923], abs=1e-6)
 
 
 def test_references_count_all_documents(spark):
-    rows = [("en", "The cat, the dog."), ("en", "A dog; 12"), (None, "x y z"), ("de", "zu"), ("en", None)]
-    docs = spark.createDataFrame(rows, "lang string, text string")
+    rows = [("en", "The cat, the dog."), ("en", "A dog; 12"), (None, "x y z"), ("de", "zu")]
+    docs = spark.createDataFrame([*rows, ("en", None)], "lang string, text string")
     references = quality.fit_references(docs, common_words=3, min_words=3)
     assert set(references) == {"", "en"}
     assert references["en"].words == ["a", "dog", "the"]

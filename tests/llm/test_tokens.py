@@ -25,14 +25,14 @@ BYTE_BPE, WORD_BPE = read_tokenizer("byte_bpe_50k.json"), read_tokenizer("word_b
 BYTE_LIBRARY, WORD_LIBRARY = Tokenizer.from_str(BYTE_BPE), Tokenizer.from_str(WORD_BPE)
 
 FRAGMENTS = [*" \n\t\r\v  \u0085\x1c'<é́Σ1.", "s", "ll", "the", "<|endoftext|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1)
+TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)
 
 
 def closed_ids(text):
     return [*WORD_LIBRARY.encode(text or "", add_special_tokens=False).ids, 2]
 
 
-@given(TEXTS)
+@given(st.lists(TEXT, min_size=1))
 @settings(max_examples=300, deadline=None)
 def test_encoding_by_words_equals_encoding_whole_texts(texts):
     array = pa.array(texts)
@@ -59,7 +59,7 @@ def test_segment_tree_merges_like_a_scan_for_the_least_pair(pieces):
         merges = [(*pair, rng.randrange(5)) for pair in pairs]
         lists = [rng.choices(range(3), k=rng.randrange(1, 40)) for _ in range(pieces)]
         found, _ = Merges(merges).apply(np.concatenate(lists), np.array(list(map(len, lists))))
-        assert found.tolist() == [each for piece in lists for each in merge_by_scanning(piece, merges)]
+        assert found.tolist() == sum((merge_by_scanning(piece, merges) for piece in lists), [])
 
 
 def test_bpe_equals_the_library_and_round_trips(spark):
@@ -72,7 +72,7 @@ def test_bpe_equals_the_library_and_round_trips(spark):
 
 def test_decoding_any_ids_equals_the_library(spark):
     rng = random.Random(1)
-    lists = [[rng.choice([rng.randrange(256), rng.randrange(50_400)]) for _ in range(n)] for n in range(60)]
+    lists = [[rng.randrange(rng.choice([256, 50_400])) for _ in range(n)] for n in range(60)]
     rows = [*enumerate(map(id_bytes, lists)), (60, None)]
     decoded = by_id(bpe.decode(spark.createDataFrame(rows, "doc_id long, ids binary"), BYTE_BPE))
     expected = [BYTE_LIBRARY.decode(ids, skip_special_tokens=False) for ids in lists]
@@ -144,7 +144,8 @@ def test_packing_keeps_repeated_rows_and_null_ids(spark):
 
 
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
-    rows = [(0, 2, 1, id_bytes([7])), (0, 0, 2, id_bytes([5, 6])), (1, 0, 4, id_bytes([1, 2, 3, 4]))]
+    placed = [(0, 2, [7]), (0, 0, [5, 6]), (1, 0, [1, 2, 3, 4])]
+    rows = [(sequence, offset, len(ids), id_bytes(ids)) for sequence, offset, ids in placed]
     pieces = spark.createDataFrame(rows, "sequence_id long, offset long, length long, ids binary")
     sequences = by_id(packing.assemble_sequences(pieces, capacity=8, pad_id=9), "sequence_id")
     assert [unpack(row.ids) for row in sequences] == [[5, 6, 7, 9, 9, 9, 9, 9], [1, 2, 3, 4]]

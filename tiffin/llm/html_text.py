@@ -54,9 +54,9 @@ def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
     """Add ``text``: the content blocks of the whole ``html``, in order, between blank lines.
 
     Character references are decoded, and white space inside a block becomes one space. One
-    ``<br>`` is a space and two end a block. Broken markup is read as far as it goes. A null or empty
-    page, or one without content, gives an empty text. Repeated rows stay, an empty table stays
-    empty, and other columns pass through, but for an earlier ``text``.
+    ``<br>`` is a space and two end a block. Broken markup is read as far as it goes. A null or
+    empty page, or one without content, gives an empty text. Repeated rows stay, an empty table
+    stays empty, and other columns pass through, but for an earlier ``text``.
     """
 
     def extract(rows: pa.RecordBatch) -> Columns:

@@ -23,7 +23,8 @@ class Merges:
     def __init__(self, merges: Sequence[tuple[int, int, int]]):
         self._ranks = {left << 32 | right: rank for rank, (left, right, _) in enumerate(merges)}
         self._merged = np.array([merged for _, _, merged in merges], np.int64)
-        self._pairs, self._pair_ranks = np.array([*sorted(self._ranks.items()), (_NEVER, 0)]).T.copy()
+        searchable = np.array([*sorted(self._ranks.items()), (_NEVER, 0)])
+        self._pairs, self._pair_ranks = searchable.T.copy()
 
     def apply(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge within consecutive pieces of the given ``lengths`` until no pair can be merged.

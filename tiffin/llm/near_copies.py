@@ -54,7 +54,7 @@ def near_copy_classes(docs: DataFrame, nearness: Nearness = Nearness()) -> DataF
 
     Case and the kind of white space do not matter. Texts without words are copies only if they are
     equal, and a null text is a copy of nothing. A row with a null id takes no part and has a null
-    class. Repeated rows each get their row. An empty table gives no rows. Other columns are ignored.
+    class. Repeated rows each get a row. An empty table gives none. Other columns are ignored.
     """
     with Scratch() as scratch:
         sketches = materialize(_sketch(docs, nearness))
@@ -75,8 +75,8 @@ def drop_near_copies(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFr
     """
     with Scratch() as scratch:
         classes = near_copy_classes(docs, nearness).where("doc_id IS NOT NULL").groupBy("doc_id")
-        classes = classes.agg(F.expr("every(doc_id != class_id) AS goes"), F.count("*").alias("rows"))
-        affected = scratch.keep(classes.where("goes OR rows > 1").drop("rows"))
+        fates = classes.agg(F.expr("every(doc_id != class_id) AS goes"), F.expr("count(*) AS rows"))
+        affected = scratch.keep(fates.where("goes OR rows > 1").drop("rows"))
     kept = docs.join(affected, "doc_id", "left_anti")
     repeated = affected.where("NOT goes")
     if not repeated.isEmpty():

@@ -111,7 +111,8 @@ def search_index(
         query, scores, ids = query[hit], scores[query, place][hit], members.flatten().to_numpy()
         order = np.lexsort((ids, scores, query))
         best = order[unroll(np.bincount(query))[1] < wanted]
-        return pa.table([asked["query_id"].take(query[best]), ids[best], scores[best]], schema=schema)
+        columns = [asked["query_id"].take(query[best]), ids[best], scores[best]]
+        return pa.table(columns, schema=schema)
 
     asked = _usable(queries).distinct().withColumnRenamed("vec_id", "query_id")
     asked = asked.withColumn("shard", _each_of(index.shards))

@@ -88,10 +88,10 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0)
 
     A sequence is padded to ``capacity`` unless its length is a power of two.
     """
-    ordered = F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)")
-    joined = pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), ordered.alias("ids"))
+    ordered = F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset) AS ids")
+    joined = pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), ordered)
     padded = F.rpad("ids", F.lit(capacity * ID.itemsize), F.lit(id_bytes([pad_id])))
-    return joined.withColumn("ids", F.when(F.bit_count("length") > 1, padded).otherwise(F.col("ids")))
+    return joined.withColumn("ids", F.when(F.bit_count("length") > 1, padded).otherwise(joined.ids))
 
 
 def fit_windows(lengths: np.ndarray, capacity: int) -> np.ndarray:

@@ -99,7 +99,7 @@ def judge_quality(
     ``n_symbols`` (any of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier
     line) and ``n_repeat_words`` (words in a three-word window that occurs twice or more).
     ``base_failed`` tells whether the base rules reject the text. ``char_distance`` and
-    ``word_distance`` are null where a guard holds or there is no reference, and then reject nothing.
+    ``word_distance`` are null, and reject nothing, where a guard holds or no reference exists.
 
     A null text counts as empty and fails the base rules. A text whose ``lang`` is null or has no
     reference is compared with the nearest one. Repeated rows stay, an empty table stays empty, and

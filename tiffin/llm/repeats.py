@@ -55,7 +55,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, gram_words: int = 16) -
     # Texts without a repeat do not leave the JVM.
     affected = F.when(F.col(spans).isNotNull(), tasks.text_of()).otherwise("").alias("text")
     cut = tasks.with_computed(marked, _cut, _CUT, affected, F.col(spans).alias("spans"))
-    return cut.withColumn("text", F.coalesce("text", old_text)).drop(doc_id, edition, spans, old_text)
+    whole = cut.withColumn("text", F.coalesce("text", old_text))
+    return whole.drop(doc_id, edition, spans, old_text)
 
 
 def _edition() -> Column:
