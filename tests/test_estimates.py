@@ -152,6 +152,17 @@ def test_a_month_without_a_unique_tip_model_has_nulls(spark):
     assert fitted[3][2:] == pytest.approx((1, 0.1, 2, 0), abs=1e-9)
 
 
+@pytest.mark.parametrize("partitions", [3, 8, 23])
+def test_a_constant_input_gives_no_tip_model_however_the_rows_are_partitioned(spark, partitions):
+    deliveries = spark.range(0, 115_000, 1, partitions).selectExpr(
+        "add_months(DATE '2020-01-01', int(sqrt(pmod(hash(id), 48 * 48)))) AS order_ts",
+        "if(month(order_ts) > 6, 333.33, pmod(hash(id, 1), 5000)) AS order_sum",
+        "if(month(order_ts) > 6, id % 5, 5d) AS courier_rate",
+        "pmod(hash(id, 2), 300) AS courier_tips_sum",
+    )
+    assert rows_of(monthly_tip_models(deliveries), "count(*)", "count(rate_weight)") == [(48, 0)]
+
+
 @pytest.mark.parametrize(("scale", "least_area"), [("sf0.01", 0.58), ("sf0.1", 0.62)])
 def test_cancellation_scores_rank_held_out_orders_and_are_calibrated(spark, scale, least_area):
     scores = models.cancellation_scores(spark, sample_folder(scale)).toPandas()
@@ -200,8 +211,9 @@ def test_the_forecast_does_not_look_at_its_own_week(sample_orders):
     assert_same_rows(whole, past)
 
 
-def test_the_forecast_follows_growth_and_weekends(spark):
-    demand = "int(round(200 * exp(0.01 * id) * if(pmod(id, 7) >= 5, 2, 1)))"
+@pytest.mark.parametrize("growth", [0.01, 0.05, -0.04])
+def test_the_forecast_follows_growth_and_weekends(spark, growth):
+    demand = f"int(round(200 * exp({growth} * id) * if(pmod(id, 7) >= 5, 2, 1)))"
     orders = spark.range(-70, 7).selectExpr(
         "'CLOSED' AS final_status",
         "concat(DATE '2024-03-25' + int(id), ' 12:00:00') AS date",

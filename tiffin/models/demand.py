@@ -4,6 +4,7 @@ Most restaurants have too few orders to show a pattern of their own. The weekly
 growth are therefore fitted to all restaurants together, and each takes its recent share of that.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 import numpy as np
@@ -14,9 +15,9 @@ from tiffin.detail.orders import IS_CLOSED, dated_finished_orders
 from tiffin.session import materialize
 
 _WEEK = 7
-_DAILY_GROWTH_RATES = np.linspace(-0.03, 0.03, 601)
-# After this many half-lives, a day weighs too little to move the fit.
-_HALF_LIVES = 30
+# The spread of daily growth that is expected before any order is seen. It matters only while
+# there are too few orders to tell.
+_GROWTH_PRIOR = 0.05
 
 
 def forecast_week(documents: DataFrame, first_day: date, half_life_days: int = 56) -> DataFrame:
@@ -76,18 +77,31 @@ def _orders_per_unit_of_weight(weekdays: list[Row], half_life_days: int) -> list
     weights = np.zeros(_WEEK)
     for row in weekdays:
         weights[row.weekday] = row.weight
-    if weights.sum() < 2.0**-_HALF_LIVES:
+    if not weights.any():
         return [0.0] * _WEEK
-    history = min(-min(row.first_day for row in weekdays), _HALF_LIVES * half_life_days)
+    history = -min(row.first_day for row in weekdays)
     days = np.arange(-max(history, _WEEK), 0)
 
     def fit(growth: float) -> tuple[np.ndarray, float]:
-        exposure = 2.0 ** (days / half_life_days) * np.exp(growth * days)
+        exponents = (np.log(2) / half_life_days + growth) * days
+        exposure = np.exp(exponents - exponents.max())
         levels = weights / np.bincount(days % _WEEK, exposure)
-        return levels, (levels[days % _WEEK] * exposure) @ days
+        return levels * np.exp(-exponents.max()), (levels[days % _WEEK] * exposure) @ days
+
+    def surplus(growth: float) -> float:
+        return fit(growth)[1] + growth / _GROWTH_PRIOR**2 - sum(row.moment for row in weekdays)
 
-    observed = sum(row.moment for row in weekdays)
     # With under two weeks, growth cannot be told from the weekly pattern.
-    rates = _DAILY_GROWTH_RATES if history >= 2 * _WEEK else [0.0]
-    growth = min(rates, key=lambda rate: abs(fit(rate)[1] - observed))
+    growth = _root(surplus) if history >= 2 * _WEEK else 0.0
     return (fit(growth)[0] * np.exp(growth * np.arange(_WEEK)) / weights.sum()).tolist()
+
+
+def _root(rising: Callable[[float], float]) -> float:
+    """Where a function that rises without bound is zero."""
+    low, high = -_GROWTH_PRIOR, _GROWTH_PRIOR
+    while rising(low) > 0 or rising(high) < 0:
+        low, high = 2 * low, 2 * high
+    while high - low > 1e-13:
+        middle = (low + high) / 2
+        low, high = (middle, high) if rising(middle) < 0 else (low, middle)
+    return low

@@ -27,10 +27,12 @@ def monthly_tip_models(deliveries: DataFrame) -> DataFrame:
     moments = points.groupBy("order_month").agg(
         *[F.avg(name).alias(f"mean_{name}") for name in variables],
         *[F.covar_pop(a, b).alias(f"{a}_{b}") for a in variables for b in variables if a <= b],
+        # Merging partitions can leave a constant input with a variance that is only rounding.
+        F.expr("min(bill) < max(bill) AND min(rate) < max(rate) AS both_vary"),
     )
     models = (
         moments.selectExpr("*", "bill_bill * rate_rate - bill_rate * bill_rate AS determinant")
-        .where(f"determinant > {_COLLINEAR} * bill_bill * rate_rate")
+        .where(f"both_vary AND determinant > {_COLLINEAR} * bill_bill * rate_rate")
         .selectExpr(
             "order_month",
             "(bill_tip * rate_rate - rate_tip * bill_rate) / determinant AS sum_weight",

@@ -4,7 +4,8 @@ Listing every pair in every basket costs the square of the largest basket. This
 filter of set-similarity joins instead (Chaudhuri et al., 2006). If a pair needs k baskets, each
 item can set its k - 1 largest baskets aside, and the pair still meets in another. Candidates come
 only from the remaining baskets, so rare items and outsized baskets produce none, and the baskets
-that were set aside are then checked by lookup.
+that were set aside are then checked by lookup. A large basket that remains is cut into blocks, and
+each pair of its blocks is joined on its own.
 """
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from tiffin.operators.ranking import top_per_key
 from tiffin.session import materialize
 
 
-def frequent_pairs(lines: DataFrame, min_baskets: int) -> DataFrame:
+def frequent_pairs(lines: DataFrame, min_baskets: int, block_items: int = 256) -> DataFrame:
     """Pairs ``item_a`` < ``item_b`` and the baskets they are ``together`` in, from ``min_baskets``.
 
     ``lines`` holds distinct ``basket`` and ``item`` rows. It is read several times.
@@ -32,12 +33,19 @@ def frequent_pairs(lines: DataFrame, min_baskets: int) -> DataFrame:
         .where(f"places = {min_baskets}")
         .drop("places")
     )
-    prefixes = lookup(lines, items, "item").where("NOT array_contains(aside, basket)")
+    prefixes = lookup(shared, items, "item").where("NOT array_contains(aside, basket)")
+    blocks = f"1 + (count - 1) DIV {block_items}"
 
-    def side(name: str) -> DataFrame:
-        return prefixes.selectExpr("basket", f"item AS item_{name}")
+    def side(own: str, other: str) -> DataFrame:
+        return prefixes.selectExpr(
+            "basket",
+            f"item AS item_{own}",
+            f"pmod(xxhash64(item), {blocks}) AS block_{own}",
+            f"explode(sequence(0, {blocks} - 1)) AS block_{other}",
+        )
 
-    met = side("a").join(side("b"), "basket").where("item_a < item_b")
+    tile = ["basket", "block_a", "block_b"]
+    met = side("a", "b").join(side("b", "a"), tile).where("item_a < item_b")
     candidates = met.groupBy("item_a", "item_b").count()
     for name in ("a", "b"):
         candidates = lookup(candidates, items.toDF(f"item_{name}", f"aside_{name}"), f"item_{name}")

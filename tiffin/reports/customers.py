@@ -8,7 +8,6 @@ from tiffin.detail.sales import current_items
 from tiffin.functions.money import MONEY_TOTAL, money_total
 from tiffin.operators.components import connected_components
 from tiffin.operators.lookup import lookup
-from tiffin.operators.ordered_joins import as_of
 from tiffin.session import materialize
 
 
@@ -17,22 +16,24 @@ def assign_ranks(accounts: DataFrame, ranks: DataFrame, sales: DataFrame) -> Dat
 
     Accounts that share a user each get the whole spend. Equal thresholds go to the greater id.
     """
-    level = "decimal(27,5)"
     spend = sales.where(IS_CLOSED).groupBy("user_id").agg(money_total("total_sum", "spend"))
     holders = accounts.selectExpr("id AS account_id", "order_user_id AS user_id")
-    spenders = lookup(holders, spend, "user_id", "left").selectExpr(
+    # The ranks are a short price list that does not grow with the business.
+    ladder = ranks.agg(
+        F.expr("sort_array(collect_list(struct(min_payment_threshold, id, name, bonus_percent)))")
+    )
+    spenders = lookup(holders, spend, "user_id", "left").withColumns(
+        {"spend": F.expr("coalesce(spend, 0)"), "ladder": ladder.scalar()}
+    )
+    reached = "try_element_at(filter(ladder, step -> step.min_payment_threshold <= spend), -1)"
+    return spenders.withColumn("step", F.expr(reached)).selectExpr(
         "account_id",
         "user_id",
-        "coalesce(spend, 0) AS spend",
-        f"cast(coalesce(spend, 0) AS {level}) AS level",
-    )
-    ladder = ranks.selectExpr(
-        f"cast(min_payment_threshold AS {level}) AS level",
-        "id AS rank_id",
-        "name AS rank_name",
-        "bonus_percent",
+        "spend",
+        "step.id AS rank_id",
+        "step.name AS rank_name",
+        "step.bonus_percent",
     )
-    return as_of(spenders, ladder, [], "level").drop("level")
 
 
 def daily_balances(items: DataFrame) -> DataFrame:
