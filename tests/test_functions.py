@@ -37,6 +37,7 @@ INVALID_JSON = [
     '{"a": 1e5, 2e5: 1}',
     '"raw\ttab"',
     "tru",
+    '{"a":1},"tiffin:end-of-text"',
 ]
 
 
@@ -60,8 +61,9 @@ def canonical_by_hand(text):
     return write(json.loads(text, parse_float=Decimal, parse_int=Decimal))
 
 
-quoted = st.builds(json.dumps, st.text('aZ1e:," \\/\n\x01\x1fя～😀'), ensure_ascii=st.booleans())
-numbers = st.from_regex(r"\A-?(0|[1-9][0-9]{0,44})(\.[0-9]{1,44})?([eE][-+]?[0-9]{1,2})?\Z")
+characters = st.text('aZ1e:,"! \\/\n\x01\x1fя\ue000～\ufdd0\uffff😀')
+quoted = st.builds(json.dumps, characters, ensure_ascii=st.booleans())
+numbers = st.from_regex(r"\A-?(0|[1-9][0-9]{0,44})(\.[0-9]{1,44})?([eE][-+]?0{0,9}[0-9]{1,4})?\Z")
 json_texts = st.recursive(
     quoted | numbers | st.sampled_from(["null", "true", "false"]),
     lambda inner: st.lists(inner).map(lambda parts: f"[ {', '.join(parts)}]")
@@ -91,11 +93,26 @@ def test_canonical_json_is_exact_and_stable(spark):
         f"[{'9' * 45}.10]": f"[{'9' * 45}.1]",
         '{"😀": 1, "～": 2, "z": 3}': '{"z":3,"～":2,"😀":1}',
         "null": "null",
+        "[1e00002, 0e99999999999999999999]": "[100,0]",
+        "[1e-10000, 1e10000]": f"[0.{'0' * 9999}1,1{'0' * 10000}]",
+        '["\ufdd0123", {"\ufdd01": 2}, 1e1]': '["\ufdd0123",{"\ufdd01":2},10]',
+        '{"😀": 1, "\uffff\uffff": 2}': '{"\uffff\uffff":2,"😀":1}',
+        f"{'[' * 1100}1e1{']' * 1100}": f"{'[' * 1100}10{']' * 1100}",
     }
     expected = list(cases.values())
     assert evaluate(spark, canonical_json, [*cases, *expected]) == expected * 2
 
 
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [(json.dumps({"k" * 60_000: 1}), "parser's limits"), ("1e9999999999", "CAST_INVALID_INPUT")],
+    ids=["key", "exponent"],
+)
+def test_json_that_cannot_be_held_fails_instead_of_passing_for_invalid(spark, text, complaint):
+    with pytest.raises(Exception, match=complaint):
+        evaluate(spark, canonical_json, [text])
+
+
 def test_a_long_text_is_rewritten_to_its_end(spark):
     note = json.dumps('я "1e5" \\ ' * 200_000, ensure_ascii=False)
     values = ",".join([note, *map(str, range(200_000))])

@@ -12,14 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType, StructType
 
-from tiffin.functions.payloads import let, parse_json
+from tiffin.functions.payloads import SENTINEL, let, parse_json
 
-# Unicode keeps these noncharacters for a program's own use as markers.
-_NUMBER_MARK = "\ufdd0"
+# What a shielded number begins with. The noncharacter sends its row through the mending step.
+NUMBER_MARK = f"\ufdd0{SENTINEL}"
 _SORTS_LAST = "\uffff"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d{1,4}+)?+(?![\deE])"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+(?![\deE])"
 _SAFE_NUMBER = r"-?[\d.]{1,38}+(?![\d.eE])"
 _MAY_HAVE_UNSAFE_NUMBER = r"[:,\[]\s*+-?\d(?:[\d.]*+[eE]|[\d.]{38})"
 _NEXT_UNSAFE_NUMBER = rf'\G((?:{_STRING}|{_SAFE_NUMBER}|[^"\d-]++)*+)({_NUMBER})(?!\s*:)'
@@ -29,13 +29,16 @@ _DOCUMENT_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM
 
 
 def canonical_json(text: Column) -> Column:
-    """Rewrite JSON text in canonical form; null if it is not valid JSON."""
+    """Rewrite JSON text in canonical form; null if it is not valid JSON.
+
+    A number whose plain notation would not fit in a string fails the job.
+    """
     return canonical_text(parse_json(shield_numbers(text)))
 
 
 def shield_numbers(text: Column) -> Column:
     """Quote and mark the numbers that a variant would round, for ``canonical_text`` to restore."""
-    shielded = F.regexp_replace(text, _NEXT_UNSAFE_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    shielded = F.regexp_replace(text, _NEXT_UNSAFE_NUMBER, f'$1"{NUMBER_MARK}$2"')
     suspect = F.concat(F.lit("["), text).rlike(_MAY_HAVE_UNSAFE_NUMBER)
     return F.when(suspect, shielded).otherwise(text)
 
@@ -73,9 +76,11 @@ def _arrange(value: Column, data_type: DataType) -> Column:
 
 
 def _sort_by_code_point(text: Column) -> Column:
-    prefixed = F.regexp_replace(text, _SURROGATE_PAIR, f"{_SORTS_LAST}$0")
-    resorted = F.to_json(F.parse_json(prefixed))
-    return F.regexp_replace(resorted, f"{_SORTS_LAST}({_SURROGATE_PAIR})", "$1")
+    # Where the text itself has U+FFFF, a "!" after it keeps it apart from the prefix and before it.
+    escaped = F.replace(text, F.lit(_SORTS_LAST), F.lit(f"{_SORTS_LAST}!"))
+    prefixed = F.regexp_replace(escaped, _SURROGATE_PAIR, f"{_SORTS_LAST}$0")
+    resorted = F.to_json(F.from_json(prefixed, "variant", {"maxNestingDepth": str(2**31 - 1)}))
+    return F.regexp_replace(resorted, f"{_SORTS_LAST}({_SURROGATE_PAIR})|({_SORTS_LAST})!", "$1$2")
 
 
 def _restore_numbers(text: Column) -> Column:
@@ -84,18 +89,15 @@ def _restore_numbers(text: Column) -> Column:
         rest = F.substr(piece, F.instr(piece, '"') + 1)
         return F.when(index == 0, piece).otherwise(F.concat(number, rest))
 
-    pieces = F.split(text, f'"{_NUMBER_MARK}(?={_NUMBER}")')
-    return F.array_join(F.transform(pieces, restore), "")
+    return F.array_join(F.transform(F.split(text, f'"{NUMBER_MARK}'), restore), "")
 
 
 def _plain_notation(number: Column) -> Column:
     sign, whole, fraction, exponent = (
         F.regexp_extract(number, r"(-?)(\d+)\.?(\d*)[eE]?(.*)", group) for group in (1, 2, 3, 4)
     )
-    shift = F.coalesce(exponent.try_cast("int"), F.lit(0))
-    zeros = F.repeat(F.lit("0"), F.abs(shift))
-    digits = F.concat(zeros, whole, fraction, zeros)
-    point = F.abs(shift) + F.length(whole) + shift
-    pointed = F.overlay(digits, F.lit("."), point + 1, 0)
-    signed = F.concat(sign, F.regexp_replace(pointed, r"\A0+(?=\d)|\.?0*\z", ""))
-    return F.regexp_replace(signed, r"\A-0\z", "0")
+    shift = F.when(exponent == "", 0).otherwise(exponent.cast("int"))
+    digits = F.concat(F.repeat(F.lit("0"), -shift), whole, fraction, F.repeat(F.lit("0"), shift))
+    pointed = F.overlay(digits, F.lit("."), F.length(whole) + F.greatest(shift, F.lit(0)) + 1, 0)
+    trimmed = F.regexp_replace(F.rtrim(F.btrim(pointed, F.lit("0")), F.lit(".")), r"\A\.", "0.")
+    return F.when(number.rlike(r"\A[-0.]*+[1-9]"), F.concat(sign, trimmed)).otherwise("0")

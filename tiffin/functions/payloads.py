@@ -6,6 +6,7 @@ is valid as a whole or not at all, and a field of the wrong type is missing and
 """
 
 from collections.abc import Callable
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,8 +14,18 @@ from pyspark.sql import types as T
 
 from tiffin.functions.times import read_time
 
-_END_OF_TEXT = "tiffin:end-of-text"
-_STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Drawn anew by every process and never stored, so no payload can contain it.
+SENTINEL = f"_{token_hex(16)}"
+
+_STANDARD_JSON_ONLY = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
+# Two limits of the parser that no option lifts.
+_LONGEST_KEY = 50_000
+_LARGEST_TEXT = 64 * 1024 * 1024
+_OVERLONG_KEY = rf'(?<!\\)"(?:[^"\\]|\\.){{{_LONGEST_KEY + 1},}}+"\s*:'
 _WHITE_SPACE = " \t\r\n"
 
 
@@ -24,14 +35,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def parse_json(text: Column | str) -> Column:
-    """The variant that ``text`` holds, or null unless the whole text is one JSON value."""
+    """The variant that ``text`` holds, or null unless the whole text is one JSON value.
+
+    A text that Spark cannot hold, for a key of over 50,000 characters or for its sheer size, fails
+    the job instead of passing for invalid.
+    """
     # Spark stops after the first value and ignores what follows. Inside a list, the closing
     # element comes second only if nothing follows.
-    framed = F.concat(F.lit("["), text, F.lit(f',"{_END_OF_TEXT}"]'))
-    return let(
+    framed = F.concat(F.lit("["), text, F.lit(f',"{SENTINEL}"]'))
+    value = let(
         F.from_json(framed, "array<variant>", _STANDARD_JSON_ONLY),
-        lambda pair: F.when(F.get(pair, 1).cast("string") == _END_OF_TEXT, F.get(pair, 0)),
+        lambda pair: F.when(F.get(pair, 1).cast("string") == SENTINEL, F.get(pair, 0)),
     )
+    size = F.octet_length(text)
+    too_big = (size > _LARGEST_TEXT) | ((size > _LONGEST_KEY) & F.rlike(text, F.lit(_OVERLONG_KEY)))
+    failure = F.raise_error("a JSON text exceeds the parser's limits")
+    return F.coalesce(value, F.when(too_big, failure))
 
 
 def parse_container(text: Column | str, opening: str = "{[") -> Column:
@@ -42,13 +61,13 @@ def parse_container(text: Column | str, opening: str = "{[") -> Column:
 
 def parse_typed_object(text: Column | str, columns: str) -> Column:
     """The struct that ``text`` holds, or null unless it is one object with the declared types."""
-    framed = F.concat(F.lit('{"pair":['), text, F.lit(',{"_end":true}]}'))
-    schema = f"pair array<struct<{columns}, _end boolean>>, _misread string"
+    framed = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{SENTINEL}":true}}]}}'))
+    schema = f"pair array<struct<{columns}, {SENTINEL} boolean>>, _misread string"
     options = {**_STANDARD_JSON_ONLY, "columnNameOfCorruptRecord": "_misread"}
 
     def checked(parsed: Column) -> Column:
         first, second = F.get(parsed["pair"], 0), F.get(parsed["pair"], 1)
-        return F.when(parsed["_misread"].isNull() & second["_end"], first.dropFields("_end"))
+        return F.when(parsed["_misread"].isNull() & second[SENTINEL], first.dropFields(SENTINEL))
 
     return let(F.from_json(framed, schema, options), checked)
 
