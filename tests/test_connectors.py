@@ -6,6 +6,7 @@ The database is an in-memory one inside the session's own process.
 import io
 import json
 from datetime import date, datetime
+from functools import partial
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
@@ -16,14 +17,17 @@ from tests.support.results import final_plan, rows_of
 from tiffin import Sources
 from tiffin.functions.times import day_bounds
 from tiffin.marts.publishing import publish_changes, publish_marts
+from tiffin.plans.extraction import extract_and_stage
+from tiffin.plans.fetching import fetch_feeds
 from tiffin.session import small_frame
 from tiffin.sources import fetching, live, schemas
 from tiffin.sources.database import Database
 from tiffin.sources.exports import BROKEN_LINES, import_documents
-from tiffin.sources.pages import COURIER_FEED, DELIVERY_FEED
+from tiffin.sources.pages import COURIER_FEED, FEEDS
 from tiffin.staging.loads import stage
 from tiffin.storage import tables
 from tiffin.storage.cursors import Cursors
+from tiffin.storage.folders import Folder
 from tiffin.storage.warehouse import Table
 
 
@@ -62,22 +66,56 @@ def test_a_failed_fetch_is_never_taken_for_the_end(spark, answer):
         fetching.read_feed(spark, COURIER_FEED, fetch_page, lanes=2)
 
 
-def test_fetched_sweeps_land_as_pages_that_staging_takes(spark, tmp_path, warehouse):
+def test_a_fetch_that_fails_once_is_tried_again(spark):
+    whole, failed = list_of(60), set()
+
     def fetch_page(request, offset):
+        if offset not in failed:
+            failed.add(offset)
+            raise TimeoutError("no answer")
+        return whole(request, offset)
+
+    assert fetching.read_feed(spark, COURIER_FEED, fetch_page).count() == 60
+
+
+def test_a_run_lands_every_page_once_wherever_it_stops(
+    spark, tmp_path, warehouse, stopping_at, monkeypatch
+):
+    lengths = {"c000": 1010, "c001": 0, "c002": 50}
+
+    def fetch_deliveries(request, offset):
         restaurant, day = request["restaurant_id"], request["window_from"].day
-        keys = range(offset, min(offset + 50, {"busy": 120, "quiet": 0}[restaurant]))
+        keys = range(offset, min(offset + 50, lengths[restaurant]))
         return json.dumps([{"delivery_id": f"{restaurant}-{day}-{key}"} for key in keys])
 
     sources = Sources(spark, str(tmp_path / "landing"))
-    restaurants = small_frame(spark, [(1, "busy"), (2, "quiet")], "id bigint, restaurant_id string")
-    for day in (1, 2):
-        requests = fetching.delivery_requests(restaurants, *day_bounds(datetime(2024, 3, day, 9)))
-        fetching.land_feed(sources, DELIVERY_FEED, requests, fetch_page, lanes=2)
-
-    pages = rows_of(sources.read("delivery_pages"), "page_id", "sweep_id", "page_offset")
-    assert pages[:5] == [(1, 1, 0), (2, 1, 50), (3, 1, 100), (4, 4, 0), (5, 5, 0)]
-    stage(sources, warehouse, ["delivery_pages"])
-    assert warehouse.read(tables.STG_DELIVERIES).count() == 240
+    fetchers = dict(zip(FEEDS, [list_of(3), list_of(70), fetch_deliveries], strict=True))
+
+    def fetch(day):
+        start, end = day_bounds(datetime(2024, 3, day, 9))
+        window = partial(fetching.delivery_requests, start=start, end=end)
+        return rows_of(fetch_feeds(sources, fetchers, window, f"day-{day}", 3).drop("window_to"))
+
+    with stopping_at("fetches.delivery_pages"):
+        fetch(1)
+    with monkeypatch.context() as patch, pytest.raises(AttributeError, match="hand_over"):
+        patch.delattr(Folder, "hand_over")
+        fetch(1)
+    second, first = fetch(2), fetch(1)
+
+    assert len(first) == len(second) == 21 + 1 + 2
+    assert first[20:] == [
+        ("c000", datetime(2024, 3, 1), 1000, 10, "c000-1-1000", "c000-1-1009"),
+        ("c001", datetime(2024, 3, 1), 0, 0, None, None),
+        ("c002", datetime(2024, 3, 1), 0, 50, "c002-1-0", "c002-1-49"),
+        ("c002", datetime(2024, 3, 1), 50, 0, None, None),
+    ]
+    landed = sources.read("delivery_pages")
+    assert rows_of(landed, "count(DISTINCT page_id)", "count(*)", "count(DISTINCT sweep_id)") == [
+        (48, 48, 6)
+    ]
+    report = stage(sources, warehouse, schemas.PAGE_TABLES)
+    assert [line[-2] for line in report] == [3, 70, 2120]
 
 
 def test_the_http_fetcher_asks_for_one_page_of_one_day(monkeypatch):
@@ -139,6 +177,28 @@ def test_an_extract_lands_the_rows_past_each_cursor(spark, messy_sources, databa
         extract()
 
 
+def test_extracting_and_staging_resumes_after_a_stop(
+    spark, small_sources, database, tmp_path, warehouse, stopping_at
+):
+    events = small_sources.read("bonus_outbox")
+    events.where("id <= 5").write.jdbc(database.url, "outbox")
+    user = {"_id": {"$oid": "u1"}, "update_ts": {"$date": f"{NOON}.5"}, "pet": "cat"}
+    (tmp_path / "users").write_text(json.dumps(user))
+    readers = live.loyalty_readers(spark, database) | live.export_readers(spark, str(tmp_path))
+
+    def run():
+        chosen = {name: readers[name] for name in ("bonus_outbox", "user_docs")}
+        return rows_of(extract_and_stage(warehouse, chosen))
+
+    with stopping_at(tables.LOAD_CURSORS.name):
+        run()
+    moment = NOON.replace(microsecond=500_000)
+    assert run() == [("bonus_outbox", 5, 0, 5, 5, None), ("user_docs", 1, 0, 1, None, moment)]
+    events.where("id > 5").write.jdbc(database.url, "outbox", "append")
+    assert run() == [("bonus_outbox", 3, 0, 8, 8, None), ("user_docs", 0, 0, 1, None, moment)]
+    assert '"pet":"cat"' in warehouse.read(tables.STG_USERS).first().object_value
+
+
 def test_the_database_filters_by_cursor_over_several_connections(spark, small_sources, database):
     small_sources.read("bonus_outbox").write.jdbc(database.url, "outbox")
     rows = live.read_new_rows(spark, database, "outbox", cursor=2, connections=3)
@@ -191,15 +251,17 @@ def test_a_failure_in_the_second_mart_leaves_both_as_they_were(spark, database,
     assert rows_of(database.reader(spark).load(query=own_tables)) == [("DAYS",), ("RATES",)]
 
 
-def test_only_changed_mart_rows_are_published_again(spark, database, warehouse):
+def test_only_changed_and_removed_mart_rows_are_published_again(spark, database, warehouse):
     columns = "courier_id string, courier_name string, settlement_year int, settlement_month int"
 
     def store(*couriers):
         rows = [(key, name, 2024, 3) for key, name in couriers]
-        warehouse.upsert(tables.COURIER_LEDGER, small_frame(spark, rows, columns))
+        stored = warehouse.read(tables.COURIER_LEDGER)
+        warehouse.upsert(tables.COURIER_LEDGER, small_frame(spark, rows, columns), retract=stored)
+        warehouse.compact(tables.COURIER_LEDGER)
         publish_changes(warehouse, database)
 
-    store(("c1", "Kim"), ("c2", "Lee"))
+    store(("c1", "Kim"), ("c2", "Lee"), ("c3", "Gone"))
     database.execute(spark, [f'UPDATE {tables.COURIER_LEDGER.name} SET "orders_count" = 7'])
     store(("c1", "Kim"), ("c2", "Li"))
 

@@ -1,17 +1,20 @@
 """The payout marts, against figures worked out by hand."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support.landings import delivery, item, page, payment, small_business
 from tests.support.results import assert_same_rows, final_plan, rows_of
-from tiffin.detail.star import SourceStar
+from tiffin.detail.star import SourceStar, StoredStar
 from tiffin.functions.money import STANDARD_TARIFF
-from tiffin.marts import courier_ledger, payout_files, settlement
+from tiffin.marts import courier_ledger, payout_files, queries, settlement
+from tiffin.marts.payout_journal import PAYOUT_JOURNAL, record_close
+from tiffin.plans.refresh import refresh_warehouse
 from tiffin.session import small_frame
 from tiffin.storage.tables import COURIER_LEDGER, SETTLEMENT_REPORT
 
@@ -110,31 +113,96 @@ def test_the_settlement_plan_stays_in_the_jvm_and_reads_only_what_it_needs(small
     assert sum("from_json" in line and "event_value" in line for line in plan.splitlines()) == 1
 
 
+def test_the_settlement_scans_the_feeds_only_once(small_sources, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        plans.append(writer._df.inputFiles())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    queries.daily_settlement(small_sources.spark, small_sources.folder)
+
+    for feed in ("delivery_pages", "courier_pages"):
+        scans = [files for files in plans if feed in str(files)]
+        assert scans == [small_sources.read(feed).inputFiles()]
+
+
+def test_a_refresh_reads_only_the_open_months_of_the_fact(small_sources, warehouse, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    refresh_warehouse(small_sources, warehouse)
+    recent = StoredStar(warehouse).order_totals_since(date(2022, 11, 5))
+
+    (scan,) = [line for line in final_plan(recent).splitlines() if "fct_product_sales" in line]
+    assert "= 202211)" in scan.split("PartitionFilters")[1]
+    assert "202210" not in scan
+    assert rows_of(recent, "order_key") == [("o4",)]
+
+
 def store_ledger(warehouse, names, month=10):
     rows = [(f"c{number}", name, 2022, month) for number, name in enumerate(names)]
     columns = "courier_id string, courier_name string, settlement_year int, settlement_month int"
-    warehouse.upsert(COURIER_LEDGER, small_frame(warehouse.spark, rows, columns))
+    stored = warehouse.read(COURIER_LEDGER).where(f"settlement_month = {month}")
+    warehouse.upsert(COURIER_LEDGER, small_frame(warehouse.spark, rows, columns), retract=stored)
 
 
 def test_any_name_survives_the_payout_files(spark, warehouse):
     store_ledger(warehouse, ['Ёж, "🦔"', "", " padded ", "two\nlines", "a\r\nb", "back\\", '"'])
-    folder = payout_files.write_payout_files(warehouse)
-    read_back = payout_files.read_payout_files(spark, folder)
+    read_back = payout_files.read_payout_files(spark, payout_files.write_payout_files(warehouse))
     assert rows_of(read_back) == rows_of(warehouse.read(COURIER_LEDGER))
 
 
-def test_closing_again_or_after_a_stop_pays_nobody_twice(spark, warehouse, stopping_at):
-    store_ledger(warehouse, ["Kim"])
-    with stopping_at("exports.courier_payouts"):
-        payout_files.write_payout_files(warehouse)
-    first = payout_files.write_payout_files(warehouse)
-    store_ledger(warehouse, ["Kim"])
-    assert payout_files.write_payout_files(warehouse) == first
+def test_each_month_has_one_current_export_whatever_happens(spark, warehouse, stopping_at):
+    def close():
+        exports = payout_files.write_payout_files(warehouse)
+        complete = sorted(mark.parent for mark in Path(warehouse.root).glob("exports/**/_COMPLETE"))
+        assert [str(each) for each in complete if not (each / "_SUPERSEDED").exists()] == exports
+        return exports
 
+    store_ledger(warehouse, ["Kim", "Lee"])
+    with stopping_at("exports.courier_payouts"):
+        close()
+    (october,) = close()
     store_ledger(warehouse, ["Kim"], month=11)
-    second = payout_files.write_payout_files(warehouse)
+    same_october, november = close()
+    warehouse.compact(COURIER_LEDGER)
+    assert [same_october, *close()] == [october, october, november]
 
-    months = sorted(folder.name for folder in Path(second).iterdir() if folder.is_dir())
-    assert months == ["month=2022-10", "month=2022-11"]
-    totals = payout_files.control_totals(payout_files.read_payout_files(spark, second))
+    store_ledger(warehouse, ["Kim"])
+    exports = close()
+
+    assert exports[0] != october and exports[1] == november
+    assert october in payout_files.expired_exports(warehouse)
+    totals = payout_files.control_totals(payout_files.read_payout_files(spark, exports))
     assert rows_of(totals, "settlement_month", "couriers") == [(10, 1), (11, 1)]
+
+
+def test_a_courier_who_loses_all_orders_of_a_month_leaves_the_ledger(star, warehouse):
+    courier_ledger.refresh_ledger(warehouse, star)
+    reassigned = star.given(order_totals=star.order_totals.replace("c2", "c3"))
+    courier_ledger.refresh_ledger(warehouse, reassigned)
+    assert rows_of(warehouse.read(COURIER_LEDGER), "courier_id") == [("c1",), ("c1",), ("c3",)]
+
+
+def test_the_journal_transfers_only_differences_and_repeats_nothing(spark, warehouse, stopping_at):
+    def close(number, as_of, *rewards):
+        columns = "courier_id string, settlement_month int, courier_reward_sum int"
+        ledger = small_frame(spark, rewards, columns).selectExpr("*", "2022 AS settlement_year")
+        record_close(warehouse, ledger, number, as_of)
+
+    close(1, datetime(2022, 11, 1), ("c1", 10, 100), ("c2", 10, 50), ("c3", 10, 5), ("c1", 11, 7))
+    later = ("c1", 10, 120), ("c3", 10, 5), ("c1", 11, 9)
+    with stopping_at(PAYOUT_JOURNAL.name):
+        close(2, None, *later)
+    close(2, None, *later)
+    close(2, None, ("c1", 10, 999))
+    close(1, None, ("c1", 10, 999))
+
+    assert rows_of(warehouse.read(PAYOUT_JOURNAL).drop("settlement_year")) == [
+        (1, "c1", 10, 100, 0, 100),
+        (1, "c2", 10, 50, 0, 50),
+        (1, "c3", 10, 5, 0, 5),
+        (2, "c1", 10, 120, 100, 20),
+        (2, "c1", 11, 9, 0, 9),
+        (2, "c2", 10, 0, 50, -50),
+    ]

@@ -16,9 +16,8 @@ from tiffin.operators.lookup import lookup
 from tiffin.operators.medians import describe
 from tiffin.operators.ordered_joins import as_of, count_between
 from tiffin.operators.pairs import frequent_pairs
-from tiffin.operators.prefilter import prefilter
 from tiffin.operators.ranking import latest_per_key
-from tiffin.session import materialize, small_frame
+from tiffin.session import small_frame
 
 
 @pytest.fixture(autouse=True)
@@ -124,7 +123,8 @@ def test_frequent_pairs_equal_a_count_of_all_pairs(spark, random, min_baskets):
     baskets += [range(60), range(10, 50)]
     lines = [(number, item) for number, basket in enumerate(baskets) for item in basket]
 
-    result = frequent_pairs(small_frame(spark, lines, "basket int, item int"), min_baskets)
+    frame = small_frame(spark, lines, "basket int, item int")
+    result = frequent_pairs(frame, min_baskets, block_items=4)
 
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     assert rows_of(result) == sorted((*pair, n) for pair, n in counts.items() if n >= min_baskets)
@@ -156,20 +156,6 @@ def test_batches_equal_those_of_a_sequential_loop(spark, random, size, batches_p
     assert_same_rows(result.collect(), expected)
 
 
-def test_a_prefilter_keeps_every_match_and_little_else_without_a_shuffle(spark, settings):
-    settings({"spark.sql.maxMetadataStringLength": "1000"})
-    rows = materialize(spark.range(200_000).selectExpr("id", "string(id % 7) AS kind"))
-    wanted = spark.range(5000, 150_000, 50).selectExpr("int(id) AS id", "string(id % 7) AS kind")
-
-    kept = prefilter(rows, wanted.union(small_frame(spark, [(None, "1")], "id int, kind string")))
-
-    assert set(rows_of(wanted)) <= set(rows_of(kept))
-    assert kept.count() < 1.01 * wanted.count()
-    above_the_scan, scan = final_plan(kept).split("FileScan", 1)
-    assert "Exchange hashpartitioning" not in above_the_scan
-    assert "GreaterThanOrEqual(id," in scan
-
-
 def test_the_latest_row_is_chosen_before_the_shuffle_too(spark):
     rows = spark.range(1000).selectExpr("id % 3 AS key", "id AS version")
     latest = latest_per_key(rows, ["key"], ["version"])

@@ -26,8 +26,7 @@ def contents(warehouse):
 
 
 def test_stops_in_every_layer_give_the_same_warehouse(spark, messy_sources, tmp_path, stopping_at):
-    # The steady run also takes the path for large tables, which must make no difference either.
-    steady = Warehouse(spark, str(tmp_path / "steady"), large_table_bytes=0)
+    steady = Warehouse(spark, str(tmp_path / "steady"))
     stopped = Warehouse(spark, str(tmp_path / "stopped"))
     earlier = messy_sources.before(datetime(2024, 2, 15))
     run_together(spark, *[partial(refresh_warehouse, earlier, each) for each in (steady, stopped)])
@@ -79,4 +78,5 @@ def test_the_check_command_fails_on_a_broken_key(run, small_sources, warehouse):
     assert [line for line in report[1:] if line[-1] != "0"] == [
         ["bonussystem_events", "unique_key", "9", "2"]
     ]
-    assert run("compact")[1][1:] == [[f"{warehouse.root}/stg/bonussystem_events/00000001-full"]]
+    replaced = f"{warehouse.root}/stg/bonussystem_events/load=00000001-full"
+    assert run("compact")[1][1:] == [[replaced]]

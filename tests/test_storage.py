@@ -4,6 +4,7 @@ import json
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
@@ -11,21 +12,17 @@ import pytest
 
 from tests.support.results import final_plan, rows_of
 from tiffin import Warehouse
-from tiffin.session import shared_folder, small_frame
+from tiffin.session import Scratch, materialize, run_together, shared_folder, small_frame
 from tiffin.storage.cursors import FIRST_TIME, Cursors, import_cursors, save_cursors
 from tiffin.storage.progress import Progress
 from tiffin.storage.tables import LOAD_CURSORS
-from tiffin.storage.warehouse import Table, Written
+from tiffin.storage.warehouse import Table, Written, by_range
 
 PLAIN = Table("test.things", "key string, value int", key=("key",))
 NUMBERED = replace(PLAIN, surrogate=True)
 VERSIONED = replace(PLAIN, version=("value",))
-
-
-@pytest.fixture(params=[2**30, 0], ids=["small", "large"])
-def warehouse(spark, tmp_path, request):
-    """A warehouse that takes no table for large, and one that takes every table for large."""
-    return Warehouse(spark, str(tmp_path), large_table_bytes=request.param)
+BY_VALUE = replace(PLAIN, partitioning=by_range("value", 1))
+BY_KEY = Table("test.tens", "key int, value int", key=("key",), partitioning=by_range("key", 10))
 
 
 @pytest.fixture
@@ -37,7 +34,7 @@ def test_a_missing_table_reads_as_empty_and_is_created_as_declared(warehouse):
     assert warehouse.read(NUMBERED).isEmpty()
     warehouse.create(NUMBERED)
 
-    files = warehouse.spark.read.parquet(f"{warehouse.root}/test/things/*")
+    files = warehouse.spark.read.parquet(f"{warehouse.root}/test/things")
     assert files.dtypes[:3] == [("id", "bigint"), ("key", "string"), ("value", "int")]
 
 
@@ -64,8 +61,8 @@ def test_empty_loads_and_old_progress_marks_expire(spark, tmp_path, things):
         progress.finish()
 
     assert warehouse.expired_folders() == [
-        f"{tmp_path}/progress/reader-test.things/00000001-full",
-        f"{tmp_path}/test/things/00000002-changes",
+        f"{tmp_path}/progress/reader-test.things/load=00000001-full",
+        f"{tmp_path}/test/things/load=00000002-changes",
     ]
 
 
@@ -89,21 +86,63 @@ def test_an_upsert_by_version_does_not_read_stored_payloads(spark, warehouse, se
     assert "payload" not in stored_scan.split("ReadSchema")[1]
 
 
-def test_many_loads_with_compaction_equal_a_dictionary(spark, tmp_path, things):
+@pytest.mark.parametrize("table", [PLAIN, BY_VALUE], ids=["whole", "partitioned"])
+def test_many_loads_with_compaction_equal_a_dictionary(spark, tmp_path, things, table):
     random, expected = Random(3), {}
     warehouse = Warehouse(spark, str(tmp_path), compact_after=3)
     for _ in range(8):
         batch = {key: random.randrange(3) for key in random.sample("abcdefgh", 3)}
         retracted = dict.fromkeys(random.sample("abcdefgh", 2), 0)
-        warehouse.upsert(PLAIN, things(**batch), retract=things(**retracted))
+        warehouse.upsert(table, things(**batch), retract=things(**retracted))
         expected = {key: value for key, value in expected.items() if key not in retracted} | batch
-        assert dict(rows_of(warehouse.read(PLAIN))) == expected
+        assert dict(rows_of(warehouse.read(table))) == expected
 
-    expired, in_use = warehouse.expired_folders(), warehouse.read(PLAIN).inputFiles()
+    expired, in_use = warehouse.expired_folders(), warehouse.read(table).inputFiles()
     assert expired
     assert not any(folder in file for folder in expired for file in in_use)
 
 
+def test_a_load_reads_and_compacts_only_the_partitions_that_it_touches(spark, tmp_path):
+    def files(rows):
+        return {"/".join(file.split("/")[-3:-1]) for file in rows.inputFiles() if "_part" in file}
+
+    warehouse = Warehouse(spark, str(tmp_path), compact_after=2)
+    warehouse.upsert(BY_KEY, spark.range(30).selectExpr("id AS key", "0 AS value"))
+    batch = small_frame(spark, [(25, 1)], BY_KEY.columns)
+    assert files(warehouse.preview(BY_KEY, batch)) == {"load=00000001-full/_part=2"}
+
+    warehouse.upsert(BY_KEY, batch)
+    warehouse.upsert(BY_KEY, small_frame(spark, [(26, 1)], BY_KEY.columns))
+
+    untouched = {"load=00000001-full/_part=0", "load=00000001-full/_part=1"}
+    assert files(warehouse.read(BY_KEY)) == {*untouched, "load=00000004-merged/_part=2"}
+    assert rows_of(warehouse.read(BY_KEY), "count(*)", "sum(value)") == [(30, 2)]
+    assert warehouse.last_load(BY_KEY) == 3
+
+
+def test_a_partition_that_loses_all_rows_stays_empty_and_removals_can_outlive_it(spark, warehouse):
+    remembering = replace(BY_KEY, name="test.remembering", keeps_removals=True)
+    rows = small_frame(spark, [(1, 0), (11, 0)], BY_KEY.columns)
+    for table, removals in ((BY_KEY, []), (remembering, [(1,)])):
+        warehouse.upsert(table, rows)
+        warehouse.upsert(table, rows.limit(0), retract=rows.where("key = 1"))
+        warehouse.compact(table)
+        assert rows_of(warehouse.read(table)) == [(11, 0)]
+        assert rows_of(warehouse.read_removed(table, since=1)) == removals
+
+
+def test_a_scratch_block_frees_its_own_tables_and_keeps_its_result(spark):
+    def exists(rows):
+        return all(Path(file.removeprefix("file://")).exists() for file in rows.inputFiles())
+
+    before = materialize(spark.range(2))
+    with Scratch() as scratch:
+        (inside,) = run_together(spark, lambda: materialize(before))
+        result = scratch.keep(inside)
+
+    assert (exists(before), exists(inside), rows_of(result)) == (True, False, [(0,), (1,)])
+
+
 def test_a_stop_during_a_load_leaves_the_old_table(warehouse, things, stopping_at):
     warehouse.upsert(PLAIN, things(a=1))
     with stopping_at(PLAIN.name):

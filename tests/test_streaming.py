@@ -72,7 +72,7 @@ def test_a_running_job_takes_files_as_they_land_one_batch_after_another(spark, t
         query.stop()
 
     assert query.lastProgress.batchId >= 2
-    assert rows_of(warehouse.read(balances.BONUS_BALANCES), "items", "balance") == [(1, 2)]
+    assert rows_of(balances.current_balances(warehouse), "items", "balance") == [(1, 2)]
 
 
 def test_an_older_order_version_never_overwrites_a_newer_one(feed, warehouse):
@@ -111,6 +111,17 @@ def test_a_payment_waits_for_its_order_and_corrections_reopen_old_days(
     feed(settlement.settle_payments, bonus_outbox=late)
     assert takings() == [("r1", 70), ("r2", 40)]
 
+    moved = headers.where("order_key = 'o4'").replace("r2", "r1")
+    loads.load_orders(warehouse, moved)
+    feed(settlement.settle_payments, bonus_outbox=[])
+    assert takings() == [("r1", 40), ("r1", 70)]
+
+    loads.load_orders(warehouse, moved.replace("2022-11-05 12:00:00", "2022-10-01 10:00:00"))
+    with stopping_at(settlement.SETTLED_ORDERS.name):
+        feed(settlement.settle_payments, bonus_outbox=[])
+    feed(settlement.settle_payments, bonus_outbox=[])
+    assert takings() == [("r1", 110)]
+
     loads.load_orders(warehouse, headers.where("order_key = 'o4'").replace("CLOSED", "CANCELLED"))
     feed(settlement.settle_payments, bonus_outbox=[])
     assert takings() == [("r1", 70)]
@@ -131,7 +142,17 @@ def test_a_correction_moves_bonuses_to_another_account(feed, warehouse, stopping
         feed(balances.track_balances, bonus_outbox=second)
     feed(balances.track_balances, bonus_outbox=first)
 
-    assert rows_of(warehouse.read(balances.BONUS_BALANCES)) == [(2, 2, 3, 4, -1, 4)]
+    assert rows_of(balances.current_balances(warehouse)) == [(2, 2, 3, 4, -1, 4)]
+
+
+def test_an_account_that_loses_its_last_event_falls_back_to_the_one_before(feed, warehouse):
+    def paid(event_id, key, account):
+        return payment(event_id, key, item("p1", 1, bonus_grant=event_id), account=account)
+
+    feed(balances.track_balances, bonus_outbox=[paid(n, f"o{n}", 1) for n in (1, 2, 3)])
+    feed(balances.track_balances, bonus_outbox=[paid(4, "o3", 2)])
+
+    assert rows_of(balances.current_balances(warehouse)) == [(1, 2, 3, 0, 3, 2), (2, 1, 4, 0, 4, 4)]
 
 
 def test_an_event_counts_in_its_own_window_however_late(feed, warehouse):

@@ -1,16 +1,23 @@
 """Run one of the warehouse's jobs from the command line or from a scheduler."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiffin.marts.publishing import publish_changes
 from tiffin.plans import detail, refresh, staging
+from tiffin.plans.extraction import extract_and_stage
+from tiffin.plans.fetching import fetch_feeds
 from tiffin.quality.integrity import check_integrity
-from tiffin.session import build_session
-from tiffin.sources import schemas
+from tiffin.session import Scratch, build_session
+from tiffin.sources import fetching, live, pages, schemas
 from tiffin.sources.database import Database
 from tiffin.sources.landing import Sources
 from tiffin.storage.warehouse import Warehouse
@@ -28,6 +35,13 @@ _STREAMS = {
     "payment-match": (payment_match.match_payments, ["order_docs", "bonus_outbox"]),
 }
 
+# Where the delivery service offers each feed.
+_ENDPOINTS = {
+    pages.RESTAURANT_FEED: "restaurants",
+    pages.COURIER_FEED: "couriers",
+    pages.DELIVERY_FEED: "deliveries",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a job and print its report. The exit status is 1 if ``check`` finds a violation."""
@@ -36,17 +50,45 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tiffin").setLevel(logging.INFO)
 
     spark, job = build_session(), options.pop("job")
-    options["warehouse"] = Warehouse(spark, options["warehouse"])
+    if "warehouse" in options:
+        options["warehouse"] = Warehouse(spark, options["warehouse"])
     if "sources" in options:
         options["sources"] = Sources(spark, options["sources"])
-    report = job(**options)
-    if report is None:
-        return 0
-    lines = report.toPandas().sort_values(report.columns[:2])
+    with Scratch():
+        report = job(**options)
+        if report is None:
+            return 0
+        lines = report.toPandas().sort_values(report.columns[:2])
     print(lines.to_string(index=False))
     return int(job is check_integrity and lines["violations"].any())
 
 
+def _fetch(
+    sources: Sources, url: str, headers: dict, start: datetime, end: datetime, run: str, lanes: int
+) -> DataFrame:
+    """Fetch both lists and every restaurant's deliveries of one window into the landing folder."""
+    fetchers = {
+        feed: fetching.http_fetcher(f"{url.rstrip('/')}/{endpoint}", headers)
+        for feed, endpoint in _ENDPOINTS.items()
+    }
+    window = partial(fetching.delivery_requests, start=start, end=end)
+    landed = fetch_feeds(sources, fetchers, window, run, lanes)
+    return landed.agg(F.count("*").alias("pages"), F.sum("records").alias("deliveries"))
+
+
+def _extract(
+    warehouse: Warehouse, database: Database, exports: str | None, mongodb: dict | None
+) -> DataFrame:
+    """Pull what is new from the loyalty database and the document store, and stage it."""
+    spark = warehouse.spark
+    store = live.export_readers(spark, exports) if exports else live.mongodb_readers(spark, mongodb)
+    return extract_and_stage(warehouse, live.loyalty_readers(spark, database) | store)
+
+
+def _json_file(path: str) -> dict:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 def _load_dimensions(warehouse: Warehouse, strict: bool) -> None:
     """Load the detail layer but for the fact, which the settlement stream then keeps."""
     detail.load_dimensions(warehouse, strict)
@@ -66,15 +108,31 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
     def add(
-        name: str, job: Callable[..., DataFrame | None], reads_sources: bool = True
+        name: str,
+        job: Callable[..., DataFrame | None],
+        reads_sources: bool = True,
+        has_warehouse: bool = True,
     ) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0].replace("`", ""))
         command.set_defaults(job=job)
-        command.add_argument("--warehouse", required=True, help="the warehouse's root folder")
+        if has_warehouse:
+            command.add_argument("--warehouse", required=True, help="the warehouse's root folder")
         if reads_sources:
             command.add_argument("--sources", required=True, help="the landing folder")
         return command
 
+    command = add("fetch", _fetch, has_warehouse=False)
+    command.add_argument("--url", required=True, help="the delivery service's address")
+    command.add_argument("--headers", type=_json_file, default={}, help="a JSON file of headers")
+    command.add_argument("--start", required=True, type=datetime.fromisoformat)
+    command.add_argument("--end", required=True, type=datetime.fromisoformat, help="exclusive")
+    command.add_argument("--run", required=True, help="a new name, or that of a run to finish")
+    command.add_argument("--lanes", type=int, default=8, help="tasks that share a long sweep")
+    command = add("extract", _extract, reads_sources=False)
+    command.add_argument("--database", required=True, type=Database, help="a JDBC URL")
+    store = command.add_mutually_exclusive_group(required=True)
+    store.add_argument("--exports", help="a folder of JSON-lines exports of the collections")
+    store.add_argument("--mongodb", type=_json_file, help="a JSON file of connector options")
     add("create-tables", refresh.create_tables, reads_sources=False)
     for name, job, raw_tables in (
         ("bonus-staging", staging.run_bonus_staging, schemas.LOYALTY_TABLES),
@@ -96,6 +154,9 @@ def _parser() -> argparse.ArgumentParser:
     add("ledger", refresh.settle_couriers, reads_sources=False)
     add("refresh", refresh.refresh_warehouse)
     add("month-close", refresh.close_courier_month)
+    command = add("pay-couriers", refresh.pay_couriers)
+    command.add_argument("--number", required=True, type=int, help="rising from close to close")
+    command.add_argument("--as-of", type=datetime.fromisoformat, help="the time of the close")
     command = add("publish", publish_changes, reads_sources=False)
     command.add_argument("--database", required=True, type=Database, help="a JDBC URL")
     add("check", check_integrity, reads_sources=False)

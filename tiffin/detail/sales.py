@@ -68,10 +68,13 @@ def current_items(items: DataFrame) -> DataFrame:
     return latest_per_key(items, SALE_KEY, ITEM_ORDER)
 
 
-def resolve_items(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+def resolve_items(
+    items: DataFrame, products: DataFrame, orders: DataFrame, *order_columns: str
+) -> DataFrame:
     """Add the ids of each item's product and order, and a ``reason`` if one is unknown."""
+    known_orders = key_map(orders, "order_key", "order_sk", *order_columns)
     items = lookup(items, key_map(products, "product_id", "product_sk"), "product_id", "left")
-    items = lookup(items, key_map(orders, "order_key", "order_sk"), "order_key", "left")
+    items = lookup(items, known_orders, "order_key", "left")
     return items.selectExpr(
         "*",
         """CASE WHEN product_sk IS NULL THEN 'unknown_product'

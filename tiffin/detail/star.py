@@ -1,13 +1,15 @@
 """The detail layer as marts and reports see it, stored in a warehouse or derived on the spot."""
 
-from datetime import date
+from datetime import date, datetime
 from functools import cached_property, partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiffin.detail import deliveries, dimensions, orders, sales
 from tiffin.detail.dimensions import key_map
+from tiffin.functions.times import wall_clock
 from tiffin.operators.lookup import lookup
 from tiffin.session import materialize, run_together
 from tiffin.sources.landing import Sources
@@ -16,6 +18,8 @@ from tiffin.staging import documents, loyalty
 from tiffin.storage import tables
 from tiffin.storage.warehouse import Warehouse
 
+_ORDER_OF_SALE = ("order_sk", "order_month")
+
 
 class Star(Protocol):
     """Dimensions with an ``id`` and their business key, and the sales at three grains.
@@ -43,7 +47,7 @@ class StoredStar:
     """The ``Star`` of a warehouse's detail tables."""
 
     def __init__(self, warehouse: Warehouse):
-        self._read = warehouse.read
+        self._read, self._read_matching = warehouse.read, warehouse.read_matching
 
     @cached_property
     def users(self) -> DataFrame:
@@ -68,7 +72,7 @@ class StoredStar:
 
     @cached_property
     def orders(self) -> DataFrame:
-        rows = self.dated_orders()
+        rows = self._read(tables.DM_ORDERS)
         for parent, key, surrogate in (
             (self.restaurants, "restaurant_id", "restaurant_sk"),
             (self.couriers, "courier_id", "courier_sk"),
@@ -81,43 +85,32 @@ class StoredStar:
     def sales(self) -> DataFrame:
         products = key_map(self._read(tables.DM_PRODUCTS), "product_id", "product_sk")
         fact = lookup(self._read(tables.FCT_PRODUCT_SALES), products, "product_sk")
-        return lookup(fact, self.orders.withColumnRenamed("id", "order_sk"), "order_sk")
+        return lookup(fact, self.orders.withColumnRenamed("id", "order_sk"), _ORDER_OF_SALE)
 
     @cached_property
     def order_totals(self) -> DataFrame:
-        return _with_totals(self.dated_orders(), self._read(tables.FCT_PRODUCT_SALES))
+        return _with_totals(self._read(tables.DM_ORDERS), self._read(tables.FCT_PRODUCT_SALES))
 
     @cached_property
     def delivered_orders(self) -> DataFrame:
         of_order = deliveries.delivery_of_each_order(self.deliveries)
         return self.order_totals.drop("delivery_id").join(of_order, "order_key")
 
-    def dated_orders(self, near: DataFrame | None = None) -> DataFrame:
-        """The stored orders with their time, all of them or at least those that match ``near``."""
-        rows = self._read(tables.DM_ORDERS, near=near)
-        needed = None if near is None else rows.selectExpr("timestamp_sk AS id")
-        return _with_times(rows, self._read(tables.DM_TIMESTAMPS, near=needed))
-
-    def orders_at(self, times: DataFrame) -> DataFrame:
-        """The ``dated_orders`` placed at some rows of the time dimension."""
-        rows = self._read(tables.DM_ORDERS, near=times.selectExpr("id AS timestamp_sk"))
-        return _with_times(rows, times)
-
     def totals_of(self, some_orders: DataFrame) -> DataFrame:
-        """The ``order_totals`` of a small part of the stored orders."""
-        fact = self._read(tables.FCT_PRODUCT_SALES, near=some_orders.selectExpr("id AS order_sk"))
-        return _with_totals(some_orders, fact)
+        """The ``order_totals`` of some stored orders. Only their months of the fact are read."""
+        saved = materialize(some_orders)
+        keys = saved.withColumnRenamed("id", "order_sk").select(*_ORDER_OF_SALE)
+        return _with_totals(saved, self._read_matching(tables.FCT_PRODUCT_SALES, keys))
 
     def order_totals_since(self, day: date) -> DataFrame:
-        recent = self._read(tables.DM_TIMESTAMPS).where(f"date >= DATE '{day}'")
-        return self.totals_of(self.orders_at(recent))
+        return self.totals_of(self._read(tables.DM_ORDERS).where(f"order_date >= DATE '{day}'"))
 
 
 class SourceStar:
-    """The ``Star`` that one full load of ``sources`` would store, as lazy plans over them.
+    """The ``Star`` that one full load of ``sources`` would store, as plans over them.
 
-    It applies the same rules as the loads but writes no table and no JSON, and Spark reads only
-    the fields that a report uses. Business keys stand in for surrogate ids.
+    It applies the same rules as the loads but saves only the parsed feed pages, and Spark reads
+    only the fields that a report uses. Business keys stand in for surrogate ids.
     """
 
     def __init__(self, sources: Sources, **parts: DataFrame):
@@ -125,14 +118,26 @@ class SourceStar:
         self._parts = parts
         vars(self).update(parts)
 
+    @classmethod
+    def known_at(cls, sources: Sources, moment: datetime | None) -> "SourceStar":
+        """The star of the documents, pages and payments dated before ``moment``, or of all."""
+        star = cls(sources.before(moment))
+        if moment is None:
+            return star
+        events = loyalty.EVENTS.full_load(sources).where(F.col("event_ts") < wall_clock(moment))
+        return star.given(payment_items=sales.payment_items(events))
+
     def given(self, **parts: DataFrame) -> "SourceStar":
         """A star that takes the named parts as they are, and derives the others from them."""
         return SourceStar(self.sources, **{**self._parts, **parts})
 
     def computing_once(self, *names: str) -> "SourceStar":
         """A star with the named parts written out, for a report that reads them several times."""
-        parts = [getattr(self, name) for name in names]
-        saved = run_together(self.sources.spark, *[partial(materialize, part) for part in parts])
+
+        def save(name: str) -> DataFrame:
+            return materialize(getattr(self, name))
+
+        saved = run_together(self.sources.spark, *[partial(save, name) for name in names])
         return self.given(**dict(zip(names, saved, strict=True)))
 
     @cached_property
@@ -168,9 +173,8 @@ class SourceStar:
     @cached_property
     def screened_orders(self) -> DataFrame:
         """Every staged order with its first failed test, if any."""
-        return orders.screen_orders(
-            self.order_headers, self.restaurants, self.users, self.couriers, self.deliveries
-        )
+        parts = self._together("order_headers", "restaurants", "users", "couriers", "deliveries")
+        return orders.screen_orders(*parts)
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -183,35 +187,37 @@ class SourceStar:
 
     @cached_property
     def sales(self) -> DataFrame:
-        return lookup(self._known_product_sales, self.orders, "order_key")
+        return lookup(*self._together("_known_product_sales", "orders"), "order_key")
 
     @cached_property
     def order_totals(self) -> DataFrame:
-        totals = sales.totals_by_order(self._known_product_sales, "order_key")
-        return totals.join(self.orders, "order_key")
+        known_sales, accepted = self._together("_known_product_sales", "orders")
+        return sales.totals_by_order(known_sales, "order_key").join(accepted, "order_key")
 
     @property
     def delivered_orders(self) -> DataFrame:
         return self.order_totals
 
     def order_totals_since(self, day: date) -> DataFrame:
-        return self.order_totals.where(f"order_ts >= TIMESTAMP_NTZ '{day}'")
+        is_recent = f"order_ts >= TIMESTAMP_NTZ '{day}'"
+        recent = materialize(self.orders.where(is_recent))
+        items = lookup(self.payment_items, recent.select("order_key"), "order_key", "left_semi")
+        return self.given(orders=recent, payment_items=items).order_totals.where(is_recent)
 
     @cached_property
     def _known_product_sales(self) -> DataFrame:
         current = sales.current_items(self.payment_items).withColumnRenamed("quantity", "count")
         return lookup(current, self.products.select("product_id"), "product_id")
 
+    def _together(self, *names: str) -> list[DataFrame]:
+        """Several parts at once, since asking for one that comes from a feed parses that feed."""
+        return run_together(self.sources.spark, *[partial(getattr, self, name) for name in names])
+
 
 def _with_id(dimension: DataFrame, key: str) -> DataFrame:
     return dimension.selectExpr(f"{key} AS id", "*")
 
 
-def _with_times(order_rows: DataFrame, times: DataFrame) -> DataFrame:
-    moments = times.selectExpr("id AS timestamp_sk", "ts AS order_ts")
-    return lookup(order_rows, moments, "timestamp_sk")
-
-
 def _with_totals(order_rows: DataFrame, fact: DataFrame) -> DataFrame:
     totals = sales.totals_by_order(fact, "order_sk")
     return totals.join(order_rows.withColumnRenamed("id", "order_sk"), "order_sk")

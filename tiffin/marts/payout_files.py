@@ -1,13 +1,27 @@
-"""The courier ledger as CSV files for the payment system, one folder per month."""
+"""The courier ledger as CSV files for the payment system, one folder per month.
+
+A month's folder holds its exports, each named after the ledger load that last changed the month::
+
+    month=2024-02/00000001-1    superseded
+    month=2024-02/00000004-1    current
+    month=2024-03/00000004-1    current
+
+The files state a month's whole pay. What to transfer when a paid month changes is in the journal.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.money import money_total
+from tiffin.session import run_together, small_frame
+from tiffin.storage.folders import Folder
 from tiffin.storage.tables import COURIER_LEDGER
 from tiffin.storage.warehouse import Warehouse
 
 _EXPORTS = "exports.courier_payouts"
+_SUPERSEDED = "_SUPERSEDED"
 
 # RFC 4180 quoting with nothing trimmed, so that any name comes back as it was written.
 _CSV_OPTIONS = {
@@ -21,32 +35,35 @@ _CSV_OPTIONS = {
 }
 
 
-def write_payout_files(warehouse: Warehouse) -> str:
-    """Export the stored ledger and return the export's folder.
+def write_payout_files(warehouse: Warehouse) -> list[str]:
+    """Export the months whose ledger rows have changed, and return each month's current export.
 
-    An export is named after the ledger load that it shows. Closing again with an unchanged ledger
-    finds it and writes nothing. A changed ledger gives a new export of all months that supersedes
-    the earlier ones, and an export that stopped halfway is never marked complete.
+    A month that has not changed keeps its files, however often it is closed or compacted. Earlier
+    exports of a changed month are marked superseded before the new one is marked complete, so
+    a month never has two current exports.
     """
-    exports = warehouse.folder(_EXPORTS)
-    prefix = f"{warehouse.last_load(COURIER_LEDGER):08d}-"
-    attempts = [exports / name for name in exports.names() if name.startswith(prefix)]
-    for attempt in attempts:
-        if attempt.is_complete():
-            return attempt.path
-    target = exports / f"{prefix}{len(attempts) + 1}"
-    month = F.format_string("%04d-%02d", "settlement_year", "settlement_month")
-    ledger = warehouse.read(COURIER_LEDGER).withColumn("month", month)
-    ledger.write.partitionBy("month").options(**_CSV_OPTIONS).csv(target.path)
-    target.mark_complete()
-    return target.path
+    changed_by = sorted(warehouse.last_loads(COURIER_LEDGER).items())
+    exports = [partial(_export_month, warehouse, month, load) for month, load in changed_by]
+    return run_together(warehouse.spark, *exports)
+
 
+def expired_exports(warehouse: Warehouse) -> list[str]:
+    """The superseded and unfinished exports that a later, complete one has replaced."""
+    root, expired = warehouse.folder(_EXPORTS), []
+    for month in root.names():
+        exports = _exports_in(root / month)
+        if exports and exports[-1].is_complete():
+            expired += [export.path for export in exports[:-1]]
+    return expired
 
-def read_payout_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read an export back with the ledger's schema. A damaged line fails the read."""
-    reader = spark.read.schema(f"{COURIER_LEDGER.stored_columns}, month string")
-    rows = reader.options(mode="FAILFAST", **_CSV_OPTIONS).csv(folder)
-    return rows.drop("month").fillna("", subset=["courier_name"])
+
+def read_payout_files(spark: SparkSession, exports: list[str]) -> DataFrame:
+    """Read exports back with the ledger's schema. A damaged line fails the read."""
+    if not exports:
+        return small_frame(spark, [], COURIER_LEDGER.stored_columns)
+    reader = spark.read.schema(COURIER_LEDGER.stored_columns)
+    rows = reader.options(mode="FAILFAST", **_CSV_OPTIONS).csv(exports)
+    return rows.fillna("", subset=["courier_name"])
 
 
 def control_totals(payouts: DataFrame) -> DataFrame:
@@ -58,3 +75,24 @@ def control_totals(payouts: DataFrame) -> DataFrame:
         money_total("courier_tips_sum"),
         money_total("courier_reward_sum"),
     )
+
+
+def _export_month(warehouse: Warehouse, month: int, load: int) -> str:
+    folder = warehouse.folder(_EXPORTS) / f"month={month // 100:04d}-{month % 100:02d}"
+    earlier, prefix = _exports_in(folder), f"{load:08d}-"
+    attempts = [export for export in earlier if export.name.startswith(prefix)]
+    if attempts and attempts[-1].is_complete():
+        return attempts[-1].path
+    target = folder / f"{prefix}{len(attempts) + 1}"
+    rows = warehouse.read(COURIER_LEDGER, partitions=[month])
+    rows.write.options(**_CSV_OPTIONS).csv(target.path)
+    for export in earlier:
+        if _SUPERSEDED not in export.names():
+            export.create_file(_SUPERSEDED, b"")
+    target.mark_complete()
+    return target.path
+
+
+def _exports_in(month: Folder) -> list[Folder]:
+    names = sorted(month.names(), key=lambda name: list(map(int, name.split("-"))))
+    return [month / name for name in names]

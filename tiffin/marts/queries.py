@@ -41,11 +41,12 @@ def settlement_adjustments(
     return settlement.restatement(stored, _report(star))
 
 
-def settlement_clawbacks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The rewards to take back for orders that were cancelled after their day was settled."""
-    star = _star(spark, source_dir)
-    versions = star.sources.read("order_docs")
-    return settlement.clawbacks(star.order_totals, star.restaurants, versions)
+def settlement_clawbacks(
+    spark: SparkSession, source_dir: str, settled_at: datetime = datetime(2024, 3, 2)
+) -> DataFrame:
+    """The rewards to take back from a settlement at ``settled_at``, for orders cancelled since."""
+    now = _star(spark, source_dir)
+    return settlement.clawbacks(SourceStar.known_at(now.sources, settled_at), now.order_headers)
 
 
 def settlement_statements(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,14 +62,13 @@ def per_order_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def legacy_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     """The monthly ledger by the legacy rule, whose sums are inflated; not for paying."""
-    star = _star(spark, source_dir).computing_once("deliveries")
-    ledger = courier_ledger.legacy_courier_ledger(star)
+    ledger = courier_ledger.legacy_courier_ledger(_star(spark, source_dir))
     return _store_and_read(spark, tables.LEGACY_COURIER_LEDGER, ledger)
 
 
 def legacy_ledger_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far the legacy rule's payout is from per-order pay, per courier and month."""
-    star = _star(spark, source_dir).computing_once("deliveries").computing_once("order_totals")
+    star = _star(spark, source_dir).computing_once("order_totals")
     legacy = courier_ledger.legacy_courier_ledger(star)
     return courier_ledger.ledger_gap(legacy, courier_ledger.courier_ledger(star))
 

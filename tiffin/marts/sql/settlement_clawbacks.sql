@@ -1,10 +1,11 @@
-SELECT order_key, restaurant_id, order_ts::DATE AS settlement_date,
-    sum(0.75 * total_sum - bonus_payment)::DECIMAL(14, 2) AS reward_paid
-FROM sales_with_orders
-WHERE order_status = 'CANCELLED' AND 'CLOSED' = (
-    SELECT upper(final_status) FROM order_docs
-    WHERE _id = order_key AND update_ts > '2022-01-01' AND update_ts::DATE <= order_ts::DATE
-    ORDER BY update_ts DESC, change_id DESC
-    LIMIT 1
+WITH run_time AS (SELECT TIMESTAMP '2024-03-02'),
+paid AS (
+    SELECT order_key, restaurant_id, order_ts::DATE AS settlement_date,
+        sum(0.75 * total_sum - bonus_payment)::DECIMAL(14, 2) AS reward_paid
+    FROM ${sales_known_before}
+    WHERE order_status = 'CLOSED' AND order_ts >= '1970-01-01'
+    GROUP BY ALL
 )
-GROUP BY ALL
+SELECT * FROM paid
+WHERE settlement_date < (SELECT max(settlement_date) FROM paid)
+    AND order_key IN (SELECT _id FROM latest_orders WHERE upper(final_status) = 'CANCELLED')

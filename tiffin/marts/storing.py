@@ -9,10 +9,12 @@ from tiffin.storage.warehouse import Table, Warehouse, Written
 log = logging.getLogger(__name__)
 
 
-def store_mart(warehouse: Warehouse, mart: Table, rows: DataFrame) -> Written:
+def store_mart(
+    warehouse: Warehouse, mart: Table, rows: DataFrame, retract: DataFrame | None = None
+) -> Written:
     """Upsert a mart at its grain. Having no rows is no error, but often means a stalled source."""
-    written = warehouse.upsert(mart, rows)
-    if any(written) or not rows.isEmpty():
+    written = warehouse.upsert(mart, rows, retract)
+    if written.offered:
         log.info("%s: %d new or changed rows loaded", mart.name, written.inserted + written.updated)
     else:
         log.warning("%s: no rows were loaded", mart.name)

@@ -9,33 +9,32 @@ CHANGE = "_change"
 INSERTED, UPDATED, REMOVED = "inserted", "updated", "removed"
 
 
+def offer(batch: DataFrame, key: Sequence[str], retract: DataFrame | None = None) -> DataFrame:
+    """One row for each key that ``batch`` supplies or that ``retract`` lists, saying which."""
+    offered = batch.selectExpr("*", "true AS _offered")
+    if retract is None:
+        return offered.selectExpr("*", "cast(NULL AS boolean) AS _retracted")
+    retracted = retract.select(*key).distinct().selectExpr("*", "true AS _retracted")
+    return offered.join(retracted, list(key), "full")
+
+
 def find_changes(
-    stored: DataFrame,
-    batch: DataFrame,
-    key: Sequence[str],
-    version: Sequence[str] = (),
-    retract: DataFrame | None = None,
+    stored: DataFrame, offered: DataFrame, key: Sequence[str], version: Sequence[str] = ()
 ) -> DataFrame:
-    """The rows of ``batch`` that change ``stored``; both have one row per non-null key.
+    """The rows of an ``offer`` that change ``stored``; both have one row per non-null key.
 
     Column ``_change`` says how, and struct ``_stored`` holds the row that is replaced. A batch
     row overwrites if it differs or, given ``version`` columns, if it is greater in those; then
-    no other stored column is read. ``retract`` lists keys whose stored rows no longer hold: a
-    batch row of any version replaces them, and without one they are removed.
+    no other stored column is read. The stored row of a retracted key no longer holds: a batch
+    row of any version replaces it, and without one it is removed.
     """
     key = list(key)
-    compared = [f"`{name}`" for name in version or batch.columns if name not in key]
+    ignored = {*key, "_offered", "_retracted"}
+    compared = [f"`{name}`" for name in version or offered.columns if name not in ignored]
     same = " AND ".join(f"{name} <=> _stored.{name}" for name in compared) or "true"
     stored_version = ", ".join(f"_stored.{name}" for name in version)
     older = f"struct({', '.join(version)}) < struct({stored_version})" if version else "false"
 
-    offered = batch.selectExpr("*", "true AS _offered")
-    if retract is None:
-        offered = offered.selectExpr("*", "cast(NULL AS boolean) AS _retracted")
-    else:
-        retracted = retract.select(*key).distinct().selectExpr("*", "true AS _retracted")
-        offered = offered.join(retracted, key, "full")
-
     change = f"""CASE
         WHEN _stored.{key[0]} IS NULL THEN if(_offered, '{INSERTED}', NULL)
         WHEN _offered IS NULL THEN '{REMOVED}'

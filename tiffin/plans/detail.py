@@ -67,7 +67,7 @@ def run_delivery_detail(warehouse: Warehouse, strict: bool = False) -> DataFrame
 
     def count(load: Loaded) -> tuple:
         after = warehouse.read(load.table).count()
-        inserted, changed, _ = load.written
+        inserted, changed = load.written.inserted, load.written.updated
         rejected = 0 if load.rejected is None else load.rejected.count()
         return load.table.short_name, after - inserted, inserted, changed, rejected, after
 

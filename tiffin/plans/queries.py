@@ -1,11 +1,18 @@
 """Trial runs of the entry points: from a landing folder into a new scratch warehouse."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiffin.marts.payout_journal import PAYOUT_JOURNAL
 from tiffin.plans.detail import load_detail_layer, run_delivery_detail, run_detail_layer
-from tiffin.plans.refresh import DETAIL_SOURCES, close_courier_month, refresh_warehouse
+from tiffin.plans.refresh import (
+    DETAIL_SOURCES,
+    close_courier_month,
+    pay_couriers,
+    refresh_warehouse,
+)
 from tiffin.plans.staging import run_bonus_staging, run_delivery_staging, run_order_staging
 from tiffin.quality.integrity import check_integrity
 from tiffin.sources.landing import Sources
@@ -14,6 +21,8 @@ from tiffin.storage import tables
 from tiffin.storage.cursors import import_cursors
 from tiffin.storage.warehouse import Warehouse
 
+MONTHLY_CLOSES = (datetime(2024, 1, 2), datetime(2024, 2, 2), datetime(2024, 3, 2), None)
+
 
 def bonus_staging_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """What the loyalty loads read, refuse and store when they resume from the landed cursors."""
@@ -65,6 +74,16 @@ def month_close_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return close_courier_month(Sources(spark, source_dir), Warehouse.scratch(spark))
 
 
+def payout_journal(
+    spark: SparkSession, source_dir: str, closes: Sequence[datetime | None] = MONTHLY_CLOSES
+) -> DataFrame:
+    """What each close pays or reclaims per courier and month, as late data changes paid months."""
+    sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
+    for number, as_of in enumerate(closes, start=1):
+        pay_couriers(sources, warehouse, number, as_of)
+    return warehouse.read(PAYOUT_JOURNAL)
+
+
 def integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the unique and foreign keys of a freshly loaded detail layer hold."""
     warehouse = Warehouse.scratch(spark)

@@ -3,16 +3,20 @@
 Every step is an idempotent upsert, so after a stop in any layer the remedy is to run again.
 """
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tiffin.detail.star import StoredStar
-from tiffin.marts.courier_ledger import refresh_ledger
-from tiffin.marts.payout_files import control_totals, read_payout_files, write_payout_files
+from tiffin.detail.star import SourceStar, StoredStar
+from tiffin.functions.money import money_total
+from tiffin.marts import payout_files
+from tiffin.marts.courier_ledger import courier_ledger, refresh_ledger
+from tiffin.marts.payout_journal import PAYOUT_JOURNAL, record_close
 from tiffin.marts.settlement import refresh_settlement
 from tiffin.plans.detail import load_detail_layer
-from tiffin.session import run_together, small_frame
+from tiffin.session import Scratch, run_together, small_frame
 from tiffin.sources import schemas
 from tiffin.sources.landing import Sources
 from tiffin.staging.loads import stage
@@ -30,11 +34,11 @@ def create_tables(warehouse: Warehouse) -> None:
 
 
 def compact_tables(warehouse: Warehouse) -> DataFrame:
-    """Fold each table's changes into a full load, and list the folders that may now be expired."""
+    """Fold the changes into each changed partition, and list the folders that may be expired."""
     declared = (tables.ORDER_HEADERS, *tables.ALL_LAYERS)
     run_together(warehouse.spark, *[partial(warehouse.compact, table) for table in declared])
-    expired = [[folder] for folder in warehouse.expired_folders()]
-    return small_frame(warehouse.spark, expired, "expired_folder string")
+    expired = warehouse.expired_folders() + payout_files.expired_exports(warehouse)
+    return small_frame(warehouse.spark, zip(expired), "expired_folder string")
 
 
 def settle_restaurants(warehouse: Warehouse, rebuild: bool = False) -> None:
@@ -49,15 +53,34 @@ def settle_couriers(warehouse: Warehouse) -> None:
 
 def refresh_warehouse(sources: Sources, warehouse: Warehouse) -> None:
     """Stage what is new in all nine sources and carry it through the detail layer to the marts."""
-    stage(sources, warehouse)
-    load_detail_layer(warehouse)
-    marts = (partial(settle_restaurants, warehouse), partial(settle_couriers, warehouse))
-    run_together(warehouse.spark, *marts)
+    with Scratch():
+        stage(sources, warehouse)
+        load_detail_layer(warehouse)
+        marts = (partial(settle_restaurants, warehouse), partial(settle_couriers, warehouse))
+        run_together(warehouse.spark, *marts)
 
 
 def close_courier_month(sources: Sources, warehouse: Warehouse) -> DataFrame:
     """Bring the courier ledger up to date, export it, and return the files' control totals."""
-    stage(sources, warehouse, DETAIL_SOURCES)
-    load_detail_layer(warehouse)
-    settle_couriers(warehouse)
-    return control_totals(read_payout_files(warehouse.spark, write_payout_files(warehouse)))
+    with Scratch():
+        stage(sources, warehouse, DETAIL_SOURCES)
+        load_detail_layer(warehouse)
+        settle_couriers(warehouse)
+    exports = payout_files.write_payout_files(warehouse)
+    return payout_files.control_totals(payout_files.read_payout_files(warehouse.spark, exports))
+
+
+def pay_couriers(
+    sources: Sources, warehouse: Warehouse, number: int, as_of: datetime | None = None
+) -> DataFrame:
+    """Enter close ``number`` in the payout journal, and return what it transfers for each month.
+
+    The close sees the rows dated before ``as_of`` and covers the months that have ended by then.
+    Without ``as_of`` it sees and covers everything.
+    """
+    with Scratch():
+        record_close(warehouse, courier_ledger(SourceStar.known_at(sources, as_of)), number, as_of)
+    entries = warehouse.read(PAYOUT_JOURNAL, partitions=[number])
+    return entries.groupBy("settlement_year", "settlement_month").agg(
+        F.count("*").alias("couriers"), money_total("transfer")
+    )

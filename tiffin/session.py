@@ -35,6 +35,9 @@ _SESSION_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# The tables written so far in the innermost ``Scratch`` block, if there is one.
+_scratch_tables: ContextVar[list[Folder] | None] = ContextVar("scratch_tables", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -73,31 +76,20 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 class Scratch:
     """A ``with`` block that removes, when it ends, the tables that ``materialize`` wrote in it."""
 
-    _innermost: ContextVar["Scratch | None"] = ContextVar("scratch", default=None)
-
     def __enter__(self) -> "Scratch":
-        self._tables: list[Folder] = []
-        self._outer = self._innermost.get()
-        self._innermost.set(self)
+        self._own: list[Folder] = []
+        self._outer = _scratch_tables.get()
+        _scratch_tables.set(self._own)
         return self
 
     def __exit__(self, *_failure: object) -> None:
-        self._innermost.set(self._outer)
-        for table in self._tables:
+        _scratch_tables.set(self._outer)
+        for table in self._own:
             table.files.delete(table.location, True)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Materialize the block's result, which stays readable after the block."""
-        return self._write(rows, self._outer)
-
-    @staticmethod
-    def _write(rows: DataFrame, owner: "Scratch | None") -> DataFrame:
-        spark = rows.sparkSession
-        path = scratch_folder(spark, "rows")
-        if owner:
-            owner._tables.append(Folder(spark, path))
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
+        return _write_scratch(rows, self._outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -106,7 +98,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table lets each reader skip the columns it does not need, and tells
     Spark the true size of the rows when it plans their joins.
     """
-    return Scratch._write(rows, Scratch._innermost.get())
+    return _write_scratch(rows, _scratch_tables.get())
+
+
+def _write_scratch(rows: DataFrame, to_remove: list[Folder] | None) -> DataFrame:
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "rows")
+    if to_remove is not None:
+        to_remove.append(Folder(spark, path))
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

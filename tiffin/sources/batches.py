@@ -10,9 +10,6 @@ from tiffin.operators.batching import number_batches
 from tiffin.operators.lookup import lookup
 from tiffin.session import materialize
 
-# Each task of a top-n hands its own n values to the task that merges them, so they are kept few.
-_MAX_TOP_N_TASKS = 256
-
 
 def after_id(rows: DataFrame, cursor: int) -> DataFrame:
     """The rows with an ``id`` above the cursor."""
@@ -65,5 +62,8 @@ def plan_backfill(versions: DataFrame, cursor: datetime, size: int) -> DataFrame
 
 
 def _batch_edge(rows: DataFrame, position: str, size: int) -> Column:
-    first = rows.select(position).coalesce(_MAX_TOP_N_TASKS).orderBy(position).limit(size)
+    # Each task of a top-n hands n values to the one that merges them. The scan may have any number
+    # of tasks, so the positions are first dealt to one task per core.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    first = rows.select(position).repartition(cores).orderBy(position).limit(size)
     return first.agg(F.max(position)).scalar()

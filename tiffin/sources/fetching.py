@@ -1,13 +1,14 @@
 """Page through a live feed from the executors, with a fetch function that the caller supplies.
 
 The function returns a page's body and raises if it cannot. A failure, or a body that is not a
-JSON list or object, fails the task for Spark to retry; it is never taken for the end of the feed.
+JSON list or object, is tried again and then fails the job; it is never taken for the feed's end.
 """
 
 import json
+import time
 from collections.abc import Callable, Iterator, Mapping
 from datetime import UTC, datetime, timedelta
-from itertools import batched, count
+from itertools import batched, count, islice
 from typing import Any
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
@@ -19,12 +20,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tiffin.functions.times import wall_clock
+from tiffin.operators.columns import conform
 from tiffin.operators.lookup import lookup
 from tiffin.operators.running import number_rows
-from tiffin.session import materialize
+from tiffin.session import Scratch, materialize
+from tiffin.sources import schemas
 from tiffin.sources.landing import Sources
 from tiffin.sources.pages import IS_RECORD, PAGE_SIZE, Feed, unwrap_as_text
-from tiffin.storage.folders import Folder
+from tiffin.storage.folders import FULL, Folder, LoadFolders
 
 # Takes a request's columns and an offset, and returns the body of that page.
 FetchPage = Callable[[dict[str, Any], int], str]
@@ -33,6 +36,10 @@ _RESPONSE = (
     "page_offset bigint, fetched_at timestamp_ntz, http_status int, body string, _ends boolean"
 )
 _PAGES_PER_BATCH = 200
+# Seconds to wait before each further attempt at a page.
+_PAUSES = (0.2, 1.0)
+# Most sweeps end within this many pages, and are not worth sharing among tasks.
+_OPENING_PAGES = 2
 
 
 def http_fetcher(url: str, headers: Mapping[str, str], timeout: float = 30) -> FetchPage:
@@ -58,54 +65,32 @@ def list_request(spark: SparkSession) -> DataFrame:
 
 
 def delivery_requests(restaurants: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """One request per staged feed restaurant, for orders from ``start`` up to ``end``."""
-    return restaurants.select(
-        F.col("id").alias("sweep_id"),
-        "restaurant_id",
-        wall_clock(start).alias("window_from"),
-        wall_clock(end).alias("window_to"),
-    )
+    """One request per ``restaurant_id``, for orders from ``start`` up to ``end``."""
+    window = wall_clock(start).alias("window_from"), wall_clock(end).alias("window_to")
+    return restaurants.select("restaurant_id", *window)
 
 
 def fetch_pages(
-    requests: DataFrame, fetch_page: FetchPage, ends_below: int = 1, lanes: int = 1
+    requests: DataFrame, fetch_page: FetchPage, ends_below: int = 1, lanes: int | None = None
 ) -> DataFrame:
     """Sweep each request up to its first page with fewer than ``ends_below`` records.
 
-    ``requests`` have a distinct ``sweep_id`` and any parameters. A sweep's length is unknown, so
-    ``lanes`` tasks share it by taking every n-th page, each until it meets an end.
+    ``requests`` hold any parameters, and each gets a ``sweep_id``. A sweep's length is unknown.
+    One that outlasts its opening pages is shared by ``lanes`` tasks, by default one per core,
+    which take every n-th page until each meets an end.
     """
-    schema = StructType([*requests.schema, *StructType.fromDDL(_RESPONSE)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def record_count(body: str) -> int:
-        page = json.loads(body)
-        if not isinstance(page, list | dict):
-            raise ValueError("a page must be a JSON list or object")
-        lists = [page] if isinstance(page, list) else [page.get("data"), page.get("result")]
-        return next((len(records) for records in lists if isinstance(records, list)), 0)
-
-    def sweep_lane(request: dict) -> Iterator[dict]:
-        for offset in count(request.pop("_lane") * PAGE_SIZE, lanes * PAGE_SIZE):
-            body = fetch_page(request, offset)
-            ends = record_count(body) < ends_below
-            now = datetime.now(UTC).replace(tzinfo=None)
-            yield dict(
-                request, page_offset=offset, fetched_at=now, http_status=200, body=body, _ends=ends
-            )
-            if ends:
-                return
-
-    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        assigned = (request for batch in batches for request in batch.to_pylist())
-        pages = (page for request in assigned for page in sweep_lane(request))
-        for some in batched(pages, _PAGES_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
-
-    tasks = max(lanes, requests.sparkSession.sparkContext.defaultParallelism)
-    work = requests.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS _lane")
-    # A live feed may answer differently next time, so what it said is saved before it is used.
-    fetched = materialize(work.repartition(tasks).mapInArrow(sweep, schema))
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    lanes = lanes or cores
+    numbered = materialize(requests.withColumn("sweep_id", F.monotonically_increasing_id()))
+
+    def fetch(work: DataFrame, stride: int, limit: int | None) -> DataFrame:
+        # A live feed may answer differently next time, so what it said is saved before it is used.
+        return materialize(_walk(work.repartition(cores), fetch_page, ends_below, stride, limit))
+
+    opening = fetch(numbered.withColumn("_page", F.lit(0)), 1, _OPENING_PAGES)
+    going_on = opening.where(f"NOT _ends AND page_offset = {(_OPENING_PAGES - 1) * PAGE_SIZE}")
+    first_pages = f"explode(sequence({_OPENING_PAGES}, {_OPENING_PAGES + lanes - 1})) AS _page"
+    fetched = opening.union(fetch(going_on.selectExpr(*numbered.columns, first_pages), lanes, None))
     ends = fetched.where("_ends").groupBy("sweep_id").agg(F.min("page_offset").alias("_end"))
     # One sweep may be the whole feed, so the bodies are joined by page and never by sweep.
     page = ["sweep_id", "page_offset"]
@@ -117,7 +102,6 @@ def read_feed(
     spark: SparkSession, feed: Feed, fetch_page: FetchPage, lanes: int | None = None
 ) -> DataFrame:
     """Every record of a whole feed up to its first empty page, with the place it came from."""
-    lanes = lanes or spark.sparkContext.defaultParallelism
     pages = fetch_pages(list_request(spark), fetch_page, lanes=lanes)
     return (
         unwrap_as_text(pages, feed)
@@ -127,14 +111,88 @@ def read_feed(
 
 
 def land_feed(
-    sources: Sources, feed: Feed, requests: DataFrame, fetch_page: FetchPage, lanes: int = 1
-) -> None:
-    """Fetch ``requests`` and add the pages to the feed's raw table, numbered after those there."""
-    last_page = 0
-    if Folder(sources.spark, sources.path(feed.source)).names():
+    sources: Sources,
+    feed: Feed,
+    requests: DataFrame,
+    fetch_page: FetchPage,
+    run: str,
+    lanes: int | None = None,
+) -> DataFrame:
+    """Fetch ``requests`` once under the name ``run``, and return the pages as they were landed.
+
+    The pages are numbered after those in the feed's raw table and written beside it. Only when
+    all are there do their files move in. Repeating a run that stopped therefore fetches again or
+    moves the rest, and repeating a finished one does nothing. A feed takes one run at a time.
+    """
+    table = Folder(sources.spark, sources.path(feed.source))
+    table.create()
+    runs = Folder(sources.spark, sources.folder) / "fetches" / feed.source
+    # The files of any run that stopped while moving them hold page ids that are taken.
+    for attempt in runs.holding("*/*/*.parquet"):
+        _move_pages(attempt, table)
+
+    attempts = LoadFolders(runs / run)
+    if not attempts.last_change():
         last_page = sources.read(feed.source).agg(F.max("page_id")).first()[0] or 0
-    fetched = fetch_pages(requests, fetch_page, feed.ends_below, lanes)
-    pages = number_rows(fetched, ["sweep_id", "page_offset"], "_earlier")
-    page_id = F.col("_earlier") + last_page + 1
-    first_of_sweep = page_id - F.expr(f"page_offset DIV {PAGE_SIZE}")
-    sources.append(feed.source, pages.withColumns({"page_id": page_id, "sweep_id": first_of_sweep}))
+        page_id = F.col("_earlier") + last_page + 1
+        ids = {"page_id": page_id, "sweep_id": page_id - F.expr(f"page_offset DIV {PAGE_SIZE}")}
+        declared, attempt = StructType.fromDDL(schemas.BY_TABLE[feed.source]), attempts.next(FULL)
+        with Scratch():
+            fetched = fetch_pages(requests, fetch_page, feed.ends_below, lanes)
+            pages = number_rows(fetched, ["sweep_id", "page_offset"], "_earlier").withColumns(ids)
+            conform(pages, declared).write.parquet(attempt.folder.path)
+            attempt.folder.create_file(f"_PAGES-{last_page + 1}-{last_page + pages.count()}", b"")
+        attempt.folder.mark_complete()
+        _move_pages(attempt.folder, table)
+        attempts = LoadFolders(runs / run)
+
+    names = attempts.load(attempts.last_change(), FULL).folder.names()
+    _, first, last = next(name for name in names if name.startswith("_PAGES-")).split("-")
+    return sources.read(feed.source).where(f"page_id BETWEEN {first} AND {last}")
+
+
+def _move_pages(attempt: Folder, table: Folder) -> None:
+    if attempt.is_complete():
+        for name in attempt.names():
+            if name.endswith(".parquet"):
+                attempt.hand_over(name, table)
+
+
+def _walk(
+    work: DataFrame, fetch_page: FetchPage, ends_below: int, stride: int, limit: int | None
+) -> DataFrame:
+    """For each request: up to ``limit`` pages, every ``stride``-th from number ``_page`` on."""
+    schema = StructType([*work.drop("_page").schema, *StructType.fromDDL(_RESPONSE)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def attempt(request: dict, offset: int) -> dict:
+        body = fetch_page(request, offset)
+        page = json.loads(body)
+        if not isinstance(page, list | dict):
+            raise ValueError("a page must be a JSON list or object")
+        lists = [page] if isinstance(page, list) else [page.get("data"), page.get("result")]
+        records = next((len(records) for records in lists if isinstance(records, list)), 0)
+        response = {"page_offset": offset, "fetched_at": datetime.now(UTC).replace(tzinfo=None)}
+        return dict(request, **response, http_status=200, body=body, _ends=records < ends_below)
+
+    def persist(request: dict, offset: int) -> dict:
+        for pause in _PAUSES:
+            try:
+                return attempt(request, offset)
+            except Exception:
+                time.sleep(pause)
+        return attempt(request, offset)
+
+    def walk(request: dict) -> Iterator[dict]:
+        for offset in islice(count(request.pop("_page") * PAGE_SIZE, stride * PAGE_SIZE), limit):
+            yield (page := persist(request, offset))
+            if page["_ends"]:
+                return
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        assigned = (request for batch in batches for request in batch.to_pylist())
+        pages = (page for request in assigned for page in walk(request))
+        for some in batched(pages, _PAGES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
+
+    return work.mapInArrow(sweep, schema)

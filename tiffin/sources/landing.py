@@ -13,8 +13,8 @@ from tiffin.session import configure
 from tiffin.sources import schemas
 from tiffin.storage.folders import Folder
 
-# A table below the usual size of a Parquet row group may be read by a single task.
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+# Compressed JSON text that one task parses in a minute or two.
+_PARSED_PER_TASK = 64 * 1024 * 1024
 
 
 class Sources:
@@ -39,12 +39,14 @@ class Sources:
         return rows if self.until is None else _known_before(rows, name, self.until)
 
     def read_for_parsing(self, name: str) -> DataFrame:
-        """A table of JSON texts, spread over all cores if it is too small to be split by itself."""
+        """A table of JSON texts, dealt evenly over all cores however its files are cut.
+
+        Parsing a text costs many times more than moving it.
+        """
+        size = Folder(self.spark, self.path(name)).size()
+        tasks = self.spark.sparkContext.defaultParallelism + size // _PARSED_PER_TASK
         rows = self.read(name)
-        if Folder(self.spark, self.path(name)).size() < _ROW_GROUP_BYTES:
-            unique_id = rows.columns[0]
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, unique_id)
-        return rows
+        return rows.repartition(tasks, rows.columns[0])
 
     def version_log(self, names: Iterable[str] = schemas.DOCUMENT_TABLES) -> DataFrame:
         """Each document version once: its ``source`` table, change id, key and time."""

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tiffin.functions.canonical import canonical_text, shield_numbers
+from tiffin.functions.canonical import NUMBER_MARK, canonical_text, shield_numbers
 from tiffin.functions.payloads import json_field, parse_container
 from tiffin.operators.columns import compute_once
 from tiffin.operators.lookup import lookup
 from tiffin.operators.ranking import latest_per_key
+from tiffin.session import materialize
 from tiffin.sources import schemas
 
 PAGE_SIZE = 50
@@ -82,7 +83,10 @@ def unwrap_as_text(pages: DataFrame, feed: Feed) -> DataFrame:
     """``unwrap_pages`` with each whole record as canonical JSON in ``record_text``."""
     shielded = compute_once(pages, {"_shielded": shield_numbers(F.col("body"))})
     unwrapped = unwrap_pages(shielded, feed, body="_shielded")
-    return unwrapped.withColumn("record_text", canonical_text("record")).drop("record", "_shielded")
+    # A number is no key, though shielding has made it a string.
+    key = F.when(~F.col("record_key").startswith(NUMBER_MARK), F.col("record_key"))
+    columns = {"record_key": key, "record_text": canonical_text("record")}
+    return unwrapped.withColumns(columns).drop("record", "_shielded")
 
 
 def ending_offset(feed: Feed) -> Column:
@@ -107,6 +111,12 @@ def mark_past_end(rows: DataFrame, ends: DataFrame) -> DataFrame:
     )
 
 
+def parse_once(unwrapped: DataFrame, feed: Feed) -> DataFrame:
+    """Save the unwrapped rows of whole sweeps, and mark those that lie ``past_end``."""
+    saved = materialize(unwrapped)
+    return mark_past_end(saved, sweep_ends(saved.where(ONCE_PER_PAGE), feed))
+
+
 def last_fetched(marked: DataFrame) -> DataFrame:
     """The record that counts for each valid key: the last one fetched within a sweep's bounds."""
     usable = marked.where(f"NOT past_end AND {HAS_VALID_KEY}")
@@ -115,6 +125,5 @@ def last_fetched(marked: DataFrame) -> DataFrame:
 
 def current_records(pages: DataFrame, feed: Feed, *fields: str) -> DataFrame:
     """Some ``fields`` of the record that counts for each key, straight from the pages."""
-    # Counting each page's records in a pass of its own is cheaper than saving them for reuse.
-    ends = sweep_ends(open_pages(pages), feed)
-    return last_fetched(mark_past_end(unwrap_pages(pages, feed, *fields).drop("record"), ends))
+    unwrapped = unwrap_pages(pages, feed, *fields).drop("record", "raw_body")
+    return last_fetched(parse_once(unwrapped, feed))

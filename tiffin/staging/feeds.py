@@ -1,21 +1,19 @@
 """Land the last fetched record of each key of a paged feed as canonical JSON."""
 
 from dataclasses import dataclass
-from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tiffin.functions.times import wall_clock
-from tiffin.operators.prefilter import prefilter
+from tiffin.operators.lookup import lookup
 from tiffin.session import materialize, run_together
 from tiffin.sources import pages as paging
 from tiffin.sources.landing import Sources
-from tiffin.sources.pages import HAS_VALID_KEY, IS_RECORD, ONCE_PER_PAGE, Feed
+from tiffin.sources.pages import HAS_VALID_KEY, IS_RECORD, Feed
 from tiffin.staging.outcome import Outcome
 from tiffin.storage import tables
 from tiffin.storage.cursors import Cursors
-from tiffin.storage.warehouse import Table, Warehouse
+from tiffin.storage.warehouse import Table, Warehouse, by_range
 
 REPORT_COLUMNS = (
     "feed string, pages bigint, pages_failed bigint, pages_ignored bigint, records_read bigint, "
@@ -45,51 +43,97 @@ class FeedLoad:
         columns = "page_id bigint, position int, reason string, raw_text string"
         return Table(f"quarantine.{self.source}", columns, ("page_id", "position"))
 
+    @property
+    def staged_pages(self) -> Table:
+        """What became of each page that a load has dealt with, and the keys of its records."""
+        return Table(
+            f"stg.staged_{self.source}",
+            "page_id bigint, sweep_id bigint, failed boolean, past_end boolean, "
+            "records_read bigint, records_refused bigint, keys array<string>",
+            key=("page_id",),
+            partitioning=by_range("page_id", 1_000_000),
+        )
+
     def full_load(self, sources: Sources) -> DataFrame:
         """The rows that a load of all pages stores."""
-        pages = sources.read_for_parsing(self.source)
-        ends = paging.sweep_ends(paging.open_pages(pages), self.feed)
-        unwrapped = paging.unwrap_as_text(pages, self.feed)
-        return self._staging_rows(paging.mark_past_end(unwrapped, ends))
+        return self._staging_rows(self._parse(sources.read_for_parsing(self.source)))
 
     def run(
         self, sources: Sources, warehouse: Warehouse, cursors: Cursors, batch_size: int | None
     ) -> Outcome:
-        """Store every sweep that has a page newer than the table. A sweep is never capped."""
-        pages = sources.read_for_parsing(self.source)
-        since = cursors.last_updated(self.source) if warehouse.last_load(self.table) else None
-        marked = self._parse(_sweeps_since(pages, since) if since else pages)
-        void = self._stored_past_end(warehouse, marked)
-        if since and void is not None:
-            # The records that take their place may lie in any earlier sweep.
-            marked = self._parse(pages)
-
-        counts = marked.selectExpr(
-            f"count_if({ONCE_PER_PAGE})",
-            "count(failure)",
-            f"count_if({ONCE_PER_PAGE} AND failure IS NULL AND past_end)",
-            f"count_if({_IS_READ}) AS read",
-            f"count_if({_IS_REFUSED}) AS refused",
-        )
+        """Store every sweep that has a page not staged yet, whenever it was fetched or landed.
+
+        A sweep is never capped. The report accounts for all pages staged so far. The cursor is
+        only a record of the newest one; it never decides what is read.
+        """
+        if warehouse.last_load(self.staged_pages):
+            marked, void = self._parse_new_sweeps(sources, warehouse)
+        else:
+            marked = self._parse(sources.read_for_parsing(self.source))
+            void = self._stored_past_end(warehouse, marked)
         turned_away = marked.where(f"failure IS NOT NULL OR {_IS_REFUSED}").selectExpr(
             "page_id",
             "position",
             "coalesce(failure, 'bad_key') AS reason",
             "coalesce(record_text, raw_body) AS raw_text",
         )
-        counted, *_ = run_together(
+        run_together(
             warehouse.spark,
-            counts.first,
             lambda: warehouse.upsert(self.table, self._staging_rows(marked), retract=void),
             lambda: warehouse.upsert(self.quarantine, turned_away),
         )
-        stored, cursor = self._stored_state(warehouse)
-        report = (self.source, *counted, stored, cursor.get("last_updated"))
-        return Outcome(report, cursor if counted.read > counted.refused else {})
+        counts, (stored, cursor) = run_together(
+            warehouse.spark,
+            lambda: self._record_pages(warehouse, marked),
+            lambda: self._stored_state(warehouse),
+        )
+        report = (self.source, *counts, stored, cursor.get("last_updated"))
+        return Outcome(report, {} if cursors.holds(self.source, cursor) else cursor)
 
     def _parse(self, pages: DataFrame) -> DataFrame:
-        unwrapped = materialize(paging.unwrap_as_text(pages, self.feed))
-        return paging.mark_past_end(unwrapped, paging.sweep_ends(unwrapped, self.feed))
+        return paging.parse_once(paging.unwrap_as_text(pages, self.feed), self.feed)
+
+    def _parse_new_sweeps(
+        self, sources: Sources, warehouse: Warehouse
+    ) -> tuple[DataFrame, DataFrame | None]:
+        pages, staged = sources.read(self.source), warehouse.read(self.staged_pages)
+
+        def parse_sweeps_of(some_pages: DataFrame) -> DataFrame:
+            sweeps = materialize(some_pages.select("sweep_id").distinct())
+            chosen = lookup(pages, sweeps, "sweep_id", "left_semi")
+            first = chosen.agg(F.min("page_id")).first()[0]
+            # The bound reaches the scan, which then skips the bodies of older files.
+            recent = chosen.where(F.col("page_id") >= F.lit(first))
+            return self._parse(recent.repartition("page_id"))
+
+        new = pages.select("page_id", "sweep_id").join(staged, "page_id", "left_anti")
+        marked = parse_sweeps_of(new)
+        void = self._stored_past_end(warehouse, marked)
+        if void is not None:
+            # The records that take the place of void ones may lie in any earlier sweep.
+            key = self.table.key[0]
+            mentions = staged.select("page_id", "sweep_id", F.explode("keys").alias(key))
+            rivals = lookup(mentions, void.select(key), key, "left_semi").drop(key)
+            marked = parse_sweeps_of(new.unionByName(rivals))
+        return marked, void
+
+    def _record_pages(self, warehouse: Warehouse, marked: DataFrame) -> Row:
+        """Mark the pages as staged, which must come after their rows, and count all that are."""
+        outcomes = marked.groupBy("page_id", "sweep_id", "past_end").agg(
+            F.expr("count(failure) > 0 AS failed"),
+            F.expr(f"count_if({_IS_READ}) AS records_read"),
+            F.expr(f"count_if({_IS_REFUSED}) AS records_refused"),
+            F.expr(f"sort_array(collect_list(if({HAS_VALID_KEY}, record_key, NULL))) AS keys"),
+        )
+        warehouse.upsert(self.staged_pages, outcomes)
+        totals = warehouse.read(self.staged_pages).selectExpr(
+            "count(*)",
+            "count_if(failed)",
+            "count_if(past_end AND NOT failed)",
+            "coalesce(sum(records_read), 0)",
+            "coalesce(sum(records_refused), 0)",
+        )
+        return totals.first()
 
     def _staging_rows(self, marked: DataFrame) -> DataFrame:
         names = {
@@ -104,7 +148,7 @@ class FeedLoad:
         if not warehouse.last_load(self.table):
             return None
         stale = marked.where(f"past_end AND {IS_RECORD}").select("page_id", "position")
-        void = warehouse.read_matching(self.table, stale)
+        void = materialize(warehouse.read_matching(self.table, stale).select(*self.table.key))
         return None if void.isEmpty() else void
 
     def _stored_state(self, warehouse: Warehouse) -> tuple[int, dict]:
@@ -116,12 +160,6 @@ class FeedLoad:
         return count, cursor.asDict() if cursor else {}
 
 
-def _sweeps_since(pages: DataFrame, since: datetime) -> DataFrame:
-    """Whole sweeps that reach ``since``. The odd older one that comes along changes nothing."""
-    recent = pages.where(F.col("fetched_at") >= wall_clock(since))
-    return prefilter(pages, recent.select("sweep_id"))
-
-
 FEED_RESTAURANTS = FeedLoad(paging.RESTAURANT_FEED, tables.STG_FEED_RESTAURANTS, "restaurant_data")
 COURIERS = FeedLoad(paging.COURIER_FEED, tables.STG_COURIERS, "courier_data")
 DELIVERIES = FeedLoad(paging.DELIVERY_FEED, tables.STG_DELIVERIES, "delivery_data")

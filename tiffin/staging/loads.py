@@ -22,10 +22,10 @@ _LOADS = (
     feeds.COURIERS,
     feeds.DELIVERIES,
 )
-_BY_SOURCE = {load.source: load for load in _LOADS}
+BY_SOURCE = {load.source: load for load in _LOADS}
 _BY_TABLE = {load.table: load for load in _LOADS}
 
-ALL_SOURCES = tuple(_BY_SOURCE)
+ALL_SOURCES = tuple(BY_SOURCE)
 
 
 def stage(
@@ -42,7 +42,7 @@ def stage(
     """
     names = list(names)
     cursors = Cursors.stored_in(warehouse)
-    loads = [_BY_SOURCE[name] for name in names]
+    loads = [BY_SOURCE[name] for name in names]
     runs = [partial(load.run, sources, warehouse, cursors, batch_size) for load in loads]
     outcomes = dict(zip(names, run_together(warehouse.spark, *runs), strict=True))
     save_cursors(warehouse, {name: outcome.cursor for name, outcome in outcomes.items()})

@@ -9,7 +9,7 @@ from tiffin.operators.constraints import Rule, any_broken, first_broken, non_neg
 from tiffin.session import materialize, run_together
 from tiffin.sources.batches import after_id, next_id_batch
 from tiffin.sources.landing import Sources
-from tiffin.staging.outcome import Outcome
+from tiffin.staging.outcome import Extracted, Outcome
 from tiffin.storage import tables
 from tiffin.storage.cursors import FIRST_ID, Cursors
 from tiffin.storage.warehouse import Table, Warehouse
@@ -54,6 +54,12 @@ class LoyaltyLoad:
             lambda: warehouse.upsert(self.quarantine, refused),
         )
 
+    def store_and_count(self, warehouse: Warehouse, rows: DataFrame) -> Extracted:
+        """``store`` rows that read the same every time, and account for them."""
+        counts = rows.agg(F.count("*"), F.count(first_broken(self.rules)), F.max("id"))
+        found, _ = run_together(warehouse.spark, counts.first, lambda: self.store(warehouse, rows))
+        return Extracted(*found)
+
     def run(
         self, sources: Sources, warehouse: Warehouse, cursors: Cursors, batch_size: int | None
     ) -> Outcome:
@@ -62,10 +68,7 @@ class LoyaltyLoad:
         rows = after_id(sources.read(self.source), before)
         if batch_size:
             rows = materialize(next_id_batch(rows, before, batch_size))
-        counts = rows.agg(F.count("*"), F.count(first_broken(self.rules)), F.max("id"))
-        (read, refused, last), _ = run_together(
-            warehouse.spark, counts.first, lambda: self.store(warehouse, rows)
-        )
+        read, refused, last = self.store_and_count(warehouse, rows)
         report = (self.source, before, read, refused, read - refused, last if read else before)
         return Outcome(report, {"last_loaded_id": last} if read else {})
 

@@ -1,6 +1,7 @@
 """What a staging load hands back."""
 
 from collections.abc import Mapping
+from datetime import datetime
 from typing import Any, NamedTuple
 
 
@@ -9,3 +10,11 @@ class Outcome(NamedTuple):
 
     report: tuple
     cursor: Mapping[str, Any]
+
+
+class Extracted(NamedTuple):
+    """How many ``rows`` a load took, how many of them it ``refused``, and the ``last`` position."""
+
+    rows: int
+    refused: int
+    last: int | datetime | None

@@ -22,7 +22,7 @@ from tiffin.storage.warehouse import Warehouse
 FIRST_ID = -1
 FIRST_TIME = datetime(2022, 1, 1)
 
-_POSITIONS = "last_loaded_id bigint, last_loaded_ts timestamp_ntz, last_updated timestamp_ntz"
+_POSITIONS = "last_loaded_id bigint, last_loaded_ts timestamp_ntz"
 
 
 class Cursors:
@@ -45,9 +45,10 @@ class Cursors:
         """The greatest ``update_ts`` that a document collection's load has read."""
         return self._get(workflow, "last_loaded_ts") or FIRST_TIME
 
-    def last_updated(self, workflow: str) -> datetime | None:
-        """When the newest staged record of a feed was fetched."""
-        return self._get(workflow, "last_updated")
+    def holds(self, workflow: str, settings: Mapping[str, Any]) -> bool:
+        """Whether a workflow has these settings already."""
+        written = json.loads(json.dumps(settings, default=datetime.isoformat))
+        return written.items() <= self.settings(workflow).items()
 
     def settings(self, workflow: str) -> dict[str, Any]:
         """All settings of a workflow."""

@@ -1,14 +1,18 @@
 """Folders on any file system that Spark can reach, and the numbered ones that hold loads."""
 
 import re
+from collections.abc import Iterator
+from copy import copy
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-FULL, CHANGES = "full", "changes"
+FULL, CHANGES, MERGED = "full", "changes", "merged"
+PARTITION = "_part"
 
 _COMPLETE = "_COMPLETE"
-_LOAD_NAME = re.compile(rf"(\d+)-({FULL}|{CHANGES})")
+_LOAD_NAME = re.compile(rf"load=(\d+)-({FULL}|{CHANGES}|{MERGED})")
+_PARTITION_NAME = re.compile(rf"{PARTITION}=(-?\d+)")
 
 
 class Folder:
@@ -22,7 +26,15 @@ class Folder:
         self.files = self.location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy(self)
+        child.path = f"{self.path}/{name}"
+        child.location = self._to_path(child.path)
+        return child
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
@@ -30,10 +42,25 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self.files.listStatus(self.location))
 
+    def holding(self, pattern: str) -> list["Folder"]:
+        """The folders that hold the files matching a glob ``pattern`` below this one."""
+        found = self.files.globStatus((self / pattern).location) or []
+        parents = sorted({entry.getPath().getParent().toString() for entry in found})
+        return [Folder(self.spark, parent) for parent in parents]
+
     def size(self) -> int:
         """The bytes in all files at or below this path."""
         return self.files.getContentSummary(self.location).getLength()
 
+    def create(self) -> None:
+        """Make the folder unless it exists."""
+        self.files.mkdirs(self.location)
+
+    def hand_over(self, name: str, target: "Folder") -> None:
+        """Move one entry into another folder of the same file system."""
+        if not self.files.rename((self / name).location, (target / name).location):
+            raise OSError(f"could not move {name} from {self.path} to {target.path}")
+
     def is_complete(self) -> bool:
         """Whether a writer has finished this folder."""
         return self.files.exists(self._to_path(self.location, _COMPLETE))
@@ -53,12 +80,29 @@ class Folder:
 
 
 class Load(NamedTuple):
-    """One write to a table: all its rows, or only changes."""
+    """One write to a table: all its rows, only changes, or some partitions anew."""
 
     number: int
     kind: str
     folder: Folder
 
+    def piece(self, partition: int) -> "Piece":
+        """This load's share of a partition, whether or not it has been written."""
+        return Piece(self, partition, self.folder / f"{PARTITION}={partition}")
+
+    def pieces(self) -> list["Piece"]:
+        """This load's share of each partition that it wrote."""
+        named = filter(None, map(_PARTITION_NAME.fullmatch, self.folder.names()))
+        return [self.piece(int(name[1])) for name in named]
+
+
+class Piece(NamedTuple):
+    """The files that one load wrote for one partition."""
+
+    load: Load
+    partition: int
+    folder: Folder
+
 
 class LoadFolders:
     """The loads in one table's folder."""
@@ -68,24 +112,33 @@ class LoadFolders:
         named = filter(None, map(_LOAD_NAME.fullmatch, table_folder.names()))
         self._found = sorted((int(name[1]), name[2]) for name in named)
 
-    def current(self) -> list[Load]:
-        """The last complete full load and the complete loads after it, oldest first."""
-        loads = []
-        for number, kind in reversed(self._found):
-            load = self.load(number, kind)
-            if load.folder.is_complete():
-                loads.insert(0, load)
-                if kind == FULL:
-                    break
-        return loads
+    def last_change(self) -> int:
+        """The number of the last complete load that was not just a merge; 0 if there is none."""
+        return next((load.number for load in self._newest_first() if load.kind != MERGED), 0)
+
+    def current(self) -> list[Piece]:
+        """For each partition: its last full or merged piece, and the changes after that."""
+        pieces, merged = [], set()
+        for load in self._newest_first():
+            own = [piece for piece in load.pieces() if piece.partition not in merged]
+            pieces += own
+            if load.kind == MERGED:
+                merged.update(piece.partition for piece in own)
+        return pieces
 
-    def expired(self) -> list[Load]:
-        """The replaced, unfinished and empty loads, but for the newest, which holds its number.
+    def expired(self) -> list[str]:
+        """The replaced, unfinished and empty folders, but for those that hold a number in use.
 
         Only a read that began before they were replaced can still use them.
         """
-        needed = {load.number for load in self.current()}
-        return [self.load(*found) for found in self._found[:-1] if found[0] not in needed]
+        needed = {(piece.load.number, piece.partition) for piece in self.current()}
+        fulls = [load.number for load in self._newest_first() if load.kind == FULL]
+        kept = {number for number, _ in needed} | {self.last_change(), *fulls}
+        folders = []
+        for load in (self.load(*found) for found in self._found[:-1]):
+            unused = [p.folder for p in load.pieces() if (load.number, p.partition) not in needed]
+            folders += unused if load.number in kept else [load.folder]
+        return [folder.path for folder in folders]
 
     def next(self, kind: str) -> Load:
         """Where to write now. An unfinished folder keeps its number and is never written again."""
@@ -93,4 +146,12 @@ class LoadFolders:
 
     def load(self, number: int, kind: str) -> Load:
         """The load with a given number, whether or not it has been written."""
-        return Load(number, kind, self._parent / f"{number:08d}-{kind}")
+        return Load(number, kind, self._parent / f"load={number:08d}-{kind}")
+
+    def _newest_first(self) -> Iterator[Load]:
+        for number, kind in reversed(self._found):
+            load = self.load(number, kind)
+            if load.folder.is_complete():
+                yield load
+                if kind == FULL:
+                    return

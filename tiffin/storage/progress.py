@@ -29,6 +29,10 @@ class Progress:
             self._reached.setdefault(table, self._warehouse.last_load(table))
         return self._warehouse.read(table, since=self._finished(table))
 
+    def removed(self, table: Table) -> DataFrame:
+        """The keys that a table which keeps removals has lost since the workflow last finished."""
+        return self._warehouse.read_removed(table, since=self._finished(table))
+
     def finish(self) -> None:
         """Record that all rows handed out so far have been dealt with."""
         while self._reached:
@@ -39,4 +43,4 @@ class Progress:
         return LoadFolders(self._warehouse.folder("progress") / f"{self._workflow}-{table.name}")
 
     def _finished(self, table: Table) -> int:
-        return max((mark.number for mark in self._marks(table).current()), default=0)
+        return self._marks(table).last_change()

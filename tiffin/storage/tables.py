@@ -1,28 +1,36 @@
 """The tables of the three layers, and those that hold what each layer turns away."""
 
 from tiffin.sources import schemas
-from tiffin.storage.warehouse import Table
+from tiffin.storage.warehouse import Partitioning, Table, by_month, by_range
 
 LOAD_CURSORS = Table("stg.srv_wf_settings", schemas.LOAD_CURSORS, key=("workflow_key",))
 
+BY_SETTLEMENT_MONTH = Partitioning(
+    "settlement_year * 100 + settlement_month", ("settlement_year", "settlement_month")
+)
+
 
-def _document_table(name: str) -> Table:
+def _document_table(name: str, partitioning: Partitioning | None = None) -> Table:
     return Table(
         name,
         "object_id string, object_value string, update_ts timestamp_ntz, change_id bigint",
         key=("object_id",),
         surrogate=True,
         version=("update_ts", "change_id"),
+        partitioning=partitioning,
     )
 
 
-def _feed_table(name: str, key: str, columns: str) -> Table:
+def _feed_table(
+    name: str, key: str, columns: str, partitioning: Partitioning | None = None
+) -> Table:
     return Table(
         name,
         f"{key} string, {columns}, update_ts timestamp_ntz, page_id bigint, position int",
         key=(key,),
         surrogate=True,
         version=("page_id", "position"),
+        partitioning=partitioning,
     )
 
 
@@ -43,21 +51,28 @@ def _ledger_table(name: str, money: str) -> Table:
         key=("courier_id", "settlement_year", "settlement_month"),
         surrogate=True,
         defaults=dict.fromkeys(measures, 0),
+        partitioning=BY_SETTLEMENT_MONTH,
+        keeps_removals=True,
     )
 
 
 STG_RANKS = Table("stg.bonussystem_ranks", schemas.BONUS_RANKS, key=("id",))
 STG_ACCOUNTS = Table("stg.bonussystem_users", schemas.BONUS_USERS, key=("id",))
-STG_EVENTS = Table("stg.bonussystem_events", schemas.BONUS_OUTBOX, key=("id",))
+STG_EVENTS = Table(
+    "stg.bonussystem_events", schemas.BONUS_OUTBOX, key=("id",), partitioning=by_range("id")
+)
 STG_RESTAURANTS = _document_table("stg.ordersystem_restaurants")
 STG_USERS = _document_table("stg.ordersystem_users")
-STG_ORDERS = _document_table("stg.ordersystem_orders")
+STG_ORDERS = _document_table("stg.ordersystem_orders", by_month("update_ts"))
 STG_FEED_RESTAURANTS = _feed_table(
     "stg.deliverysystem_restaurants", "restaurant_id", "restaurant_data string"
 )
 STG_COURIERS = _feed_table("stg.deliverysystem_couriers", "courier_id", "courier_data string")
 STG_DELIVERIES = _feed_table(
-    "stg.deliverysystem_deliveries", "delivery_id", "restaurant_id string, delivery_data string"
+    "stg.deliverysystem_deliveries",
+    "delivery_id",
+    "restaurant_id string, delivery_data string",
+    by_range("page_id", 1_000_000),
 )
 
 DM_USERS = Table(
@@ -78,6 +93,7 @@ DM_TIMESTAMPS = Table(
     "ts timestamp_ntz, year int, month int, day int, time string, date date",
     key=("ts",),
     surrogate=True,
+    partitioning=by_month("ts"),
 )
 DM_COURIERS = Table(
     "dds.dm_couriers",
@@ -91,6 +107,7 @@ DM_DELIVERIES = Table(
     "order_sum decimal(14,2), courier_tips_sum decimal(14,2), courier_rate double",
     key=("delivery_id",),
     defaults={"order_sum": 0, "courier_tips_sum": 0, "courier_rate": 0},
+    partitioning=by_month("order_ts"),
 )
 
 # A column that ends in _sk holds the surrogate id of a row of its parent table.
@@ -101,19 +118,25 @@ DM_PRODUCTS = Table(
     key=("product_id",),
     surrogate=True,
 )
+# An order and its sales stay in the ``order_month`` that it was first stored with, even if its
+# date is corrected later.
 DM_ORDERS = Table(
     "dds.dm_orders",
     "order_key string, order_status string, restaurant_sk bigint, timestamp_sk bigint, "
-    "user_sk bigint, courier_sk bigint, delivery_id string",
+    "user_sk bigint, courier_sk bigint, delivery_id string, order_ts timestamp_ntz, "
+    "order_date date",
     key=("order_key",),
     surrogate=True,
+    partitioning=by_month("order_date", shown_as="order_month"),
 )
 FCT_PRODUCT_SALES = Table(
     "dds.fct_product_sales",
     "order_sk bigint, product_sk bigint, count int, price decimal(14,2), total_sum decimal(14,2), "
-    "bonus_payment decimal(14,2), bonus_grant decimal(14,2), event_id bigint, position int",
-    key=("order_sk", "product_sk"),
+    "bonus_payment decimal(14,2), bonus_grant decimal(14,2), event_id bigint, position int, "
+    "order_month bigint",
+    key=("order_month", "order_sk", "product_sk"),
     version=("event_id", "position"),
+    partitioning=Partitioning("order_month", ("order_month",)),
 )
 
 # The few fields that decide an order's fate, so that a retry does not parse its document again.
@@ -121,6 +144,7 @@ ORDER_HEADERS = Table(
     "dds.order_headers",
     "order_key string, final_status string, date string, restaurant_id string, user_id string",
     key=("order_key",),
+    partitioning=by_month("date"),
 )
 
 # What each current menu offers, so that a product that leaves one can pass to another.
@@ -138,6 +162,8 @@ SETTLEMENT_REPORT = Table(
     "orders_bonus_granted_sum decimal(14,2), order_processing_fee decimal(14,2), "
     "restaurant_reward_sum decimal(14,2)",
     key=("settlement_date", "restaurant_id"),
+    partitioning=by_month("settlement_date"),
+    keeps_removals=True,
 )
 COURIER_LEDGER = _ledger_table("cdm.dm_courier_ledger", "decimal(14,2)")
 LEGACY_COURIER_LEDGER = _ledger_table("cdm.dm_courier_ledger_legacy", "decimal(24,2)")
@@ -166,6 +192,7 @@ SALES_ORPHANS = Table(
     "price decimal(14,2), total_sum decimal(14,2), bonus_payment decimal(14,2), "
     "bonus_grant decimal(14,2), reason string",
     key=("event_id", "position"),
+    partitioning=by_range("event_id"),
 )
 
 STAGING = (

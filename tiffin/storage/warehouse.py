@@ -1,46 +1,72 @@
-"""Keyed tables on plain Parquet.
+"""Keyed, partitioned tables on plain Parquet.
 
 Parquet cannot be updated in place, so every load writes a new numbered folder::
 
-    dds/dm_users/00000001-full       all rows
-    dds/dm_users/00000002-changes    only the rows that this load inserted, updated or removed
+    load=00000001-full/_part=202402       all rows of one partition, here a month
+    load=00000001-full/_part=202403
+    load=00000002-changes/_part=202403    the rows that a load inserted, updated or removed
+    load=00000003-merged/_part=202403     one partition again, with its changes folded in
 
-A table is its last full load with the later changes applied. A folder counts once it is marked
-complete, so a load that stops halfway leaves the old table readable, and repeating a load finds
-nothing to change. Files are never overwritten or deleted. A table has one writer at a time.
+A folder counts once it is marked complete, so a load that stops halfway leaves the old table
+readable, and repeating a load finds nothing to change. A load rewrites no partition that it does
+not touch. Files are never overwritten or deleted. A table has one writer at a time.
 """
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections import Counter
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tiffin.operators.columns import conform, union_all
+from tiffin.operators.columns import conform
 from tiffin.operators.lookup import lookup
-from tiffin.operators.merge import CHANGE, INSERTED, REMOVED, find_changes
-from tiffin.operators.prefilter import prefilter
+from tiffin.operators.merge import CHANGE, INSERTED, REMOVED, UPDATED, find_changes, offer
 from tiffin.operators.ranking import latest_per_key
 from tiffin.operators.surrogates import assign_surrogates
-from tiffin.session import configure, materialize, scratch_folder, small_frame
-from tiffin.storage.folders import CHANGES, FULL, Folder, Load, LoadFolders
+from tiffin.session import Scratch, configure, materialize, scratch_folder, small_frame
+from tiffin.storage.folders import CHANGES, FULL, MERGED, PARTITION, Folder, LoadFolders, Piece
 
 log = logging.getLogger(__name__)
 
 _LOAD = "_load"
 
 
+class Partitioning(NamedTuple):
+    """An integer SQL ``expression`` over some ``columns`` that places a new row.
+
+    A row never moves to another partition. If the columns are part of the key, a batch
+    therefore tells which partitions it needs. Readers see the partition only if ``shown_as``.
+    """
+
+    expression: str
+    columns: tuple[str, ...]
+    shown_as: str | None = None
+
+
+def by_month(column: str, shown_as: str | None = None) -> Partitioning:
+    """Partitions such as 202403 by a date, a time or its text; 0 if there is none."""
+    day = f"try_cast({column} AS date)"
+    return Partitioning(f"year({day}) * 100 + month({day})", (column,), shown_as)
+
+
+def by_range(column: str, size: int = 10_000_000) -> Partitioning:
+    """Partitions of ``size`` consecutive values of a rising id."""
+    return Partitioning(f"{column} DIV {size}", (column,))
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's declaration.
 
     ``columns`` is DDL text. With ``surrogate``, the table also has an ``id`` that a key keeps for
     good. With ``version``, a row is overwritten only by one that is greater in those columns.
-    ``defaults`` fill columns that a batch leaves out.
+    ``defaults`` fill columns that a batch leaves out. With ``keeps_removals``, removed keys are
+    remembered through compaction, for readers that must remove them too.
     """
 
     name: str
@@ -49,6 +75,8 @@ class Table:
     surrogate: bool = False
     version: tuple[str, ...] = ()
     defaults: Mapping[str, Any] = field(default_factory=dict)
+    partitioning: Partitioning | None = None
+    keeps_removals: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -62,37 +90,45 @@ class Table:
 
     @property
     def stored_columns(self) -> str:
-        """The columns that a reader sees, as DDL text."""
+        """The supplied columns and the surrogate id, as DDL text."""
         return f"id bigint, {self.columns}" if self.surrogate else self.columns
 
+    @property
+    def partition(self) -> Column:
+        """The partition of a new row."""
+        expression = self.partitioning.expression if self.partitioning else "0"
+        return F.expr(f"coalesce(bigint({expression}), 0L)")
+
 
-class Written(NamedTuple):
-    """How many keys a load changed."""
+@dataclass(frozen=True)
+class Written:
+    """How many keys a load changed, and how many rows it was ``offered``."""
 
     inserted: int = 0
     updated: int = 0
     removed: int = 0
+    offered: int = field(default=0, compare=False)
+
+
+class _Batch(NamedTuple):
+    """Saved ``rows``, and the only ``partitions`` that can hold their keys, if that is known."""
+
+    rows: DataFrame
+    partitions: list[int] | None
+    offered: int
 
 
 class Warehouse:
     """The tables under one root folder.
 
-    From ``large_table_bytes`` on, a table is thinned out at the scan before it is joined to a
-    batch. It is written out in full again after ``compact_after`` loads of changes, or as soon as
-    those are large and outweigh the last full load.
+    A partition is written out whole again once ``compact_after`` loads have changed it.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        compact_after: int = 32,
-        large_table_bytes: int = 2**30,
-    ):
+    def __init__(self, spark: SparkSession, root: str, compact_after: int = 32):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         self.compact_after = compact_after
-        self.large_table_bytes = large_table_bytes
+        self._root_folder = Folder(spark, self.root)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -101,32 +137,34 @@ class Warehouse:
 
     def last_load(self, table: Table) -> int:
         """The number of the last load that changed the table, 0 if it is missing."""
-        loads = self._current_loads(table)
-        return loads[-1].number if loads else 0
+        return self._loads(table).last_change()
 
-    def read(self, table: Table, since: int = 0, near: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, or only the rows written after load number ``since``.
+    def last_loads(self, table: Table) -> dict[int, int]:
+        """For each partition of a table that keeps removals, the last load that changed it."""
+        return dict(self._scan(table, self._pieces(table)).groupBy(PARTITION).max(_LOAD).collect())
 
-        A missing table is empty. Later loads do not affect the result. A caller that goes on to
-        join on the columns of ``near`` can pass it to let rows that will not match be left out.
+    def read(
+        self, table: Table, since: int = 0, partitions: Collection[int] | None = None
+    ) -> DataFrame:
+        """The table as it is now: all rows, or those written after load number ``since``.
+
+        A missing table is empty. Later loads do not affect the result.
         """
-        loads = self._current_loads(table)
-        later = [load for load in loads[1:] if load.number > since]
-        changes = self._scan(table, later) if later else None
-        parts = [_net_effect(table, changes, len(later))] if later else []
-        if loads and loads[0].number > since:
-            full = self._scan(table, loads[:1])
-            if near is not None and self._is_large(table):
-                full = prefilter(full, near)
-            parts.append(full.join(changes, list(table.key), "left_anti") if later else full)
-        if not parts:
-            return small_frame(self.spark, [], table.stored_columns)
-        rows = union_all(parts)
-        return (rows.where(f"{_LOAD} > {since}") if since else rows).drop(_LOAD, CHANGE)
+        return _shown(table, self._latest(table, since, partitions))
 
     def read_matching(self, table: Table, wanted: DataFrame) -> DataFrame:
-        """Exactly the rows that equal one of the distinct rows of ``wanted`` in its columns."""
-        return lookup(self.read(table, near=wanted), wanted, wanted.columns)
+        """The rows that equal a row of ``wanted`` in its columns.
+
+        ``wanted`` is saved first. Spark then knows its size, and shuffles no table for a small one.
+        """
+        if not self.last_load(table):
+            return self.read(table)
+        batch = _save(table, wanted)
+        return _shown(table, self._latest(table, 0, batch.partitions, batch.rows))
+
+    def read_removed(self, table: Table, since: int) -> DataFrame:
+        """The keys removed after load number ``since`` from a table that keeps removals."""
+        return self._latest(table, since).where(f"{CHANGE} = '{REMOVED}'").select(*table.key)
 
     def create(self, table: Table) -> None:
         """Create the table, empty and with its declared schema, unless it exists."""
@@ -142,29 +180,29 @@ class Warehouse:
         """
         if not self.last_load(table):
             return self.replace(table, rows)
-        return self.apply(table, self.preview(table, rows, retract))
+        with Scratch():
+            batch = _save(table, _offer(table, rows, retract))
+            if batch.partitions == []:
+                return Written()
+            return replace(self.apply(table, self._changes(table, batch)), offered=batch.offered)
 
     def preview(self, table: Table, rows: DataFrame, retract: DataFrame | None = None) -> DataFrame:
         """What ``upsert`` would change, in the form of ``find_changes``."""
-        batch = conform(rows, table.schema, table.defaults)
-        keys = None
-        if self._is_large(table):
-            batch = materialize(batch)
-            named = (batch, retract)
-            keys = union_all(part.select(*table.key) for part in named if part is not None)
-        return find_changes(self.read(table, near=keys), batch, table.key, table.version, retract)
+        if not self.last_load(table):
+            return self._changes(table, _Batch(_offer(table, rows, None), [], 0))
+        return self._changes(table, _save(table, _offer(table, rows, retract)))
 
     def apply(self, table: Table, changes: DataFrame) -> Written:
         """Write the changes of a ``preview`` that was made since the table's last load."""
         if not self.last_load(table):
             return self.replace(table, changes)
         if table.surrogate:
-            every_row = self._scan(table, self._current_loads(table))
+            every_row = self._scan(table, self._pieces(table))
             highest = every_row.selectExpr("coalesce(max(id), 0)").scalar()
             changes = assign_surrogates(changes.selectExpr("_stored.id", "*"), table.key, highest)
-        written = self._write(table, changes.drop("_stored"), CHANGES)
-        if self._needs_compacting(table):
-            self.compact(table)
+        placed = changes.withColumn(PARTITION, F.coalesce(f"_stored.{PARTITION}", table.partition))
+        written = self._write(table, placed.drop("_stored"), CHANGES)
+        self.compact(table, self.compact_after)
         return written
 
     def replace(self, table: Table, rows: DataFrame) -> Written:
@@ -173,57 +211,122 @@ class Warehouse:
         if table.surrogate:
             unnumbered = batch.selectExpr("cast(NULL AS bigint) AS id", "*")
             batch = assign_surrogates(unnumbered, table.key, F.lit(0))
-        return self._write(table, batch.withColumn(CHANGE, F.lit(INSERTED)), FULL)
-
-    def compact(self, table: Table) -> None:
-        """Fold the changes into a new full load, in key order so that a key range skips files."""
-        loads = self._current_loads(table)
-        if len(loads) > 1:
-            in_order = self._scan(table, loads).repartitionByRange(*table.key)
-            self._write(table, _net_effect(table, in_order, len(loads)), FULL)
+        placed = batch.withColumns({CHANGE: F.lit(INSERTED), PARTITION: table.partition})
+        written = self._write(table, placed, FULL)
+        return replace(written, offered=written.inserted)
+
+    def compact(self, table: Table, least_changes: int = 1) -> None:
+        """Fold the changes into each partition that at least ``least_changes`` loads changed."""
+        changed = Counter(p.partition for p in self._pieces(table) if p.load.kind == CHANGES)
+        if due := [partition for partition, loads in changed.items() if loads >= least_changes]:
+            rows = self._latest(table, 0, due)
+            rows = rows if table.keeps_removals else rows.where(f"{CHANGE} != '{REMOVED}'")
+            self._write(table, rows.hint("rebalance", PARTITION), MERGED, due)
 
     def expired_folders(self) -> list[str]:
-        """The load folders, of all tables, that no new read or write needs."""
-        layers = [self.folder(name) for name in self.folder("").names()]
+        """The folders, of all tables, that no new read or write needs."""
+        layers = [self._root_folder / name for name in self._root_folder.names()]
         stored = [LoadFolders(layer / name) for layer in layers for name in layer.names()]
-        return [load.folder.path for loads in stored for load in loads.expired()]
+        return [path for loads in stored for path in loads.expired()]
 
     def folder(self, name: str) -> Folder:
         """The folder of a table, an export or a stream, by its dotted name."""
-        return Folder(self.spark, f"{self.root}/{name.replace('.', '/')}")
-
-    def _current_loads(self, table: Table) -> list[Load]:
-        return LoadFolders(self.folder(table.name)).current()
+        return self._root_folder / name.replace(".", "/")
 
-    def _scan(self, table: Table, loads: list[Load]) -> DataFrame:
-        columns = f"{table.stored_columns}, {CHANGE} string, {_LOAD} bigint"
-        return self.spark.read.schema(columns).parquet(*[load.folder.path for load in loads])
+    def _loads(self, table: Table) -> LoadFolders:
+        return LoadFolders(self.folder(table.name))
 
-    def _needs_compacting(self, table: Table) -> bool:
-        full, *later = self._current_loads(table)
-        changed = sum(load.folder.size() for load in later)
-        outgrown = changed > max(full.folder.size(), self.large_table_bytes)
-        return outgrown or len(later) >= self.compact_after
+    def _pieces(self, table: Table) -> list[Piece]:
+        return self._loads(table).current()
 
-    def _is_large(self, table: Table) -> bool:
-        loads = self._current_loads(table)
-        return bool(loads) and loads[0].folder.size() >= self.large_table_bytes
+    def _changes(self, table: Table, batch: _Batch) -> DataFrame:
+        latest = self._latest(table, 0, batch.partitions, batch.rows.select(*table.key))
+        stored = latest.where(f"{CHANGE} != '{REMOVED}'").drop(CHANGE, _LOAD)
+        return find_changes(stored, batch.rows, table.key, table.version)
 
-    def _write(self, table: Table, rows: DataFrame, kind: str) -> Written:
-        number, _, folder = LoadFolders(self.folder(table.name)).next(kind)
-        if _LOAD not in rows.columns:
-            rows = rows.selectExpr("*", f"{number}L AS {_LOAD}")
+    def _latest(
+        self,
+        table: Table,
+        since: int,
+        partitions: Collection[int] | None = None,
+        matching: DataFrame | None = None,
+    ) -> DataFrame:
+        """The last row written for each key, be it a removal, with the bookkeeping columns."""
+
+        def scan(pieces: list[Piece]) -> DataFrame:
+            rows = self._scan(table, pieces)
+            if pieces and partitions is not None:
+                rows = rows.where(F.col(PARTITION).isin(*partitions))
+            if pieces and matching is not None:
+                rows = lookup(rows, matching, matching.columns, "left_semi").select(rows.columns)
+            return rows
+
+        pieces = [
+            piece
+            for piece in self._pieces(table)
+            if piece.load.number > since and (partitions is None or piece.partition in partitions)
+        ]
+        rows = scan([piece for piece in pieces if piece.load.kind != CHANGES])
+        if later := [piece for piece in pieces if piece.load.kind == CHANGES]:
+            # A key that was removed may come back in another partition.
+            changes, place = scan(later), [*table.key, PARTITION]
+            rows = rows.join(changes, place, "left_anti").select(changes.columns)
+            if len({piece.partition for piece in later}) < len(later):
+                changes = latest_per_key(changes, place, [_LOAD])
+            rows = rows.union(changes)
+        return rows.where(f"{_LOAD} > {since}") if since else rows
+
+    def _scan(self, table: Table, pieces: list[Piece]) -> DataFrame:
+        columns = f"{table.stored_columns}, {CHANGE} string, {_LOAD} bigint, {PARTITION} bigint"
+        if not pieces:
+            return small_frame(self.spark, [], columns)
+        reader = self.spark.read.schema(f"{columns}, load string")
+        paths = [piece.folder.path for piece in pieces]
+        return reader.option("basePath", self.folder(table.name).path).parquet(*paths).drop("load")
+
+    def _write(
+        self, table: Table, rows: DataFrame, kind: str, merged: Collection[int] = ()
+    ) -> Written:
+        load = self._loads(table).next(kind)
+        if kind != MERGED:
+            rows = rows.selectExpr("*", f"{load.number}L AS {_LOAD}")
         counts = Observation()
-        counters = [F.expr(f"count_if({CHANGE} = '{how}')").alias(how) for how in Written._fields]
-        rows.observe(counts, *counters).write.parquet(folder.path)
+        ways = (INSERTED, UPDATED, REMOVED)
+        counters = [F.expr(f"count_if({CHANGE} = '{way}') AS {way}") for way in ways]
+        counted = rows.observe(counts, *counters)
+        if table.partitioning:
+            counted.write.partitionBy(PARTITION).parquet(load.folder.path)
+        else:
+            counted.drop(PARTITION).write.parquet(load.piece(0).folder.path)
         written = Written(**counts.get)
-        if kind == FULL or any(written):
-            folder.mark_complete()
-        log.info("%s: %d inserted, %d updated, %d removed", table.name, *written)
+        if kind == FULL and table.partitioning and not written.inserted:
+            self._scan(table, []).drop(PARTITION).write.parquet(load.piece(0).folder.path)
+        # A partition that has lost all its rows needs a folder to replace its earlier ones.
+        for partition in merged:
+            load.piece(partition).folder.create()
+        if kind != CHANGES or written != Written():
+            load.folder.mark_complete()
+        log.info("%s: %s", table.name, counts.get)
         return written
 
 
-def _net_effect(table: Table, rows: DataFrame, loads: int) -> DataFrame:
-    """The rows that stand after some loads have been applied in turn."""
-    latest = latest_per_key(rows, table.key, [_LOAD]) if loads > 1 else rows
-    return latest.where(f"{CHANGE} != '{REMOVED}'")
+def _offer(table: Table, rows: DataFrame, retract: DataFrame | None) -> DataFrame:
+    return offer(conform(rows, table.schema, table.defaults), table.key, retract)
+
+
+def _save(table: Table, rows: DataFrame) -> _Batch:
+    known = set(table.key) & set(rows.columns)
+    locates = table.partitioning and known.issuperset(table.partitioning.columns)
+    seen = Observation()
+    partitions = F.collect_set(table.partition if locates else F.lit(0)).alias("partitions")
+    offered = F.count("_offered" if "_offered" in rows.columns else "*").alias("offered")
+    saved = materialize(rows.observe(seen, partitions, offered))
+    found = list(seen.get["partitions"])
+    return _Batch(saved, found if locates or not found else None, seen.get["offered"])
+
+
+def _shown(table: Table, latest: DataFrame) -> DataFrame:
+    rows = latest.where(f"{CHANGE} != '{REMOVED}'")
+    if table.partitioning and table.partitioning.shown_as:
+        rows = rows.withColumnRenamed(PARTITION, table.partitioning.shown_as)
+    return rows.drop(CHANGE, _LOAD, PARTITION)

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.detail.sales import ITEM_ORDER, SALE_KEY, current_items, payment_items
-from tiffin.functions.money import money_total
+from tiffin.session import materialize
 from tiffin.staging import loyalty
-from tiffin.storage.summaries import upsert_and_summarise
-from tiffin.storage.warehouse import Table, Warehouse
+from tiffin.storage.warehouse import Table, Warehouse, by_range
 from tiffin.streaming.micro_batches import start_job
 
 BONUS_ITEMS = Table(
@@ -17,14 +16,18 @@ BONUS_ITEMS = Table(
     "bonus_payment decimal(14,2), bonus_grant decimal(14,2)",
     key=SALE_KEY,
     version=ITEM_ORDER,
+    partitioning=by_range("event_id"),
 )
+# A balance includes the batch that came after load number ``after_load`` of the items.
 BONUS_BALANCES = Table(
     "live.bonus_balances",
     "account_id bigint, items bigint, granted decimal(24,2), spent decimal(24,2), "
-    "balance decimal(24,2), last_event_id bigint",
+    "balance decimal(24,2), last_event_id bigint, after_load bigint",
     key=("account_id",),
 )
 
+_ADDITIVE = {"items": "1", "granted": "bonus_grant", "spent": "bonus_payment"}
+
 
 def track_balances(
     outbox: DataFrame, warehouse: Warehouse, interval: str | None = None
@@ -34,16 +37,58 @@ def track_balances(
 
 
 def apply_bonuses(warehouse: Warehouse, outbox: DataFrame) -> None:
-    """Take in one batch of outbox rows."""
+    """Take in one batch of outbox rows: add its items and subtract the ones they replace.
+
+    Balances are written before items. If the batch is repeated after a stop in between, the
+    balances show that they include it already.
+    """
+    load = warehouse.last_load(BONUS_ITEMS)
     items = current_items(payment_items(loyalty.EVENTS.accepted(outbox)))
-    upsert_and_summarise(warehouse, BONUS_ITEMS, items, BONUS_BALANCES, _balances)
+    changes = materialize(warehouse.preview(BONUS_ITEMS, items))
+    moves = _moves(changes)
+    stored = warehouse.read_matching(BONUS_BALANCES, moves.select("account_id"))
+    before = stored.select("account_id", F.struct("*").alias("before"))
+    pending = moves.join(before, "account_id", "left").where(f"NOT before.after_load <=> {load}")
+    moved = materialize(
+        pending.selectExpr(
+            "account_id",
+            *[f"coalesce(before.{name}, 0) + {name} AS {name}" for name in _ADDITIVE],
+            # Null if the account's last event has lost an item and no later one has come.
+            """CASE WHEN gained_event >= before.last_event_id OR before IS NULL THEN gained_event
+                    WHEN NOT lost_event <=> before.last_event_id THEN before.last_event_id
+               END AS last_event_id""",
+        )
+    )
+    balances = _with_last_events(warehouse, moved.where("items > 0"), changes).selectExpr(
+        "*", "granted - spent AS balance", f"{load} AS after_load"
+    )
+    warehouse.upsert(BONUS_BALANCES, balances, retract=moved.where("items <= 0"))
+    warehouse.apply(BONUS_ITEMS, changes)
 
 
-def _balances(items: DataFrame) -> DataFrame:
-    return items.groupBy("account_id").agg(
-        F.count("*").alias("items"),
-        money_total("bonus_grant", "granted"),
-        money_total("bonus_payment", "spent"),
-        money_total(F.expr("bonus_grant - bonus_payment"), "balance"),
-        F.max("event_id").alias("last_event_id"),
+def current_balances(warehouse: Warehouse) -> DataFrame:
+    """Each account's counting items, bonuses granted and spent, balance and last event."""
+    return warehouse.read(BONUS_BALANCES).drop("after_load")
+
+
+def _moves(changes: DataFrame) -> DataFrame:
+    columns = ("account_id", "event_id", "bonus_grant", "bonus_payment")
+    gained = changes.selectExpr("1 AS sign", *columns)
+    lost = changes.select("_stored.*").selectExpr("-1 AS sign", *columns)
+    signed = gained.union(lost).where("account_id IS NOT NULL")
+    return signed.groupBy("account_id").agg(
+        *[F.expr(f"sum(sign * {value}) AS {name}") for name, value in _ADDITIVE.items()],
+        F.expr("max(if(sign > 0, event_id, NULL)) AS gained_event"),
+        F.expr("max(if(sign < 0, event_id, NULL)) AS lost_event"),
     )
+
+
+def _with_last_events(warehouse: Warehouse, balances: DataFrame, changes: DataFrame) -> DataFrame:
+    """A maximum cannot be subtracted from, so the few accounts that lost theirs look it up."""
+    unsure = balances.where("last_event_id IS NULL").drop("last_event_id")
+    earlier = warehouse.read_matching(BONUS_ITEMS, unsure.select("account_id"))
+    columns = ("account_id", "event_id")
+    items = earlier.join(changes, list(SALE_KEY), "left_anti").select(*columns)
+    last = items.union(changes.select(*columns)).groupBy("account_id")
+    found = unsure.join(last.agg(F.max("event_id").alias("last_event_id")), "account_id")
+    return balances.where("last_event_id IS NOT NULL").unionByName(found)

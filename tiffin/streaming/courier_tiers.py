@@ -16,7 +16,8 @@ from tiffin.session import materialize, run_together
 from tiffin.sources import pages as paging
 from tiffin.sources.pages import DELIVERY_FEED, HAS_VALID_KEY
 from tiffin.storage.summaries import upsert_and_summarise
-from tiffin.storage.warehouse import Table, Warehouse
+from tiffin.storage.tables import BY_SETTLEMENT_MONTH
+from tiffin.storage.warehouse import Table, Warehouse, by_range
 from tiffin.streaming.micro_batches import start_job
 
 FETCHED_RECORDS = Table(
@@ -25,19 +26,22 @@ FETCHED_RECORDS = Table(
     "order_id string, order_ts timestamp_ntz, courier_id string, sum decimal(19,5), "
     "tip_sum decimal(19,5), rate double",
     key=("page_id", "position"),
+    partitioning=by_range("page_id", 1_000_000),
 )
 SWEEP_ENDS = Table("live.sweep_ends", "sweep_id bigint, ending int", key=("sweep_id", "ending"))
 COUNTED_DELIVERIES = Table(
     "live.counted_deliveries",
     "delivery_id string, courier_id string, settlement_year int, settlement_month int, "
     "courier_rate double, courier_tips_sum decimal(14,2)",
-    key=("delivery_id",),
+    key=("settlement_year", "settlement_month", "delivery_id"),
+    partitioning=BY_SETTLEMENT_MONTH,
 )
 COURIER_TIERS = Table(
     "live.courier_tiers",
     "courier_id string, settlement_year int, settlement_month int, deliveries bigint, "
     "rate_avg double, tips_sum decimal(24,2), share decimal(3,2)",
     key=("courier_id", "settlement_year", "settlement_month"),
+    partitioning=BY_SETTLEMENT_MONTH,
 )
 
 
@@ -50,7 +54,8 @@ def track_tiers(
 
 def apply_pages(warehouse: Warehouse, pages: DataFrame) -> None:
     """Take in one batch of delivery pages."""
-    parsed = paging.unwrap_pages(pages.distinct(), DELIVERY_FEED, *deliveries.DELIVERY_FIELDS)
+    once = pages.dropDuplicates(["page_id"])
+    parsed = paging.unwrap_pages(once, DELIVERY_FEED, *deliveries.DELIVERY_FIELDS)
     unwrapped = materialize(with_fault(parsed))
     records = unwrapped.where(HAS_VALID_KEY)
     new_ends = unwrapped.select("sweep_id", paging.ending_offset(DELIVERY_FEED).alias("ending"))
@@ -62,11 +67,16 @@ def apply_pages(warehouse: Warehouse, pages: DataFrame) -> None:
         lambda: warehouse.upsert(BAD_INPUTS, delivery_faults(unwrapped)),
     )
 
-    in_ended_sweeps = warehouse.read(FETCHED_RECORDS, near=new_ends.select("sweep_id"))
+    in_ended_sweeps = warehouse.read_matching(FETCHED_RECORDS, new_ends.select("sweep_id"))
     cut_off = _mark_past_end(in_ended_sweeps, new_ends).where("past_end")
-    affected = records.select("record_key").union(cut_off.select("record_key")).distinct()
-    rivals = warehouse.read_matching(FETCHED_RECORDS, affected)
-    ends = warehouse.read(SWEEP_ENDS, near=rivals.select("sweep_id"))
+    affected = records.select("record_key").union(cut_off.select("record_key"))
+    affected = materialize(affected.distinct())
+    rivals, counted_before = run_together(
+        warehouse.spark,
+        lambda: materialize(warehouse.read_matching(FETCHED_RECORDS, affected)),
+        lambda: warehouse.read_matching(COUNTED_DELIVERIES, affected.toDF("delivery_id")),
+    )
+    ends = warehouse.read_matching(SWEEP_ENDS, rivals.select("sweep_id").distinct())
     counted = deliveries.deliveries(paging.last_fetched(_mark_past_end(rivals, ends)))
     upsert_and_summarise(
         warehouse,
@@ -74,7 +84,7 @@ def apply_pages(warehouse: Warehouse, pages: DataFrame) -> None:
         with_settlement_month(counted.where("order_ts IS NOT NULL AND courier_id != ''")),
         COURIER_TIERS,
         _tiers,
-        retract=affected.toDF("delivery_id"),
+        retract=counted_before,
     )
 
 

@@ -5,19 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.storage.summaries import upsert_and_summarise
-from tiffin.storage.warehouse import Table, Warehouse
+from tiffin.storage.warehouse import Table, Warehouse, by_month
 from tiffin.streaming.micro_batches import start_job
 
 EVENT_DIGESTS = Table(
     "live.event_digests",
     "id bigint, window_start timestamp_ntz, event_type string, digest binary",
-    key=("id",),
+    key=("window_start", "id"),
+    partitioning=by_month("window_start"),
 )
 OUTBOX_WINDOWS = Table(
     "live.outbox_windows",
     "window_start timestamp_ntz, event_type string, event_count bigint, "
     "distinct_payloads bigint, max_id bigint",
     key=("window_start", "event_type"),
+    partitioning=by_month("window_start"),
 )
 
 

@@ -8,7 +8,7 @@ from tiffin.detail.sales import payments
 from tiffin.operators.ordered_joins import count_between
 from tiffin.session import materialize
 from tiffin.staging import loyalty
-from tiffin.storage.warehouse import Table, Warehouse
+from tiffin.storage.warehouse import Table, Warehouse, by_range
 from tiffin.streaming.micro_batches import start_job
 
 # A closing is known by its change id and a payment by its event id.
@@ -16,12 +16,14 @@ ORDER_MOMENTS = Table(
     "live.order_moments",
     "is_payment boolean, id bigint, order_key string, moment timestamp_ntz",
     key=("is_payment", "id"),
+    partitioning=by_range("id"),
 )
 PAYMENT_MATCHES = Table(
     "live.payment_matches",
     "change_id bigint, order_key string, closed_at timestamp_ntz, payments bigint, "
     "first_paid_at timestamp_ntz",
     key=("change_id",),
+    partitioning=by_range("change_id"),
 )
 
 _TOLERANCE = "INTERVAL 1 HOUR"

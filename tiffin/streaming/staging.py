@@ -29,4 +29,4 @@ def stage_documents(
 
 
 def _store_events(warehouse: Warehouse, batch: DataFrame) -> None:
-    loyalty.EVENTS.store(warehouse, after_id(batch, FIRST_ID).distinct())
+    loyalty.EVENTS.store(warehouse, after_id(batch, FIRST_ID).dropDuplicates(["id"]))
