@@ -4,7 +4,8 @@ Equal texts are first reduced to one. Texts that agree in a whole band of their
 bucket. The classes are those that verifying every pair of every bucket would give, but the pairs
 are never listed:
 
-1. Each text is compared with the least text of each of its buckets. That joins most of a group
+1. Each text is compared with the hub of each of its buckets: the text there that shares buckets
+   with the most others, and so lies nearest to the middle of its group. That joins most of a group
    of near copies, however large, in as many comparisons as it has members.
 2. Buckets that still hold several classes are pooled by their least class. In each pool the texts
    outside the largest class are compared with all others.
@@ -110,8 +111,7 @@ def _sketch(docs: DataFrame, nearness: Nearness) -> DataFrame:
 
 def _link_near_copies(docs: DataFrame, distinct: DataFrame, nearness: Nearness) -> DataFrame:
     """The ``root`` of each distinct text that is not the least of its class."""
-    seats = distinct.select("node", "bytes", F.explode("buckets").alias("bucket"))
-    seats = materialize(_in_mixed_buckets(seats, "node"))
+    seats = _shared_seats(distinct)
     candidates = distinct.join(seats.select("node").distinct(), "node").select("node", "buckets")
     texts = docs.select(tasks.id_of().alias("node"), tasks.text_of()).join(candidates, "node")
     texts = materialize(top_per_key(texts, ["node"], [F.desc("text")], 1).drop("place"))
@@ -121,17 +121,24 @@ def _link_near_copies(docs: DataFrame, distinct: DataFrame, nearness: Nearness)
     roots = connected_components(links)
 
     rest = _labelled(seats.where("node != pool").drop("pool"), roots)
-    pooled = materialize(_in_mixed_buckets(rest, "label").drop("bucket").distinct())
+    mixed = rest.groupBy("bucket").agg(F.min("label").alias("pool"), F.max("label").alias("last"))
+    pooled = lookup(rest, mixed.where("pool < last").drop("last"), "bucket")
+    pooled = materialize(pooled.drop("bucket").distinct())
     sizes = pooled.groupBy("pool", "label").agg(F.sum("bytes").alias("bytes"))
     largest = sizes.groupBy("pool").agg(F.max(F.struct("bytes", "label")).label.alias("largest"))
     strays = lookup(pooled, largest, "pool").withColumn("probe", F.expr("label != largest"))
     return connected_components(roots.union(_verify(strays.drop("largest"), texts, nearness)))
 
 
-def _in_mixed_buckets(seats: DataFrame, column: str) -> DataFrame:
-    """The seats of buckets with several values of ``column``, and the least of them as ``pool``."""
-    ranges = seats.groupBy("bucket").agg(F.min(column).alias("pool"), F.max(column).alias("last"))
-    return lookup(seats, ranges.where("pool < last").drop("last"), "bucket")
+def _shared_seats(distinct: DataFrame) -> DataFrame:
+    """Each text's place in each bucket that holds another, with that bucket's hub as ``pool``."""
+    seats = distinct.select("node", "bytes", F.explode("buckets").alias("bucket"))
+    crowds = seats.groupBy("bucket").count().where("count > 1")
+    shared = materialize(lookup(seats, crowds, "bucket"))
+    company = shared.groupBy("node").agg(F.sum("count").alias("company"))
+    hub = F.max(F.struct("company", "node")).node.alias("pool")
+    hubs = shared.join(company, "node").groupBy("bucket").agg(hub)
+    return materialize(lookup(shared.drop("count"), hubs, "bucket"))
 
 
 def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
