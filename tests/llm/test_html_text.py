@@ -17,6 +17,7 @@ PAGES = {
     None: "",
     "": "",
     "<nav><a href='/'>Only a menu</a></nav>": "",
+    "<form><div class=sidebar-layout><main><p>Kept</main><p>Dropped</div></form>": "Kept",
     "Bare text &amp; nothing else": "Bare text & nothing else",
     f"""<header><h1>Site</h1></header><div class="cookieBanner">{PROSE}</div>
     <main><article><h1>Flood</h1><p>{PROSE}<div class=advert>{PROSE}</div><p>No.

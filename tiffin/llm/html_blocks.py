@@ -20,6 +20,8 @@ _BLOCKS = _TEXT_HOLDERS | set(
     "hgroup hr html legend main menu nav ol search section summary table tbody tfoot thead tr "
     "ul".split()
 )
+# The classes of the whole page, and the anchors of headings, say nothing about a part.
+_UNNAMED = _HEADINGS | {"body", "html", "main"}
 _FURNITURE = {"aside", "dialog", "footer", "form", "menu", "nav", "search"}
 # For an element whose end tag is optional: the open elements that its start tag ends.
 _SIBLINGS = {
@@ -172,6 +174,9 @@ class _Page:
         if tag not in _VOID and not is_empty:
             outer = self._open[-1]
             flags = outer.flags | _flags(tag, attributes)
+            if tag == "main":
+                # Whatever encloses the main part, such as a form around the page, is no furniture.
+                flags &= ~(_IN_FURNITURE | _IN_HEADER)
             self._open.append(_Open(tag, flags, tag if tag in _BLOCKS else outer.block_tag))
             self._open_tags[tag] += 1
 
@@ -210,8 +215,7 @@ def _flags(tag: str, attributes: str) -> int:
         return _HIDDEN
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
     link = _LINK if tag == "a" and "href" in values else 0
-    # The classes of the whole page, and the anchors of headings, say nothing about a part.
-    return link | _named_flags(tag, "" if tag in ("html", "body") or tag in _HEADINGS else names)
+    return link | _named_flags(tag, "" if tag in _UNNAMED else names)
 
 
 @lru_cache(maxsize=4096)
