@@ -8,6 +8,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
+from threading import Lock
 from typing import Any
 
 import numpy as np
@@ -28,6 +29,7 @@ SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
 
 _ARCHIVE = "tiffin.zip"
+_SENDING = Lock()
 _SETTINGS = {
     # Batches of long texts would otherwise take tens of megabytes in each Python worker.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES),
@@ -40,6 +42,12 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the operators' settings, and send the library to executors that were not given it."""
     for name, value in _SETTINGS.items():
         spark.conf.set(name, value)
+    with _SENDING:
+        _send_library(spark)
+    return configure(spark)
+
+
+def _send_library(spark: SparkSession) -> None:
     context = spark.sparkContext
     package = Path(__file__).resolve().parents[1]
     if package.is_dir() and not any(path.endswith(_ARCHIVE) for path in context.listFiles):
@@ -49,7 +57,6 @@ def prepare(spark: SparkSession) -> SparkSession:
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
         folder = Folder(spark, scratch_folder(spark, "code"))
         context.addPyFile(folder.create_file(_ARCHIVE, content.getvalue()))
-    return configure(spark)
 
 
 def text_of(column: str = "text") -> Column:
