@@ -105,7 +105,7 @@ def test_canonical_json_is_exact_and_stable(spark):
 
 @pytest.mark.parametrize(
     ("text", "complaint"),
-    [(json.dumps({"k" * 60_000: 1}), "parser's limits"), ("1e9999999999", "CAST_INVALID_INPUT")],
+    [(json.dumps({"k" * 60_000: 1}), "limits of the"), ("1e9999999999", "CAST_INVALID_INPUT")],
     ids=["key", "exponent"],
 )
 def test_json_that_cannot_be_held_fails_instead_of_passing_for_invalid(spark, text, complaint):

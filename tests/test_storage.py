@@ -16,13 +16,14 @@ from tiffin.session import Scratch, materialize, run_together, shared_folder, sm
 from tiffin.storage.cursors import FIRST_TIME, Cursors, import_cursors, save_cursors
 from tiffin.storage.progress import Progress
 from tiffin.storage.tables import LOAD_CURSORS
-from tiffin.storage.warehouse import Table, Written, by_range
+from tiffin.storage.warehouse import Partitioning, Table, Written, by_value
 
 PLAIN = Table("test.things", "key string, value int", key=("key",))
 NUMBERED = replace(PLAIN, surrogate=True)
 VERSIONED = replace(PLAIN, version=("value",))
-BY_VALUE = replace(PLAIN, partitioning=by_range("value", 1))
-BY_KEY = Table("test.tens", "key int, value int", key=("key",), partitioning=by_range("key", 10))
+BY_VALUE = replace(PLAIN, partitioning=by_value("value"))
+TENS = Partitioning("key DIV 10", ("key",))
+BY_KEY = Table("test.tens", "key bigint, value int", key=("key",), partitioning=TENS)
 
 
 @pytest.fixture

@@ -83,12 +83,13 @@ def sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The last payment item for each known order and product."""
     sources, warehouse = _open(spark, source_dir)
     loads.load_order_parents(warehouse, partial(staged_rows, sources))
-    run_together(
+    items, *_ = run_together(
         spark,
+        lambda: loads.parse_payments(staged_rows(sources, tables.STG_EVENTS)),
         lambda: loads.load_orders(warehouse, warehouse.read(tables.ORDER_HEADERS)),
         lambda: loads.load_products(warehouse, staged_rows(sources, tables.STG_RESTAURANTS)),
     )
-    loads.load_sales(warehouse, staged_rows(sources, tables.STG_EVENTS))
+    loads.load_items(warehouse, items)
     fact = warehouse.read(tables.FCT_PRODUCT_SALES)
     for parent, surrogate in ((tables.DM_PRODUCTS, "product_sk"), (tables.DM_ORDERS, "order_sk")):
         fact = lookup(fact, key_map(warehouse.read(parent), *parent.key, surrogate), surrogate)

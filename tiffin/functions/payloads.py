@@ -22,10 +22,8 @@ _STANDARD_JSON_ONLY = {
     "allowNonNumericNumbers": "false",
     **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
-# Two limits of the parser that no option lifts.
-_LONGEST_KEY = 50_000
-_LARGEST_TEXT = 64 * 1024 * 1024
-_OVERLONG_KEY = rf'(?<!\\)"(?:[^"\\]|\\.){{{_LONGEST_KEY + 1},}}+"\s*:'
+# Two limits that no option lifts: a key of over 50,000 characters, and the size of a variant.
+_BEYOND_LIMITS = r'(?s)\A(?=.{50001})(?:.{32000000}|.*?(?<!\\)"(?:[^"\\]|\\.){50001,}+"\s*:)'
 _WHITE_SPACE = " \t\r\n"
 
 
@@ -47,10 +45,8 @@ def parse_json(text: Column | str) -> Column:
         F.from_json(framed, "array<variant>", _STANDARD_JSON_ONLY),
         lambda pair: F.when(F.get(pair, 1).cast("string") == SENTINEL, F.get(pair, 0)),
     )
-    size = F.octet_length(text)
-    too_big = (size > _LARGEST_TEXT) | ((size > _LONGEST_KEY) & F.rlike(text, F.lit(_OVERLONG_KEY)))
-    failure = F.raise_error("a JSON text exceeds the parser's limits")
-    return F.coalesce(value, F.when(too_big, failure))
+    failure = F.expr("raise_error('a JSON text exceeds the limits of the parser')")
+    return F.coalesce(value, F.when(F.rlike(text, F.lit(_BEYOND_LIMITS)), failure))
 
 
 def parse_container(text: Column | str, opening: str = "{[") -> Column:

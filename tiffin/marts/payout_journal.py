@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.storage.tables import COURIER_LEDGER
-from tiffin.storage.warehouse import Table, Warehouse, by_range
+from tiffin.storage.warehouse import Table, Warehouse, by_value
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +21,7 @@ PAYOUT_JOURNAL = Table(
     "close_number int, courier_id string, settlement_year int, settlement_month int, "
     "reward_due decimal(14,2), paid_before decimal(14,2), transfer decimal(14,2)",
     key=("close_number", *COURIER_LEDGER.key),
-    partitioning=by_range("close_number", 1),
+    partitioning=by_value("close_number"),
 )
 
 

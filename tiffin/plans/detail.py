@@ -42,10 +42,14 @@ def load_dimensions(warehouse: Warehouse, strict: bool = False) -> list[Loaded]:
 
 def load_detail_layer(warehouse: Warehouse, strict: bool = False) -> list[Loaded]:
     """``load_dimensions``, and then the fact from the new events and the waiting items."""
-    done = load_dimensions(warehouse, strict)
     progress = Progress(warehouse, "sales")
+    done, items = run_together(
+        warehouse.spark,
+        lambda: load_dimensions(warehouse, strict),
+        lambda: loads.parse_payments(progress.unread(tables.STG_EVENTS)),
+    )
     due = loads.items_due(warehouse, progress.unread)
-    done.append(loads.load_sales(warehouse, progress.unread(tables.STG_EVENTS), due, strict))
+    done.append(loads.load_items(warehouse, items, due, strict))
     progress.finish()
     return done
 

@@ -13,7 +13,8 @@ from tiffin.sources.pages import HAS_VALID_KEY, IS_RECORD, Feed
 from tiffin.staging.outcome import Outcome
 from tiffin.storage import tables
 from tiffin.storage.cursors import Cursors
-from tiffin.storage.warehouse import Table, Warehouse, by_range
+from tiffin.storage.progress import Progress
+from tiffin.storage.warehouse import Table, Warehouse, by_month
 
 REPORT_COLUMNS = (
     "feed string, pages bigint, pages_failed bigint, pages_ignored bigint, records_read bigint, "
@@ -48,10 +49,10 @@ class FeedLoad:
         """What became of each page that a load has dealt with, and the keys of its records."""
         return Table(
             f"stg.staged_{self.source}",
-            "page_id bigint, sweep_id bigint, failed boolean, past_end boolean, "
-            "records_read bigint, records_refused bigint, keys array<string>",
+            "page_id bigint, sweep_id bigint, fetched_at timestamp_ntz, failed boolean, "
+            "past_end boolean, records_read bigint, records_refused bigint, keys array<string>",
             key=("page_id",),
-            partitioning=by_range("page_id", 1_000_000),
+            partitioning=by_month("fetched_at"),
         )
 
     def full_load(self, sources: Sources) -> DataFrame:
@@ -66,8 +67,11 @@ class FeedLoad:
         A sweep is never capped. The report accounts for all pages staged so far. The cursor is
         only a record of the newest one; it never decides what is read.
         """
+        progress = Progress(warehouse, "feeds")
         if warehouse.last_load(self.staged_pages):
-            marked, void = self._parse_new_sweeps(sources, warehouse)
+            # These pages were listed by a load that may have stopped before it stored their rows.
+            unconfirmed = progress.unread(self.staged_pages)
+            marked, void = self._parse_new_sweeps(sources, warehouse, unconfirmed)
         else:
             marked = self._parse(sources.read_for_parsing(self.source))
             void = self._stored_past_end(warehouse, marked)
@@ -77,16 +81,13 @@ class FeedLoad:
             "coalesce(failure, 'bad_key') AS reason",
             "coalesce(record_text, raw_body) AS raw_text",
         )
-        run_together(
+        (stored, cursor), counts, _ = run_together(
             warehouse.spark,
-            lambda: warehouse.upsert(self.table, self._staging_rows(marked), retract=void),
+            lambda: self._store_records(warehouse, marked, void),
+            lambda: self._list_pages(warehouse, marked),
             lambda: warehouse.upsert(self.quarantine, turned_away),
         )
-        counts, (stored, cursor) = run_together(
-            warehouse.spark,
-            lambda: self._record_pages(warehouse, marked),
-            lambda: self._stored_state(warehouse),
-        )
+        progress.finish(self.staged_pages)
         report = (self.source, *counts, stored, cursor.get("last_updated"))
         return Outcome(report, {} if cursors.holds(self.source, cursor) else cursor)
 
@@ -94,7 +95,7 @@ class FeedLoad:
         return paging.parse_once(paging.unwrap_as_text(pages, self.feed), self.feed)
 
     def _parse_new_sweeps(
-        self, sources: Sources, warehouse: Warehouse
+        self, sources: Sources, warehouse: Warehouse, unconfirmed: DataFrame
     ) -> tuple[DataFrame, DataFrame | None]:
         pages, staged = sources.read(self.source), warehouse.read(self.staged_pages)
 
@@ -107,6 +108,7 @@ class FeedLoad:
             return self._parse(recent.repartition("page_id"))
 
         new = pages.select("page_id", "sweep_id").join(staged, "page_id", "left_anti")
+        new = new.union(unconfirmed.select(new.columns))
         marked = parse_sweeps_of(new)
         void = self._stored_past_end(warehouse, marked)
         if void is not None:
@@ -117,9 +119,9 @@ class FeedLoad:
             marked = parse_sweeps_of(new.unionByName(rivals))
         return marked, void
 
-    def _record_pages(self, warehouse: Warehouse, marked: DataFrame) -> Row:
-        """Mark the pages as staged, which must come after their rows, and count all that are."""
-        outcomes = marked.groupBy("page_id", "sweep_id", "past_end").agg(
+    def _list_pages(self, warehouse: Warehouse, marked: DataFrame) -> Row:
+        """Add the pages to the staged ones, and count what became of all of those."""
+        outcomes = marked.groupBy("page_id", "sweep_id", "fetched_at", "past_end").agg(
             F.expr("count(failure) > 0 AS failed"),
             F.expr(f"count_if({_IS_READ}) AS records_read"),
             F.expr(f"count_if({_IS_REFUSED}) AS records_refused"),
@@ -151,7 +153,11 @@ class FeedLoad:
         void = materialize(warehouse.read_matching(self.table, stale).select(*self.table.key))
         return None if void.isEmpty() else void
 
-    def _stored_state(self, warehouse: Warehouse) -> tuple[int, dict]:
+    def _store_records(
+        self, warehouse: Warehouse, marked: DataFrame, void: DataFrame | None
+    ) -> tuple[int, dict]:
+        """Upsert the records, and return the table's size and the cursor of its newest row."""
+        warehouse.upsert(self.table, self._staging_rows(marked), retract=void)
         newest = ["update_ts AS last_updated"]
         if self.feed == paging.DELIVERY_FEED:
             newest.append("restaurant_id AS last_restaurant_id")

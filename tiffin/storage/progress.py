@@ -33,11 +33,13 @@ class Progress:
         """The keys that a table which keeps removals has lost since the workflow last finished."""
         return self._warehouse.read_removed(table, since=self._finished(table))
 
-    def finish(self) -> None:
-        """Record that all rows handed out so far have been dealt with."""
+    def finish(self, *whole: Table) -> None:
+        """Record that the rows handed out so far, and the ``whole`` tables, are dealt with."""
+        self._reached |= {table: self._warehouse.last_load(table) for table in whole}
         while self._reached:
             table, load = self._reached.popitem()
-            self._marks(table).load(load, FULL).folder.mark_complete()
+            if load > self._finished(table):
+                self._marks(table).load(load, FULL).folder.mark_complete()
 
     def _marks(self, table: Table) -> LoadFolders:
         return LoadFolders(self._warehouse.folder("progress") / f"{self._workflow}-{table.name}")

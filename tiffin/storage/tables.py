@@ -1,7 +1,7 @@
 """The tables of the three layers, and those that hold what each layer turns away."""
 
 from tiffin.sources import schemas
-from tiffin.storage.warehouse import Partitioning, Table, by_month, by_range
+from tiffin.storage.warehouse import Partitioning, Table, by_month, by_value
 
 LOAD_CURSORS = Table("stg.srv_wf_settings", schemas.LOAD_CURSORS, key=("workflow_key",))
 
@@ -59,7 +59,7 @@ def _ledger_table(name: str, money: str) -> Table:
 STG_RANKS = Table("stg.bonussystem_ranks", schemas.BONUS_RANKS, key=("id",))
 STG_ACCOUNTS = Table("stg.bonussystem_users", schemas.BONUS_USERS, key=("id",))
 STG_EVENTS = Table(
-    "stg.bonussystem_events", schemas.BONUS_OUTBOX, key=("id",), partitioning=by_range("id")
+    "stg.bonussystem_events", schemas.BONUS_OUTBOX, key=("id",), partitioning=by_month("event_ts")
 )
 STG_RESTAURANTS = _document_table("stg.ordersystem_restaurants")
 STG_USERS = _document_table("stg.ordersystem_users")
@@ -72,7 +72,7 @@ STG_DELIVERIES = _feed_table(
     "stg.deliverysystem_deliveries",
     "delivery_id",
     "restaurant_id string, delivery_data string",
-    by_range("page_id", 1_000_000),
+    by_month("update_ts"),
 )
 
 DM_USERS = Table(
@@ -136,7 +136,7 @@ FCT_PRODUCT_SALES = Table(
     "order_month bigint",
     key=("order_month", "order_sk", "product_sk"),
     version=("event_id", "position"),
-    partitioning=Partitioning("order_month", ("order_month",)),
+    partitioning=by_value("order_month"),
 )
 
 # The few fields that decide an order's fate, so that a retry does not parse its document again.
@@ -192,7 +192,6 @@ SALES_ORPHANS = Table(
     "price decimal(14,2), total_sum decimal(14,2), bonus_payment decimal(14,2), "
     "bonus_grant decimal(14,2), reason string",
     key=("event_id", "position"),
-    partitioning=by_range("event_id"),
 )
 
 STAGING = (

@@ -54,9 +54,9 @@ def by_month(column: str, shown_as: str | None = None) -> Partitioning:
     return Partitioning(f"year({day}) * 100 + month({day})", (column,), shown_as)
 
 
-def by_range(column: str, size: int = 10_000_000) -> Partitioning:
-    """Partitions of ``size`` consecutive values of a rising id."""
-    return Partitioning(f"{column} DIV {size}", (column,))
+def by_value(column: str) -> Partitioning:
+    """One partition for each value of an integer column that has few."""
+    return Partitioning(column, (column,))
 
 
 @dataclass(frozen=True, eq=False)
@@ -111,11 +111,16 @@ class Written:
 
 
 class _Batch(NamedTuple):
-    """Saved ``rows``, and the only ``partitions`` that can hold their keys, if that is known."""
+    """Saved ``rows``, and what they tell about where their keys can be stored.
+
+    ``partitions`` is None if they do not tell. ``bounds`` is a condition on the integer key
+    columns, by which a scan skips the files of older ids.
+    """
 
     rows: DataFrame
     partitions: list[int] | None
-    offered: int
+    bounds: str = "true"
+    offered: int = 0
 
 
 class Warehouse:
@@ -159,8 +164,7 @@ class Warehouse:
         """
         if not self.last_load(table):
             return self.read(table)
-        batch = _save(table, wanted)
-        return _shown(table, self._latest(table, 0, batch.partitions, batch.rows))
+        return _shown(table, self._matching(table, _save(table, wanted), wanted.columns))
 
     def read_removed(self, table: Table, since: int) -> DataFrame:
         """The keys removed after load number ``since`` from a table that keeps removals."""
@@ -189,7 +193,7 @@ class Warehouse:
     def preview(self, table: Table, rows: DataFrame, retract: DataFrame | None = None) -> DataFrame:
         """What ``upsert`` would change, in the form of ``find_changes``."""
         if not self.last_load(table):
-            return self._changes(table, _Batch(_offer(table, rows, None), [], 0))
+            return self._changes(table, _Batch(_offer(table, rows, None), []))
         return self._changes(table, _save(table, _offer(table, rows, retract)))
 
     def apply(self, table: Table, changes: DataFrame) -> Written:
@@ -239,8 +243,12 @@ class Warehouse:
     def _pieces(self, table: Table) -> list[Piece]:
         return self._loads(table).current()
 
+    def _matching(self, table: Table, batch: _Batch, columns: Collection[str]) -> DataFrame:
+        wanted = batch.rows.select(*columns)
+        return self._latest(table, 0, batch.partitions, wanted).where(batch.bounds)
+
     def _changes(self, table: Table, batch: _Batch) -> DataFrame:
-        latest = self._latest(table, 0, batch.partitions, batch.rows.select(*table.key))
+        latest = self._matching(table, batch, table.key)
         stored = latest.where(f"{CHANGE} != '{REMOVED}'").drop(CHANGE, _LOAD)
         return find_changes(stored, batch.rows, table.key, table.version)
 
@@ -315,14 +323,24 @@ def _offer(table: Table, rows: DataFrame, retract: DataFrame | None) -> DataFram
 
 
 def _save(table: Table, rows: DataFrame) -> _Batch:
-    known = set(table.key) & set(rows.columns)
-    locates = table.partitioning and known.issuperset(table.partitioning.columns)
+    known = {name: kind for name, kind in rows.dtypes if name in table.key}
+    locates = table.partitioning and known.keys() >= set(table.partitioning.columns)
+    ranges = [
+        f"'{name} BETWEEN ' || min({name}) || ' AND ' || max({name})"
+        for name, kind in known.items()
+        if kind == "bigint"
+    ]
+    measures = (
+        F.collect_set(table.partition if locates else F.lit(0)).alias("partitions"),
+        F.expr(f"concat_ws(' AND ', 'true', array({', '.join(ranges)})) AS bounds"),
+        F.count("_offered" if "_offered" in rows.columns else "*").alias("offered"),
+    )
     seen = Observation()
-    partitions = F.collect_set(table.partition if locates else F.lit(0)).alias("partitions")
-    offered = F.count("_offered" if "_offered" in rows.columns else "*").alias("offered")
-    saved = materialize(rows.observe(seen, partitions, offered))
-    found = list(seen.get["partitions"])
-    return _Batch(saved, found if locates or not found else None, seen.get["offered"])
+    saved = materialize(rows.observe(seen, *measures))
+    found = seen.get
+    partitions = list(found["partitions"])
+    may_be_anywhere = partitions and not locates
+    return _Batch(saved, None if may_be_anywhere else partitions, found["bounds"], found["offered"])
 
 
 def _shown(table: Table, latest: DataFrame) -> DataFrame:

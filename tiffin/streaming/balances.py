@@ -7,16 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tiffin.detail.sales import ITEM_ORDER, SALE_KEY, current_items, payment_items
 from tiffin.session import materialize
 from tiffin.staging import loyalty
-from tiffin.storage.warehouse import Table, Warehouse, by_range
+from tiffin.storage.warehouse import Table, Warehouse, by_month
 from tiffin.streaming.micro_batches import start_job
 
 BONUS_ITEMS = Table(
     "live.bonus_items",
     "order_key string, product_id string, event_id bigint, position int, account_id bigint, "
-    "bonus_payment decimal(14,2), bonus_grant decimal(14,2)",
+    "bonus_payment decimal(14,2), bonus_grant decimal(14,2), event_ts timestamp_ntz",
     key=SALE_KEY,
     version=ITEM_ORDER,
-    partitioning=by_range("event_id"),
+    partitioning=by_month("event_ts"),
 )
 # A balance includes the batch that came after load number ``after_load`` of the items.
 BONUS_BALANCES = Table(

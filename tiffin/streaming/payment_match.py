@@ -8,22 +8,23 @@ from tiffin.detail.sales import payments
 from tiffin.operators.ordered_joins import count_between
 from tiffin.session import materialize
 from tiffin.staging import loyalty
-from tiffin.storage.warehouse import Table, Warehouse, by_range
+from tiffin.storage.warehouse import Table, Warehouse, by_month
 from tiffin.streaming.micro_batches import start_job
 
-# A closing is known by its change id and a payment by its event id.
+# A closing is known by its change id and a payment by its event id. Neither ever changes its time,
+# which is part of the keys so that a batch names the months that it needs.
 ORDER_MOMENTS = Table(
     "live.order_moments",
     "is_payment boolean, id bigint, order_key string, moment timestamp_ntz",
-    key=("is_payment", "id"),
-    partitioning=by_range("id"),
+    key=("is_payment", "id", "moment"),
+    partitioning=by_month("moment"),
 )
 PAYMENT_MATCHES = Table(
     "live.payment_matches",
     "change_id bigint, order_key string, closed_at timestamp_ntz, payments bigint, "
     "first_paid_at timestamp_ntz",
-    key=("change_id",),
-    partitioning=by_range("change_id"),
+    key=("change_id", "closed_at"),
+    partitioning=by_month("closed_at"),
 )
 
 _TOLERANCE = "INTERVAL 1 HOUR"
