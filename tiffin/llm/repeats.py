@@ -7,11 +7,11 @@ neighbouring windows mostly share one. An anchor's *context* is the words of all
 1. Only the suffixes at anchors are kept, and of those only the ones whose n-gram occurs again.
 2. Of equal contexts, all but the first are repeats as they stand. This is an aggregation, so a
    passage in a third of all documents shrinks to a few suffixes before anything is sorted.
-3. The remaining suffixes are sorted by their words. Comparing neighbours extends matches to the
-   right, and each run of matching neighbours is then extended to the left word by word.
+3. The remaining suffixes are sorted by n-gram and then by their words. Comparing neighbours extends
+   matches to the right, and each run of matching neighbours is extended to the left word by word.
 
-Every window that occurs earlier in the corpus is found. The array is read in slices, and a run that
-a slice's edge cuts is finished by an aggregation on the hashes of its windows.
+Every window that occurs earlier in the corpus is found. The array is read in slices, and an n-gram
+whose suffixes a slice's edge cuts is finished by an aggregation on the hashes of its windows.
 """
 
 from functools import partial
@@ -72,11 +72,13 @@ def _repeated_spans(docs: DataFrame, min_words: int, gram_words: int) -> DataFra
         firsts = materialize(_first_places(anchors, "gram", "context", "lead"))
         copies = _later_places(anchors, firsts)
 
-        rivalled = _with_company(firsts, "gram").select("first.*", "lead")
-        wanted = _per_document(rivalled, "start", "length", "lead")
-        columns = f"suffix string, prefix string, {_PLACE_COLUMNS}"
+        rivalled = _with_company(firsts, "gram").select("first.*", "lead", "gram")
+        wanted = _per_document(rivalled, "start", "length", "lead", "gram")
+        columns = f"gram long, suffix string, prefix string, {_PLACE_COLUMNS}"
         suffixes = tasks.map_slices(texts.join(wanted, ["doc_id", "edition"]), _spell, columns)
-        array = materialize(suffixes).orderBy("suffix", "prefix")
+        # Spark collects a sample of the keys that it cuts ranges by, so these must be short.
+        ranges = materialize(suffixes).repartitionByRange("gram", F.hash(*_PLACE))
+        array = ranges.sortWithinPartitions("gram", "suffix")
 
         compare = partial(_match_neighbours, min_words=min_words, gram_words=gram_words)
         columns = f"gram long, window long, {_PLACE_COLUMNS}"
@@ -159,6 +161,7 @@ def _spell(rows: pa.RecordBatch) -> Columns:
         return pc.binary_join_element_wise(pc.binary_join(lists, " "), "", " ")
 
     return {
+        "gram": wanted.field("gram"),
         "suffix": spelt(starts + leads, lengths - leads),
         "prefix": spelt(starts, leads),
         "doc_id": rows["doc_id"].take(owners),
