@@ -68,6 +68,8 @@ def test_bpe_equals_the_library_and_round_trips(spark):
     rows = by_id(bpe.decode(bpe.encode(docs, BYTE_BPE), BYTE_BPE))
     assert [unpack(row.ids) for row in rows] == [BYTE_LIBRARY.encode(t or "").ids for t in texts]
     assert [(row.text, row.other) for row in rows] == [(text or "", 7) for text in texts]
+    at_once = by_id(bpe.round_trip(docs, BYTE_BPE))
+    assert [(row.ids, row.decoded) for row in at_once] == [(row.ids, row.text) for row in rows]
 
 
 def test_decoding_any_ids_equals_the_library(spark):

@@ -41,16 +41,34 @@ def decode(rows: DataFrame, definition: str) -> DataFrame:
     """
 
     def decode_slice(part: pa.RecordBatch) -> Columns:
-        spellings = _spellings(definition)
-        data, offsets = bytes_of(part["ids"])
-        spelt, ends = bytes_of(spellings.take(data.view(ID).clip(max=len(spellings) - 1)))
-        texts = cut_bytes(spelt, ends[offsets // ID.itemsize]).to_pylist()
-        return {"text": [text.decode(errors="replace") for text in texts]}
+        return {"text": _decode(part["ids"], definition)}
 
     ids = F.coalesce("ids", F.lit(b"")).alias("ids")
     return with_computed(rows, decode_slice, "text string", ids)
 
 
+def round_trip(docs: DataFrame, definition: str) -> DataFrame:
+    """Add ``ids`` as ``encode`` does, and as ``decoded`` the text that ``decode`` makes of them.
+
+    This takes one Python worker per task, where calling both in turn takes two.
+    """
+    _check_supported(json.loads(definition))
+
+    def convert_slice(rows: pa.RecordBatch) -> Columns:
+        ids = _codec(definition).chunks.encode(rows["text"])
+        return {"ids": ids, "decoded": _decode(ids, definition)}
+
+    return with_computed(docs, convert_slice, "ids binary, decoded string", text_of())
+
+
+def _decode(ids: pa.Array, definition: str) -> list[str]:
+    spellings = _spellings(definition)
+    data, offsets = bytes_of(ids)
+    spelt, ends = bytes_of(spellings.take(data.view(ID).clip(max=len(spellings) - 1)))
+    texts = cut_bytes(spelt, ends[offsets // ID.itemsize]).to_pylist()
+    return [text.decode(errors="replace") for text in texts]
+
+
 class _Codec:
     """The tables that encoding needs. The tokenizers library only tells where pieces end."""
 

@@ -88,12 +88,11 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of the text that they decode to."""
     definition = read_tokenizer("byte_bpe_50k.json")
-    encoded = bpe.encode(read_table(spark, folder, "documents"), definition).select("doc_id", "ids")
-    return bpe.decode(encoded, definition).select(
+    return bpe.round_trip(read_table(spark, folder, "documents"), definition).select(
         "doc_id",
         _token_count(),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
