@@ -78,9 +78,9 @@ def pack_documents(
         return pa.table(columns, schema)
 
     dealt = tasks.map_slices(texts, cut_documents, _CUT).withColumn(
-        "group", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(groups))
+        "group", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(groups)).cast("int")
     )
-    return dealt.groupBy("group").applyInArrow(pack_group, _PIECES)
+    return dealt.repartitionById(groups, "group").groupBy("group").applyInArrow(pack_group, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFrame:
