@@ -139,14 +139,15 @@ def _kernel(present: np.ndarray, basis: np.ndarray, basis_norms: np.ndarray) ->
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """The distinct texts of least hash in each language. Only those texts are shuffled."""
+    """The distinct texts of least hash in each language. Few other texts are shuffled."""
     usable = labelled.select(F.col("lang").cast("string"), tasks.text_of())
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     drawn = usable.withColumn("draw", F.xxhash64("text"))
-    draws = drawn.select("lang", "draw").distinct()
-    chosen = top_per_key(draws, ["lang"], [F.asc("draw")], per_language)
-    limits = materialize(chosen.groupBy("lang").agg(F.max("draw").alias("last_draw")))
-    return lookup(drawn, limits, "lang").where("draw <= last_draw").drop("last_draw").distinct()
+    # A language with n distinct texts has about twice enough in this lowest part of the hashes.
+    share = 2 * per_language / F.approx_count_distinct("draw")
+    limits = materialize(drawn.groupBy("lang").agg((share - 0.5).alias("limit")))
+    low = lookup(drawn, limits, "lang").where(F.col("draw") / 2.0**64 <= F.col("limit"))
+    return top_per_key(low.drop("limit").distinct(), ["lang"], [F.asc("draw")], per_language)
 
 
 def _landmark_bits(sample: DataFrame, landmarks: int) -> np.ndarray:
@@ -154,8 +155,7 @@ def _landmark_bits(sample: DataFrame, landmarks: int) -> np.ndarray:
         spectra = _spectra(rows["text"].to_pylist())
         return {"bits": [np.packbits(row > 0).tobytes() for present in spectra for row in present]}
 
-    ranked = top_per_key(sample, ["lang"], [F.asc("draw")], landmarks)
-    chosen = ranked.orderBy("place", "lang").limit(landmarks).select("text")
+    chosen = sample.orderBy("place", "lang").limit(landmarks).select("text")
     found = sorted(row.bits for row in tasks.map_slices(chosen, pack, "bits binary").collect())
     return np.array([np.frombuffer(bits, np.uint8) for bits in found])
 
