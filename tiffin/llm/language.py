@@ -104,10 +104,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return tasks.with_computed(docs, predict, "lang_pred string, score double", tasks.text_of())
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
     """The rows, unchanged, whose text is in a learned language with at least ``min_score``.
 
-    Texts without a letter go. A model that learned no language rejects nothing else.
+    A text that is half in one learned language and half in another scores just under 0.5, and stays
+    by default. Texts without a letter go. A model that learned no language rejects nothing else.
     """
     if not model.languages:
         return docs.where(tasks.text_of().rlike(_LETTER))
