@@ -121,6 +121,13 @@ def test_a_load_reads_and_compacts_only_the_partitions_that_it_touches(spark, tm
     assert warehouse.last_load(BY_KEY) == 3
 
 
+def test_rows_are_matched_by_their_current_values(warehouse, things):
+    warehouse.upsert(PLAIN, things(a=1, b=1, c=1, d=2))
+    warehouse.upsert(PLAIN, things(a=2, d=1), retract=things(b=0))
+    ones = things(any=1).select("value")
+    assert rows_of(warehouse.read_matching(PLAIN, ones)) == [("c", 1), ("d", 1)]
+
+
 def test_a_partition_that_loses_all_rows_stays_empty_and_removals_can_outlive_it(spark, warehouse):
     remembering = replace(BY_KEY, name="test.remembering", keeps_removals=True)
     rows = small_frame(spark, [(1, 0), (11, 0)], BY_KEY.columns)

@@ -263,25 +263,29 @@ class Warehouse:
 
         def scan(pieces: list[Piece]) -> DataFrame:
             rows = self._scan(table, pieces)
-            if pieces and partitions is not None:
-                rows = rows.where(F.col(PARTITION).isin(*partitions))
-            if pieces and matching is not None:
-                rows = lookup(rows, matching, matching.columns, "left_semi").select(rows.columns)
-            return rows
+            return rows.where(F.col(PARTITION).isin(*partitions)) if partitions else rows
+
+        def matched(rows: DataFrame) -> DataFrame:
+            if matching is None:
+                return rows
+            return lookup(rows, matching, matching.columns, "left_semi").select(rows.columns)
 
         pieces = [
             piece
             for piece in self._pieces(table)
             if piece.load.number > since and (partitions is None or piece.partition in partitions)
         ]
-        rows = scan([piece for piece in pieces if piece.load.kind != CHANGES])
+        rows = matched(scan([piece for piece in pieces if piece.load.kind != CHANGES]))
         if later := [piece for piece in pieces if piece.load.kind == CHANGES]:
+            # A change that no longer matches must still hide its older row. Keys never change.
+            by_key = matching is None or {"id", *table.key}.issuperset(matching.columns)
+            changes = matched(scan(later)) if by_key else scan(later)
             # A key that was removed may come back in another partition.
-            changes, place = scan(later), [*table.key, PARTITION]
+            place = [*table.key, PARTITION]
             rows = rows.join(changes, place, "left_anti").select(changes.columns)
             if len({piece.partition for piece in later}) < len(later):
                 changes = latest_per_key(changes, place, [_LOAD])
-            rows = rows.union(changes)
+            rows = rows.union(changes if by_key else matched(changes))
         return rows.where(f"{_LOAD} > {since}") if since else rows
 
     def _scan(self, table: Table, pieces: list[Piece]) -> DataFrame:
