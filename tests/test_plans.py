@@ -1,5 +1,6 @@
 """Whole runs: restarts, and the command line."""
 
+import json
 from datetime import datetime
 from functools import partial
 
@@ -9,6 +10,8 @@ from tests.support.results import rows_of
 from tiffin import Warehouse, cli
 from tiffin.plans.refresh import refresh_warehouse
 from tiffin.session import run_together
+from tiffin.sources import fetching, live, schemas
+from tiffin.sources.database import Database
 from tiffin.storage import tables
 
 COMPARED = (
@@ -80,3 +83,35 @@ def test_the_check_command_fails_on_a_broken_key(run, small_sources, warehouse):
     ]
     replaced = f"{warehouse.root}/stg/bonussystem_events/load=00000001-full"
     assert run("compact")[1][1:] == [[replaced]]
+
+
+def test_fetching_from_the_command_line(spark, tmp_path, monkeypatch, capsys):
+    def fetcher(url, _headers):
+        key = "delivery_id" if url.endswith("/deliveries") else "_id"
+        return lambda _request, offset: json.dumps([] if offset else [{key: "a"}, {key: "b"}])
+
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(fetching, "http_fetcher", fetcher)
+    window = ["--start=2024-03-01", "--end=2024-04-01", "--run=march"]
+
+    assert cli.main(["fetch", f"--sources={tmp_path}", "--url=https://feed.invalid", *window]) == 0
+    assert capsys.readouterr().out.split() == ["pages", "deliveries", "2", "4"]
+
+
+def test_extracting_from_the_command_line(run, spark, small_sources, tmp_path):
+    database = Database.embedded(spark)
+    for name in schemas.LOYALTY_TABLES:
+        small_sources.read(name).write.jdbc(database.url, live.LIVE_NAMES[name])
+    for name in schemas.DOCUMENT_TABLES:
+        document = {"_id": "k", "update_ts": "2024-01-01 00:00:00"}
+        (tmp_path / live.LIVE_NAMES[name]).write_text(json.dumps(document))
+
+    status, report = run("extract", "--database", database.url, "--exports", str(tmp_path))
+
+    assert (status, [line[1] for line in report[1:]]) == (0, ["8", "0", "0", "1", "1", "1"])
+
+
+def test_paying_couriers_from_the_command_line(run, small_sources):
+    status, report = run("pay-couriers", "--sources", small_sources.folder, "--number=1")
+    assert status == 0
+    assert report[1:] == [["2022", "10", "2", "469.00"], ["2022", "11", "1", "395.09"]]
