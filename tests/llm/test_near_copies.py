@@ -100,3 +100,17 @@ def test_one_row_of_each_class_stays(spark):
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
     assert sorted(row.goes for row in kept.collect()) == ["b", "c", "d", "e"]
+
+
+def test_rows_that_share_an_id_are_each_judged_by_their_own_text(spark):
+    rng = random.Random(11)
+    one, two, three, four = (" ".join(words(rng, 200)) for _ in range(4))
+    originals = [(1, one), (2, two), (7, three)]
+    twins = [(9, four), (9, f"{four} more")]
+    rows = [*originals, (7, f"{one} more"), (7, f"{two} more"), (7, three), *twins]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "0 AS edition")
+    classes = sorted(map(tuple, near_copy_classes(docs).collect()))
+    assert classes == [(1, 1), (2, 2), (7, 1), (7, 2), (7, 7), (7, 7), (9, 9), (9, 9)]
+    *kept, twin = by_id(drop_near_copies(docs))
+    assert [tuple(row) for row in kept] == [(*row, 0) for row in originals]
+    assert twin[:2] in twins

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -32,6 +32,8 @@ from tiffin.operators.ranking import top_per_key
 from tiffin.session import Scratch, materialize
 
 _LINKS = "one long, other long"
+# The text's hash, its edition, tells apart rows that share an id but not a text.
+_ROW = ("doc_id", "edition")
 
 
 @dataclass(frozen=True)
@@ -55,38 +57,56 @@ def near_copy_classes(docs: DataFrame, nearness: Nearness = Nearness()) -> DataF
 
     Case and the kind of white space do not matter. Texts without words are copies only if they are
     equal, and a null text is a copy of nothing. A row with a null id takes no part and has a null
-    class. Repeated rows each get a row. An empty table gives none. Other columns are ignored.
+    class. Repeated rows each get a row, and rows that share only an id are each judged by their own
+    text. An empty table gives no rows. Other columns are ignored.
     """
     with Scratch() as scratch:
-        sketches = materialize(_sketch(docs, nearness))
-        known = sketches.where("doc_id IS NOT NULL AND digest IS NOT NULL")
-        distinct = top_per_key(known, ["digest"], [F.asc("doc_id")], 1)
-        distinct = materialize(distinct.selectExpr("doc_id AS node", "digest", "bytes", "buckets"))
-        roots = _link_near_copies(docs, distinct, nearness)
-        classes = _labelled(distinct.select("digest", "node"), roots).select("digest", "label")
-        found = lookup(sketches.select("doc_id", "digest"), classes, "digest", "left")
-        class_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("label", "doc_id"))
-        return scratch.keep(found.select("doc_id", class_id.alias("class_id")))
+        class_id = F.when(F.col("doc_id").isNotNull(), F.col("first.doc_id"))
+        return scratch.keep(_classify(docs, nearness).select("doc_id", class_id.alias("class_id")))
 
 
 def drop_near_copies(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
     """One row of each class of near copies, with all its columns: the one with the least id.
 
-    Of several rows with that id, one stays. Rows with a null id or a null text are nobody's copy.
+    Of several rows of a class with that id, one stays. Sharing an id does not make texts copies.
+    Rows with a null id or a null text are nobody's copy.
     """
+    edition, place = tasks.spare_name(), tasks.spare_name()
     with Scratch() as scratch:
-        classes = near_copy_classes(docs, nearness).where("doc_id IS NOT NULL").groupBy("doc_id")
-        fates = classes.agg(F.expr("every(doc_id != class_id) AS goes"), F.expr("count(*) AS rows"))
-        affected = scratch.keep(fates.where("goes OR rows > 1").drop("rows"))
-    kept = docs.join(affected, "doc_id", "left_anti")
+        rows = _classify(docs, nearness).where("doc_id IS NOT NULL")
+        fates = rows.groupBy(*_ROW, (F.struct(*_ROW) != F.col("first")).alias("goes")).count()
+        affected = fates.where("goes OR count > 1").drop("count").toDF("doc_id", edition, "goes")
+        affected = scratch.keep(affected)
+    keyed, key = docs.withColumn(edition, _edition()), ["doc_id", edition]
+    kept = keyed.join(affected, key, "left_anti")
     repeated = affected.where("NOT goes")
     if not repeated.isEmpty():
-        place = tasks.spare_name()
-        rows = docs.join(repeated, "doc_id", "left_semi")
-        kept = kept.union(top_per_key(rows, ["doc_id"], [F.desc("text")], 1, place).drop(place))
+        rows = keyed.join(repeated, key, "left_semi")
+        kept = kept.union(top_per_key(rows, key, [F.desc("text")], 1, place).drop(place))
     return kept.select(*[F.col(f"`{name}`") for name in docs.columns])
 
 
+def _edition() -> Column:
+    return F.xxhash64("text").alias("edition")
+
+
+def _classify(docs: DataFrame, nearness: Nearness) -> DataFrame:
+    """Each row's id and edition, and as ``first`` the least such pair in its class."""
+    sketches = materialize(_sketch(docs, nearness))
+    known = sketches.where("doc_id IS NOT NULL AND digest IS NOT NULL")
+    distinct = top_per_key(known, ["digest"], [F.asc(name) for name in _ROW], 1).drop("place")
+    # The numbers depend on the partitioning, so they are written down before anything uses them.
+    distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    roots = _link_near_copies(docs, distinct, nearness)
+
+    linked = roots.union(roots.selectExpr("root AS node", "root").distinct()).join(distinct, "node")
+    firsts = linked.groupBy("root").agg(F.min(F.struct(*_ROW)).alias("first"))
+    first = F.coalesce("first", F.struct(*_ROW)).alias("first")
+    labelled = _labelled(distinct, roots).withColumnRenamed("label", "root")
+    classes = lookup(labelled, firsts, "root", "left").select("digest", first)
+    return lookup(sketches, classes, "digest", "left").select(*_ROW, first)
+
+
 def _sketch(docs: DataFrame, nearness: Nearness) -> DataFrame:
     slots = nearness.bands * nearness.band_slots
 
@@ -99,22 +119,25 @@ def _sketch(docs: DataFrame, nearness: Nearness) -> DataFrame:
         missing = rows["missing"].to_numpy(zero_copy_only=False)
         return {
             "doc_id": rows["doc_id"],
+            "edition": rows["edition"],
             "digest": pa.array([xxh3_128_digest(text) for text in texts], mask=missing),
             "bytes": [len(text) + 8 * nearness.bands for text in texts],
             "buckets": pa.ListArray.from_arrays(offsets, buckets.view(np.int64)),
         }
 
-    texts = docs.select(tasks.id_of(), tasks.text_of(), F.isnull("text").alias("missing"))
-    columns = "doc_id long, digest binary, bytes long, buckets array<long>"
+    missing = F.isnull("text").alias("missing")
+    texts = docs.select(tasks.id_of(), _edition(), tasks.text_of(), missing)
+    columns = "doc_id long, edition long, digest binary, bytes long, buckets array<long>"
     return tasks.map_slices(texts, sketch, columns)
 
 
 def _link_near_copies(docs: DataFrame, distinct: DataFrame, nearness: Nearness) -> DataFrame:
-    """The ``root`` of each distinct text that is not the least of its class."""
+    """The ``root`` of each distinct text whose ``node`` is not the least of its class."""
     seats = _shared_seats(distinct)
-    candidates = distinct.join(seats.select("node").distinct(), "node").select("node", "buckets")
-    texts = docs.select(tasks.id_of().alias("node"), tasks.text_of()).join(candidates, "node")
-    texts = materialize(top_per_key(texts, ["node"], [F.desc("text")], 1).drop("place"))
+    candidates = distinct.join(seats.select("node").distinct(), "node")
+    texts = docs.select(tasks.id_of(), _edition(), tasks.text_of()).join(candidates, list(_ROW))
+    texts = top_per_key(texts, ["node"], [F.desc("text")], 1)
+    texts = materialize(texts.select("node", "text", "buckets"))
 
     around_hubs = seats.selectExpr("pool", "node", "bytes", "node AS label", "node = pool AS probe")
     links = _verify(around_hubs.distinct(), texts, nearness)
