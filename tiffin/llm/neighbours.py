@@ -70,7 +70,7 @@ def build_index(
         return pa.table(columns, schema)
 
     dealt = _usable(rows).withColumn("shard", _part_of("vec_id", shards))
-    grouped = dealt.repartitionById(shards, "shard").groupBy("shard", "size")
+    grouped = tasks.deal_groups(dealt, "shard", shards).groupBy("shard", "size")
     return GraphIndex(materialize(grouped.applyInArrow(build, _NODES)), shards)
 
 

@@ -80,7 +80,8 @@ def pack_documents(
     dealt = tasks.map_slices(texts, cut_documents, _CUT).withColumn(
         "group", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(groups)).cast("int")
     )
-    return dealt.repartitionById(groups, "group").groupBy("group").applyInArrow(pack_group, _PIECES)
+    grouped = tasks.deal_groups(dealt, "group", groups).groupBy("group")
+    return grouped.applyInArrow(pack_group, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFrame:

@@ -28,6 +28,8 @@ SliceFunction = Callable[[pa.RecordBatch], Columns]
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
 
+_TASKS_PER_CORE = 4
+_GROUPS_PER_TASK = 64
 _ARCHIVE = "tiffin.zip"
 _SENDING = Lock()
 _SETTINGS = {
@@ -104,6 +106,16 @@ def with_computed(
     return rows.withColumn(name, computed(F.struct(*inputs))).withColumns(added).drop(name)
 
 
+def deal_groups(rows: DataFrame, group: str, groups: int) -> DataFrame:
+    """Shuffle whole groups, which column ``group`` numbers from 0, to tasks in turn.
+
+    A few groups get a task each, where hashing would leave cores idle. Many share their tasks,
+    which work through them one at a time: a shuffle cannot have millions of partitions.
+    """
+    least = _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionById(min(groups, least + groups // _GROUPS_PER_TASK), group)
+
+
 def spare_name() -> str:
     """A column name that no input has."""
     return f"_{uuid.uuid4().hex}"
