@@ -14,6 +14,7 @@ from tests.support.results import final_plan, rows_of
 from tiffin import Warehouse
 from tiffin.session import Scratch, materialize, run_together, shared_folder, small_frame
 from tiffin.storage.cursors import FIRST_TIME, Cursors, import_cursors, save_cursors
+from tiffin.storage.folders import Folder
 from tiffin.storage.progress import Progress
 from tiffin.storage.tables import LOAD_CURSORS
 from tiffin.storage.warehouse import Partitioning, Table, Written, by_value
@@ -121,6 +122,18 @@ def test_a_load_reads_and_compacts_only_the_partitions_that_it_touches(spark, tm
     assert warehouse.last_load(BY_KEY) == 3
 
 
+def test_a_complete_load_is_listed_once_and_later_loads_still_show(warehouse, things, monkeypatch):
+    for value in range(3):
+        warehouse.upsert(PLAIN, things(a=value))
+    Warehouse(warehouse.spark, warehouse.root).upsert(PLAIN, things(b=7))
+
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(folder.name) or names(folder))
+    for _ in range(2):
+        assert dict(warehouse.read(PLAIN).collect()) == {"a": 2, "b": 7}
+    assert listed == ["things", "load=00000004-changes", "things"]
+
+
 def test_rows_are_matched_by_their_current_values(warehouse, things):
     warehouse.upsert(PLAIN, things(a=1, b=1, c=1, d=2))
     warehouse.upsert(PLAIN, things(a=2, d=1), retract=things(b=0))

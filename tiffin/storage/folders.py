@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from copy import copy
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 FULL, CHANGES, MERGED = "full", "changes", "merged"
@@ -22,15 +23,18 @@ class Folder:
         self.spark = spark
         self.path = path.rstrip("/")
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self.location = self._to_path(self.path)
         self.files = self.location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         child = copy(self)
         child.path = f"{self.path}/{name}"
-        child.location = self._to_path(child.path)
         return child
 
+    @property
+    def location(self) -> JavaObject:
+        """The path as the file system's methods take it."""
+        return self._to_path(self.path)
+
     @property
     def name(self) -> str:
         """The last part of the path."""
@@ -38,9 +42,10 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
-        if not self.files.exists(self.location):
+        location = self.location
+        if not self.files.exists(location):
             return []
-        return sorted(entry.getPath().getName() for entry in self.files.listStatus(self.location))
+        return sorted(entry.getPath().getName() for entry in self.files.listStatus(location))
 
     def holding(self, pattern: str) -> list["Folder"]:
         """The folders that hold the files matching a glob ``pattern`` below this one."""
@@ -63,7 +68,7 @@ class Folder:
 
     def is_complete(self) -> bool:
         """Whether a writer has finished this folder."""
-        return self.files.exists(self._to_path(self.location, _COMPLETE))
+        return self.files.exists((self / _COMPLETE).location)
 
     def mark_complete(self) -> None:
         """Publish the folder in one step, by creating an empty file."""
@@ -71,7 +76,7 @@ class Folder:
 
     def create_file(self, name: str, content: bytes) -> str:
         """Write a small new file and return its path. An existing one is never replaced."""
-        stream = self.files.create(self._to_path(self.location, name), False)
+        stream = self.files.create((self / name).location, False)
         try:
             stream.write(content)
         finally:
@@ -104,13 +109,24 @@ class Piece(NamedTuple):
     folder: Folder
 
 
+# The pieces of complete loads, by load number and kind.
+Listings = dict[tuple[int, str], list[Piece]]
+
+
 class LoadFolders:
-    """The loads in one table's folder."""
+    """The loads in one table's folder.
+
+    A complete load never changes. Views of a table that share the dictionary ``listed`` therefore
+    look into each such load only once, and after that list just the table's own folder.
+    """
 
-    def __init__(self, table_folder: Folder):
+    def __init__(self, table_folder: Folder, listed: Listings | None = None):
         self._parent = table_folder
         named = filter(None, map(_LOAD_NAME.fullmatch, table_folder.names()))
         self._found = sorted((int(name[1]), name[2]) for name in named)
+        self._listed = {} if listed is None else listed
+        for gone in set(self._listed).difference(self._found):
+            self._listed.pop(gone, None)
 
     def last_change(self) -> int:
         """The number of the last complete load that was not just a merge; 0 if there is none."""
@@ -120,7 +136,7 @@ class LoadFolders:
         """For each partition: its last full or merged piece, and the changes after that."""
         pieces, merged = [], set()
         for load in self._newest_first():
-            own = [piece for piece in load.pieces() if piece.partition not in merged]
+            own = [piece for piece in self._pieces_of(load) if piece.partition not in merged]
             pieces += own
             if load.kind == MERGED:
                 merged.update(piece.partition for piece in own)
@@ -148,10 +164,14 @@ class LoadFolders:
         """The load with a given number, whether or not it has been written."""
         return Load(number, kind, self._parent / f"load={number:08d}-{kind}")
 
+    def _pieces_of(self, complete: Load) -> list[Piece]:
+        key = complete.number, complete.kind
+        return self._listed.get(key) or self._listed.setdefault(key, complete.pieces())
+
     def _newest_first(self) -> Iterator[Load]:
         for number, kind in reversed(self._found):
             load = self.load(number, kind)
-            if load.folder.is_complete():
+            if (number, kind) in self._listed or load.folder.is_complete():
                 yield load
                 if kind == FULL:
                     return

@@ -25,9 +25,10 @@ class Progress:
 
     def unread(self, table: Table) -> DataFrame:
         """The table's rows that are new or changed for this workflow."""
-        if self.has_unread(table):
-            self._reached.setdefault(table, self._warehouse.last_load(table))
-        return self._warehouse.read(table, since=self._finished(table))
+        finished, last = self._finished(table), self._warehouse.last_load(table)
+        if last > finished:
+            self._reached.setdefault(table, last)
+        return self._warehouse.read(table, since=finished)
 
     def removed(self, table: Table) -> DataFrame:
         """The keys that a table which keeps removals has lost since the workflow last finished."""

@@ -15,7 +15,7 @@ not touch. Files are never overwritten or deleted. A table has one writer at a t
 import logging
 from collections import Counter
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import astuple, dataclass, field, replace
 from functools import cached_property
 from typing import Any, NamedTuple
 
@@ -29,7 +29,16 @@ from tiffin.operators.merge import CHANGE, INSERTED, REMOVED, UPDATED, find_chan
 from tiffin.operators.ranking import latest_per_key
 from tiffin.operators.surrogates import assign_surrogates
 from tiffin.session import Scratch, configure, materialize, scratch_folder, small_frame
-from tiffin.storage.folders import CHANGES, FULL, MERGED, PARTITION, Folder, LoadFolders, Piece
+from tiffin.storage.folders import (
+    CHANGES,
+    FULL,
+    MERGED,
+    PARTITION,
+    Folder,
+    Listings,
+    LoadFolders,
+    Piece,
+)
 
 log = logging.getLogger(__name__)
 
@@ -134,6 +143,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.compact_after = compact_after
         self._root_folder = Folder(spark, self.root)
+        self._listings: dict[str, Listings] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -238,7 +248,7 @@ class Warehouse:
         return self._root_folder / name.replace(".", "/")
 
     def _loads(self, table: Table) -> LoadFolders:
-        return LoadFolders(self.folder(table.name))
+        return LoadFolders(self.folder(table.name), self._listings.setdefault(table.name, {}))
 
     def _pieces(self, table: Table) -> list[Piece]:
         return self._loads(table).current()
@@ -318,7 +328,7 @@ class Warehouse:
             load.piece(partition).folder.create()
         if kind != CHANGES or written != Written():
             load.folder.mark_complete()
-        log.info("%s: %s", table.name, counts.get)
+        log.info("%s: %d inserted, %d updated, %d removed", table.name, *astuple(written)[:3])
         return written
 
 
