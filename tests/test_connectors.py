@@ -24,7 +24,7 @@ from tiffin.sources import fetching, live, schemas
 from tiffin.sources.database import Database
 from tiffin.sources.exports import BROKEN_LINES, import_documents
 from tiffin.sources.pages import COURIER_FEED, FEEDS
-from tiffin.staging.loads import stage
+from tiffin.staging.loads import stage_and_report
 from tiffin.storage import tables
 from tiffin.storage.cursors import Cursors
 from tiffin.storage.folders import Folder
@@ -114,7 +114,7 @@ def test_a_run_lands_every_page_once_wherever_it_stops(
     assert rows_of(landed, "count(DISTINCT page_id)", "count(*)", "count(DISTINCT sweep_id)") == [
         (48, 48, 6)
     ]
-    report = stage(sources, warehouse, schemas.PAGE_TABLES)
+    report = stage_and_report(sources, warehouse, schemas.PAGE_TABLES)
     assert [line[-2] for line in report] == [3, 70, 2120]
 
 

@@ -44,9 +44,9 @@ def extract_and_stage(warehouse: Warehouse, readers: Mapping[str, Reader]) -> Da
         moved = {} if taken.last is None else {setting: taken.last}
         reached = {"last_loaded_id": None, "last_loaded_ts": None, setting: cursor, **moved}
         stored = warehouse.read(load.table).count()
-        return Outcome((name, taken.rows, taken.refused, stored, *reached.values()), moved)
+        return Outcome(lambda: (name, taken.rows, taken.refused, stored, *reached.values()), moved)
 
     with Scratch():
         outcomes = run_together(warehouse.spark, *[partial(extract, name) for name in readers])
-    save_cursors(warehouse, {outcome.report[0]: outcome.cursor for outcome in outcomes})
-    return small_frame(warehouse.spark, [outcome.report for outcome in outcomes], _REPORT)
+    save_cursors(warehouse, {outcome.report()[0]: outcome.cursor for outcome in outcomes})
+    return small_frame(warehouse.spark, [outcome.report() for outcome in outcomes], _REPORT)

@@ -8,7 +8,7 @@ from tiffin.session import small_frame
 from tiffin.sources import schemas
 from tiffin.sources.landing import Sources
 from tiffin.staging import documents, feeds, loyalty
-from tiffin.staging.loads import stage
+from tiffin.staging.loads import stage_and_report
 from tiffin.storage.warehouse import Warehouse
 
 
@@ -19,7 +19,7 @@ def run_bonus_staging(
     batch_size: int | None = None,
 ) -> DataFrame:
     """Resume the loads of ranks, accounts and events, or only those in ``names``."""
-    report = stage(sources, warehouse, names, batch_size)
+    report = stage_and_report(sources, warehouse, names, batch_size)
     return small_frame(warehouse.spark, report, loyalty.REPORT_COLUMNS)
 
 
@@ -30,12 +30,13 @@ def run_order_staging(
     batch_size: int | None = None,
 ) -> DataFrame:
     """Resume the loads of restaurant, user and order documents, or only those in ``names``."""
-    report = stage(sources, warehouse, names, batch_size)
+    report = stage_and_report(sources, warehouse, names, batch_size)
     return small_frame(warehouse.spark, report, documents.REPORT_COLUMNS)
 
 
 def run_delivery_staging(sources: Sources, warehouse: Warehouse) -> DataFrame:
     """Land the restaurant and courier lists and then the deliveries that refer to them."""
-    report = stage(sources, warehouse, [feeds.FEED_RESTAURANTS.source, feeds.COURIERS.source])
-    report += stage(sources, warehouse, [feeds.DELIVERIES.source])
+    lists = [feeds.FEED_RESTAURANTS.source, feeds.COURIERS.source]
+    report = stage_and_report(sources, warehouse, lists)
+    report += stage_and_report(sources, warehouse, [feeds.DELIVERIES.source])
     return small_frame(warehouse.spark, report, feeds.REPORT_COLUMNS)

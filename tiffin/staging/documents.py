@@ -1,6 +1,8 @@
 """Land the latest version of each document as canonical JSON, by time cursor."""
 
 from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,17 +78,18 @@ class DocumentLoad:
         if batch_size:
             batch = next_document_batch(versions, before, batch_size)
             versions = materialize(batch.drop("next_cursor"))
-        counts = (
-            versions.groupBy("_id")
-            .agg(F.count_distinct("change_id").alias("versions"), F.max("update_ts").alias("last"))
-            .selectExpr("coalesce(sum(versions), 0)", "count(*)", "max(last)")
+        newest = versions.agg(F.count("change_id"), F.max("update_ts"))
+        (read, last), _ = run_together(
+            warehouse.spark, newest.first, lambda: self.store(warehouse, versions)
         )
-        (read, documents, last), _ = run_together(
-            warehouse.spark, counts.first, lambda: self.store(warehouse, versions)
-        )
-        report = (self.source, before, read, documents, last or before)
+        report = partial(self._report, versions, before, last or before)
         return Outcome(report, {"last_loaded_ts": last} if read else {})
 
+    def _report(self, versions: DataFrame, before: datetime, after: datetime) -> tuple:
+        per_document = versions.groupBy("_id").agg(F.count_distinct("change_id").alias("versions"))
+        counts = per_document.selectExpr("coalesce(sum(versions), 0)", "count(*)").first()
+        return self.source, before, *counts, after
+
 
 RESTAURANTS = DocumentLoad("restaurant_docs", tables.STG_RESTAURANTS)
 USERS = DocumentLoad("user_docs", tables.STG_USERS)

@@ -81,14 +81,17 @@ class FeedLoad:
             "coalesce(failure, 'bad_key') AS reason",
             "coalesce(record_text, raw_body) AS raw_text",
         )
-        (stored, cursor), counts, _ = run_together(
+        (stored, cursor), *_ = run_together(
             warehouse.spark,
             lambda: self._store_records(warehouse, marked, void),
             lambda: self._list_pages(warehouse, marked),
             lambda: warehouse.upsert(self.quarantine, turned_away),
         )
         progress.finish(self.staged_pages)
-        report = (self.source, *counts, stored, cursor.get("last_updated"))
+
+        def report() -> tuple:
+            return self.source, *self._count_pages(warehouse), stored, cursor.get("last_updated")
+
         return Outcome(report, {} if cursors.holds(self.source, cursor) else cursor)
 
     def _parse(self, pages: DataFrame) -> DataFrame:
@@ -119,8 +122,8 @@ class FeedLoad:
             marked = parse_sweeps_of(new.unionByName(rivals))
         return marked, void
 
-    def _list_pages(self, warehouse: Warehouse, marked: DataFrame) -> Row:
-        """Add the pages to the staged ones, and count what became of all of those."""
+    def _list_pages(self, warehouse: Warehouse, marked: DataFrame) -> None:
+        """Add the pages to the staged ones."""
         outcomes = marked.groupBy("page_id", "sweep_id", "fetched_at", "past_end").agg(
             F.expr("count(failure) > 0 AS failed"),
             F.expr(f"count_if({_IS_READ}) AS records_read"),
@@ -128,6 +131,9 @@ class FeedLoad:
             F.expr(f"sort_array(collect_list(if({HAS_VALID_KEY}, record_key, NULL))) AS keys"),
         )
         warehouse.upsert(self.staged_pages, outcomes)
+
+    def _count_pages(self, warehouse: Warehouse) -> Row:
+        """What became of all pages staged so far."""
         totals = warehouse.read(self.staged_pages).selectExpr(
             "count(*)",
             "count_if(failed)",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tiffin.session import run_together
 from tiffin.sources.landing import Sources
 from tiffin.staging import documents, feeds, loyalty
+from tiffin.staging.outcome import Outcome
 from tiffin.storage.cursors import Cursors, save_cursors
 from tiffin.storage.warehouse import Table, Warehouse
 
@@ -33,8 +34,8 @@ def stage(
     warehouse: Warehouse,
     names: Iterable[str] = ALL_SOURCES,
     batch_size: int | None = None,
-) -> list[tuple]:
-    """Load the named raw tables side by side and return each load's report line.
+) -> list[Outcome]:
+    """Load the named raw tables side by side, without counting anything for a report.
 
     Missing tables are created. Cursors are saved only once all rows are stored, so a stop at any
     point loses nothing, and a restart repeats nothing. ``batch_size`` caps the rows that a cursor
@@ -46,7 +47,21 @@ def stage(
     runs = [partial(load.run, sources, warehouse, cursors, batch_size) for load in loads]
     outcomes = dict(zip(names, run_together(warehouse.spark, *runs), strict=True))
     save_cursors(warehouse, {name: outcome.cursor for name, outcome in outcomes.items()})
-    return [outcome.report for outcome in outcomes.values()]
+    return list(outcomes.values())
+
+
+def stage_and_report(
+    sources: Sources,
+    warehouse: Warehouse,
+    names: Iterable[str] = ALL_SOURCES,
+    batch_size: int | None = None,
+) -> list[tuple]:
+    """``stage``, and then each load's report line.
+
+    The counts shuffle the keys of the new document versions and scan the list of all staged pages.
+    """
+    outcomes = stage(sources, warehouse, names, batch_size)
+    return run_together(warehouse.spark, *[outcome.report for outcome in outcomes])
 
 
 def staged_rows(sources: Sources, table: Table) -> DataFrame:

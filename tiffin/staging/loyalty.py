@@ -70,7 +70,7 @@ class LoyaltyLoad:
             rows = materialize(next_id_batch(rows, before, batch_size))
         read, refused, last = self.store_and_count(warehouse, rows)
         report = (self.source, before, read, refused, read - refused, last if read else before)
-        return Outcome(report, {"last_loaded_id": last} if read else {})
+        return Outcome(lambda: report, {"last_loaded_id": last} if read else {})
 
 
 RANKS = LoyaltyLoad(

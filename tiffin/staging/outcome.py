@@ -1,14 +1,14 @@
 """What a staging load hands back."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from typing import Any, NamedTuple
 
 
 class Outcome(NamedTuple):
-    """A load's line in the run report, and the cursor settings to save; none if it was empty."""
+    """How to count a load's report line, and the cursor settings to save; none if it was empty."""
 
-    report: tuple
+    report: Callable[[], tuple]
     cursor: Mapping[str, Any]
 
 
