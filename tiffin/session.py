@@ -33,7 +33,19 @@ _SESSION_DEFAULTS = {
     # Runs and micro-batches repeat the same few hundred stages. Compile each of them only once.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the plan anew after every stage, whether or not anyone listens.
+    "spark.sql.ui.explainMode": "simple",
 }
+_LOCAL_DEFAULTS = {
+    # One JVM runs all tasks and generates many classes. Throughput counts there, not short pauses.
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:InitialRAMPercentage=10 -XX:MetaspaceSize=512m "
+        "-XX:ReservedCodeCacheSize=512m"
+    ),
+}
+
+# Writer options for folders that are only read once the library itself has seen them finished.
+WITHOUT_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 # The tables written so far in the innermost ``Scratch`` block, if there is one.
 _scratch_tables: ContextVar[list[Folder] | None] = ContextVar("scratch_tables", default=None)
@@ -44,7 +56,8 @@ def build_session(
 ) -> SparkSession:
     """Start a session for the warehouse's jobs. Without ``master``, spark-submit decides."""
     builder = SparkSession.builder.appName("tiffin")
-    builder = builder.config(map={**_SESSION_DEFAULTS, **(settings or {})})
+    local = _LOCAL_DEFAULTS if master and master.startswith("local") else {}
+    builder = builder.config(map={**_SESSION_DEFAULTS, **local, **(settings or {})})
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
@@ -106,7 +119,7 @@ def _write_scratch(rows: DataFrame, to_remove: list[Folder] | None) -> DataFrame
     path = scratch_folder(spark, "rows")
     if to_remove is not None:
         to_remove.append(Folder(spark, path))
-    rows.write.parquet(path)
+    rows.write.options(**WITHOUT_SUCCESS_FILE).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

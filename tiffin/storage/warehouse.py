@@ -28,7 +28,14 @@ from tiffin.operators.lookup import lookup
 from tiffin.operators.merge import CHANGE, INSERTED, REMOVED, UPDATED, find_changes, offer
 from tiffin.operators.ranking import latest_per_key
 from tiffin.operators.surrogates import assign_surrogates
-from tiffin.session import Scratch, configure, materialize, scratch_folder, small_frame
+from tiffin.session import (
+    WITHOUT_SUCCESS_FILE,
+    Scratch,
+    configure,
+    materialize,
+    scratch_folder,
+    small_frame,
+)
 from tiffin.storage.folders import (
     CHANGES,
     FULL,
@@ -317,9 +324,10 @@ class Warehouse:
         counters = [F.expr(f"count_if({CHANGE} = '{way}') AS {way}") for way in ways]
         counted = rows.observe(counts, *counters)
         if table.partitioning:
-            counted.write.partitionBy(PARTITION).parquet(load.folder.path)
+            writer, target = counted.write.partitionBy(PARTITION), load.folder
         else:
-            counted.drop(PARTITION).write.parquet(load.piece(0).folder.path)
+            writer, target = counted.drop(PARTITION).write, load.piece(0).folder
+        writer.options(**WITHOUT_SUCCESS_FILE).parquet(target.path)
         written = Written(**counts.get)
         if kind == FULL and table.partitioning and not written.inserted:
             self._scan(table, []).drop(PARTITION).write.parquet(load.piece(0).folder.path)
