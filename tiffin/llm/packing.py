@@ -17,12 +17,17 @@ from pyspark.sql import functions as F
 from tiffin.llm import tasks
 from tiffin.llm.tasks import Columns, bytes_of, cut_bytes, offsets_of, unroll
 from tiffin.llm.tokens import ID, DocumentEncoder, convert_ids, id_bytes
+from tiffin.operators.lookup import lookup
+from tiffin.session import materialize
 
-_CUT = "doc_id long, start long, doc_tokens long, ids binary"
+_CUT = "doc_id long, start long, doc_tokens long, ids binary, copy long"
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "ids binary"
 )
+# This many equal rows may share a group. More are numbered, in runs that each go to one task.
+_COPIES_TOGETHER = 32
+_COPIES_PER_RUN = 65_536
 
 
 def pack_documents(
@@ -40,12 +45,11 @@ def pack_documents(
     a window stays whole unless its group would waste more than the share ``max_padding``. A task
     holds about ``group_pieces`` pieces at a time.
 
-    A null or empty text is just the end id. Repeated rows are each packed, and so is a row with
-    a null id. An empty table gives no pieces. Other columns are ignored.
+    A null or empty text is just the end id. Repeated rows are each packed, in as many groups as
+    their number needs, and so is a row with a null id. An empty table gives no pieces. Other
+    columns are ignored.
     """
-    texts = docs.select(tasks.id_of(), tasks.text_of())
-    # A token takes at least one byte, so this is an upper bound on the number of pieces.
-    pieces = texts.agg(F.sum(1 + F.expr(f"octet_length(text) DIV {capacity}"))).first()[0] or 1
+    texts, pieces = _tally(docs.select(tasks.id_of(), tasks.text_of()), capacity)
     groups = ceil(pieces / group_pieces)
     narrow, schema = encoder.narrow_id, tasks.arrow_schema(_PIECES)
 
@@ -58,6 +62,7 @@ def pack_documents(
             "start": starts,
             "doc_tokens": tokens[source],
             "ids": cut_bytes(data, offsets_of(lengths) * narrow.itemsize),
+            "copy": rows["copy"].take(source),
         }
 
     def pack_group(key: tuple, group: pa.Table) -> pa.Table:
@@ -77,9 +82,8 @@ def pack_documents(
         }
         return pa.table(columns, schema)
 
-    dealt = tasks.map_slices(texts, cut_documents, _CUT).withColumn(
-        "group", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(groups)).cast("int")
-    )
+    group = F.pmod(F.xxhash64("doc_id", "start", "ids", "copy"), F.lit(groups)).cast("int")
+    dealt = tasks.map_slices(texts, cut_documents, _CUT).withColumn("group", group).drop("copy")
     grouped = tasks.deal_groups(dealt, "group", groups).groupBy("group")
     return grouped.applyInArrow(pack_group, _PIECES)
 
@@ -138,6 +142,31 @@ def difference(lengths: np.ndarray, count: int) -> np.ndarray:
     return np.unique(joined_to, return_inverse=True)[1]
 
 
+def _tally(texts: DataFrame, capacity: int) -> tuple[DataFrame, int]:
+    """All rows, with a ``copy`` number where very many are equal, and a bound on their pieces.
+
+    Equal rows have equal hashes and would fill one group. They are counted and written out again,
+    since numbering them by their order could give a repeated task other numbers.
+    """
+    keyed = texts.withColumn("row", F.xxhash64("doc_id", "text"))
+    # A token takes at least one byte, so this is an upper bound on the number of pieces.
+    bound = F.expr(f"sum(1 + octet_length(text) DIV {capacity}) AS pieces")
+    tally = keyed.groupBy("row").agg(bound, F.count("*").alias("copies"))
+    is_crowded = F.col("copies") > _COPIES_TOGETHER
+    pieces, in_crowds = tally.agg(F.sum("pieces"), F.sum(F.when(is_crowded, tally.pieces))).first()
+    unnumbered = "doc_id", "text", "bigint(NULL) AS copy"
+    if not in_crowds:
+        return texts.selectExpr(*unnumbered), pieces or 1
+
+    crowded = materialize(tally.where(is_crowded).select("row"))
+    counted = lookup(keyed, crowded, "row", "left_semi").groupBy("doc_id", "text").count()
+    runs = counted.selectExpr("*", f"explode(sequence(0L, count - 1, {_COPIES_PER_RUN})) AS first")
+    numbers = f"explode(sequence(first, least(first + {_COPIES_PER_RUN}, count) - 1)) AS copy"
+    spread = runs.repartition(ceil(in_crowds / _COPIES_PER_RUN), "doc_id", "text", "first")
+    others = lookup(keyed, crowded, "row", "left_anti").selectExpr(*unnumbered)
+    return others.union(spread.selectExpr("doc_id", "text", numbers)), pieces
+
+
 def _plan(sizes: np.ndarray, capacity: int, max_padding: float) -> tuple[np.ndarray, ...]:
     """Pieces and their windows, halving the longest piece allowed while padding is too high.
 
