@@ -78,7 +78,9 @@ def write_token_files(
             yield pa.record_batch([doc_ids, [name] * len(sizes), range(len(sizes)), sizes], schema)
 
     texts = docs.select(tasks.id_of(), tasks.text_of())
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # A text's opening splits a very common id over ranges, and keeps the sampled bounds short.
+    ranges = texts.repartitionByRange("doc_id", F.substring("text", 1, 32))
+    ordered = ranges.sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(write, _DOCUMENTS).write.parquet((folder / "documents").path)
 
     files = _documents(folder).groupBy("file").agg(F.sum("n_tokens").alias("n_tokens"))
