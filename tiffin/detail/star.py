@@ -109,8 +109,11 @@ class StoredStar:
 class SourceStar:
     """The ``Star`` that one full load of ``sources`` would store, as plans over them.
 
-    It applies the same rules as the loads but saves only the parsed feed pages, and Spark reads
-    only the fields that a report uses. Business keys stand in for surrogate ids.
+    It applies the same rules as the loads, and Spark reads only the document fields that a report
+    uses. Business keys stand in for surrogate ids.
+
+    Feed records, products and sales are saved before they are joined. Spark's estimate for rows
+    unpacked from an array is far too low, and it would broadcast them however many they are.
     """
 
     def __init__(self, sources: Sources, **parts: DataFrame):
@@ -152,7 +155,7 @@ class SourceStar:
     @cached_property
     def products(self) -> DataFrame:
         items = dimensions.offered_items(documents.RESTAURANTS.latest(self.sources))
-        return _with_id(dimensions.products(items), "product_id")
+        return _with_id(materialize(dimensions.products(items)), "product_id")
 
     @cached_property
     def couriers(self) -> DataFrame:
@@ -206,11 +209,16 @@ class SourceStar:
 
     @cached_property
     def _known_product_sales(self) -> DataFrame:
-        current = sales.current_items(self.payment_items).withColumnRenamed("quantity", "count")
-        return lookup(current, self.products.select("product_id"), "product_id")
+        current, products = self._together("_current_items", "products")
+        return lookup(current, products.select("product_id"), "product_id")
+
+    @cached_property
+    def _current_items(self) -> DataFrame:
+        current = sales.current_items(self.payment_items).drop("event_ts", "account_id")
+        return materialize(current.withColumnRenamed("quantity", "count"))
 
     def _together(self, *names: str) -> list[DataFrame]:
-        """Several parts at once, since asking for one that comes from a feed parses that feed."""
+        """Several parts at once, since asking for one that is saved computes it."""
         return run_together(self.sources.spark, *[partial(getattr, self, name) for name in names])
 
 
