@@ -14,6 +14,7 @@ PRODUCTS, KEY_BYTES = 2000, 12
 
 QUERIES = [
     marts.legacy_ledger,
+    marts.per_order_ledger,
 ]
 
 
