@@ -15,6 +15,7 @@ PRODUCTS, KEY_BYTES = 2000, 12
 QUERIES = [
     marts.legacy_ledger,
     marts.per_order_ledger,
+    marts.daily_settlement,
 ]
 
 
