@@ -16,6 +16,7 @@ QUERIES = [
     marts.legacy_ledger,
     marts.per_order_ledger,
     marts.daily_settlement,
+    marts.courier_payslips,
 ]
 
 
