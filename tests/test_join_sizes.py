@@ -17,6 +17,7 @@ QUERIES = [
     marts.per_order_ledger,
     marts.daily_settlement,
     marts.courier_payslips,
+    reports.mispriced_sales,
 ]
 
 
