@@ -18,6 +18,7 @@ QUERIES = [
     marts.daily_settlement,
     marts.courier_payslips,
     reports.mispriced_sales,
+    marts.settlement_statements,
 ]
 
 
