@@ -21,6 +21,7 @@ QUERIES = [
     marts.settlement_statements,
     reports.best_sellers,
     quality.unsettled_orders,
+    marts.platform_margin,
 ]
 
 
