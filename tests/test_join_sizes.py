@@ -22,6 +22,7 @@ QUERIES = [
     reports.best_sellers,
     quality.unsettled_orders,
     marts.platform_margin,
+    reports.bought_together,
 ]
 
 
