@@ -23,6 +23,7 @@ QUERIES = [
     quality.unsettled_orders,
     marts.platform_margin,
     reports.bought_together,
+    plans.payout_journal,
 ]
 
 
