@@ -24,6 +24,7 @@ QUERIES = [
     marts.platform_margin,
     reports.bought_together,
     plans.payout_journal,
+    marts.legacy_ledger_gap,
 ]
 
 
