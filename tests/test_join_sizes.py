@@ -26,6 +26,7 @@ QUERIES = [
     plans.payout_journal,
     marts.legacy_ledger_gap,
     reports.account_ranks,
+    marts.closed_sales_export,
 ]
 
 
