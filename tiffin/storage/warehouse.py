@@ -137,18 +137,23 @@ class _Batch(NamedTuple):
     partitions: list[int] | None
     bounds: str = "true"
     offered: int = 0
+    size: int = 0
 
 
 class Warehouse:
     """The tables under one root folder.
 
-    A partition is written out whole again once ``compact_after`` loads have changed it.
+    A partition is written out whole again once ``compact_after`` loads have changed it. An upsert
+    of over ``large_batch`` rows compares keys before it moves any other column.
     """
 
-    def __init__(self, spark: SparkSession, root: str, compact_after: int = 32):
+    def __init__(
+        self, spark: SparkSession, root: str, compact_after: int = 32, large_batch: int = 250_000
+    ):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         self.compact_after = compact_after
+        self.large_batch = large_batch
         self._root_folder = Folder(spark, self.root)
         self._listings: dict[str, Listings] = {}
 
@@ -205,7 +210,8 @@ class Warehouse:
             batch = _save(table, _offer(table, rows, retract))
             if batch.partitions == []:
                 return Written()
-            return replace(self.apply(table, self._changes(table, batch)), offered=batch.offered)
+            compare = self._changes_by_keys if batch.size > self.large_batch else self._changes
+            return replace(self.apply(table, compare(table, batch)), offered=batch.offered)
 
     def preview(self, table: Table, rows: DataFrame, retract: DataFrame | None = None) -> DataFrame:
         """What ``upsert`` would change, in the form of ``find_changes``."""
@@ -257,18 +263,37 @@ class Warehouse:
     def _loads(self, table: Table) -> LoadFolders:
         return LoadFolders(self.folder(table.name), self._listings.setdefault(table.name, {}))
 
-    def _pieces(self, table: Table) -> list[Piece]:
-        return self._loads(table).current()
+    def _pieces(self, table: Table, partitions: Collection[int] | None = None) -> list[Piece]:
+        current = self._loads(table).current()
+        return [piece for piece in current if partitions is None or piece.partition in partitions]
 
     def _matching(self, table: Table, batch: _Batch, columns: Collection[str]) -> DataFrame:
         wanted = batch.rows.select(*columns)
         return self._latest(table, 0, batch.partitions, wanted).where(batch.bounds)
 
     def _changes(self, table: Table, batch: _Batch) -> DataFrame:
-        latest = self._matching(table, batch, table.key)
-        stored = latest.where(f"{CHANGE} != '{REMOVED}'").drop(CHANGE, _LOAD)
+        stored = _standing(self._matching(table, batch, table.key))
         return find_changes(stored, batch.rows, table.key, table.version)
 
+    def _changes_by_keys(self, table: Table, batch: _Batch) -> DataFrame:
+        """``_changes`` for a batch too large to broadcast, with only what ``apply`` needs.
+
+        Most keys of such a batch are usually new. Once the few stored rows that it can replace
+        are saved, neither the batch nor the table is shuffled to compare them.
+        """
+        key = list(table.key)
+        written = self._scan(table, self._pieces(table, batch.partitions)).where(batch.bounds)
+        if table.version:
+            compared = {"id", *key, *table.version, CHANGE, _LOAD, PARTITION}
+            written = written.select([name for name in written.columns if name in compared])
+        known = _save(table, batch.rows.select(key).join(written, key, "left_semi"))
+        if known.size > self.large_batch:
+            stored = _standing(latest_per_key(written, key, [_LOAD]))
+        else:
+            rivals = written.join(known.rows, key, "left_semi")
+            stored = materialize(_standing(latest_per_key(rivals, key, [_LOAD])))
+        return find_changes(stored, batch.rows, key, table.version)
+
     def _latest(
         self,
         table: Table,
@@ -287,11 +312,7 @@ class Warehouse:
                 return rows
             return lookup(rows, matching, matching.columns, "left_semi").select(rows.columns)
 
-        pieces = [
-            piece
-            for piece in self._pieces(table)
-            if piece.load.number > since and (partitions is None or piece.partition in partitions)
-        ]
+        pieces = [piece for piece in self._pieces(table, partitions) if piece.load.number > since]
         rows = matched(scan([piece for piece in pieces if piece.load.kind != CHANGES]))
         if later := [piece for piece in pieces if piece.load.kind == CHANGES]:
             # A change that no longer matches must still hide its older row. Keys never change.
@@ -299,7 +320,9 @@ class Warehouse:
             changes = matched(scan(later)) if by_key else scan(later)
             # A key that was removed may come back in another partition.
             place = [*table.key, PARTITION]
-            rows = rows.join(changes, place, "left_anti").select(changes.columns)
+            # All that an insert can hide is a removal that has outlived a compaction.
+            hiding = changes if table.keeps_removals else changes.where(f"{CHANGE} != '{INSERTED}'")
+            rows = rows.join(hiding, place, "left_anti").select(changes.columns)
             if len({piece.partition for piece in later}) < len(later):
                 changes = latest_per_key(changes, place, [_LOAD])
             rows = rows.union(changes if by_key else matched(changes))
@@ -356,13 +379,19 @@ def _save(table: Table, rows: DataFrame) -> _Batch:
         F.collect_set(table.partition if locates else F.lit(0)).alias("partitions"),
         F.expr(f"concat_ws(' AND ', 'true', array({', '.join(ranges)})) AS bounds"),
         F.count("_offered" if "_offered" in rows.columns else "*").alias("offered"),
+        F.count("*").alias("size"),
     )
     seen = Observation()
     saved = materialize(rows.observe(seen, *measures))
     found = seen.get
     partitions = list(found["partitions"])
     may_be_anywhere = partitions and not locates
-    return _Batch(saved, None if may_be_anywhere else partitions, found["bounds"], found["offered"])
+    located = None if may_be_anywhere else partitions
+    return _Batch(saved, located, found["bounds"], found["offered"], found["size"])
+
+
+def _standing(latest: DataFrame) -> DataFrame:
+    return latest.where(f"{CHANGE} != '{REMOVED}'").drop(CHANGE, _LOAD)
 
 
 def _shown(table: Table, latest: DataFrame) -> DataFrame:
