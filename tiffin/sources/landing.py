@@ -15,6 +15,8 @@ from tiffin.storage.folders import Folder
 
 # Compressed JSON text that one task parses in a minute or two.
 _PARSED_PER_TASK = 64 * 1024 * 1024
+# How many cores' shares of a table one file may hold before its task keeps the others waiting.
+_MOST_SHARES = 4
 
 
 class Sources:
@@ -39,10 +41,20 @@ class Sources:
         return rows if self.until is None else _known_before(rows, name, self.until)
 
     def read_for_parsing(self, name: str) -> DataFrame:
-        """A table of JSON texts, dealt evenly over all cores however its files are cut.
+        """A table of JSON texts, spread over the cores however its files are cut.
 
-        Parsing a text costs many times more than moving it.
+        Parsing a text costs many times more than moving it, so the rows are dealt anew if their
+        files are too few, too large or too uneven.
         """
+        files = self.spark.read.format("binaryFile").load(self.path(name))
+        count, size, largest = files.agg(F.count("*"), F.sum("length"), F.max("length")).first()
+        cores = self.spark.sparkContext.defaultParallelism
+        if count > cores // 2 and largest <= min(_PARSED_PER_TASK, _MOST_SHARES * size / cores):
+            return self.read(name)
+        return self.read_dealt(name)
+
+    def read_dealt(self, name: str) -> DataFrame:
+        """A raw table, dealt evenly over all cores by a hash of its first column."""
         size = Folder(self.spark, self.path(name)).size()
         tasks = self.spark.sparkContext.defaultParallelism + size // _PARSED_PER_TASK
         rows = self.read(name)
