@@ -114,7 +114,8 @@ def mark_past_end(rows: DataFrame, ends: DataFrame) -> DataFrame:
 def parse_once(unwrapped: DataFrame, feed: Feed) -> DataFrame:
     """Save the unwrapped rows of whole sweeps, and mark those that lie ``past_end``."""
     saved = materialize(unwrapped)
-    return mark_past_end(saved, sweep_ends(saved.where(ONCE_PER_PAGE), feed))
+    # Few sweeps go past their end. Unless Spark knows that, each reader shuffles all the records.
+    return mark_past_end(saved, materialize(sweep_ends(saved.where(ONCE_PER_PAGE), feed)))
 
 
 def last_fetched(marked: DataFrame) -> DataFrame:
