@@ -23,6 +23,8 @@ REQUIRED_SETTINGS = {
     # Lookups rely on adaptive execution to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Zstandard about halves the files, which must not double the rows that Spark will broadcast.
+    "spark.sql.sources.fileCompressionFactor": "2",
 }
 
 _SESSION_DEFAULTS = {
@@ -47,6 +49,11 @@ _LOCAL_DEFAULTS = {
 # Writer options for folders that are only read once the library itself has seen them finished.
 WITHOUT_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# Hex keys and JSON text, which fill most tables, shrink little under the default codec.
+TABLE_OPTIONS = {**WITHOUT_SUCCESS_FILE, "compression": "zstd"}
+# Only Spark reads intermediate tables, so they can use Parquet's newer delta encodings.
+_SCRATCH_OPTIONS = {**TABLE_OPTIONS, "parquet.writer.version": "v2"}
+
 # The tables written so far in the innermost ``Scratch`` block, if there is one.
 _scratch_tables: ContextVar[list[Folder] | None] = ContextVar("scratch_tables", default=None)
 
@@ -119,7 +126,7 @@ def _write_scratch(rows: DataFrame, to_remove: list[Folder] | None) -> DataFrame
     path = scratch_folder(spark, "rows")
     if to_remove is not None:
         to_remove.append(Folder(spark, path))
-    rows.write.options(**WITHOUT_SUCCESS_FILE).parquet(path)
+    rows.write.options(**_SCRATCH_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
