@@ -4,6 +4,7 @@ import pytest
 
 from tiffin.session import materialize
 from tiffin.storage.folders import Folder
+from tiffin.storage.warehouse import Table
 
 KEYS, DIGITS = 20_000, 32
 
@@ -21,3 +22,9 @@ def test_saved_keys_shrink_but_do_not_look_smaller_to_a_join(hex_keys):
     saved = materialize(hex_keys)
     assert file_bytes(saved) < 0.6 * KEYS * DIGITS
     assert saved._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() >= KEYS * DIGITS
+
+
+def test_stored_keys_shrink(warehouse, hex_keys):
+    table = Table("test.keys", "key string", ("key",))
+    warehouse.upsert(table, hex_keys)
+    assert file_bytes(warehouse.read(table)) < 0.6 * KEYS * DIGITS

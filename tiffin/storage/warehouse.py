@@ -29,7 +29,7 @@ from tiffin.operators.merge import CHANGE, INSERTED, REMOVED, UPDATED, find_chan
 from tiffin.operators.ranking import latest_per_key
 from tiffin.operators.surrogates import assign_surrogates
 from tiffin.session import (
-    WITHOUT_SUCCESS_FILE,
+    TABLE_OPTIONS,
     Scratch,
     configure,
     materialize,
@@ -350,7 +350,7 @@ class Warehouse:
             writer, target = counted.write.partitionBy(PARTITION), load.folder
         else:
             writer, target = counted.drop(PARTITION).write, load.piece(0).folder
-        writer.options(**WITHOUT_SUCCESS_FILE).parquet(target.path)
+        writer.options(**TABLE_OPTIONS).parquet(target.path)
         written = Written(**counts.get)
         if kind == FULL and table.partitioning and not written.inserted:
             self._scan(table, []).drop(PARTITION).write.parquet(load.piece(0).folder.path)
