@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -15,7 +16,7 @@ from tiffin.functions.money import STANDARD_TARIFF
 from tiffin.marts import courier_ledger, payout_files, queries, settlement
 from tiffin.marts.payout_journal import PAYOUT_JOURNAL, record_close
 from tiffin.plans.refresh import refresh_warehouse
-from tiffin.session import small_frame
+from tiffin.session import materialize, small_frame
 from tiffin.storage.tables import COURIER_LEDGER, SETTLEMENT_REPORT
 
 
@@ -102,8 +103,11 @@ def test_a_mart_that_is_merely_up_to_date_does_not_warn(star, warehouse, caplog)
 def test_the_settlement_plan_stays_in_the_jvm_and_reads_only_what_it_needs(small_sources, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     star = SourceStar(small_sources)
-    plan = final_plan(settlement.settlement_report(star.order_totals, star.restaurants))
+    with patch("tiffin.detail.star.materialize", wraps=materialize) as save:
+        joins = final_plan(settlement.settlement_report(star.order_totals, star.restaurants))
+    plan = "\n".join([joins, *[final_plan(*call.args) for call in save.call_args_list]])
 
+    assert "event_value" not in joins
     for unwanted in ("Python", "CartesianProduct", "NestedLoop", "SinglePartition"):
         assert unwanted not in plan
     scans = [line for line in plan.splitlines() if "FileScan" in line]
