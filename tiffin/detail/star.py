@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tiffin.detail import deliveries, dimensions, orders, sales
 from tiffin.detail.dimensions import key_map
 from tiffin.functions.times import wall_clock
-from tiffin.operators.lookup import lookup
+from tiffin.operators.lookup import lookup, shuffled
 from tiffin.session import materialize, run_together
 from tiffin.sources.landing import Sources
 from tiffin.sources.pages import COURIER_FEED, DELIVERY_FEED, current_records
@@ -114,6 +114,8 @@ class SourceStar:
 
     Feed records, products and sales are saved before they are joined. Spark's estimate for rows
     unpacked from an array is far too low, and it would broadcast them however many they are.
+    Even saved rows look far smaller than they are in memory, so products, users, deliveries,
+    orders and sales are joined ``shuffled``.
     """
 
     def __init__(self, sources: Sources, **parts: DataFrame):
@@ -176,8 +178,12 @@ class SourceStar:
     @cached_property
     def screened_orders(self) -> DataFrame:
         """Every staged order with its first failed test, if any."""
-        parts = self._together("order_headers", "restaurants", "users", "couriers", "deliveries")
-        return orders.screen_orders(*parts)
+        headers, restaurants, users, couriers, delivered = self._together(
+            "order_headers", "restaurants", "users", "couriers", "deliveries"
+        )
+        return orders.screen_orders(
+            headers, restaurants, shuffled(users), couriers, shuffled(delivered)
+        )
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -190,12 +196,13 @@ class SourceStar:
 
     @cached_property
     def sales(self) -> DataFrame:
-        return lookup(*self._together("_known_product_sales", "orders"), "order_key")
+        known_sales, accepted = self._together("_known_product_sales", "orders")
+        return lookup(known_sales, shuffled(accepted), "order_key")
 
     @cached_property
     def order_totals(self) -> DataFrame:
         known_sales, accepted = self._together("_known_product_sales", "orders")
-        return sales.totals_by_order(known_sales, "order_key").join(accepted, "order_key")
+        return sales.totals_by_order(known_sales, "order_key").join(shuffled(accepted), "order_key")
 
     @property
     def delivered_orders(self) -> DataFrame:
@@ -210,7 +217,7 @@ class SourceStar:
     @cached_property
     def _known_product_sales(self) -> DataFrame:
         current, products = self._together("_current_items", "products")
-        return lookup(current, products.select("product_id"), "product_id")
+        return lookup(current, shuffled(products.select("product_id")), "product_id")
 
     @cached_property
     def _current_items(self) -> DataFrame:

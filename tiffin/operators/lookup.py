@@ -24,3 +24,13 @@ def lookup(
         parents.withColumn("_key_hash", key_hash), [*names, "_key_hash"], how
     )
     return joined.drop("_key_hash")
+
+
+def shuffled(rows: DataFrame) -> DataFrame:
+    """``rows`` whose next join sorts and merges, so that neither side is held whole in memory.
+
+    Spark decides on a broadcast from the size of compressed files, shared out among the columns
+    by type. Keys that it puts under 10 MB can make a hash table of over 100 MB. That is too wide
+    a margin for whole tables with a row per product, user, order or sale.
+    """
+    return rows.hint("merge")
