@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tiffin.marts import queries as marts
+from tiffin.reports import queries as reports
 
 QUERIES = [
     marts.per_order_ledger,
     marts.daily_settlement,
     marts.courier_payslips,
+    reports.mispriced_sales,
 ]
 
 KEYS_OF_SHORT_LISTS = {
@@ -19,6 +21,7 @@ KEYS_OF_SHORT_LISTS = {
     ("courier_id",),
     ("courier_sk",),
     ("sweep_id",),
+    ("_slice", "_group"),
 }
 
 

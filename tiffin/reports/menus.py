@@ -10,7 +10,7 @@ from tiffin.detail.orders import IS_CLOSED
 from tiffin.functions.money import MONEY, MONEY_TOTAL, money_total
 from tiffin.functions.times import END_OF_TIME, month_start, wall_clock
 from tiffin.operators import running
-from tiffin.operators.lookup import lookup
+from tiffin.operators.lookup import lookup, shuffled
 from tiffin.operators.ordered_joins import as_of
 from tiffin.operators.pairs import frequent_pairs
 from tiffin.operators.ranking import latest_per_key, top_per_key
@@ -37,7 +37,7 @@ def price_history(versions: DataFrame) -> DataFrame:
     items = menu_items(menus).where("product_id != ''")
     listings = latest_per_key(items, [*_LISTING, "update_ts"], ["position"])
     ends = (
-        lookup(listings, successors, ["restaurant_id", "update_ts"])
+        lookup(listings, shuffled(successors), ["restaurant_id", "update_ts"])
         .selectExpr(*_LISTING, "price", "stack(2, update_ts, 1, next_ts, -1) AS (moment, step)")
         .groupBy(*_LISTING, "price", "moment")
         .agg(F.sum("step").alias("step"))
