@@ -88,7 +88,7 @@ def best_sellers(sales: DataFrame, products: DataFrame, places: int = 5) -> Data
         .agg(F.sum("count").alias("units"), money_total("total_sum", "revenue"))
     )
     top = top_per_key(sold, shelf, [F.desc("revenue"), F.asc("product_id")], places)
-    named = lookup(top, products.select("product_id", "product_name"), "product_id")
+    named = lookup(top, shuffled(products.select("product_id", "product_name")), "product_id")
     return named.select(*shelf, "place", "product_id", "product_name", "units", "revenue")
 
 
