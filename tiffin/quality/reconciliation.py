@@ -7,6 +7,7 @@ from tiffin.detail.deliveries import delivery_of_each_order
 from tiffin.detail.orders import IS_CLOSED
 from tiffin.detail.sales import current_items
 from tiffin.functions.money import MONEY, MONEY_TOTAL, money_total
+from tiffin.operators.lookup import shuffled
 
 
 def reconcile_amounts(documents: DataFrame, items: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -42,10 +43,11 @@ def unsettled_orders(documents: DataFrame, screened: DataFrame, settled: DataFra
     ``settled`` are the order totals that the mart is made from. The cause is the order's reject
     reason, or 'no_sales' if it loads but none of its payment items does.
     """
-    missed = screened.where(IS_CLOSED).join(settled.select("order_key"), "order_key", "left_anti")
+    paid_for = shuffled(settled.select("order_key"))
+    missed = screened.where(IS_CLOSED).join(paid_for, "order_key", "left_anti")
     bills = documents.selectExpr("_id AS order_key", f"cast(coalesce(cost, 0) AS {MONEY}) AS bill")
     return (
-        missed.join(bills, "order_key")
+        missed.join(shuffled(bills), "order_key")
         .groupBy("restaurant_id", F.expr("coalesce(reject_reason, 'no_sales') AS cause"))
         .agg(F.count("*").alias("orders_count"), money_total("bill", "billed_sum"))
     )
