@@ -11,7 +11,7 @@ each pair of its blocks is joined on its own.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.lookup import lookup
+from tiffin.operators.lookup import lookup, shuffled
 from tiffin.operators.ranking import top_per_key
 from tiffin.session import materialize
 
@@ -22,7 +22,7 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, block_items: int = 256) -
     ``lines`` holds distinct ``basket`` and ``item`` rows. It is read several times.
     """
     sizes = lines.groupBy("basket").count().where("count > 1")
-    shared = lookup(lines, sizes, "basket")
+    shared = lookup(lines, shuffled(sizes), "basket")
     largest = top_per_key(shared, ["item"], [F.desc("count"), F.asc("basket")], min_baskets)
     items = materialize(
         largest.groupBy("item")
@@ -33,7 +33,7 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, block_items: int = 256) -
         .where(f"places = {min_baskets}")
         .drop("places")
     )
-    prefixes = lookup(shared, items, "item").where("NOT array_contains(aside, basket)")
+    prefixes = lookup(shared, shuffled(items), "item").where("NOT array_contains(aside, basket)")
     blocks = f"1 + (count - 1) DIV {block_items}"
 
     def side(own: str, other: str) -> DataFrame:
@@ -45,10 +45,11 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, block_items: int = 256) -
         )
 
     tile = ["basket", "block_a", "block_b"]
-    met = side("a", "b").join(side("b", "a"), tile).where("item_a < item_b")
+    met = side("a", "b").join(shuffled(side("b", "a")), tile).where("item_a < item_b")
     candidates = met.groupBy("item_a", "item_b").count()
     for name in ("a", "b"):
-        candidates = lookup(candidates, items.toDF(f"item_{name}", f"aside_{name}"), f"item_{name}")
+        set_aside = items.toDF(f"item_{name}", f"aside_{name}")
+        candidates = lookup(candidates, shuffled(set_aside), f"item_{name}")
 
     probes = candidates.selectExpr(
         "item_a",
@@ -59,6 +60,7 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, block_items: int = 256) -
             transform(array_except(aside_b, aside_a), x -> struct(x AS basket, item_a AS item))
         ))""",
     )
-    checked = lookup(probes, lines.selectExpr("*", "true AS found"), ["basket", "item"], "left")
+    present = lines.selectExpr("*", "true AS found")
+    checked = lookup(probes, shuffled(present), ["basket", "item"], "left")
     together = (F.max("count") + F.count("found")).alias("together")
     return checked.groupBy("item_a", "item_b").agg(together).where(f"together >= {min_baskets}")

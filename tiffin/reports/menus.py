@@ -97,7 +97,7 @@ def bought_together(sales: DataFrame, min_orders: int = 3) -> DataFrame:
     bought = sales.where(f"{IS_CLOSED} AND count > 0")
     lines = materialize(bought.selectExpr("order_key AS basket", "product_id AS item"))
     all_baskets = lines.agg(F.count_distinct("basket").cast("double")).scalar()
-    baskets = lines.groupBy("item").count()
+    baskets = shuffled(lines.groupBy("item").count())
     pairs = frequent_pairs(lines, min_orders).toDF("product_a", "product_b", "together")
     for side in ("a", "b"):
         pairs = lookup(pairs, baskets.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
