@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tiffin.marts import queries as marts
+from tiffin.plans import queries as plans
 from tiffin.quality import queries as quality
 from tiffin.reports import queries as reports
 
@@ -19,6 +20,7 @@ QUERIES = [
     quality.unsettled_orders,
     marts.platform_margin,
     reports.bought_together,
+    plans.payout_journal,
 ]
 
 KEYS_OF_SHORT_LISTS = {
@@ -28,6 +30,7 @@ KEYS_OF_SHORT_LISTS = {
     ("courier_sk",),
     ("sweep_id",),
     ("_slice", "_group"),
+    ("close_number", "courier_id", "settlement_year", "settlement_month"),
 }
 
 
