@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tiffin.detail.orders import IS_CLOSED
 from tiffin.detail.star import Star
-from tiffin.operators.lookup import lookup
+from tiffin.operators.lookup import lookup, shuffled
 from tiffin.storage.warehouse import Table
 
 WIDE_SALES = Table(
@@ -23,8 +23,8 @@ def wide_sales(star: Star) -> DataFrame:
     for dimension, key, name in (
         (star.restaurants, "restaurant_id", "restaurant_name"),
         (star.couriers, "courier_id", "courier_name"),
-        (star.users, "user_id", "user_login"),
-        (star.products, "product_id", "product_name"),
+        (shuffled(star.users), "user_id", "user_login"),
+        (shuffled(star.products), "product_id", "product_name"),
     ):
         rows = lookup(rows, dimension.select(key, name), key)
     return rows.select(WIDE_SALES.schema.names)
