@@ -59,3 +59,28 @@ def test_only_short_lists_are_broadcast(spark, small_sources, monkeypatch, query
 
     assert keys
     assert keys <= KEYS_OF_SHORT_LISTS
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        marts.daily_settlement,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_a_whole_run_broadcasts_only_the_ends_of_sweeps(spark, small_sources, monkeypatch, query):
+    keys, write = set(), DataFrameWriter.parquet
+
+    def run(rows):
+        # Adaptive execution settles on some broadcasts only while the plan runs.
+        rows.collect()
+        keys.update(broadcast_keys(rows))
+
+    def watched(writer, path):
+        run(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    run(query(spark, small_sources.folder))
+
+    assert keys == {("sweep_id",)}
