@@ -7,7 +7,7 @@ from tiffin.detail.orders import IS_CLOSED
 from tiffin.detail.sales import current_items
 from tiffin.functions.money import MONEY_TOTAL, money_total
 from tiffin.operators.components import connected_components
-from tiffin.operators.lookup import lookup
+from tiffin.operators.lookup import lookup, shuffled
 from tiffin.session import materialize
 
 
@@ -22,7 +22,7 @@ def assign_ranks(accounts: DataFrame, ranks: DataFrame, sales: DataFrame) -> Dat
     ladder = ranks.agg(
         F.expr("sort_array(collect_list(struct(min_payment_threshold, id, name, bonus_percent)))")
     )
-    spenders = lookup(holders, spend, "user_id", "left").withColumns(
+    spenders = lookup(holders, shuffled(spend), "user_id", "left").withColumns(
         {"spend": F.expr("coalesce(spend, 0)"), "ladder": ladder.scalar()}
     )
     reached = "try_element_at(filter(ladder, step -> step.min_payment_threshold <= spend), -1)"
